@@ -7,7 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.dashboards.patterns import peak_vs_off_peak, weekday_vs_weekend
 from tillroll.functions.labels import tier
+from tillroll.functions.numbers import percent, sum_or_zero
+from tillroll.operators.joins import stack
 from tillroll.operators.marts import DEPARTMENT_KEY, MART_SIZE, PRODUCT_KEY, departments_by_volume, products_by_volume
 from tillroll.operators.ranking import ascending, largest_first
 
@@ -97,6 +100,34 @@ def reorder_vs_new(order_products: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_takeaways(
+    department_stats: DataFrame, hourly_distribution: DataFrame, dow_distribution: DataFrame, n: int = 2
+) -> DataFrame:
+    """The figures behind the dashboards' written advice, so that the text need not go stale with each load.
+
+    Each row has a `topic`, a `subject` and a `pct`. For 'stock' these are the `n` largest departments and their share
+    of the lines; for 'retention' the `n` lowest reorder rates among the ten largest; for 'staffing' and 'promotion'
+    the share of the orders that falls in the peak hours and on the weekend.
+    """
+
+    def share_of_orders(card: DataFrame, label: str, subject: str) -> DataFrame:
+        matching = sum_or_zero(F.when(F.col(label) == subject, F.col("total_orders")))
+        return card.agg(F.lit(subject), percent(matching, F.sum("total_orders")))
+
+    share_of_lines = percent(
+        F.col("total_products_ordered"), department_stats.agg(F.sum("total_products_ordered")).scalar()
+    )
+    least_loyal = departments_by_volume(department_stats, 10).orderBy(ascending("reorder_rate", *DEPARTMENT_KEY))
+    topics = {
+        "stock": departments_by_volume(department_stats, n).select("department", share_of_lines),
+        "retention": least_loyal.limit(n).select("department", "reorder_rate"),
+        "staffing": share_of_orders(peak_vs_off_peak(hourly_distribution), "category", "Peak Hours"),
+        "promotion": share_of_orders(weekday_vs_weekend(dow_distribution), "day_type", "Weekend"),
+    }
+    takeaways = stack({topic: rows.toDF("subject", "pct") for topic, rows in topics.items()}, "topic")
+    return takeaways.withColumn("pct", F.round("pct", 2))
+
+
 def _product_columns() -> list[Column]:
     return [
         F.col("product_name").alias("product"),

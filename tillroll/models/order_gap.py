@@ -10,16 +10,14 @@ from tillroll.operators.habits import MAX_GAP_DAYS
 from tillroll.scratch import Stored, materialize
 
 # With no history at all, the best guess is a weekly shop.
-DEFAULT_GAP_DAYS = 7
+DEFAULT_GAP_DAYS = 7.0
 
 
 def predict_order_gap(orders: DataFrame) -> DataFrame:
     """Per 'test' order with a usable gap, the `actual_days` and the `predicted_days` since the shopper's previous one.
 
-    This is a credibility (random-effects) model learned from 'prior' and 'train' orders: a shopper's own rhythm,
-    drawn towards everyone's by as much as the data says a short history should be distrusted. It works on the square
-    roots of the gaps, which are nearly symmetric, so the estimate lies near the median and keeps the absolute
-    error low.
+    This is a credibility (random-effects) model learned from 'prior' and 'train' orders: a shopper's own mean
+    gap, drawn towards everyone's by as much as the data says a short history should be distrusted.
     """
     gaps = (
         orders.where(is_in(PRIOR, TRAIN, TEST) & F.col("days_since_prior_order").between(0, MAX_GAP_DAYS))
@@ -36,15 +34,14 @@ def predict_order_gap(orders: DataFrame) -> DataFrame:
         .groupBy("order_id", "user_id")
         .agg(F.max("days").alias("actual_days"))
         .join(rhythms.frame, "user_id", "left")
-        .select("order_id", "user_id", "actual_days", F.round(rhythm * rhythm, 3).alias("predicted_days"))
+        .select("order_id", "user_id", "actual_days", F.round(rhythm, 3).alias("predicted_days"))
     )
 
 
 def _rhythms(gaps: DataFrame) -> Stored:
-    """Per shopper the number, the mean and the variance of their root gaps; and the moments of those over all shoppers."""
-    root = F.sqrt("days")
+    """Per shopper the number, the mean and the variance of their gaps; and the moments of those over all shoppers."""
     shoppers = gaps.groupBy("user_id").agg(
-        F.count("*").alias("gaps"), F.avg(root).alias("rhythm"), F.var_samp(root).alias("variance")
+        F.count("*").alias("gaps"), F.avg("days").alias("rhythm"), F.var_samp("days").alias("variance")
     )
     return materialize(
         shoppers,
@@ -59,7 +56,7 @@ def _rhythms(gaps: DataFrame) -> Stored:
 def _population(rhythms: Stored) -> tuple[float, float]:
     """The typical rhythm, and how many of a shopper's own gaps weigh as much as it does."""
     if rhythms.rows == 0:
-        return DEFAULT_GAP_DAYS**0.5, 0.0
+        return DEFAULT_GAP_DAYS, 0.0
     moments = {name: value or 0.0 for name, value in rhythms.metrics.items()}
     # Part of the spread between shoppers is only the noise of their short histories.
     between = moments["spread"] - moments["within"] * moments["inverse_gaps"]

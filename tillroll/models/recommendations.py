@@ -15,17 +15,18 @@ from tillroll.operators.ranking import Fold, fold_preceding, top_per_group
 from tillroll.scratch import Stored, materialize
 
 EVERYONE, NO_DEPARTMENT = "everyone", "no department"
-# A buyer outside the cohort counts this much, which steadies the ranking of a small cohort.
-OUTSIDER_WEIGHT = 0.05
+# Every cohort is joined by this many average shoppers, which steadies the ranking of a small one.
+AVERAGE_SHOPPERS = 30
 
 
 def recommend_products(orders: DataFrame, lines: DataFrame, n: int = 10) -> DataFrame:
     """For every shopper with 'prior' purchases, `n` products of others' 'prior' orders, best first; all, if fewer."""
     purchases = materialize(_purchases(orders, lines), "purchases")
-    shoppers = materialize(_cohorts(purchases), "cohorts").frame
+    shoppers = materialize(_cohorts(purchases), "cohorts")
     rankings = materialize(_rankings(purchases.frame, shoppers), "cohort-rankings")
 
-    shortlists = join_lookup(_shortlists(shoppers, rankings, n), rankings.frame.drop("cohort"), "place", rankings.rows)
+    products = rankings.frame.select("place", "product_id")
+    shortlists = join_lookup(_shortlists(shoppers.frame, rankings, n), products, "place", rankings.rows)
     unseen = shortlists.join(purchases.frame, ["user_id", "product_id"], "anti")
     return top_per_group(unseen, ["user_id"], [F.col("place")], n).select("user_id", "ranking", "product_id")
 
@@ -52,13 +53,16 @@ def _cohorts(purchases: Stored) -> DataFrame:
     return strongest.select("user_id", "owned", F.col("department").alias("cohort"))
 
 
-def _rankings(purchases: DataFrame, shoppers: DataFrame) -> DataFrame:
+def _rankings(purchases: DataFrame, shoppers: Stored) -> DataFrame:
     """The products of every cohort and of `EVERYONE`, best first, in one list whose rows are numbered by `place`."""
-    buyers = purchases.join(shoppers, "user_id").groupBy("cohort", "product_id").agg(F.count("*").alias("inside"))
-    buyers = buyers.withColumn("overall", F.sum("inside").over(Window.partitionBy("product_id")))
-    score = F.col("inside") + OUTSIDER_WEIGHT * (F.col("overall") - F.col("inside"))
-    scores = buyers.select("cohort", "product_id", score.alias("score")).union(
-        buyers.select(F.lit(EVERYONE), "product_id", "overall").distinct()
+    memberships = shoppers.frame.select("user_id", F.array("cohort", F.lit(EVERYONE)).alias("cohorts"))
+    all_buyers = F.max("count").over(Window.partitionBy("product_id"))
+    scores = (
+        purchases.join(memberships, "user_id")
+        .select(F.explode("cohorts").alias("cohort"), "product_id")
+        .groupBy("cohort", "product_id")
+        .count()
+        .select("cohort", "product_id", (F.col("count") + AVERAGE_SHOPPERS * all_buyers / shoppers.rows).alias("score"))
     )
     order = [F.col("cohort"), F.desc("score"), F.col("product_id")]
     return fold_preceding(scores, order, place=Fold.total(F.lit(1))).fillna(0, ["place"]).drop("score")

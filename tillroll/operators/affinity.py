@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from collections.abc import Callable
 from fractions import Fraction
 
@@ -26,7 +25,7 @@ def product_pair_affinity(
 ) -> DataFrame:
     """Confidence and lift of every pair that shares at least `min_baskets` and at least `min_share` of all baskets."""
     baskets = gather_baskets(lines)
-    support = max(min_baskets, math.ceil(baskets.count * min_share))
+    support = baskets.support(min_baskets, min_share)
     both, with_a, with_b = (F.col(name).cast("double") for name in ("pair_orders", "orders_a", "orders_b"))
     return frequent_pairs(baskets, lambda a, b: F.lit(support)).select(
         "product_a",

@@ -7,7 +7,9 @@ called bulk orders, stay as rows that Spark can spread.
 
 from __future__ import annotations
 
+import math
 from dataclasses import dataclass
+from fractions import Fraction
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -36,13 +38,20 @@ class Baskets:
     bulk: DataFrame | None
     count: int
 
+    def support(self, min_baskets: int, min_share: Fraction) -> int:
+        """The fewest baskets that are both `min_baskets` and `min_share` of all, computed exactly."""
+        return max(min_baskets, math.ceil(self.count * min_share))
+
+    @property
+    def items(self) -> DataFrame:
+        """All baskets as one row per order and product."""
+        unpacked = self.packed.select("order_id", F.explode("products").alias("product_id"))
+        return unpacked if self.bulk is None else unpacked.union(self.bulk)
+
     @cached_property
     def popularity(self) -> Stored:
         """Per `product_id`, the number of `baskets` that hold it."""
-        products = self.packed.select(F.explode("products").alias("product_id"))
-        if self.bulk is not None:
-            products = products.union(self.bulk.select("product_id"))
-        return materialize(products.groupBy("product_id").agg(F.count("*").alias("baskets")), "popularity")
+        return materialize(self.items.groupBy("product_id").agg(F.count("*").alias("baskets")), "popularity")
 
 
 def basket_items(lines: DataFrame) -> DataFrame:
@@ -71,6 +80,6 @@ def gather_baskets(lines: DataFrame) -> Baskets:
     """Store the baskets of all orders, for the several passes that mining makes over them."""
     orders = split_by_order_size(known(lines, "order_id", "product_id"))
     arrays = orders.small.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-    packed = materialize(arrays.select("products"), "packed-baskets")
+    packed = materialize(arrays, "packed-baskets")
     bulk = materialize(orders.bulk.distinct(), "bulk-baskets").frame if orders.bulk_orders else None
     return Baskets(packed.frame, bulk, packed.rows + orders.bulk_orders)

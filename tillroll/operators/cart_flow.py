@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import known, split_by_order_size
@@ -34,17 +34,14 @@ def _placements(lines: DataFrame) -> DataFrame:
 
 
 def _steps_in_small_orders(placements: DataFrame) -> DataFrame:
-    """One shuffle by order serves every step here. Deliveries can disagree, so a place may hold several products."""
-    cart = Window.partitionBy("order_id").orderBy("place")
-    following = F.when(F.lead("place").over(cart) == F.col("place") + 1, F.lead("products").over(cart))
-    return (
-        placements.repartition("order_id")
-        .groupBy("order_id", "place")
-        .agg(F.collect_set("product_id").alias("products"))
-        .withColumn("following", following)
-        .select("order_id", "following", F.explode("products").alias("source"))
-        .select("order_id", "source", F.explode("following").alias("target"))
-    )
+    """Deliveries can disagree, so a place may hold several products; hence a join and not a window.
+
+    The places are kept out of the join key, so that one shuffle by order serves both sides and the step after.
+    """
+    by_order = placements.repartition("order_id")
+    sources, targets = by_order.toDF("order_id", "place", "source"), by_order.toDF("order_id", "later_place", "target")
+    steps = sources.join(targets.hint("merge"), "order_id").where(F.col("later_place") - F.col("place") == 1)
+    return steps.select("order_id", "source", "target")
 
 
 def _steps_in_bulk_orders(placements: DataFrame) -> DataFrame:

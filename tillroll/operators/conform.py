@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import operator
 from collections.abc import Iterable
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,7 +36,7 @@ def passing_rows(rows: DataFrame, table: Table, strict: bool = False) -> DataFra
 
 def failing_rows(rows: DataFrame, table: Table) -> DataFrame:
     """The rows that break a rule, unchanged, with the list of their `violations`."""
-    found = (F.when(broken, name) for name, broken in _rules(table).items())
+    found = (F.when(F.expr(condition), description) for description, condition in _violations(table).items())
     return rows.where(_breaks_a_rule(table)).withColumn("violations", F.array_compact(F.array(*found)))
 
 
@@ -52,8 +50,8 @@ def violation_report(rows: DataFrame, table: Table) -> DataFrame:
     counts = (
         F.struct(
             F.lit(name).alias("column_name"),
-            F.count_if(_is_missing(name)).alias("null_rows"),
-            F.count_if(_is_out_of_range(name)).alias("out_of_range_rows"),
+            F.count_if(F.expr(_is_missing(name))).alias("null_rows"),
+            F.count_if(F.expr(_is_out_of_range(name))).alias("out_of_range_rows"),
         )
         for name in table.schema.names
     )
@@ -72,23 +70,22 @@ def require_conformance(rows: DataFrame, table: Table) -> None:
 
 
 def _breaks_a_rule(table: Table) -> Column:
-    """True or false for every row, never null."""
-    return reduce(operator.or_, _rules(table).values())
+    """Never null: wherever a range test is, the column's null test is true."""
+    return F.expr(" OR ".join(_violations(table).values()))
 
 
-def _rules(table: Table) -> dict[str, Column]:
-    rules = {}
+def _violations(table: Table) -> dict[str, str]:
+    """The SQL condition of each way in which a row can fail, by its description."""
+    conditions = {}
     for name in table.schema.names:
-        rules[f"{name} is null"] = _is_missing(name)
-        rules[f"{name} is out of range"] = _is_out_of_range(name)
-    return rules
+        conditions[f"{name} is null"] = _is_missing(name)
+        conditions[f"{name} is out of range"] = _is_out_of_range(name)
+    return conditions
 
 
-def _is_missing(name: str) -> Column:
-    return F.lit(False) if name in NULLABLE_COLUMNS else F.col(name).isNull()
+def _is_missing(name: str) -> str:
+    return "false" if name in NULLABLE_COLUMNS else f"{name} IS NULL"
 
 
-def _is_out_of_range(name: str) -> Column:
-    if name not in INTEGER_LIMITS:
-        return F.lit(False)
-    return F.col(name).isNotNull() & ~F.col(name).between(0, INTEGER_LIMITS[name])
+def _is_out_of_range(name: str) -> str:
+    return f"{name} NOT BETWEEN 0 AND {INTEGER_LIMITS[name]}" if name in INTEGER_LIMITS else "false"

@@ -4,17 +4,13 @@ from __future__ import annotations
 
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.batches import CYCLE_MINUTES, as_instant, batch_time, minutes
-from tillroll.functions.numbers import percent, sum_or_zero
-from tillroll.operators.joins import join_lookup, stack, union_all
-from tillroll.operators.ranking import Fold, fold_preceding
+from tillroll.functions.batches import CYCLE_MINUTES, batch_time, minutes
+from tillroll.functions.numbers import sum_or_zero
+from tillroll.operators.joins import stack, union_all
 from tillroll.schemas import ORDER_PRODUCTS, ORDERS
-from tillroll.scratch import Stored, materialize
-
-SECONDS_PER_HOUR = 3600
 
 
 class BatchRange(NamedTuple):
@@ -89,56 +85,3 @@ def batch_delivery_report(orders: DataFrame) -> DataFrame:
             F.sum("late").alias("late_rows"),
         )
     )
-
-
-def snapshot_history(load_runs: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The headline numbers of every past snapshot, rebuilt from when rows landed and when loads succeeded.
-
-    A row was loaded by the first successful run that started at or after its landing, so the backlog of failed
-    runs counts towards the next success.
-    """
-    successes = load_runs.where(F.col("outcome") == "success")
-    spans = _intake_spans(successes)
-    order_numbers = (
-        _with_loading_run(orders.select("landed_at", "batch_id", "user_id", "product_count"), spans)
-        .groupBy("run_id")
-        .agg(
-            F.count_distinct("batch_id").alias("batches"),
-            F.count("*").alias("total_orders"),
-            F.count_distinct("user_id").alias("unique_users"),
-            F.avg("product_count").alias("avg_basket_size"),
-        )
-    )
-    landings = lines.groupBy("landed_at").agg(F.count("*").alias("lines"), F.sum("reordered").alias("reorders"))
-    line_numbers = (
-        _with_loading_run(landings, spans)
-        .groupBy("run_id")
-        .agg(
-            F.sum("lines").alias("total_products_ordered"),
-            percent(F.sum("reorders"), F.sum("lines")).alias("reorder_rate_pct"),
-        )
-    )
-    history = successes.select("run_id").join(order_numbers, "run_id", "left").join(line_numbers, "run_id", "left")
-    return history.fillna(0, ["batches", "total_orders", "unique_users", "total_products_ordered"])
-
-
-def _intake_spans(successes: DataFrame) -> Stored:
-    """Each run with the landing times it took in, once per clock hour they touch: a range join becomes an equi-join."""
-    starts = successes.groupBy("started_at").agg(F.min("run_id").alias("run_id"))
-    spans = fold_preceding(starts, [F.col("started_at")], previous_start=Fold.greatest(F.col("started_at")))
-    hours = F.sequence(_hour_number(F.coalesce("previous_start", "started_at")), _hour_number(F.col("started_at")))
-    return materialize(spans.withColumn("hour", F.explode(hours)), "intake-spans", first_hour=F.min("hour"))
-
-
-def _with_loading_run(rows: DataFrame, spans: Stored) -> DataFrame:
-    """The rows that a run loaded, with its `run_id` and `started_at`."""
-    landed_at = F.col("landed_at")
-    # The first run took in everything before it, however long before.
-    hour = F.greatest(_hour_number(landed_at), F.lit(spans.metrics["first_hour"]))
-    after_previous = F.col("previous_start").isNull() | (landed_at > F.col("previous_start"))
-    candidates = join_lookup(rows.withColumn("hour", hour), spans.frame, "hour", spans.rows)
-    return candidates.where(after_previous & (landed_at <= F.col("started_at")))
-
-
-def _hour_number(time: Column) -> Column:
-    return F.floor(F.unix_seconds(as_instant(time)) / SECONDS_PER_HOUR)

@@ -20,6 +20,7 @@ from tillroll.functions.numbers import finite_or_null
 from tillroll.schemas import LONG, ORDER_PRODUCTS, ORDERS, TEXT, columns
 
 OK = "ok"
+FAILURES = NO_ANSWER, HTTP_ERROR, MALFORMED, MISSING_KEY = "no_answer", "http_error", "malformed", "missing_key"
 FIRST_ERROR_STATUS = 400
 DEFAULT_EVAL_SET = "unknown"
 
@@ -53,10 +54,10 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     )
 
     status = (
-        F.when(http_status.isNull(), "no_answer")
-        .when(http_status >= FIRST_ERROR_STATUS, "http_error")
-        .when(~F.col("_well_typed"), "malformed")
-        .when(_lacks_required_key(F.col("orders")), "missing_key")
+        F.when(http_status.isNull(), NO_ANSWER)
+        .when(http_status >= FIRST_ERROR_STATUS, HTTP_ERROR)
+        .when(~F.col("_well_typed"), MALFORMED)
+        .when(_lacks_required_key(F.col("orders")), MISSING_KEY)
         .otherwise(OK)
     )
     content = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in ("total_orders", "orders"))
@@ -75,6 +76,24 @@ def summarize_responses(decoded: DataFrame) -> DataFrame:
     )
 
 
+def endpoint_reliability(decoded: DataFrame) -> DataFrame:
+    """Per host of the order service, its calls by kind of failure and what became of the requests that had one.
+
+    A request is recovered if it also got a usable response, and lost otherwise.
+    """
+    counts = ("calls", *FAILURES)
+    requests = decoded.groupBy("url").agg(
+        F.count("*").alias("calls"), *(F.count_if(F.col("status") == name).alias(name) for name in (OK, *FAILURES))
+    )
+    usable = F.col(OK)
+    return requests.groupBy(F.try_parse_url("url", F.lit("HOST")).alias("host")).agg(
+        F.count("*").alias("requests"),
+        F.count_if((usable > 0) & (usable < F.col("calls"))).alias("recovered_requests"),
+        F.count_if(usable == 0).alias("lost_requests"),
+        *(F.sum(name).alias(name) for name in counts),
+    )
+
+
 def rejected_responses(decoded: DataFrame) -> DataFrame:
     """The responses that cannot be used, body included, each with its `reason`."""
     return decoded.where(F.col("status") != OK).drop("total_orders", "orders").withColumnRenamed("status", "reason")

@@ -60,36 +60,26 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     outgoing = links.groupBy(F.col("source").alias("node")).agg(
         F.count("*").alias("out_links"), F.sum("weight").alias("out_weight")
     )
-    is_stranded = F.col("out_links") == 0
     described = nodes.join(outgoing, "node", "left").fillna(0, ["out_links"])
-    vertices = materialize(described, "rank-nodes", stranded=F.avg(is_stranded.cast("double")))
+    vertices = materialize(described, "rank-nodes", stranded=F.avg((F.col("out_links") == 0).cast("double")))
     scores = vertices.frame.select("node", "out_links", F.try_divide(F.lit(1.0), F.lit(vertices.rows)).alias("score"))
     if vertices.rows == 0:
         return scores
 
     transitions = _transitions(vertices, links, damping).persist()
     try:
-        stranded, stored = vertices.metrics["stranded"], None
+        stranded, previous = vertices.metrics["stranded"], None
         while True:
             base = (1 - damping + damping * stranded) / vertices.rows
-            for _ in range(STEPS_PER_PASS):
-                scores = _spread(scores, transitions, base)
-            previous, stored = stored, materialize(
-                scores,
-                "rank-scores",
-                total=F.sum("score"),
-                stranded=sum_or_zero(F.when(is_stranded, F.col("score"))),
-                rise=F.greatest(F.max("change"), F.lit(0.0)),
-                fall=F.least(F.min("change"), F.lit(0.0)),
-            )
+            current = _run_pass(scores, transitions, base)
             if previous:
                 previous.discard()
-            measured = stored.metrics
-            scores = stored.frame.select("node", "out_links", (F.col("score") / measured["total"]).alias("score"))
+            previous, measured = current, current.metrics
+            scores = current.frame.select("node", "out_links", (F.col("score") / measured["total"]).alias("score"))
             stranded = measured["stranded"] / measured["total"]
-            # The scores lie between the exact solutions for the bases `base - rise` and `base - fall`,
+            # The scores lie between the exact solutions for the bases `base - rise` and `base + fall`,
             # and a solution is proportional to its base.
-            if base - measured["fall"] <= (1 + tolerance) * (base - measured["rise"]):
+            if base + measured["fall"] <= (1 + tolerance) * (base - measured["rise"]):
                 return scores
     finally:
         transitions.unpersist()
@@ -109,12 +99,19 @@ def _transitions(vertices: Stored, links: DataFrame, damping: float) -> DataFram
     return shares.unionByName(loops, allowMissingColumns=True).repartition(partitions, "node")
 
 
-def _spread(scores: DataFrame, transitions: DataFrame, base: float) -> DataFrame:
+def _run_pass(scores: DataFrame, transitions: DataFrame, base: float) -> Stored:
+    """Take several steps of `score = base + inflow`, and measure how far any score rose or fell in the last one."""
     score = base + F.sum(F.col("score") * F.col("share"))
-    own_score = F.max(F.when(F.col("node") == F.col("target"), F.col("score")))
-    return (
-        transitions.join(scores.select("node", "score").hint("shuffle_hash"), "node")
-        .groupBy("target")
-        .agg(F.max("out_links").alias("out_links"), score.alias("score"), (score - own_score).alias("change"))
-        .withColumnRenamed("target", "node")
+    old_score = F.max(F.when(F.col("node") == F.col("target"), F.col("score")))
+    step = (F.max("out_links").alias("out_links"), score.alias("score"), (score - old_score).alias("change"))
+    for _ in range(STEPS_PER_PASS):
+        flows = transitions.join(scores.select("node", "score").hint("shuffle_hash"), "node")
+        scores = flows.groupBy("target").agg(*step).withColumnRenamed("target", "node")
+    return materialize(
+        scores,
+        "rank-scores",
+        total=F.sum("score"),
+        stranded=sum_or_zero(F.when(F.col("out_links") == 0, F.col("score"))),
+        rise=F.greatest(F.max("change"), F.lit(0.0)),
+        fall=F.greatest(-F.min("change"), F.lit(0.0)),
     )

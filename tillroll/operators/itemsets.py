@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +19,7 @@ MIN_SHARE = Fraction(1, 500)
 def frequent_itemsets(lines: DataFrame, min_baskets: int = MIN_BASKETS, min_share: Fraction = MIN_SHARE) -> DataFrame:
     """Every set of products that is in at least `min_baskets` and at least `min_share` of all baskets."""
     baskets = gather_baskets(lines)
-    return mine_itemsets(baskets, max(min_baskets, math.ceil(baskets.count * min_share))).select(
+    return mine_itemsets(baskets, baskets.support(min_baskets, min_share)).select(
         _as_text(F.col("items")).alias("items"),
         F.size("items").alias("item_count"),
         "order_count",
@@ -28,6 +27,31 @@ def frequent_itemsets(lines: DataFrame, min_baskets: int = MIN_BASKETS, min_shar
     )
 
 
+def association_rules(
+    lines: DataFrame, min_lift: float = 2, min_baskets: int = MIN_BASKETS, min_share: Fraction = MIN_SHARE
+) -> DataFrame:
+    """Suggestions for a cart: whoever has the `antecedent` products also takes the `consequent` with this `confidence`.
+
+    A rule comes from a frequent set, and must make its consequent at least `min_lift` times as likely as it is anyway.
+    """
+    baskets = gather_baskets(lines)
+    sets = mine_itemsets(baskets, baskets.support(min_baskets, min_share))
+    rules = (
+        sets.select("*", F.explode("items").alias("product_id"))
+        .withColumn("antecedent", F.array_remove("items", F.col("product_id")))
+        .join(sets.toDF("antecedent", "antecedent_count"), "antecedent")
+    )
+    both = F.col("order_count").cast("double")
+    scored = join_lookup(rules, baskets.popularity.frame, "product_id", baskets.popularity.rows).select(
+        _as_text(F.col("antecedent")).alias("antecedent"),
+        F.col("product_id").alias("consequent"),
+        "order_count",
+        (both / F.col("antecedent_count")).alias("confidence"),
+        (both * baskets.count / (F.col("antecedent_count").cast("double") * F.col("baskets"))).alias("lift"),
+    )
+    return scored.where(F.col("lift") >= min_lift)
+
+
 def mine_itemsets(baskets: Baskets, support: int) -> DataFrame:
     """The ascending `items` and the `order_count` of every set that at least `support` baskets hold.
 
@@ -61,7 +85,7 @@ def _whole_baskets(baskets: Baskets, pairs: Stored) -> DataFrame:
     paired = pairs.frame.select(F.explode(F.array_append("prefix", F.col("last"))).alias("product_id")).distinct()
     kept = join_lookup(baskets.bulk, paired, "product_id", baskets.popularity.rows, "semi")
     arrays = kept.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-    return baskets.packed.union(arrays.select("products"))
+    return baskets.packed.union(arrays)
 
 
 def _extend(working: DataFrame) -> DataFrame:

@@ -23,13 +23,18 @@ def stack(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(*(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items()))
 
 
+def can_broadcast(entries: int) -> bool:
+    """Whether a table with this many ids, each with a few numbers, is small enough for every executor to hold."""
+    return entries <= MAX_BROADCAST_ENTRIES
+
+
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, entries: int, how: str = "inner") -> DataFrame:
     """Join rows with hot keys to a lookup of ids and numbers, which is known to hold at most `entries` of them.
 
     A small lookup is broadcast. A larger one is copied once per salt, so that a hot key starts out in several
     partitions, which adaptive execution splits further where needed. `how` must not keep unmatched lookup rows.
     """
-    if entries <= MAX_BROADCAST_ENTRIES:
+    if can_broadcast(entries):
         return rows.join(F.broadcast(lookup), on, how)
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
     copied = lookup.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))

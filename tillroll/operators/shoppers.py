@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import count_reorders, sum_or_zero
-from tillroll.operators.baskets import basket_items
+from tillroll.operators.baskets import gather_baskets
 from tillroll.operators.deliveries import latest_deliveries
 from tillroll.operators.joins import union_all
 from tillroll.operators.ranking import Fold, ascending, fold_preceding
 from tillroll.scratch import materialize
 
+STEP = ("order_id", "user_id", "previous_order_id")
+
 
 def customer_loyalty_tiers(
     orders: DataFrame, lines: DataFrame, high_percent: int = 60, medium_percent: int = 30
@@ -45,6 +47,37 @@ def customer_loyalty_tiers(
     )
 
 
+def reorder_flag_audit(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per product, the lines whose `reordered` flag cannot be right. Every reorder rate takes that flag on trust.
+
+    A missed reorder is flagged new although an earlier order of the shopper holds the product; an impossible one is
+    flagged as a reorder in the shopper's first order. Any other reorder may rest on an order that was never fetched.
+    """
+    is_flagged_new, is_first_order = F.col("reordered") == 0, F.col("order_number") == 1
+    purchases = (
+        lines.where(F.col("product_id").isNotNull())
+        .groupBy("order_id", "product_id")
+        .agg(F.count("*").alias("lines"), F.count_if(is_flagged_new).alias("new"), count_reorders().alias("reorders"))
+        .join(latest_deliveries(orders, "user_id", "order_number").dropna(), "order_id")
+        .withColumn("impossible", F.when(is_first_order, F.col("reorders")).otherwise(0))
+    )
+    sums = [F.sum(name).alias(name) for name in ("lines", "new", "impossible")]
+    new_at_first = F.min_by("new", "order_number").alias("new_at_first")
+    return (
+        purchases.groupBy("user_id", "product_id", "order_number")
+        .agg(*sums)
+        .groupBy("user_id", "product_id")
+        .agg(*sums, new_at_first)
+        .groupBy("product_id")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.sum(F.col("new") - F.col("new_at_first")).alias("missed_reorders"),
+            F.sum("impossible").alias("impossible_reorders"),
+        )
+        .where((F.col("missed_reorders") > 0) | (F.col("impossible_reorders") > 0))
+    )
+
+
 def consecutive_orders(orders: DataFrame) -> DataFrame:
     """Every order but a shopper's first, with the `previous_order_id` of that shopper."""
     sequence = ("user_id", "order_number", "order_id")
@@ -58,18 +91,40 @@ def consecutive_orders(orders: DataFrame) -> DataFrame:
 
 def basket_carryover(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Each order against the same shopper's previous one: how many products were kept, added and dropped."""
-    steps = materialize(consecutive_orders(orders), "consecutive-orders").frame
-    step = ("order_id", "user_id", "previous_order_id")
-    # Every basket takes part in at most two comparisons, so the baskets are compared as rows and never collected.
-    roles = steps.select(*step, F.explode(F.array("order_id", "previous_order_id")).alias("basket_id"))
-    items = basket_items(lines).withColumnRenamed("order_id", "basket_id")
+    steps, baskets = consecutive_orders(orders), gather_baskets(lines)
+    if baskets.bulk is None:
+        return _compare_as_arrays(steps, baskets.packed)
+
+    bulk_orders = baskets.bulk.select("order_id", F.lit(True)).distinct()
+    flagged = steps.join(bulk_orders.toDF("order_id", "is_bulk"), "order_id", "left").join(
+        bulk_orders.toDF("previous_order_id", "follows_bulk"), "previous_order_id", "left"
+    )
+    flagged = materialize(flagged, "consecutive-orders").frame
+    involves_bulk = F.coalesce("is_bulk", "follows_bulk", F.lit(False))
+    return _compare_as_arrays(flagged.where(~involves_bulk), baskets.packed).union(
+        _compare_as_rows(flagged.where(involves_bulk), baskets.items)
+    )
+
+
+def _compare_as_arrays(steps: DataFrame, packed: DataFrame) -> DataFrame:
+    now, before = (F.coalesce(name, F.array()) for name in ("now", "before"))
+    kept = F.size(F.array_intersect(now, before)).cast("long")
+    return (
+        steps.join(packed.toDF("order_id", "now"), "order_id", "left")
+        .join(packed.toDF("previous_order_id", "before"), "previous_order_id", "left")
+        .select(*STEP, kept.alias("kept"), (F.size(now) - kept).alias("added"), (F.size(before) - kept).alias("dropped"))
+    )
+
+
+def _compare_as_rows(steps: DataFrame, items: DataFrame) -> DataFrame:
+    roles = steps.select(*STEP, F.explode(F.array("order_id", "previous_order_id")).alias("basket_id"))
     is_current = F.col("basket_id") == F.col("order_id")
     has_product, now, before = F.col("product_id").isNotNull(), F.col("now"), F.col("before")
     return (
-        roles.join(items, "basket_id", "left")
-        .groupBy(*step, "product_id")
+        roles.join(items.toDF("basket_id", "product_id"), "basket_id", "left")
+        .groupBy(*STEP, "product_id")
         .agg(F.bool_or(has_product & is_current).alias("now"), F.bool_or(has_product & ~is_current).alias("before"))
-        .groupBy(*step)
+        .groupBy(*STEP)
         .agg(
             F.count_if(now & before).alias("kept"),
             F.count_if(now & ~before).alias("added"),

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import copy
+
 from pyspark.sql import SparkSession
 
 
@@ -9,10 +11,15 @@ class SharedPath:
     """The few file operations that jobs need beside Spark's readers and writers, through Hadoop's file system."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._path = self._hadoop_path(path)
         self._fs = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def __truediv__(self, relative: str) -> SharedPath:
+        child = copy.copy(self)
+        child._path = self._hadoop_path(self._path, relative)
+        return child
+
     def qualified(self) -> str:
         """The absolute path, with its scheme."""
         return self._fs.makeQualified(self._path).toString()
@@ -23,10 +30,10 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
-    def last_match(self) -> SharedPath | None:
-        """Reading this path as a glob pattern, the match that sorts last."""
-        matches = self._fs.globStatus(self._path)
-        return SharedPath(self._spark, matches[-1].getPath().toString()) if matches else None
+    def last_match(self, pattern: str) -> SharedPath | None:
+        """Of this folder's entries that match the glob pattern, the one that sorts last."""
+        matches = self._fs.globStatus((self / pattern)._path)
+        return self / matches[-1].getPath().getName() if matches else None
 
     def read_text(self) -> str:
         stream = self._fs.open(self._path)

@@ -16,7 +16,7 @@ BATCH_SUMMARIES = columns(batch_id=TEXT, order_rows=LONG, users=BinaryType())
 
 def batch_summaries(spark: SparkSession, folder: str) -> MergedTable:
     """One row per batch: its row count and a sketch of its shoppers of at most 32 KB."""
-    return MergedTable(spark, folder, BATCH_SUMMARIES, _fullest_summaries)
+    return MergedTable(spark, folder, BATCH_SUMMARIES, ["batch_id"], _fullest_summaries)
 
 
 def record_batches(summaries: MergedTable, orders: DataFrame) -> None:

@@ -28,12 +28,12 @@ BASKET_HISTORY = columns(
 
 def order_history(spark: SparkSession, folder: str) -> MergedTable:
     """One row per order: its newest delivery, and the first and last batch that delivered it."""
-    return MergedTable(spark, folder, ORDER_HISTORY, _current_orders)
+    return MergedTable(spark, folder, ORDER_HISTORY, ["order_id"], _current_orders)
 
 
 def basket_history(spark: SparkSession, folder: str) -> MergedTable:
     """The distinct lines of each order's newest delivery."""
-    return MergedTable(spark, folder, BASKET_HISTORY, _current_baskets)
+    return MergedTable(spark, folder, BASKET_HISTORY, ["order_id"], _current_baskets)
 
 
 def merge_orders(history: MergedTable, orders: DataFrame) -> None:

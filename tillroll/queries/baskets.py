@@ -108,6 +108,38 @@ SELECT array_to_string(o.items, ',') AS items, len(o.items)::INT AS item_count,
 FROM occurrences o WHERE len(o.items) > 0 GROUP BY o.items"""
 
 
+def association_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which further product to suggest for the products in a cart, with confidence and lift."""
+    return itemsets.association_rules(read_lines(spark, data_dir))
+
+
+ASSOCIATION_RULES_SQL = f"""
+WITH sets AS MATERIALIZED (SELECT string_split(items, ',') AS members, order_count FROM ({FREQUENT_ITEMSETS_SQL})),
+choices AS (SELECT members, order_count, unnest(members) AS chosen FROM sets),
+splits AS (SELECT *, [member FOR member IN members IF member <> chosen] AS others FROM choices)
+SELECT array_to_string(others, ',') AS antecedent, chosen::BIGINT AS consequent, splits.order_count,
+       splits.order_count / given.order_count AS confidence,
+       splits.order_count * (SELECT count(DISTINCT order_id) FROM {BASKET_ITEMS})
+           / (given.order_count * alone.order_count) AS lift
+FROM splits JOIN sets given ON given.members = others JOIN sets alone ON alone.members = [chosen] WHERE lift >= 2"""
+
+
+def reorder_flag_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The products whose reorder flags contradict the shoppers' own order histories."""
+    return shoppers.reorder_flag_audit(read_orders(spark, data_dir), read_lines(spark, data_dir))
+
+
+REORDER_FLAG_AUDIT_SQL = f"""
+WITH bought AS (
+    SELECT product_id, reordered, order_number, min(order_number) OVER (PARTITION BY user_id, product_id) AS first_seen
+    FROM {latest_deliveries("user_id", "order_number")} JOIN raw_products USING (order_id)
+    WHERE user_id IS NOT NULL AND order_number IS NOT NULL AND product_id IS NOT NULL)
+SELECT product_id, count(*) AS line_count,
+       count(*) FILTER (reordered = 0 AND order_number > first_seen) AS missed_reorders,
+       count(*) FILTER (reordered = 1 AND order_number = 1) AS impossible_reorders
+FROM bought GROUP BY 1 HAVING missed_reorders + impossible_reorders > 0"""
+
+
 def cart_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Products scored by how strongly the sequence of cart additions leads toward them."""
     return cart_flow.cart_flow_rank(read_lines(spark, data_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators import catalog, deliveries
+from tillroll.operators import catalog, deliveries, loads
 from tillroll.plans import history
 from tillroll.queries.sql import BATCH_TIME, latest_deliveries, total
 from tillroll.scratch import scratch_dir
@@ -72,7 +72,7 @@ FROM (SELECT *, min(batch_id) OVER (PARTITION BY order_id) AS first_batch FROM r
 
 def snapshot_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The headline numbers of every past snapshot, which each reload overwrote."""
-    return deliveries.snapshot_history(
+    return loads.snapshot_history(
         read_load_runs(spark, data_dir), read_orders(spark, data_dir), read_lines(spark, data_dir)
     )
 
@@ -92,6 +92,21 @@ SELECT run_id, coalesce(batches, 0) AS batches, coalesce(orders, 0) AS total_ord
 FROM successes LEFT JOIN of_orders USING (run_id) LEFT JOIN of_lines USING (run_id)"""
 
 
+def load_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per successful load, how long its orders had waited in the landing zone, and how many for over a cycle."""
+    return loads.load_freshness(read_load_runs(spark, data_dir), read_orders(spark, data_dir))
+
+
+LOAD_FRESHNESS_SQL = """
+WITH starts AS (SELECT started_at, min(run_id) AS run_id FROM load_runs WHERE outcome = 'success' GROUP BY 1),
+waits AS (
+    SELECT run_id, epoch(started_at - landed_at) / 60 AS wait
+    FROM raw_orders ASOF JOIN starts ON landed_at <= started_at)
+SELECT run_id, count(*) AS order_rows, count(*) FILTER (wait > 30) AS overdue_rows, avg(wait) AS mean_wait_minutes,
+       max(wait) AS max_wait_minutes
+FROM waits GROUP BY 1"""
+
+
 def catalog_drift_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products whose landed lines disagree with the catalog."""
     return catalog.catalog_drift_audit(read_lines(spark, data_dir), read_catalog(spark, data_dir))

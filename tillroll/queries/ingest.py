@@ -70,6 +70,23 @@ SELECT fetch_id, status,
 FROM checked c"""
 
 
+def endpoint_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per host of the order service, how its calls fail and how many requests the retries did and did not save."""
+    return envelopes.endpoint_reliability(envelopes.decode_responses(read_responses(spark, data_dir)))
+
+
+ENDPOINT_RELIABILITY_SQL = f"""
+WITH calls AS (
+    SELECT url, status, bool_or(status = 'ok') OVER (PARTITION BY url) AS answered
+    FROM ({SCAN_ORDER_PAYLOADS_SQL}) JOIN order_payloads USING (fetch_id))
+SELECT nullif(regexp_extract(url, '://([^/:?]+)', 1), '') AS host, count(DISTINCT url) AS requests,
+       count(DISTINCT url) FILTER (answered AND status <> 'ok') AS recovered_requests,
+       count(DISTINCT url) FILTER (NOT answered) AS lost_requests, count(*) AS calls,
+       count(*) FILTER (status = 'no_answer') AS no_answer, count(*) FILTER (status = 'http_error') AS http_error,
+       count(*) FILTER (status = 'malformed') AS malformed, count(*) FILTER (status = 'missing_key') AS missing_key
+FROM calls GROUP BY 1"""
+
+
 def flatten_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per order of the usable responses, with defaults filled in and the basket size."""
     return envelopes.flatten_orders(envelopes.decode_responses(read_responses(spark, data_dir)))

@@ -119,3 +119,26 @@ REORDER_VS_NEW_SQL = """
 WITH flags(reordered, order_type) AS (VALUES (1, 'Reorder'), (0, 'New Order'))
 SELECT order_type, count(*) AS count FROM raw_products LEFT JOIN flags USING (reordered)
 GROUP BY reordered, order_type ORDER BY 2 DESC, 1"""
+
+
+def dashboard_takeaways(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The figures behind the advice on stock, retention, staffing and weekend promotions."""
+    return insights.dashboard_takeaways(
+        marts.department_stats(spark, data_dir),
+        marts.hourly_distribution(spark, data_dir),
+        marts.dow_distribution(spark, data_dir),
+    )
+
+
+DASHBOARD_TAKEAWAYS_SQL = f"""
+WITH takeaways(topic, subject, figure) AS (
+    SELECT 'stock', department, total_products_ordered::DOUBLE * 100 / (SELECT count(*) FROM raw_products)
+    FROM ({marts.DEPARTMENT_STATS_SQL} LIMIT 2)
+    UNION ALL
+    (SELECT 'retention', department, reorder_rate FROM ({marts.DEPARTMENT_STATS_SQL} LIMIT 10)
+     ORDER BY reorder_rate, department_id, department LIMIT 2)
+    UNION ALL
+    SELECT 'staffing', 'Peak Hours', avg(if(order_hour_of_day IN (10, 11, 14, 15, 16, 17), 100, 0)) FROM raw_orders
+    UNION ALL
+    SELECT 'promotion', 'Weekend', avg(if(order_dow IN (0, 6), 100, 0)) FROM raw_orders)
+SELECT topic, subject, {rounded("figure")} AS pct FROM takeaways"""

@@ -16,7 +16,7 @@ from tillroll.plans.publish import publication_summary, publish
 from tillroll.plans.refresh import control_totals, refresh, store_snapshot
 from tillroll.queries import executive, insights, marts, patterns
 from tillroll.queries.ingest import DECODED
-from tillroll.queries.sql import FINITE_GAP, passes_rules, total
+from tillroll.queries.sql import FINITE_GAP, is_missing, is_out_of_range, passes_rules, total
 from tillroll.schemas import DEPARTMENT_STATS, FACT_TABLES, ORDER_PRODUCTS, ORDERS
 from tillroll.scratch import materialize, scratch_dir
 from tillroll.sources import landing
@@ -54,22 +54,13 @@ def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-CONFORM_SCHEMA_SQL = """
-WITH cells AS (
-    SELECT 'orders' AS table_name, * FROM (SELECT COLUMNS(* EXCLUDE (batch_id, landed_at))::VARCHAR FROM raw_orders)
-        UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
-    UNION ALL
-    SELECT 'order_products', * FROM (SELECT COLUMNS(* EXCLUDE (batch_id, landed_at))::VARCHAR FROM raw_products)
-        UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))),
-limits(largest, names) AS (VALUES
-    (4294967295, ['order_id', 'user_id', 'product_id']),
-    (65535, ['order_number', 'product_count', 'aisle_id', 'department_id', 'add_to_cart_order']),
-    (255, ['order_dow', 'order_hour_of_day', 'reordered']))
-SELECT table_name, column_name,
-       count(*) FILTER (value IS NULL AND column_name <> 'days_since_prior_order') AS null_rows,
-       count(*) FILTER (largest IS NOT NULL AND try_cast(value AS BIGINT) NOT BETWEEN 0 AND largest)
-           AS out_of_range_rows
-FROM cells LEFT JOIN (SELECT largest, unnest(names) AS column_name FROM limits) USING (column_name) GROUP BY 1, 2"""
+CONFORM_SCHEMA_SQL = "\nUNION ALL ".join(
+    f"""SELECT '{table.name}' AS table_name, '{name}' AS column_name, count(*) FILTER ({is_missing(name)}) AS null_rows,
+               count(*) FILTER ({is_out_of_range(name)}) AS out_of_range_rows
+        FROM {source}"""
+    for table, source in ((ORDERS, "raw_orders"), (ORDER_PRODUCTS, "raw_products"))
+    for name in table.schema.names
+)
 
 
 def batch_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,15 +15,17 @@ def total(value: str) -> str:
     return f"coalesce(sum({value}), 0)::BIGINT"
 
 
+def is_missing(column: str) -> str:
+    return "false" if column in NULLABLE_COLUMNS else f"{column} IS NULL"
+
+
+def is_out_of_range(column: str) -> str:
+    return f"{column} < 0 OR {column} > {INTEGER_LIMITS[column]}" if column in INTEGER_LIMITS else "false"
+
+
 def passes_rules(table: Table) -> str:
     """Whether a row may enter the warehouse table."""
-    return " AND ".join(
-        f"coalesce({name} BETWEEN 0 AND {INTEGER_LIMITS[name]}, false)"
-        if name in INTEGER_LIMITS
-        else f"{name} IS NOT NULL"
-        for name in table.schema.names
-        if name not in NULLABLE_COLUMNS
-    )
+    return " AND ".join(f"NOT ({is_missing(name)} OR {is_out_of_range(name)})" for name in table.schema.names)
 
 
 def latest_deliveries(*ties: str, source: str = "raw_orders") -> str:

@@ -12,12 +12,10 @@ from tillroll.sources.tables import stream_table
 from tillroll.streaming import lines, matching, orders, responses
 
 
-def stream_ingest_payloads(
-    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
-) -> DataFrame:
+def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
     """Land orders and lines as responses arrive, each exactly once, and count what landed per response."""
-    folder = folder or scratch_dir(spark, "landing")
-    responses.land_responses(stream_table(spark, data_dir, "order_payloads"), folder, every).awaitTermination()
+    folder = scratch_dir(spark, "landing")
+    responses.land_responses(stream_table(spark, data_dir, "order_payloads"), folder).awaitTermination()
     return responses.landed_per_response(LandingZone(spark, folder))
 
 
@@ -26,12 +24,10 @@ SELECT fetch_id, count(user_id) AS order_rows, count(product_id) AS line_rows, {
 FROM (FROM sent_orders UNION ALL BY NAME FROM sent_lines) GROUP BY 1"""
 
 
-def stream_product_totals(
-    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
-) -> DataFrame:
+def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """All-time lines and reorders per product, kept up to date as lines arrive."""
-    folder = folder or scratch_dir(spark, "product-totals")
-    lines.track_product_totals(stream_table(spark, data_dir, "raw_products"), folder, every).awaitTermination()
+    folder = scratch_dir(spark, "product-totals")
+    lines.track_product_totals(stream_table(spark, data_dir, "raw_products"), folder).awaitTermination()
     return lines.PRODUCT_TOTALS.read(spark, folder)
 
 
@@ -41,12 +37,10 @@ SELECT product_id, count(*) AS order_count, {total("reordered")} AS reorder_coun
 FROM raw_products WHERE product_id IS NOT NULL GROUP BY 1"""
 
 
-def stream_department_windows(
-    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
-) -> DataFrame:
+def stream_department_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and reorders per department over sliding two-hour windows, with late lines counted where they belong."""
-    folder = folder or scratch_dir(spark, "department-windows")
-    lines.track_department_windows(stream_table(spark, data_dir, "raw_products"), folder, every).awaitTermination()
+    folder = scratch_dir(spark, "department-windows")
+    lines.track_department_windows(stream_table(spark, data_dir, "raw_products"), folder).awaitTermination()
     return lines.DEPARTMENT_WINDOWS.read(spark, folder)
 
 
@@ -60,12 +54,10 @@ SELECT strftime(opens, '%Y%m%d_%H%M%S') AS window_start, department, count(*) AS
 FROM placed WHERE opens IS NOT NULL GROUP BY 1, 2"""
 
 
-def stream_distinct_orders(
-    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
-) -> DataFrame:
+def stream_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order stream without repeated deliveries: each version of an order once."""
-    folder = folder or scratch_dir(spark, "order-versions")
-    orders.pass_on_new_versions(stream_table(spark, data_dir, "raw_orders"), folder, every).awaitTermination()
+    folder = scratch_dir(spark, "order-versions")
+    orders.pass_on_new_versions(stream_table(spark, data_dir, "raw_orders"), folder).awaitTermination()
     return orders.read_order_versions(spark, folder)
 
 
@@ -74,12 +66,10 @@ SELECT DISTINCT order_id, user_id, order_number, order_dow, order_hour_of_day, p
 FROM raw_orders WHERE order_id IS NOT NULL"""
 
 
-def stream_shopper_profiles(
-    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
-) -> DataFrame:
+def stream_shopper_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live profile of every shopper, from orders that arrive repeated and out of sequence."""
-    folder = folder or scratch_dir(spark, "shopper-profiles")
-    orders.track_shopper_profiles(stream_table(spark, data_dir, "raw_orders"), folder, every).awaitTermination()
+    folder = scratch_dir(spark, "shopper-profiles")
+    orders.track_shopper_profiles(stream_table(spark, data_dir, "raw_orders"), folder).awaitTermination()
     return orders.SHOPPER_PROFILES.read(spark, folder)
 
 
@@ -93,13 +83,11 @@ QUALIFY row_number() OVER (
     PARTITION BY user_id ORDER BY order_number DESC NULLS LAST, order_id DESC, batch_id DESC, product_count DESC) = 1"""
 
 
-def stream_order_line_match(
-    spark: SparkSession, data_dir: str, folder: str | None = None, every: str | None = None
-) -> DataFrame:
+def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shopper of each basket line, found while orders and lines arrive on separate streams."""
-    folder = folder or scratch_dir(spark, "line-matches")
+    folder = scratch_dir(spark, "line-matches")
     streams = (stream_table(spark, data_dir, name) for name in ("raw_orders", "raw_products"))
-    matching.match_orders_and_lines(*streams, folder, every).awaitTermination()
+    matching.match_orders_and_lines(*streams, folder).awaitTermination()
     return matching.matches_table(spark, folder).read()
 
 

@@ -39,7 +39,7 @@ def _make_run_folder(spark: SparkSession, shared: str | None) -> str:
     if shared:
         folder = SharedPath(spark, f"{shared}/tillroll-{uuid.uuid4().hex}")
         folder.make_folder()
-    elif spark.sparkContext.master.partition("[")[0] == "local":
+    elif spark.sparkContext.master.startswith("local"):
         folder = SharedPath(spark, Path(tempfile.mkdtemp(prefix="tillroll-")).as_uri())
     else:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")

@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Split a skewed join partition even where that costs a later shuffle.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A task meets few batches, so it can keep a file open for each instead of sorting its rows by batch.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
+    # Recording the Python call site of every column expression takes longer than planning most of these queries.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

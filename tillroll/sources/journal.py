@@ -15,17 +15,16 @@ class Journal:
     """The record with the highest number is the current state. One job appends at a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = spark
-        self._folder = folder
+        self._folder = SharedPath(spark, folder)
 
     def latest(self) -> dict[str, Any]:
         """The current record with its `number`; empty before the first append."""
-        path = SharedPath(self._spark, f"{self._folder}/*.json").last_match()
+        path = self._folder.last_match("*.json")
         return json.loads(path.read_text()) if path else {}
 
     def append(self, **record: Any) -> None:
         """Add a record. It gets its name only when it is whole, so a crash leaves the previous record current."""
         number = self.latest().get("number", 0) + 1
-        draft = SharedPath(self._spark, f"{self._folder}/{uuid.uuid4().hex}.draft")
+        draft = self._folder / f"{uuid.uuid4().hex}.draft"
         draft.write_text(json.dumps({**record, "number": number}))
-        draft.move_to(SharedPath(self._spark, f"{self._folder}/{number:012}.json"))
+        draft.move_to(self._folder / f"{number:012}.json")

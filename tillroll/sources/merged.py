@@ -3,35 +3,38 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillroll.operators.joins import can_broadcast
 from tillroll.paths import SharedPath
 from tillroll.schemas import empty
 from tillroll.scratch import counted
 from tillroll.sources.journal import Journal
 
+Resolve = Callable[[DataFrame], DataFrame]
+
 # The table is rewritten once the loads since the last rewrite hold this share of its rows, or are this many.
 REWRITE_AT_SHARE = 0.25
 REWRITE_AT_LOADS = 48
 
 
 class MergedTable:
-    """Upserts on plain Parquet, where `resolve` reduces the rows of each key to those that should remain.
+    """Upserts on plain Parquet, where `resolve` reduces the rows of each `key` to those that should remain.
 
     `resolve` must give the same result however its input is split, ordered or repeated. A load is written to a folder
     of its own, and counts only when the journal lists that folder; a failed load thus leaves the table as it was.
     A small load does not pay for rewriting a large table: it is resolved on reading until enough has gathered.
     """
 
-    def __init__(
-        self, spark: SparkSession, root: str, schema: StructType, resolve: Callable[[DataFrame], DataFrame]
-    ) -> None:
+    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], resolve: Resolve) -> None:
         self._spark = spark
         self._root = root
         self._schema = schema
+        self._key = key
         self._resolve = resolve
         self._journal = Journal(spark, f"{root}/versions")
         self._written: set[str] = set()
@@ -70,8 +73,19 @@ class MergedTable:
     def _read(self, parts: dict[str, int]) -> DataFrame:
         if not parts:
             return empty(self._spark, self._schema)
-        rows = self._spark.read.schema(self._schema).parquet(*map(self._folder, parts))
-        return rows if len(parts) == 1 else self._resolve(rows).to(self._schema)
+        first, *later = parts
+        if not later:
+            return self._scan(first)
+        if not can_broadcast(sum(parts[name] for name in later)):
+            return self._resolve(self._scan(*parts)).to(self._schema)
+        # Only the keys that the later loads touch are shuffled. A hash collision merely adds a key to them.
+        base, loads, key_hash = self._scan(first), self._scan(*later), F.xxhash64(*self._key)
+        changes = F.broadcast(loads.select(key_hash.alias("changed")).distinct())
+        untouched, touched = (base.join(changes, key_hash == F.col("changed"), how) for how in ("anti", "semi"))
+        return untouched.union(self._resolve(touched.union(loads)).to(self._schema))
+
+    def _scan(self, *names: str) -> DataFrame:
+        return self._spark.read.schema(self._schema).parquet(*map(self._folder, names))
 
     def _write(self, rows: DataFrame) -> tuple[str, int]:
         name = uuid.uuid4().hex

@@ -48,10 +48,20 @@ def read_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per call to the order service."""
-    return spread_responses(read_table(spark, data_dir, "order_payloads"))
+    return read_stored_responses(spark, f"{data_dir}/order_payloads.parquet")
 
 
-def read_response_files(spark: SparkSession, folder: str) -> DataFrame:
+def read_stored_responses(spark: SparkSession, path: str) -> DataFrame:
+    """Responses as the fetcher stores them."""
+    return spread_responses(spark.read.schema(schemas.RESPONSES).parquet(path))
+
+
+def stream_responses(spark: SparkSession, path: str) -> DataFrame:
+    """The stored responses in a folder, or in all folders that match a glob, as they arrive."""
+    return spark.readStream.schema(schemas.RESPONSES).parquet(path)
+
+
+def read_json_responses(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one JSON document per file, as successful responses fetched when each file was written."""
     since_epoch = F.make_dt_interval(secs=F.unix_seconds("modificationTime"))
     return (

@@ -9,7 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillroll.functions.batches import as_instant
 from tillroll.schemas import LONG, TEXT, columns
 from tillroll.sources.merged import MergedTable
-from tillroll.streaming.runner import start, thin_out_copies
+from tillroll.streaming.combining import pack_values, thin_out_copies
+from tillroll.streaming.runner import start
 
 MATCHES = columns(batch_id=TEXT, order_id=LONG, user_id=LONG, product_id=LONG)
 
@@ -27,26 +28,25 @@ def match_orders_and_lines(
     Either may come first, and one stream may lag the other by any amount. Each must itself be in landing order,
     give or take `disorder`; that is what lets the job forget the rows whose partner can no longer come.
     """
-    table = matches_table(orders.sparkSession, folder)
+    # Copies of an order would multiply its matches. Lines wait packed, at one state row per basket instead of each.
+    shoppers = thin_out_copies(_arrivals(orders, "order_at", "user_id")).withWatermark("order_at", disorder).distinct()
+    baskets = pack_values(_arrivals(lines, "lines_at", "product_id"), "product_id").withWatermark("lines_at", disorder)
     reach = F.expr(f"INTERVAL {within_minutes:d} MINUTES")
-    ordered_at = F.col("order_landed_at")
     matches = (
-        _arrivals(orders, "user_id", "order_landed_at", disorder)
-        .join(_arrivals(lines, "product_id", "line_landed_at", disorder), ["batch_id", "order_id"])
-        .where(F.col("line_landed_at").between(ordered_at - reach, ordered_at + reach))
-        .select(*MATCHES.names)
+        shoppers.join(baskets, ["batch_id", "order_id"])
+        .where(F.col("lines_at").between(F.col("order_at") - reach, F.col("order_at") + reach))
+        .select("batch_id", "order_id", "user_id", F.explode("product_id").alias("product_id"))
     )
+    table = matches_table(orders.sparkSession, folder)
     writer = matches.writeStream.foreachBatch(lambda found, _: table.merge(found))
     return start(orders.sparkSession, writer, folder, every)
 
 
 def matches_table(spark: SparkSession, folder: str) -> MergedTable:
     """The distinct matches. A redelivery hours later, like a replayed micro-batch, adds nothing to it."""
-    return MergedTable(spark, f"{folder}/table", MATCHES, lambda matches: matches.distinct())
+    return MergedTable(spark, f"{folder}/table", MATCHES, MATCHES.names, lambda matches: matches.distinct())
 
 
-def _arrivals(rows: DataFrame, payload: str, time: str, disorder: str) -> DataFrame:
-    """One side of the join, without identical rows: copies on both sides would multiply."""
-    keyed = rows.where(F.col("order_id").isNotNull()).select("batch_id", "order_id", payload, "landed_at")
-    timed = thin_out_copies(keyed).withColumn(time, as_instant(F.col("landed_at"))).drop("landed_at")
-    return timed.withWatermark(time, disorder).dropDuplicates()
+def _arrivals(rows: DataFrame, time: str, payload: str) -> DataFrame:
+    landed_at = as_instant(F.col("landed_at")).alias(time)
+    return rows.where(F.col("order_id").isNotNull()).select("batch_id", "order_id", landed_at, payload)

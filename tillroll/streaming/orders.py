@@ -8,7 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.operators.joins import union_all
 from tillroll.schemas import INT, LONG, columns
-from tillroll.streaming.runner import UpsertSink, start, thin_out_copies
+from tillroll.streaming.combining import thin_out_copies
+from tillroll.streaming.runner import UpsertSink, start
 
 ORDER_VERSIONS = columns(
     order_id=LONG, user_id=LONG, order_number=INT, order_dow=INT, order_hour_of_day=INT, product_count=INT

@@ -1,4 +1,4 @@
-"""Starting streams, and the pieces that several of them share.
+"""Starting streams and storing their results.
 
 Every job keeps its checkpoint and its output in one folder, so that the two cannot drift apart. With `every=None` it
 processes what has arrived and stops; with an interval such as "30 minutes" it keeps running.
@@ -6,11 +6,10 @@ processes what has arrived and stops; with an interval such as "30 minutes" it k
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -56,26 +55,13 @@ class UpsertSink:
         return self._table(spark, folder).read().drop("micro_batch")
 
     def _table(self, spark: SparkSession, folder: str) -> MergedTable:
-        return MergedTable(spark, f"{folder}/table", columns(*self.schema, micro_batch=LONG), self._latest)
+        return MergedTable(spark, f"{folder}/table", columns(*self.schema, micro_batch=LONG), self.key, self._latest)
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.key))
         return rows.groupBy(*self.key).agg(F.max_by(values, "micro_batch").alias("latest")).select(*self.key, "latest.*")
 
 
-def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop identical rows within each Arrow batch, without a shuffle.
-
-    On a stream, `dropDuplicates` shuffles before it drops, which would send all copies of a hot row to one task.
-    """
-
-    def distinct_per_batch(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from pa.table(batch).group_by(batch.schema.names, use_threads=False).aggregate([]).to_batches()
-
-    return rows.mapInArrow(distinct_per_batch, rows.schema.toNullable())
-
-
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those of `STATE_SETTINGS` that the session leaves open. A stream copies the settings as it starts."""
