@@ -20,7 +20,8 @@ def _is_close_count(estimate: int, exact: int) -> bool:
 def approx_unique_users(rows: list[tuple], tables: DuckDBPyConnection) -> None:
     batches = tables.sql("SELECT batch_id, list(user_id) FROM raw_orders GROUP BY 1 ORDER BY 1").fetchall()
     so_far = set()
-    for (batch_id, order_rows, batch_users, users_so_far), (expected_id, users) in zip(sorted(rows), batches, strict=True):
+    for row, (expected_id, users) in zip(sorted(rows), batches, strict=True):
+        batch_id, order_rows, batch_users, users_so_far = row
         so_far |= set(users) - {None}
         assert (batch_id, order_rows) == (expected_id, len(users))
         assert _is_close_count(batch_users, len(set(users) - {None}))
@@ -129,10 +130,11 @@ def recommend_products(rows: list[tuple], tables: DuckDBPyConnection) -> dict[st
 
     found = {"hits": 0, "baseline_hits": 0}
     for user_id, products in advice.items():
-        baseline = [product_id for product_id in popular[: len(owned[user_id]) + 10] if product_id not in owned[user_id]]
-        assert len(set(products)) == len(products) == len(baseline[:10])
+        own = owned[user_id]
+        baseline = [product_id for product_id in popular[: len(own) + 10] if product_id not in own][:10]
+        assert len(set(products)) == len(products) == len(baseline)
         found["hits"] += len(later.get(user_id, set()).intersection(products))
-        found["baseline_hits"] += len(later.get(user_id, set()).intersection(baseline[:10]))
+        found["baseline_hits"] += len(later.get(user_id, set()).intersection(baseline))
     if found["baseline_hits"] >= 100:
         assert found["hits"] > found["baseline_hits"]
     return found

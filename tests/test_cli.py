@@ -7,7 +7,7 @@ import pytest
 from tests.compare import sorted_rows
 from tests.shop import envelope, product, sent_order
 from tillroll.cli import main
-from tillroll.plans.history import basket_history
+from tillroll.plans.history import Histories
 from tillroll.schemas import TOP_PRODUCTS
 from tillroll.sources.jdbc import embedded_warehouse
 from tillroll.streaming.orders import read_order_versions
@@ -35,8 +35,8 @@ def test_from_fetch_to_export_step_by_step(spark, run, urls, tmp_path, warehouse
     store = ("--warehouse", warehouse.location, "--database", warehouse.database)
     run("fetch", "--urls", urls, "--out", tmp_path / "responses")
     assert json.loads(run("ingest", "--responses", tmp_path / "responses", *landing))["order_products"] == 2
-    run("remember", *landing, "--out", tmp_path / "history")
-    assert basket_history(spark, str(tmp_path / "history/baskets")).read().count() == 1
+    run("remember", *landing, "--histories", tmp_path / "histories")
+    assert Histories(spark, str(tmp_path / "histories")).baskets.read().count() == 1
     assert json.loads(run("refresh", *landing, *store))["read"] == {"orders": 1, "order_products": 2}
     assert "Product 101" in run("sql", *store, f"SELECT * FROM {warehouse.database}.top_products")
     with embedded_warehouse(spark) as database:
@@ -44,6 +44,15 @@ def test_from_fetch_to_export_step_by_step(spark, run, urls, tmp_path, warehouse
         assert sorted_rows(database.read(spark, TOP_PRODUCTS, (0, 9))) == [(101, "Product 101", 2, 0, 0.0)]
 
 
+def test_a_cycle_from_json_documents_archives_what_it_consumed(run, tmp_path, warehouse):
+    (tmp_path / "inbox").mkdir()
+    (tmp_path / "inbox" / "batch.json").write_text(envelope(sent_order(products=[product()])))
+    source = ("--responses", tmp_path / "inbox", "--json", "--landing", tmp_path / "landing", "--retire", "archive")
+    report = json.loads(run("cycle", *source, "--warehouse", warehouse.location, "--database", warehouse.database))
+    assert set(report["load"]["loaded"].values()) == {1}
+    assert len(list(tmp_path.glob("landing/archive/*/*/*.parquet"))) == 2
+
+
 def test_following_the_folders_of_several_fetches(run, urls, tmp_path, warehouse):
     for fetch in ("first", "second"):
         run("fetch", "--urls", urls, "--out", tmp_path / "responses" / fetch)

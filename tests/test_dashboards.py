@@ -74,7 +74,8 @@ def test_the_mart_and_the_headline_round_the_same_rate_differently(spark):
 def test_cards_see_only_the_thirty_rows_of_a_mart_unless_the_cut_is_lifted(spark):
     rows = [line(1, n, aisle_id=n, department="produce" if n == 5 else "other") for n in range(1, 36) for _ in range(n)]
     lines = lines_frame(spark, rows)
-    assert [row.total_orders for row in insights.bottom_products(marts.top_products(lines)).collect()] == [*range(6, 16)]
+    bottom = insights.bottom_products(marts.top_products(lines))
+    assert [row.total_orders for row in bottom.collect()] == list(range(6, 16))
     assert rows_of(executive.kpi_total_aisles(marts.aisle_stats(lines))) == [(30,)]
     assert rows_of(patterns.top_aisles_in_department(marts.aisle_stats(lines))) == []
     assert rows_of(patterns.top_aisles_in_department(marts.aisle_stats(lines, n=None))) == [("fruit", 5)]

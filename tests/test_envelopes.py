@@ -38,6 +38,7 @@ BODIES = {
         "whole gap": envelope(sent_order(days_since_prior_order=3)),
         "out of range": envelope(sent_order(-1, order_dow=999)),
         "text that reads NaN": with_product(product_name="NaN"),
+        "text that reads like other values": with_product(product_name="1664", aisle="[new]", department="true"),
         "escaped key": GOOD.replace('"aisle"', '"\\u0061isle"'),
     },
     "malformed": {
@@ -65,6 +66,9 @@ BODIES = {
         "quoted NaN": envelope(sent_order(days_since_prior_order="NaN")),
         "number for eval set": envelope(sent_order(eval_set=1)),
         "number for name": with_product(product_name=5),
+        "exponent for name": GOOD.replace('"Product 101"', "-1.5E+300"),
+        "boolean for department": with_product(department=False),
+        "object for aisle": with_product(aisle={}),
         "bare NaN for name": with_product(product_name=math.nan),
         "list for aisle": with_product(aisle=["fruit"]),
         "boolean for flag": with_product(reordered=True),

@@ -68,7 +68,8 @@ def test_a_giant_basket_counts_without_being_paired_up(spark):
     small = spark.range(products).selectExpr("explode(array(id div 2, -1 - id div 2)) AS order_id", "id AS product_id")
     giant = spark.range(products).selectExpr(f"{products}L AS order_id", "id AS product_id")
     pairs = frequent_pairs(gather_baskets(small.union(giant)), lambda a, b: F.lit(3))
-    assert rows_of(pairs.groupBy(F.col("product_b") - F.col("product_a"), "pair_orders").count()) == [(1, 3, products / 2)]
+    by_distance = pairs.groupBy(F.col("product_b") - F.col("product_a"), "pair_orders").count()
+    assert rows_of(by_distance) == [(1, 3, products / 2)]
 
 
 def test_confidence_and_lift_of_a_hand_checked_pair(spark):

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import re
 from itertools import accumulate
 from types import SimpleNamespace
 
@@ -32,7 +33,8 @@ def test_top_lists_need_no_full_sort_and_no_unused_column(spark, sample_dir, nam
 @pytest.mark.parametrize("name", ["scan_order_payloads", "flatten_orders", "flatten_order_products"])
 def test_bodies_are_parsed_once_and_without_python(spark, sample_dir, name):
     frame = QUERIES[name](spark, sample_dir)
-    assert plan_of(frame).count('{"documents":[') == 1
+    # The second parse is the conditional look at bodies with doubtful text.
+    assert re.findall(r"from_json\(.*?product_name,(\w+)Type", plan_of(frame)) == ["Variant", "String"]
     assert "Python" not in plan_of(frame)
 
 
@@ -45,10 +47,11 @@ def test_folds_carry_over_from_range_to_range(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = [random.Random(key).randrange(100) for key in range(200)]
     rows = spark.createDataFrame(list(enumerate(values)), "key long, value long")
-    folded = fold_preceding(rows, [F.col("key")], total=Fold.total(F.col("value")), previous=Fold.greatest(F.col("key")))
+    folds = {"total": Fold.total(F.col("value")), "previous": Fold.greatest(F.col("key"))}
+    folded = fold_preceding(rows, [F.col("key")], **folds)
     assert len(folded.inputFiles()) > 1
-    totals = [None, *accumulate(values)]
-    assert sorted_rows(folded) == [(key, value, totals[key], key - 1 if key else None) for key, value in enumerate(values)]
+    totals, previous = [None, *accumulate(values[:-1])], [None, *range(199)]
+    assert sorted_rows(folded) == list(zip(range(200), values, totals, previous, strict=True))
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])

@@ -100,7 +100,8 @@ def test_rows_wait_across_restarts_for_a_stream_that_lags_by_hours(spark, tmp_pa
 def test_each_run_replaces_the_snapshot_with_only_what_is_new(spark, tmp_path, warehouse):
     def arrive(*order_ids: int) -> None:
         for order_id in order_ids:
-            add_file(tmp_path, "order_payloads", [response(order_id, envelope(sent_order(order_id, products=[product()])))])
+            body = envelope(sent_order(order_id, products=[product()]))
+            add_file(tmp_path, "order_payloads", [response(order_id, body)])
 
     def run() -> list[tuple]:
         responses.refresh_on_arrival(stream_table(spark, str(tmp_path), "order_payloads"), warehouse).awaitTermination()
@@ -115,8 +116,8 @@ def test_each_run_replaces_the_snapshot_with_only_what_is_new(spark, tmp_path, w
     assert run() == [(2,), (3,)]
     forget_last_commit(tmp_path / "warehouse")
     assert run() == [(2,), (3,)]
-    assert sorted_rows(warehouse.read_set_aside("responses", "stream-1").select("reason")) == [("http_error",)]
-    assert sorted_rows(warehouse.read_set_aside("orders", "stream-1").select("order_id")) == [(-4,)]
+    assert sorted_rows(warehouse.read_set_aside("responses", "stream_1").select("reason")) == [("http_error",)]
+    assert sorted_rows(warehouse.read_set_aside("orders", "stream_1").select("order_id")) == [(-4,)]
     add_file(tmp_path, "order_payloads", [])
     assert run() == [(2,), (3,)]
 

@@ -13,8 +13,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.plans import audience, history
 from tillroll.plans.cycle import RETRY_PAUSE_SECONDS, run_cycle
+from tillroll.plans.history import Histories
 from tillroll.plans.ingest import ingest
 from tillroll.plans.publish import publication_summary, publish
 from tillroll.plans.refresh import refresh_from_landing
@@ -85,8 +85,16 @@ def refresh_command(spark: SparkSession, args: Namespace) -> None:
 
 def cycle_command(spark: SparkSession, args: Namespace) -> None:
     """Ingest and then refresh, with retries."""
-    zone, warehouse = LandingZone(spark, args.landing), _warehouse(spark, args)
-    print(json.dumps(asdict(run_cycle(_responses(spark, args), zone, warehouse, args.retire, args.strict, args.pause))))
+    report = run_cycle(
+        _responses(spark, args),
+        LandingZone(spark, args.landing),
+        _warehouse(spark, args),
+        histories=Histories(spark, args.histories) if args.histories else None,
+        retirement=args.retire,
+        strict=args.strict,
+        pause_seconds=args.pause,
+    )
+    print(json.dumps(asdict(report)))
 
 
 def follow_command(spark: SparkSession, args: Namespace) -> None:
@@ -110,10 +118,7 @@ def export_command(spark: SparkSession, args: Namespace) -> None:
 
 def remember_command(spark: SparkSession, args: Namespace) -> None:
     """Add what is pending in the landing zone to the lasting histories. Run it between ingest and refresh."""
-    pending = LandingZone(spark, args.landing).pending()
-    history.merge_orders(history.order_history(spark, f"{args.out}/orders"), pending.orders)
-    history.merge_baskets(history.basket_history(spark, f"{args.out}/baskets"), pending.lines)
-    audience.record_batches(audience.batch_summaries(spark, f"{args.out}/batches"), pending.orders)
+    Histories(spark, args.histories).remember(LandingZone(spark, args.landing).pending())
 
 
 def stream_command(spark: SparkSession, args: Namespace) -> None:
@@ -148,19 +153,20 @@ def build_parser() -> ArgumentParser:
             subparser.add_argument(option, **OPTIONS[option])
         return subparser
 
-    warehouse = ("--warehouse", "--database")
+    ingesting, warehouse = ("--responses", "--json", "--landing"), ("--warehouse", "--database")
     fetch = add("fetch", fetch_command, "--out", "--pause")
     fetch.add_argument("--urls", required=True, help="text file with one URL per line")
     fetch.add_argument("--timeout", type=float, default=DEFAULT_POLICY.timeout_seconds, help="seconds per call")
-    add("ingest", ingest_command, "--responses", "--json", "--landing")
+    add("ingest", ingest_command, *ingesting)
     add("refresh", refresh_command, "--landing", *warehouse, "--strict")
-    add("cycle", cycle_command, "--responses", "--json", "--landing", *warehouse, "--retire", "--strict", "--pause")
+    cycle = add("cycle", cycle_command, *ingesting, *warehouse, "--retire", "--strict", "--pause")
+    cycle.add_argument("--histories", help="folder of lasting histories to add the cycle's rows to")
     add("follow", follow_command, "--responses", *warehouse, "--every")
     add("publish", publish_command, *warehouse, "--out")
     export = add("export", export_command, *warehouse)
     export.add_argument("--url", required=True, help="JDBC address")
     export.add_argument("--properties", type=Path, help="local JSON file of JDBC properties, such as credentials")
-    add("remember", remember_command, "--landing", "--out")
+    add("remember", remember_command, "--landing").add_argument("--histories", required=True, help="their folder")
     add("stream", stream_command, "--data", "--out", "--every").add_argument("job", choices=STREAMS)
     add("sql", sql_command, *warehouse).add_argument("statement")
     query = add("query", query_command, "--data")

@@ -52,7 +52,7 @@ def kpi_total_aisles(aisle_stats: DataFrame) -> DataFrame:
 
 
 def kpi_mean_product_reorder_rate(top_products: DataFrame) -> DataFrame:
-    """The unweighted mean of the top sellers' rates, taken in decimals so that the row order cannot tip the rounding."""
+    """The unweighted mean of the top sellers' rates, in decimals so that the row order cannot tip the rounding."""
     mean = F.avg(F.col("reorder_rate").cast("decimal(18,2)"))
     return top_products.agg(F.round(mean, 2).cast("double").alias("avg_reorder_rate"))
 

@@ -45,8 +45,9 @@ def _cohorts(purchases: Stored) -> DataFrame:
     """Per shopper the products `owned`, and as `cohort` the department that most exceeds its usual share of them."""
     usual = purchases.frame.groupBy("department").agg((F.count("*") / purchases.rows).alias("usual_share"))
     usual = materialize(usual, "department-shares")
-    tastes = join_lookup(purchases.frame.groupBy("user_id", "department").count(), usual.frame, "department", usual.rows)
-    tastes = tastes.withColumn("owned", F.sum("count").over(Window.partitionBy("user_id")))
+    counts = purchases.frame.groupBy("user_id", "department").count()
+    owned = F.sum("count").over(Window.partitionBy("user_id"))
+    tastes = join_lookup(counts, usual.frame, "department", usual.rows).withColumn("owned", owned)
     expected = F.col("owned") * F.col("usual_share")
     excess = (F.col("count") - expected) / F.sqrt(expected)
     strongest = top_per_group(tastes, ["user_id"], [excess.desc(), F.col("department")], 1)

@@ -15,7 +15,7 @@ from tillroll.scratch import Stored, materialize
 # Below this many examples of either outcome, a fitted model is worse than the plain purchase share.
 MIN_EXAMPLES = 50
 # A product's repeat rate starts from one repeat in twenty chances, until its own buyers say otherwise.
-PRIOR_REPEATS, PRIOR_CHANCES = 1, 20
+ASSUMED_REPEATS, ASSUMED_CHANCES = 1, 20
 # Rounding the coefficients removes the noise of summation order, so that reruns give identical probabilities.
 COEFFICIENT_DIGITS = 5
 
@@ -80,7 +80,8 @@ def _is_example() -> Column:
 def _repeat_rates(history: DataFrame) -> DataFrame:
     """Per product, the share of its buyers' other orders that hold it too: high for milk, low for baking soda."""
     repeats, chances = F.sum(F.col("prior_orders") - 1), F.sum(F.col("user_orders") - 1)
-    return history.groupBy("product_id").agg(((repeats + PRIOR_REPEATS) / (chances + PRIOR_CHANCES)).alias("repeat_rate"))
+    rate = (repeats + ASSUMED_REPEATS) / (chances + ASSUMED_CHANCES)
+    return history.groupBy("product_id").agg(rate.alias("repeat_rate"))
 
 
 def _purchase_share() -> Column:
@@ -108,7 +109,7 @@ def _fit(examples: DataFrame) -> Column:
         array_to_vector(F.array(*_features())).alias("features"), F.col("repeated").cast("double").alias("label")
     )
     model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
-    intercept, *weights = (round(float(weight), COEFFICIENT_DIGITS) for weight in (model.intercept, *model.coefficients))
+    intercept, *weights = (round(float(value), COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients))
     margin = sum((weight * feature for weight, feature in zip(weights, _features(), strict=True)), F.lit(intercept))
     return 1 / (1 + F.exp(-margin))
 

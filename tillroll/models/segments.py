@@ -47,11 +47,17 @@ def shopper_segments(
 
 
 def _profiles(orders: DataFrame, lines: DataFrame, min_lines: int) -> DataFrame:
-    """Per shopper their `favourite` department and their `profile`, which has one share per department they buy from."""
+    """Per shopper their `favourite` department and their `profile`: one share per department they buy from."""
     owners = known(orders, "order_id", "user_id").distinct()
-    per_order = known(lines, "order_id", "department_id").groupBy("order_id", "department_id").count()
-    per_shopper = per_order.join(owners, "order_id").groupBy("user_id", "department_id").agg(F.sum("count").alias("lines"))
-    shoppers = per_shopper.groupBy("user_id").agg(
+    departments = (
+        known(lines, "order_id", "department_id")
+        .groupBy("order_id", "department_id")
+        .count()
+        .join(owners, "order_id")
+        .groupBy("user_id", "department_id")
+        .agg(F.sum("count").alias("lines"))
+    )
+    shoppers = departments.groupBy("user_id").agg(
         F.sum("lines").alias("line_count"),
         F.min(F.struct(-F.col("lines"), "department_id"))["department_id"].alias("favourite"),
         F.sort_array(F.collect_list(F.struct("department_id", "lines"))).alias("profile"),

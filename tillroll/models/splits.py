@@ -1,4 +1,4 @@
-"""The values of `eval_set`: a shopper's earlier orders, and their latest one, kept either to learn from or to predict."""
+"""The values of `eval_set`: a shopper's earlier orders, and their latest, kept either to learn from or to predict."""
 
 from __future__ import annotations
 

@@ -87,11 +87,11 @@ def product_abc_classes(lines: DataFrame, a_percent: int = 80, b_percent: int =
     ).fillna(0, ["products_before", "lines_before"])
 
     before = F.col("lines_before")
-    stock_class = F.when(before * 100 < total * a_percent, "A").when(before * 100 < total * b_percent, "B").otherwise("C")
+    in_a, in_b = (before * 100 < total * limit for limit in (a_percent, b_percent))
     return ranked.select(
         "product_id",
         (F.col("products_before") + 1).alias("ranking"),
         "line_count",
         percent(before + F.col("line_count"), total).alias("cumulative_pct"),
-        stock_class.alias("stock_class"),
+        F.when(in_a, "A").when(in_b, "B").otherwise("C").alias("stock_class"),
     )

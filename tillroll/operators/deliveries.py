@@ -32,7 +32,7 @@ def rows_per_batch(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def latest_deliveries(orders: DataFrame, *names: str) -> DataFrame:
-    """One row per order with the named columns of its newest delivery. Those columns also break ties, greatest first."""
+    """One row per order with the named columns of its newest delivery. They also break ties, greatest first."""
     newest = F.max(F.struct("batch_id", "landed_at", *names))
     latest = orders.where(F.col("order_id").isNotNull()).groupBy("order_id").agg(newest.alias("newest"))
     return latest.select("order_id", *(f"newest.{name}" for name in names))

@@ -29,9 +29,12 @@ PRODUCT_FIELDS = {field.name: field.dataType for field in ORDER_PRODUCTS.schema
 REQUIRED_ORDER_KEYS = ("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day")
 PRODUCT_TEXT_KEYS = tuple(name for name, kind in PRODUCT_FIELDS.items() if kind == TEXT)
 
-NON_FINITE_WORDS = ("NaN", "Infinity", "-Infinity")
+# How a number, boolean, list or object looks once it has been read as text.
+OTHER_JSON_VALUE = r'\A(?:[\[{]|(?:-?\d[\d.eE+-]*|true|false|"?(?:NaN|-?Infinity)"?)\z)'
 QUOTED_GAP = r'"days_since_prior_order"\s*:\s*"'
-UNQUOTED_TEXT = rf'"(?:eval_set|{"|".join(PRODUCT_TEXT_KEYS)})"\s*:\s*(?:{"|".join(NON_FINITE_WORDS)})'
+NON_FINITE_TEXT = rf'"(?:eval_set|{"|".join(PRODUCT_TEXT_KEYS)})"\s*:\s*(?:NaN|-?Infinity)'
+
+Test = Callable[[Column], Column]
 
 
 def decode_responses(responses: DataFrame) -> DataFrame:
@@ -41,27 +44,24 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     a value of the wrong type), 'missing_key' and 'ok'. One bad entry rejects its whole response. The other two
     columns are null unless the status is 'ok'.
     """
-    http_status = F.col("http_status")
-    parsed = _with_computed_once(responses, _parsed=_parse(F.when(http_status < FIRST_ERROR_STATUS, F.col("body"))))
-
-    envelope = F.get("_parsed.documents", 0)
-    well_typed = _is_one_object(F.col("_parsed")) & ~_has_wrong_type(envelope["orders"], F.col("body"))
-    typed = _with_computed_once(
-        parsed,
-        _well_typed=F.coalesce(well_typed, F.lit(False)),
-        total_orders=F.coalesce(envelope["total_orders"], F.lit(0)),
-        orders=F.coalesce(envelope["orders"].cast(_orders_type(TEXT)), F.array()),
-    )
-
+    http_status, body = F.col("http_status"), F.col("body")
+    parsed = _with_computed_once(responses, "parsed", _parse(F.when(http_status < FIRST_ERROR_STATUS, body), TEXT))
+    total_orders, orders = (_envelope(F.col("parsed"))[key] for key in ("total_orders", "orders"))
     status = (
         F.when(http_status.isNull(), NO_ANSWER)
         .when(http_status >= FIRST_ERROR_STATUS, HTTP_ERROR)
-        .when(~F.col("_well_typed"), MALFORMED)
-        .when(_lacks_required_key(F.col("orders")), MISSING_KEY)
-        .otherwise(OK)
+        .when(~_is_one_object(F.col("parsed")) | _has_wrong_type(orders, body), MALFORMED)
+        .when(~_lacks_required_key(orders), OK)
+        .when(_has_null_entry(orders), MALFORMED)
+        .otherwise(MISSING_KEY)
+    )
+    is_ok = F.col("status") == OK
+    return _with_computed_once(parsed, "status", status).select(
+        *responses.columns,
+        "status",
+        F.when(is_ok, F.coalesce(total_orders, F.lit(0))).alias("total_orders"),
+        F.when(is_ok, F.coalesce(orders, F.array())).alias("orders"),
     )
-    content = (F.when(F.col("status") == OK, F.col(name)).alias(name) for name in ("total_orders", "orders"))
-    return typed.withColumn("status", status).select(*responses.columns, "status", *content)
 
 
 def summarize_responses(decoded: DataFrame) -> DataFrame:
@@ -119,27 +119,23 @@ def _basket_size(products: Column) -> Column:
     return F.coalesce(F.array_size(products), F.lit(0))
 
 
-def _with_computed_once(rows: DataFrame, **values: Column) -> DataFrame:
-    """Add columns through a one-row generator. Behind a plain projection, each filter on them would compute them anew."""
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in values.items())))))
+def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
+    """Add a column through a one-row generator. Behind a plain projection, each filter on it would compute it anew."""
+    return rows.withColumn(name, F.explode(F.array(value)))
+
 
+def _parse(body: Column, text: DataType) -> Column:
+    """Parse a body, reading its text values as `text`.
 
-def _orders_type(text: DataType) -> ArrayType:
-    """The type of the `orders` list, with `text` as the type of its text values."""
+    `from_json` ignores whatever follows the first object. So the body is framed in a list with an end marker, which
+    only a single complete object leaves in second place.
+    """
 
     def retyped(fields: dict[str, DataType]) -> dict[str, DataType]:
         return {name: text if kind == TEXT else kind for name, kind in fields.items()}
 
-    return ArrayType(columns(**retyped(ORDER_FIELDS), products=ArrayType(columns(**retyped(PRODUCT_FIELDS)))))
-
-
-def _parse(body: Column) -> Column:
-    """Parse a body so that two leniencies of `from_json` can be detected.
-
-    It ignores whatever follows the first object, so the body is framed in a list with an end marker that only a
-    single complete object leaves in second place. And it reads any value as text, so text is kept as VARIANT.
-    """
-    document = columns(total_orders=LONG, orders=_orders_type(VariantType()), _end_of_body=BooleanType())
+    order = columns(**retyped(ORDER_FIELDS), products=ArrayType(columns(**retyped(PRODUCT_FIELDS))))
+    document = columns(total_orders=LONG, orders=ArrayType(order), _end_of_body=BooleanType())
     return F.from_json(
         F.concat(F.lit('{"documents":['), body, F.lit(',{"_end_of_body":true}]}')),
         columns(documents=ArrayType(document), _corrupt=TEXT),
@@ -147,48 +143,55 @@ def _parse(body: Column) -> Column:
     )
 
 
+def _envelope(parsed: Column) -> Column:
+    return F.get(parsed["documents"], 0)
+
+
 def _is_one_object(parsed: Column) -> Column:
-    documents = parsed["documents"]
-    return parsed["_corrupt"].isNull() & F.get(documents, 0).isNotNull() & F.get(documents, 1)["_end_of_body"]
+    end_marker = F.get(parsed["documents"], 1)["_end_of_body"]
+    return parsed["_corrupt"].isNull() & _envelope(parsed).isNotNull() & end_marker.isNotNull()
 
 
 def _has_wrong_type(orders: Column, body: Column) -> Column:
-    """Whether a list holds a null or a text key holds no text. The parser reports every other type error itself.
+    """The type errors that the parser lets through: any value as text, and `"NaN"` as a number.
 
-    It cannot tell `NaN` from `"NaN"`, so for those rare values the body is searched for how they were written.
+    Both take a second look at the body, which only the rare bodies with a doubtful value pay for.
     """
 
-    def is_not_text(value: Column) -> Column:
-        unquoted = value.cast(TEXT).isin(*NON_FINITE_WORDS) & body.rlike(UNQUOTED_TEXT)
-        return ~F.schema_of_variant(value).isin("STRING", "VOID") | unquoted
-
-    def is_wrong_product(product: Column) -> Column:
-        return product.isNull() | _any_of(is_not_text(product[key]) for key in PRODUCT_TEXT_KEYS)
-
-    def is_wrong_order(order: Column) -> Column:
-        return order.isNull() | is_not_text(order["eval_set"]) | _any_entry(order["products"], is_wrong_product)
-
     def has_non_finite_gap(order: Column) -> Column:
         gap = order["days_since_prior_order"]
         return gap.isNotNull() & finite_or_null(gap).isNull()
 
-    return _any_entry(orders, is_wrong_order) | (_any_entry(orders, has_non_finite_gap) & body.rlike(QUOTED_GAP))
+    has_quoted_gap = _any_entry(orders, has_non_finite_gap) & body.rlike(QUOTED_GAP)
+    as_written = _envelope(_parse(body, VariantType()))["orders"]
+    has_other_value = _any_text(as_written, lambda value: ~F.schema_of_variant(value).isin("STRING", "VOID"))
+    has_doubtful_text = _any_text(orders, lambda text: text.rlike(OTHER_JSON_VALUE))
+    return has_quoted_gap | (has_doubtful_text & (has_other_value | body.rlike(NON_FINITE_TEXT)))
 
 
 def _lacks_required_key(orders: Column) -> Column:
-    def is_incomplete_product(product: Column) -> Column:
-        return _any_of(product[key].isNull() for key in PRODUCT_FIELDS)
+    return _any_value(orders, REQUIRED_ORDER_KEYS, PRODUCT_FIELDS, F.isnull)
 
-    def is_incomplete_order(order: Column) -> Column:
-        lacks_own_key = _any_of(order[key].isNull() for key in REQUIRED_ORDER_KEYS)
-        return lacks_own_key | _any_entry(order["products"], is_incomplete_product)
 
-    return _any_entry(orders, is_incomplete_order)
+def _has_null_entry(orders: Column) -> Column:
+    return _any_entry(orders, lambda order: order.isNull() | _any_entry(order["products"], F.isnull))
 
 
-def _any_entry(entries: Column, test: Callable[[Column], Column]) -> Column:
-    return F.coalesce(F.exists(entries, test), F.lit(False))
+def _any_text(orders: Column, test: Test) -> Column:
+    return _any_value(orders, ["eval_set"], PRODUCT_TEXT_KEYS, test)
+
 
+def _any_value(orders: Column, order_keys: Iterable[str], product_keys: Iterable[str], test: Test) -> Column:
+    """Whether the test holds for one of the keys in any order or any of its products."""
 
-def _any_of(conditions: Iterable[Column]) -> Column:
-    return reduce(operator.or_, conditions)
+    def in_product(product: Column) -> Column:
+        return reduce(operator.or_, (test(product[key]) for key in product_keys))
+
+    def in_order(order: Column) -> Column:
+        return reduce(operator.or_, (test(order[key]) for key in order_keys), _any_entry(order["products"], in_product))
+
+    return _any_entry(orders, in_order)
+
+
+def _any_entry(entries: Column, test: Test) -> Column:
+    return F.coalesce(F.exists(entries, test), F.lit(False))

@@ -1,4 +1,4 @@
-"""Iterative graph algorithms on DataFrames. Every pass ends in a stored table, which bounds the work lost in a failure."""
+"""Iterative graph algorithms. Every pass ends in a stored table, which bounds the work lost in a failure."""
 
 from __future__ import annotations
 

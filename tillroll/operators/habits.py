@@ -62,7 +62,7 @@ def department_time_mix(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def reorder_rate_by_gap(orders: DataFrame, lines: DataFrame) -> DataFrame:
-    """The reorder rate by whole days since the shopper's previous order. Unusable gaps are null; long ones count as 30."""
+    """The reorder rate by whole days since the previous order. Unusable gaps are null; long ones count as 30."""
     gap = F.col("days_since_prior_order")
     usable = orders.withColumn("days_since_prior_order", F.when(gap >= 0, finite_or_null(gap)))
     gap_days = F.floor(F.when(gap > MAX_GAP_DAYS, MAX_GAP_DAYS).otherwise(gap)).cast("int")

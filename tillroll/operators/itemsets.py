@@ -79,7 +79,7 @@ def mine_itemsets(baskets: Baskets, support: int) -> DataFrame:
 
 
 def _whole_baskets(baskets: Baskets, pairs: Stored) -> DataFrame:
-    """All baskets as arrays. A bulk basket keeps only products of frequent pairs, so it is no larger than the result."""
+    """All baskets as arrays. A bulk basket keeps only the products of frequent pairs, which bounds its size."""
     if baskets.bulk is None:
         return baskets.packed
     paired = pairs.frame.select(F.explode(F.array_append("prefix", F.col("last"))).alias("product_id")).distinct()

@@ -18,7 +18,7 @@ STEP = ("order_id", "user_id", "previous_order_id")
 def customer_loyalty_tiers(
     orders: DataFrame, lines: DataFrame, high_percent: int = 60, medium_percent: int = 30
 ) -> DataFrame:
-    """Per shopper their volume, their favourite department, and a tier for the share of their lines that are reorders."""
+    """Per shopper their volume, their favourite department, and a tier for their share of reordered lines."""
     owners = latest_deliveries(orders, "user_id").where(F.col("user_id").isNotNull())
     departments = (
         lines.groupBy("order_id", "department")
@@ -109,10 +109,11 @@ def basket_carryover(orders: DataFrame, lines: DataFrame) -> DataFrame:
 def _compare_as_arrays(steps: DataFrame, packed: DataFrame) -> DataFrame:
     now, before = (F.coalesce(name, F.array()) for name in ("now", "before"))
     kept = F.size(F.array_intersect(now, before)).cast("long")
+    added, dropped = F.size(now) - kept, F.size(before) - kept
     return (
         steps.join(packed.toDF("order_id", "now"), "order_id", "left")
         .join(packed.toDF("previous_order_id", "before"), "previous_order_id", "left")
-        .select(*STEP, kept.alias("kept"), (F.size(now) - kept).alias("added"), (F.size(before) - kept).alias("dropped"))
+        .select(*STEP, kept.alias("kept"), added.alias("added"), dropped.alias("dropped"))
     )
 
 

@@ -11,6 +11,7 @@ from typing import TypeVar
 from pyspark.sql import DataFrame
 
 from tillroll.operators.conform import SchemaViolation
+from tillroll.plans.history import Histories
 from tillroll.plans.ingest import ingest
 from tillroll.plans.refresh import LoadReport, refresh_from_landing
 from tillroll.sources.landing import LandingZone, Retirement
@@ -34,15 +35,19 @@ def run_cycle(
     responses: DataFrame,
     zone: LandingZone,
     warehouse: Warehouse,
+    *,
+    histories: Histories | None = None,
     retirement: Retirement = Retirement.DELETE,
     strict: bool = False,
     pause_seconds: float = RETRY_PAUSE_SECONDS,
 ) -> CycleReport:
-    """Ingest and then load; there is no load after a failed ingest.
+    """Ingest, add to the `histories` if given, and load; there is no load after a failed ingest.
 
     A failed stage is tried again at most twice. Each replaces what its earlier try wrote, so nothing counts twice.
     """
     landed = _with_retries("ingest", lambda: ingest(responses, zone), pause_seconds)
+    if histories:
+        _with_retries("history", lambda: histories.remember(zone.pending()), pause_seconds)
     load = _with_retries("load", lambda: refresh_from_landing(zone, warehouse, retirement, strict), pause_seconds)
     return CycleReport(landed, load)
 

@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.plans.audience import batch_summaries, record_batches
 from tillroll.schemas import INT, LONG, TEXT, UTC_TIME, columns
+from tillroll.sources.landing import Pending
 from tillroll.sources.merged import MergedTable
 
 ORDER_HISTORY = columns(
@@ -26,6 +28,21 @@ BASKET_HISTORY = columns(
 )
 
 
+class Histories:
+    """Everything that is kept across loads, in one folder."""
+
+    def __init__(self, spark: SparkSession, folder: str) -> None:
+        self.orders = order_history(spark, f"{folder}/orders")
+        self.baskets = basket_history(spark, f"{folder}/baskets")
+        self.batches = batch_summaries(spark, f"{folder}/batches")
+
+    def remember(self, pending: Pending) -> None:
+        """Merge in the rows that the next refresh is about to consume."""
+        merge_orders(self.orders, pending.orders)
+        merge_baskets(self.baskets, pending.lines)
+        record_batches(self.batches, pending.orders)
+
+
 def order_history(spark: SparkSession, folder: str) -> MergedTable:
     """One row per order: its newest delivery, and the first and last batch that delivered it."""
     return MergedTable(spark, folder, ORDER_HISTORY, ["order_id"], _current_orders)

@@ -32,6 +32,8 @@ def unpacked(responses: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, DataF
     )
     decoded.persist()
     try:
+        # Fill the cache first. Writers that start side by side would otherwise each parse the same bodies.
+        decoded.count()
         yield flatten_orders(decoded, ORIGIN), flatten_lines(decoded, ORIGIN), rejected_responses(decoded)
     finally:
         decoded.unpersist()

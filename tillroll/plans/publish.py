@@ -85,12 +85,14 @@ def publish(warehouse: Warehouse, folder: str) -> dict[str, PublishedCard]:
 
 
 def publication_summary(published: Mapping[str, PublishedCard]) -> DataFrame:
-    """Per card its dashboard, its `row_count` and the `total` of its volume column, to notice an empty or stale card."""
+    """Per card its dashboard, its `row_count` and the `total` of its volume column, to notice a broken card."""
 
     def summary(card: PublishedCard) -> DataFrame:
         volume = next((F.col(name) for name in VOLUME_COLUMNS if name in card.rows.columns), F.lit(0))
         return card.rows.agg(
-            F.lit(card.dashboard).alias("dashboard"), F.count("*").alias("row_count"), sum_or_zero(volume).alias("total")
+            F.lit(card.dashboard).alias("dashboard"),
+            F.count("*").alias("row_count"),
+            sum_or_zero(volume).alias("total"),
         )
 
     summaries = stack({name: summary(card) for name, card in published.items()}, "card")

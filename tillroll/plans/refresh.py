@@ -43,12 +43,14 @@ class LoadReport:
     loaded: dict[str, int]
 
 
-def refresh(orders: DataFrame, lines: DataFrame, warehouse: Warehouse, load_id: str, strict: bool = False) -> LoadReport:
+def refresh(
+    orders: DataFrame, lines: DataFrame, warehouse: Warehouse, load_id: str, strict: bool = False
+) -> LoadReport:
     """Check every row, then replace all seven tables from the rows that pass.
 
     A bad row goes to the warehouse's quarantine, and the other rows of its order stay. With `strict` it raises
-    `SchemaViolation` instead. Either way both inputs are read to the end before any table is touched, so unreadable
-    or refused input leaves the old snapshot in place.
+    `SchemaViolation` instead. Either way both inputs are checked before any table is touched, so unreadable or
+    refused input leaves the old snapshot in place.
     """
     facts = {ORDERS: clean_non_finite(orders), ORDER_PRODUCTS: lines}
     passing = [passing_rows(rows, table, strict) for table, rows in facts.items()]

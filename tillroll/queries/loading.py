@@ -25,7 +25,7 @@ from tillroll.sources.landing import LandingZone
 from tillroll.sources.tables import read_lines, read_orders, read_responses
 from tillroll.sources.warehouse import Warehouse
 
-LOAD_ID = "all-landed-rows"
+LOAD_ID = "all_landed_rows"
 
 BOTH_TABLES = """(
     SELECT 'orders' AS table_name, batch_id, order_id FROM raw_orders
@@ -216,7 +216,8 @@ def publish_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 PUBLISH_DASHBOARDS_SQL = "\nUNION ALL ".join(
-    f"SELECT '{dashboard}' AS dashboard, '{card}' AS card, count(*) AS row_count, {total(volume)} AS total FROM ({rows})"
+    f"""SELECT '{dashboard}' AS dashboard, '{card}' AS card, count(*) AS row_count, {total(volume)} AS total
+        FROM ({rows})"""
     for dashboard, card, volume, rows in (
         ("executive", "executive_kpis", "total_orders", executive.EXECUTIVE_KPIS_SQL),
         ("executive", "top_departments", "total_products_ordered", executive.TOP_DEPARTMENTS_SQL),

@@ -23,9 +23,11 @@ from tillroll.queries import (
 
 Query = Callable[..., DataFrame]
 
+MODULES = (ingest, loading, marts, executive, patterns, insights, history, planning, baskets, streams, estimates)
+
 QUERIES: dict[str, Query] = {
     name: function
-    for module in (ingest, loading, marts, executive, patterns, insights, history, planning, baskets, streams, estimates)
+    for module in MODULES
     for name, function in vars(module).items()
     if inspect.isfunction(function)
     and function.__module__ == module.__name__

@@ -6,7 +6,7 @@ from tillroll.schemas import INTEGER_LIMITS, NULLABLE_COLUMNS, Table
 
 
 def rounded(value: str) -> str:
-    """A double's printed value rounded half up to two places, which is how Spark rounds."""
+    """A double's printed value rounded half up to two places, as Spark does it."""
     return f"round(({value})::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE"
 
 
@@ -38,7 +38,8 @@ def latest_deliveries(*ties: str, source: str = "raw_orders") -> str:
 
 FINITE_GAP = "CASE WHEN isfinite(days_since_prior_order) THEN days_since_prior_order END"
 
-BATCH_TIME = r"""CASE WHEN regexp_full_match(batch_id, '\d{8}_\d{6}') THEN try_strptime(batch_id, '%Y%m%d_%H%M%S') END"""
+BATCH_TIME = r"""
+CASE WHEN regexp_full_match(batch_id, '\d{8}_\d{6}') THEN try_strptime(batch_id, '%Y%m%d_%H%M%S') END"""
 
 BASKET_ITEMS = """(
     SELECT DISTINCT order_id, product_id FROM raw_products WHERE order_id IS NOT NULL AND product_id IS NOT NULL)"""

@@ -30,7 +30,9 @@ class MergedTable:
     A small load does not pay for rewriting a large table: it is resolved on reading until enough has gathered.
     """
 
-    def __init__(self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], resolve: Resolve) -> None:
+    def __init__(
+        self, spark: SparkSession, root: str, schema: StructType, key: Sequence[str], resolve: Resolve
+    ) -> None:
         self._spark = spark
         self._root = root
         self._schema = schema

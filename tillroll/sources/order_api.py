@@ -120,7 +120,7 @@ def _fetch_partition(
 
 
 def _call_all(requests: list[dict[str, Any]], policy: FetchPolicy, client: Client) -> Iterator[dict[str, Any]]:
-    """Call all requests, then the failed ones again, so that they share one pause instead of each holding up the rest."""
+    """Call all requests, then the failed ones again, so that these share one pause and hold up no others."""
     waiting = {request["url"]: client(request, policy.timeout_seconds) for request in requests}
     for attempt in range(1, policy.retries + 2):
         if waiting and attempt > 1:

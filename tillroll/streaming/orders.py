@@ -44,7 +44,7 @@ def read_order_versions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def track_shopper_profiles(orders: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
-    """Keep `SHOPPER_PROFILES` up to date. A shopper's latest order is the last in their history, not the last to arrive.
+    """Keep `SHOPPER_PROFILES` up to date. The latest order is the last in the history, not the last to arrive.
 
     Seen orders are remembered one state row each, never as a set per shopper, which for a guest account would
     outgrow any task.

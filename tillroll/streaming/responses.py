@@ -49,7 +49,7 @@ def refresh_on_arrival(responses: DataFrame, warehouse: Warehouse, every: str |
     def load(arrived: DataFrame, micro_batch: int) -> None:
         if arrived.isEmpty():
             return
-        load_id = f"stream-{micro_batch}"
+        load_id = f"stream_{micro_batch}"
         with unpacked(spread_responses(arrived)) as (orders, lines, rejected):
             warehouse.set_aside("responses", load_id, rejected)
             refresh(orders, lines, warehouse, load_id)

@@ -59,7 +59,8 @@ class UpsertSink:
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         values = F.struct(*(name for name in rows.columns if name not in self.key))
-        return rows.groupBy(*self.key).agg(F.max_by(values, "micro_batch").alias("latest")).select(*self.key, "latest.*")
+        latest = rows.groupBy(*self.key).agg(F.max_by(values, "micro_batch").alias("values"))
+        return latest.select(*self.key, "values.*")
 
 
 @contextmanager
