@@ -1,41 +1,45 @@
-"""Every ready-made query against its SQL statement, on realistic, awkward and empty tables."""
+"""Every ready-made query on realistic, awkward and empty tables: against its SQL statement, or its error bounds."""
 
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import SparkSession
 
-from tests.compare import assert_matches_sql
+from tests import accuracy
+from tests.compare import assert_matches_sql, connect, rows_of
 from tillroll.queries import executive, insights, marts, patterns
 from tillroll.queries.registry import QUERIES, statement_of
 
-STATED = [name for name, query in QUERIES.items() if statement_of(query)]
 SORTED_MODULES = {module.__name__ for module in (marts, executive, patterns, insights)}
 
 
-@pytest.fixture(scope="module")
-def comparisons(request, spark) -> dict[tuple[str, str], Future]:
-    """The outcome of every selected comparison. They run side by side, since small queries leave most cores idle."""
+def check(spark: SparkSession, name: str, tables: str, data_dir: str) -> None:
+    query = QUERIES[name]
+    result = query(spark, data_dir)
+    if statement := statement_of(query):
+        assert_matches_sql(result, statement, data_dir, ordered=query.__module__ in SORTED_MODULES)
+    elif tables == "empty_dir":
+        assert rows_of(result) == []
+    else:
+        with connect(data_dir) as connection:
+            getattr(accuracy, name)(rows_of(result), connection)
 
-    def compare(name: str, data_dir: str) -> None:
-        query = QUERIES[name]
-        assert_matches_sql(query(spark, data_dir), statement_of(query), data_dir, query.__module__ in SORTED_MODULES)
 
-    selected = [item.callspec.params for item in request.session.items if "comparisons" in item.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+@pytest.fixture(scope="module")
+def outcomes(request, spark) -> dict[tuple[str, str], Future]:
+    """The outcome of every selected check. They run side by side, since small queries leave most cores idle."""
+    selected = (item.callspec.params for item in request.session.items if "outcomes" in item.fixturenames)
+    cases = [(params["name"], params["tables"]) for params in selected]
+    with ThreadPoolExecutor(6) as pool:
         return {
-            (case["tables"], case["name"]): pool.submit(compare, case["name"], request.getfixturevalue(case["tables"]))
-            for case in selected
+            (name, tables): pool.submit(check, spark, name, tables, request.getfixturevalue(tables))
+            for name, tables in cases
         }
 
 
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
-@pytest.mark.parametrize("name", STATED)
-def test_query_returns_what_its_statement_says(comparisons, tables, name):
-    comparisons[tables, name].result()
-
-
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in STATED])
-def test_estimates_and_models_return_nothing_for_empty_tables(spark, empty_dir, name):
-    assert QUERIES[name](spark, empty_dir).collect() == []
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_returns_the_right_rows(outcomes, name, tables):
+    outcomes[name, tables].result()

@@ -13,7 +13,7 @@ from tests.shop import add_file, at, awkward_tables, envelope, line, order, prod
 from tillroll.queries import streams as statements
 from tillroll.schemas import ORDER_PRODUCTS, ORDERS
 from tillroll.sources.landing import LandingZone
-from tillroll.sources.tables import stream_table
+from tillroll.sources.tables import stream_responses, stream_table
 from tillroll.streaming import lines, matching, orders, responses
 from tillroll.streaming.combining import pack_values, thin_out_copies
 from tillroll.streaming.runner import STATE_SETTINGS
@@ -104,7 +104,8 @@ def test_each_run_replaces_the_snapshot_with_only_what_is_new(spark, tmp_path, w
             add_file(tmp_path, "order_payloads", [response(order_id, body)])
 
     def run() -> list[tuple]:
-        responses.refresh_on_arrival(stream_table(spark, str(tmp_path), "order_payloads"), warehouse).awaitTermination()
+        arriving = stream_responses(spark, str(tmp_path / "order_payloads.parquet"))
+        responses.refresh_on_arrival(arriving, warehouse).awaitTermination()
         stored = sorted_rows(warehouse.read(ORDERS).select("order_id"))
         assert stored == sorted_rows(warehouse.read(ORDER_PRODUCTS).select("order_id"))
         return stored
@@ -135,6 +136,16 @@ def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_wa
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
+def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, tmp_path):
+    for _ in range(2):
+        add_file(tmp_path, "raw_products", [line()])
+    output = str(tmp_path / "output")
+    query = lines.track_product_totals(stream_table(spark, str(tmp_path), "raw_products", max_bytes=1), output)
+    query.awaitTermination()
+    assert query.lastProgress.batchId == 1
+    assert lines.PRODUCT_TOTALS.read(spark, output).first().order_count == 2
+
+
 def test_copies_of_a_hot_row_are_thinned_out_before_any_shuffle(spark):
     copies = spark.range(5_000, numPartitions=2).selectExpr("nullif(least(id, 1), 1) AS value")
     assert sorted_rows(thin_out_copies(copies)) == [(0,), (None,), (None,)]

@@ -124,7 +124,10 @@ def remember_command(spark: SparkSession, args: Namespace) -> None:
 def stream_command(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs, resuming from its saved progress."""
     job, sources = STREAMS[args.job]
-    job(*(tables.stream_table(spark, args.data, name) for name in sources), args.out, args.every).awaitTermination()
+    # Matching needs landing order, which cutting a backlog between files that overlap in time would break.
+    max_bytes = None if job is matching.match_orders_and_lines else tables.MICRO_BATCH_BYTES
+    streams = (tables.stream_table(spark, args.data, name, max_bytes) for name in sources)
+    job(*streams, args.out, args.every).awaitTermination()
 
 
 def sql_command(spark: SparkSession, args: Namespace) -> None:

@@ -2,21 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.dashboards.patterns import peak_vs_off_peak, weekday_vs_weekend
-from tillroll.functions.labels import tier
+from tillroll.functions.labels import Tiers
 from tillroll.functions.numbers import percent, sum_or_zero
 from tillroll.operators.joins import stack
 from tillroll.operators.marts import DEPARTMENT_KEY, MART_SIZE, PRODUCT_KEY, departments_by_volume, products_by_volume
 from tillroll.operators.ranking import ascending, largest_first
 
-# Tier names from the highest rate down. A rate exactly on a cut falls in the lower tier.
-GRADES = ("Excellent", "Good", "Average", "Low")
-LOYALTY_LEVELS = ("High Loyalty", "Medium Loyalty", "Low Loyalty")
+# The bands of the reorder rate that the leaderboard, the loyalty chart and the loyalty profile show.
+GRADES = Tiers((70, 50, 30), ("Excellent", "Good", "Average", "Low"))
+LOYALTY_TIERS = Tiers((60, 30), ("High Loyalty (>60%)", "Medium Loyalty (30-60%)", "Low Loyalty (<30%)"))
+PROFILE_TIERS = Tiers((60, 40), ("High Loyalty", "Medium Loyalty", "Low Loyalty"))
 
 
 def department_reorder_ranking(department_stats: DataFrame) -> DataFrame:
@@ -61,29 +60,24 @@ def product_leaderboard(top_products: DataFrame, n: int = MART_SIZE) -> DataFram
     return products_by_volume(top_products, n).select(ranking.cast("long").alias("ranking"), *_product_columns())
 
 
-def graded_product_leaderboard(
-    top_products: DataFrame, cuts: Sequence[float] = (70, 50, 30), n: int = MART_SIZE
-) -> DataFrame:
+def graded_product_leaderboard(top_products: DataFrame, grades: Tiers = GRADES, n: int = MART_SIZE) -> DataFrame:
     """The leaderboard, with a grade for each product's reorder rate."""
-    grade = tier(F.col("reorder_rate_pct"), cuts, GRADES)
-    return product_leaderboard(top_products, n).withColumn("reorder_category", grade)
+    return product_leaderboard(top_products, n).withColumn("reorder_category", grades.of(F.col("reorder_rate_pct")))
 
 
-def loyalty_distribution(top_products: DataFrame, cuts: Sequence[float] = (60, 30)) -> DataFrame:
-    """How many top sellers fall in each loyalty tier; the labels state the cuts."""
-    high, low = cuts
-    levels = (f"High Loyalty (>{high}%)", f"Medium Loyalty ({low}-{high}%)", f"Low Loyalty (<{low}%)")
+def loyalty_distribution(top_products: DataFrame, tiers: Tiers = LOYALTY_TIERS) -> DataFrame:
+    """How many top sellers fall in each loyalty tier."""
     return (
-        top_products.groupBy(tier(F.col("reorder_rate"), cuts, levels).alias("loyalty_level"))
+        top_products.groupBy(tiers.of(F.col("reorder_rate")).alias("loyalty_level"))
         .agg(F.count("*").alias("product_count"))
         .orderBy(largest_first("product_count", "loyalty_level"))
     )
 
 
-def loyalty_profile(top_products: DataFrame, cuts: Sequence[float] = (60, 40)) -> DataFrame:
+def loyalty_profile(top_products: DataFrame, tiers: Tiers = PROFILE_TIERS) -> DataFrame:
     """Number and mean volume of the top sellers in each loyalty tier, with a stricter middle tier."""
     return (
-        top_products.groupBy(tier(F.col("reorder_rate"), cuts, LOYALTY_LEVELS).alias("loyalty_level"))
+        top_products.groupBy(tiers.of(F.col("reorder_rate")).alias("loyalty_level"))
         .agg(F.count("*").alias("product_count"), F.round(F.avg("order_count"), 2).alias("avg_order_count"))
         .orderBy("loyalty_level")
     )

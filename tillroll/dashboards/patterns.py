@@ -14,7 +14,8 @@ from tillroll.operators.ranking import ascending, largest_first
 
 def orders_by_time_period(hourly_distribution: DataFrame) -> DataFrame:
     """Orders in each quarter of the day. Unknown hours share the null period."""
-    return _orders_per_label(hourly_distribution, "period", labels.period(F.col("order_hour_of_day"), with_hours=True))
+    period = labels.period(F.col("order_hour_of_day"), labels.PERIOD_LABELS)
+    return _orders_per_label(hourly_distribution, "period", period)
 
 
 def weekday_vs_weekend(dow_distribution: DataFrame, weekend: Sequence[int] = labels.WEEKEND_DAYS) -> DataFrame:

@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The shop's calendar: day names by `order_dow`, weekend days, peak hours, and the quarters of the day with their
-# first and last hour.
+# The shop's calendar: day names by `order_dow`, weekend days and peak hours.
 DAY_NAMES = ("Sunday", "Monday", "Tuesday", "Wednesday", "Thursday", "Friday", "Saturday")
 WEEKEND_DAYS = (0, 6)
 PEAK_HOURS = (10, 11, 14, 15, 16, 17)
-PERIODS = (("Late Night", 0, 5), ("Morning", 6, 11), ("Afternoon", 12, 17), ("Evening", 18, 23))
+
+# The quarters of the day from midnight, as reports and as charts name them.
+PERIOD_NAMES = ("Late Night", "Morning", "Afternoon", "Evening")
+PERIOD_LABELS = ("Late Night (00-05)", "Morning (06-11)", "Afternoon (12-17)", "Evening (18-23)")
+HOURS_PER_PERIOD = 6
 
 
 def day_name(day: Column) -> Column:
@@ -30,17 +34,19 @@ def hour_type(hour: Column, peak: Sequence[int] = PEAK_HOURS) -> Column:
     return F.when(hour.isin(*peak), "Peak Hours").otherwise("Off-Peak Hours")
 
 
-def period(hour: Column, with_hours: bool = False) -> Column:
-    """The quarter of the day, as 'Morning' or 'Morning (06-11)'; null outside 0 to 23."""
-    return F.coalesce(
-        *(
-            F.when(hour.between(first, last), f"{name} ({first:02}-{last:02})" if with_hours else name)
-            for name, first, last in PERIODS
-        )
-    )
+def period(hour: Column, names: Sequence[str] = PERIOD_NAMES) -> Column:
+    """The name of the hour's quarter of the day; null outside 0 to 23."""
+    return F.get(F.lit(list(names)), F.floor(hour / HOURS_PER_PERIOD).cast("int"))
+
+
+@dataclass(frozen=True)
+class Tiers:
+    """Named bands of a rate, from the highest down. There is one more name than there are cuts."""
 
+    cuts: tuple[float, ...]
+    names: tuple[str, ...]
 
-def tier(rate: Column, cuts: Sequence[float], names: Sequence[str]) -> Column:
-    """The name of the first of the descending `cuts` that `rate` strictly exceeds; otherwise the last name."""
-    above = (F.when(rate > cut, name) for cut, name in zip(cuts, names[:-1], strict=True))
-    return F.coalesce(*above, F.lit(names[-1]))
+    def of(self, rate: Column) -> Column:
+        """The rate's tier. A rate exactly on a cut falls in the lower one, and null in the lowest."""
+        above = (F.when(rate > cut, name) for cut, name in zip(self.cuts, self.names[:-1], strict=True))
+        return F.coalesce(*above, F.lit(self.names[-1]))

@@ -15,6 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.conform import known
 from tillroll.operators.joins import join_lookup
 from tillroll.scratch import Stored, materialize
 
@@ -59,13 +60,6 @@ def basket_items(lines: DataFrame) -> DataFrame:
     return known(lines, "order_id", "product_id").distinct()
 
 
-def known(rows: DataFrame, *names: str) -> DataFrame:
-    """The named columns of the rows in which none of them is null. Unlike `dropna`, this reaches the Parquet scan."""
-    for name in names:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows.select(*names)
-
-
 def split_by_order_size(lines: DataFrame) -> OrdersBySize:
     """Separate the lines of orders with more than `MAX_PACKED_LINES` lines from all others."""
     sizes = lines.groupBy("order_id").count()

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.baskets import known, split_by_order_size
+from tillroll.operators.baskets import split_by_order_size
+from tillroll.operators.conform import known
 from tillroll.operators.graphs import page_rank
 from tillroll.operators.joins import join_in_tiles
 from tillroll.scratch import materialize
@@ -14,7 +15,7 @@ from tillroll.scratch import materialize
 def cart_flow_rank(lines: DataFrame) -> DataFrame:
     """Score every product by how strongly the sequence of cart additions leads toward it: PageRank on `cart_links`."""
     nodes = _placements(lines).select(F.col("product_id").alias("node")).distinct()
-    links = materialize(cart_links(lines), "cart-links").frame
+    links = materialize(cart_links(lines), "cart-links")
     return page_rank(nodes, links).withColumnRenamed("node", "product_id")
 
 

@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import can_broadcast, join_lookup, shuffle_partitions, union_all
 from tillroll.scratch import Stored, materialize
 
 STEPS_PER_PASS = 6
+MIN_LINKS_PER_TASK = 25_000
 
 
 def connected_components(edges: Stored) -> DataFrame:
@@ -50,14 +53,14 @@ def _small_star(edges: DataFrame) -> DataFrame:
     )
 
 
-def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
+def page_rank(nodes: DataFrame, links: Stored, damping: float = 0.85, tolerance: float = 0.001) -> DataFrame:
     """Every `node` with its `out_links` and its weighted PageRank `score`; the scores sum to 1.
 
-    `links` has a `source`, a different `target` and a `weight`, and is read more than once. A node without links
-    shares its score among all nodes. The iteration ends when the residual proves every single score to be within
-    `tolerance` of the exact one, relative to its size.
+    `links` has a `source`, a different `target` and a `weight`. A node without links shares its score among all
+    nodes. The iteration ends when the residual proves every single score to be within `tolerance` of the exact one,
+    relative to its size.
     """
-    outgoing = links.groupBy(F.col("source").alias("node")).agg(
+    outgoing = links.frame.groupBy(F.col("source").alias("node")).agg(
         F.count("*").alias("out_links"), F.sum("weight").alias("out_weight")
     )
     described = nodes.join(outgoing, "node", "left").fillna(0, ["out_links"])
@@ -66,27 +69,30 @@ def page_rank(nodes: DataFrame, links: DataFrame, damping: float = 0.85, toleran
     if vertices.rows == 0:
         return scores
 
-    transitions = _transitions(vertices, links, damping).persist()
+    # The links never move again. If the scores can be broadcast to them, a step needs no shuffle at all.
+    side, strategy = ("target", "broadcast") if can_broadcast(vertices.rows) else ("node", "shuffle_hash")
+    partitions = min(math.ceil((links.rows + vertices.rows) / MIN_LINKS_PER_TASK), shuffle_partitions(nodes))
+    transitions = _transitions(vertices, links.frame, damping).repartition(partitions, side).persist()
     try:
         stranded, previous = vertices.metrics["stranded"], None
         while True:
+            # A pass counts scores in units of the base, which is what every node receives without any link.
             base = (1 - damping + damping * stranded) / vertices.rows
-            current = _run_pass(scores, transitions, base)
+            current = _run_pass(scores.withColumn("score", F.col("score") / base), transitions, strategy)
             if previous:
                 previous.discard()
             previous, measured = current, current.metrics
             scores = current.frame.select("node", "out_links", (F.col("score") / measured["total"]).alias("score"))
             stranded = measured["stranded"] / measured["total"]
-            # The scores lie between the exact solutions for the bases `base - rise` and `base + fall`,
-            # and a solution is proportional to its base.
-            if base + measured["fall"] <= (1 + tolerance) * (base - measured["rise"]):
+            # Each score now lies between `1 - rise` and `1 + fall` times the exact solution of `score = 1 + inflow`.
+            if 1 + measured["fall"] <= (1 + tolerance) * (1 - measured["rise"]):
                 return scores
     finally:
         transitions.unpersist()
 
 
 def _transitions(vertices: Stored, links: DataFrame, damping: float) -> DataFrame:
-    """The share of a node's score that each link passes on, partitioned once for all the steps to come.
+    """The `share` of a node's score that each of its links passes on.
 
     Every node also gets a link to itself that passes on nothing, but keeps it and its `out_links` in the result.
     """
@@ -95,17 +101,16 @@ def _transitions(vertices: Stored, links: DataFrame, damping: float) -> DataFram
         "node", "target", (damping * F.col("weight") / F.col("out_weight")).alias("share")
     )
     loops = vertices.frame.select("node", F.col("node").alias("target"), F.lit(0.0).alias("share"), "out_links")
-    partitions = int(links.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return shares.unionByName(loops, allowMissingColumns=True).repartition(partitions, "node")
+    return union_all(shares, loops)
 
 
-def _run_pass(scores: DataFrame, transitions: DataFrame, base: float) -> Stored:
-    """Take several steps of `score = base + inflow`, and measure how far any score rose or fell in the last one."""
-    score = base + F.sum(F.col("score") * F.col("share"))
+def _run_pass(scores: DataFrame, transitions: DataFrame, join_strategy: str) -> Stored:
+    """Take several steps of `score = 1 + inflow`, and measure how far any score rose or fell in the last one."""
+    score = 1 + F.sum(F.col("score") * F.col("share"))
     old_score = F.max(F.when(F.col("node") == F.col("target"), F.col("score")))
     step = (F.max("out_links").alias("out_links"), score.alias("score"), (score - old_score).alias("change"))
     for _ in range(STEPS_PER_PASS):
-        flows = transitions.join(scores.select("node", "score").hint("shuffle_hash"), "node")
+        flows = transitions.join(scores.select("node", "score").hint(join_strategy), "node")
         scores = flows.groupBy("target").agg(*step).withColumnRenamed("target", "node")
     return materialize(
         scores,

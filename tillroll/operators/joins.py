@@ -23,6 +23,11 @@ def stack(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
     return union_all(*(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items()))
 
 
+def shuffle_partitions(rows: DataFrame) -> int:
+    """The session's partition count. Naming it in a `repartition` keeps adaptive execution from merging partitions."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def can_broadcast(entries: int) -> bool:
     """Whether a table with this many ids, each with a few numbers, is small enough for every executor to hold."""
     return entries <= MAX_BROADCAST_ENTRIES
@@ -50,6 +55,5 @@ def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataF
     tiles = left.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
     cut = left.join(tiles, list(on)).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), "_tiles"))
     copied = right.join(tiles, list(on)).withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
-    partitions = int(left.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    cut, copied = (side.drop("_tiles").repartition(partitions, *on, "_tile") for side in (cut, copied))
+    cut, copied = (side.drop("_tiles").repartition(shuffle_partitions(left), *on, "_tile") for side in (cut, copied))
     return cut.join(copied.hint("merge"), [*on, "_tile"]).drop("_tile")

@@ -86,7 +86,8 @@ QUALIFY row_number() OVER (
 def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shopper of each basket line, found while orders and lines arrive on separate streams."""
     folder = scratch_dir(spark, "line-matches")
-    streams = (stream_table(spark, data_dir, name) for name in ("raw_orders", "raw_products"))
+    # The files of a stored table overlap in time. Taking the backlog whole still keeps a stream in landing order.
+    streams = (stream_table(spark, data_dir, name, max_bytes=None) for name in ("raw_orders", "raw_products"))
     matching.match_orders_and_lines(*streams, folder).awaitTermination()
     return matching.matches_table(spark, folder).read()
 

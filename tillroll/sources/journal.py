@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 
 from tillroll.paths import SharedPath
 
+# A long-running job removes all but this many of its own records, so that the folder stays quick to list.
+OWN_RECORDS_KEPT = 100
+
 
 class Journal:
     """The record with the highest number is the current state. One job appends at a time."""
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._folder = SharedPath(spark, folder)
+        self._own: list[SharedPath] = []
 
     def latest(self) -> dict[str, Any]:
         """The current record with its `number`; empty before the first append."""
@@ -25,6 +29,9 @@ class Journal:
     def append(self, **record: Any) -> None:
         """Add a record. It gets its name only when it is whole, so a crash leaves the previous record current."""
         number = self.latest().get("number", 0) + 1
-        draft = self._folder / f"{uuid.uuid4().hex}.draft"
+        draft, final = self._folder / f"{uuid.uuid4().hex}.draft", self._folder / f"{number:012}.json"
         draft.write_text(json.dumps({**record, "number": number}))
-        draft.move_to(self._folder / f"{number:012}.json")
+        draft.move_to(final)
+        self._own.append(final)
+        if len(self._own) > OWN_RECORDS_KEPT:
+            self._own.pop(0).remove()

@@ -14,16 +14,23 @@ SCHEMAS = {
     "product_catalog": schemas.CATALOG,
     "load_runs": schemas.LOAD_RUNS,
 }
+MICRO_BATCH_BYTES = 256 * 2**30
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """The table as a stream of its files, including those that are added later."""
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = MICRO_BATCH_BYTES) -> DataFrame:
+    """The table as a stream of its files, oldest first, including those that are added later.
+
+    A backlog is worked off in micro-batches of `max_bytes`, so that a failure repeats little; with None, in one.
+    """
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if max_bytes is not None:
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
     # A file stream takes a plain path for a folder; a one-choice glob lets it match a single file as well.
-    return spark.readStream.schema(SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
 
 def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,7 +64,7 @@ def read_stored_responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def stream_responses(spark: SparkSession, path: str) -> DataFrame:
-    """The stored responses in a folder, or in all folders that match a glob, as they arrive."""
+    """The stored responses in a folder, or in all that match a glob. Each micro-batch takes the whole backlog."""
     return spark.readStream.schema(schemas.RESPONSES).parquet(path)
 
 
