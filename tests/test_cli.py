@@ -61,10 +61,18 @@ def test_following_the_folders_of_several_fetches(run, urls, tmp_path, warehouse
     assert warehouse.read(TOP_PRODUCTS).first().order_count == 4
 
 
-def test_fetch_fails_if_a_url_never_succeeds(run, tmp_path):
-    (tmp_path / "urls.txt").write_text((tmp_path / "missing.json").as_uri())
-    with pytest.raises(SystemExit, match="1 request"):
-        run("fetch", "--urls", tmp_path / "urls.txt", "--out", tmp_path / "responses", "--pause", 0)
+def test_fetch_reports_a_dead_url_and_fails_if_all_are_dead(run, urls, tmp_path):
+    dead = (tmp_path / "missing.json").as_uri()
+    urls.write_text(urls.read_text() + dead)
+    assert dead in run("fetch", "--urls", urls, "--out", tmp_path / "some", "--pause", 0)
+    urls.write_text(dead)
+    with pytest.raises(SystemExit, match="no request succeeded"):
+        run("fetch", "--urls", urls, "--out", tmp_path / "none", "--pause", 0)
+
+
+def test_a_warehouse_that_was_never_loaded_is_refused_in_one_line(run, tmp_path):
+    with pytest.raises(SystemExit, match="shop has never been loaded"):
+        run("sql", "--warehouse", tmp_path, "SELECT 1")
 
 
 def test_queries_and_streams_run_by_name(spark, run, awkward_dir, tmp_path):

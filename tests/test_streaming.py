@@ -97,6 +97,18 @@ def test_rows_wait_across_restarts_for_a_stream_that_lags_by_hours(spark, tmp_pa
     assert sorted_rows(matches.select("order_id", "product_id")) == [(1, 10), (3, 30)]
 
 
+def test_rows_whose_partner_can_no_longer_come_are_forgotten(spark, tmp_path, configure):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    add_file(tmp_path, "raw_orders", [order(hour, landed_at=at(60 * hour)) for hour in range(20)])
+    add_file(tmp_path, "raw_products", [line(hour, landed_at=at(60 * hour)) for hour in range(20)])
+    streams = (stream_table(spark, str(tmp_path), name) for name in ("raw_orders", "raw_products"))
+    query = matching.match_orders_and_lines(*streams, str(tmp_path / "output"))
+    query.awaitTermination()
+    assert matching.matches_table(spark, str(tmp_path / "output")).read().count() == 20
+    # Only the last order, in the join and in the check for copies, and its line remain.
+    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 3
+
+
 def test_each_run_replaces_the_snapshot_with_only_what_is_new(spark, tmp_path, warehouse):
     def arrive(*order_ids: int) -> None:
         for order_id in order_ids:

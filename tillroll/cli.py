@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.conform import SchemaViolation
 from tillroll.plans.cycle import RETRY_PAUSE_SECONDS, run_cycle
 from tillroll.plans.history import Histories
 from tillroll.plans.ingest import ingest
@@ -25,7 +26,7 @@ from tillroll.sources import tables
 from tillroll.sources.jdbc import JdbcWarehouse
 from tillroll.sources.landing import LandingZone, Retirement
 from tillroll.sources.order_api import DEFAULT_POLICY, FetchPolicy, fetch_responses, request_outcomes
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import InconsistentSnapshot, Warehouse
 from tillroll.streaming import lines, matching, orders, responses
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -63,13 +64,16 @@ OPTIONS = {
 
 
 def fetch_command(spark: SparkSession, args: Namespace) -> None:
-    """Call the order service's URLs and store every answer. Fails if a URL never succeeds."""
+    """Call the order service's URLs and store every answer. Reports the URLs that never succeed; fails if none does."""
     urls = spark.read.text(args.urls).select(F.trim("value").alias("url")).where(F.col("url") != "")
     policy = FetchPolicy(timeout_seconds=args.timeout, pause_seconds=args.pause)
-    failed = request_outcomes(fetch_responses(urls, args.out, policy)).where(~F.col("succeeded"))
-    if count := failed.count():
-        failed.select("url", "calls", "http_status").show(SHOWN_ROWS, truncate=False)
-        raise SystemExit(f"{count} request(s) never succeeded")
+    outcomes = request_outcomes(fetch_responses(urls, args.out, policy))
+    succeeded, failed = outcomes.agg(F.count_if("succeeded"), F.count_if(~F.col("succeeded"))).first()
+    if failed:
+        outcomes.where(~F.col("succeeded")).select("url", "calls", "http_status").show(SHOWN_ROWS, truncate=False)
+    print(json.dumps({"succeeded": succeeded, "failed": failed}))
+    if not succeeded:
+        raise SystemExit("tillroll: no request succeeded")
 
 
 def ingest_command(spark: SparkSession, args: Namespace) -> None:
@@ -187,7 +191,10 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    args.command(SparkSession.getActiveSession() or build_session(), args)
+    try:
+        args.command(SparkSession.getActiveSession() or build_session(), args)
+    except (SchemaViolation, InconsistentSnapshot) as refusal:
+        raise SystemExit(f"tillroll: {refusal}") from refusal
 
 
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:

@@ -10,35 +10,46 @@ from tillroll.operators.joins import union_all
 from tillroll.operators.marts import DEPARTMENT_KEY, departments_by_volume, products_by_volume
 from tillroll.operators.ranking import largest_first
 
+HEADLINE_NUMBERS = (
+    "total_orders",
+    "total_products_ordered",
+    "unique_users",
+    "avg_basket_size",
+    "reorder_rate_pct",
+    "unique_products",
+    "total_departments",
+    "total_aisles",
+)
+
 
 def kpi_total_orders(orders: DataFrame) -> DataFrame:
     """The number of order rows, redeliveries included."""
-    return orders.agg(F.count("*").alias("total_orders"))
+    return _order_numbers(orders).select("total_orders")
 
 
 def kpi_total_products_ordered(order_products: DataFrame) -> DataFrame:
     """The number of basket lines."""
-    return order_products.agg(F.count("*").alias("total_products_ordered"))
+    return _line_numbers(order_products).select("total_products_ordered")
 
 
 def kpi_unique_users(orders: DataFrame) -> DataFrame:
     """The number of different shoppers."""
-    return orders.agg(F.count_distinct("user_id").alias("unique_users"))
+    return _order_numbers(orders).select("unique_users")
 
 
 def kpi_avg_basket_size(orders: DataFrame) -> DataFrame:
     """The mean stated basket size, empty baskets included."""
-    return orders.agg(F.round(F.avg("product_count"), 2).alias("avg_basket_size"))
+    return _order_numbers(orders).select("avg_basket_size")
 
 
 def kpi_reorder_rate(order_products: DataFrame) -> DataFrame:
     """The percentage of all lines that are reorders."""
-    return order_products.agg(F.round(percent(F.sum("reordered"), F.count("*")), 2).alias("reorder_rate_pct"))
+    return _line_numbers(order_products).select("reorder_rate_pct")
 
 
 def kpi_unique_products(order_products: DataFrame) -> DataFrame:
     """The number of different product names; two ids with one name count once."""
-    return order_products.agg(F.count_distinct("product_name").alias("unique_products"))
+    return _line_numbers(order_products).select("unique_products")
 
 
 def kpi_total_departments(department_stats: DataFrame) -> DataFrame:
@@ -62,16 +73,12 @@ def executive_kpis(
 ) -> DataFrame:
     """The eight headline numbers in one row."""
     numbers = union_all(
-        kpi_total_orders(orders),
-        kpi_total_products_ordered(order_products),
-        kpi_unique_users(orders),
-        kpi_avg_basket_size(orders),
-        kpi_reorder_rate(order_products),
-        kpi_unique_products(order_products),
+        _order_numbers(orders),
+        _line_numbers(order_products),
         kpi_total_departments(department_stats),
         kpi_total_aisles(aisle_stats),
     )
-    return numbers.agg(*(F.max(name).alias(name) for name in numbers.columns))
+    return numbers.agg(*(F.max(name).alias(name) for name in HEADLINE_NUMBERS))
 
 
 def top_departments(department_stats: DataFrame, n: int = 10) -> DataFrame:
@@ -102,3 +109,20 @@ def best_selling_products(top_products: DataFrame, n: int = 10) -> DataFrame:
 def best_sellers_with_reorder_rate(top_products: DataFrame, n: int = 10) -> DataFrame:
     """The `n` most ordered products with their rates: a quick look to see whether a load is plausible."""
     return products_by_volume(top_products, n).select("product_name", "order_count", "reorder_rate")
+
+
+def _order_numbers(orders: DataFrame) -> DataFrame:
+    """All numbers about the orders in one scan. Spark computes only those that a card selects."""
+    return orders.agg(
+        F.count("*").alias("total_orders"),
+        F.count_distinct("user_id").alias("unique_users"),
+        F.round(F.avg("product_count"), 2).alias("avg_basket_size"),
+    )
+
+
+def _line_numbers(lines: DataFrame) -> DataFrame:
+    return lines.agg(
+        F.count("*").alias("total_products_ordered"),
+        F.round(percent(F.sum("reordered"), F.count("*")), 2).alias("reorder_rate_pct"),
+        F.count_distinct("product_name").alias("unique_products"),
+    )

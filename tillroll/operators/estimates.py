@@ -1,35 +1,40 @@
-"""Approximate reports from mergeable sketches: one scan, and a shuffle whose size does not depend on the data's."""
+"""Approximate reports from mergeable sketches: one scan, and a shuffle of sketches instead of rows."""
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import finite_or_null
+from tillroll.operators.conform import known
 from tillroll.operators.marts import DEPARTMENT_KEY
 
-# 2^15 registers give a standard error of 0.6%, and small counts are practically exact.
-SKETCH_BITS = 15
+# 2^14 registers give a standard error of 0.8%, and small counts are practically exact.
+SKETCH_BITS = 14
 # A quantile's rank is off by at most one in this many values.
 QUANTILE_ACCURACY = 1_000
 # The sketches of all input splits are merged in this many groups first, so that no task receives them all.
 MERGE_GROUPS = 256
 
 
-def distinct_sketch(column: str) -> Column:
-    """Aggregate: a HyperLogLog sketch of the column's non-null values."""
-    return F.hll_sketch_agg(column, SKETCH_BITS)
+def distinct_sketches(rows: DataFrame, key: Sequence[str], *names: str) -> DataFrame:
+    """Per key its exact `row_count`, and each named column as a HyperLogLog sketch of its non-null values."""
+    sketches = (F.hll_sketch_agg(name, SKETCH_BITS).alias(name) for name in names)
+    unions = (F.hll_union_agg(name).alias(name) for name in names)
+    partial = _by_merge_group(rows, *key).agg(F.count("*").alias("row_count"), *sketches)
+    return partial.groupBy(*key).agg(F.sum("row_count").alias("row_count"), *unions)
 
 
 def approx_department_stats(lines: DataFrame) -> DataFrame:
     """The department mart with estimated distinct counts, which spares the shuffle of every order id."""
-    return lines.groupBy(*DEPARTMENT_KEY).agg(
-        F.count("*").alias("total_products_ordered"),
-        F.hll_sketch_estimate(distinct_sketch("product_id")).alias("unique_products"),
-        F.hll_sketch_estimate(distinct_sketch("order_id")).alias("order_count"),
+    return distinct_sketches(lines, DEPARTMENT_KEY, "product_id", "order_id").select(
+        *DEPARTMENT_KEY,
+        F.col("row_count").alias("total_products_ordered"),
+        F.hll_sketch_estimate("product_id").alias("unique_products"),
+        F.hll_sketch_estimate("order_id").alias("order_count"),
     )
 
 
@@ -59,11 +64,8 @@ def approx_heavy_products(lines: DataFrame, min_share: float = 0.002, max_error:
     """
     # A sketch with m slots, three quarters of which hold counters, errs by at most 3.5 / m.
     counters = math.ceil(0.75 * 3.5 / max_error)
-    sketches = (
-        lines.where(F.col("product_id").isNotNull())
-        .select("product_id", (F.spark_partition_id() % MERGE_GROUPS).alias("merge_group"))
-        .groupBy("merge_group")
-        .agg(F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"), F.count("*").alias("lines"))
+    sketches = _by_merge_group(known(lines, "product_id")).agg(
+        F.expr(f"approx_top_k_accumulate(product_id, {counters})").alias("sketch"), F.count("*").alias("lines")
     )
     merged = F.expr(f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {counters})")
     return (
@@ -74,3 +76,7 @@ def approx_heavy_products(lines: DataFrame, min_share: float = 0.002, max_error:
         .where(F.col("count") >= F.col("lines") * min_share)
         .select(F.col("item").alias("product_id"), F.col("count").alias("estimated_lines"))
     )
+
+
+def _by_merge_group(rows: DataFrame, *key: str) -> GroupedData:
+    return rows.withColumn("merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy(*key, "merge_group")

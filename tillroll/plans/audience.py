@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from tillroll.operators.estimates import distinct_sketch
+from tillroll.operators.estimates import distinct_sketches
 from tillroll.operators.ranking import Fold, fold_preceding
 from tillroll.schemas import LONG, TEXT, columns
 from tillroll.sources.merged import MergedTable
@@ -15,15 +15,13 @@ BATCH_SUMMARIES = columns(batch_id=TEXT, order_rows=LONG, users=BinaryType())
 
 
 def batch_summaries(spark: SparkSession, folder: str) -> MergedTable:
-    """One row per batch: its row count and a sketch of its shoppers of at most 32 KB."""
+    """One row per batch: its row count and a sketch of its shoppers, which never outgrows about 16 KB."""
     return MergedTable(spark, folder, BATCH_SUMMARIES, ["batch_id"], _fullest_summaries)
 
 
 def record_batches(summaries: MergedTable, orders: DataFrame) -> None:
     """Summarize the batches of `orders`. Pass a batch whole; it may be passed again after late rows have joined it."""
-    summaries.merge_resolved(
-        orders.groupBy("batch_id").agg(F.count("*").alias("order_rows"), distinct_sketch("user_id").alias("users"))
-    )
+    summaries.merge_resolved(distinct_sketches(orders, ["batch_id"], "user_id").toDF(*BATCH_SUMMARIES.names))
 
 
 def unique_users(summaries: MergedTable) -> DataFrame:

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from tillroll.sources import landing
 from tillroll.sources.jdbc import embedded_warehouse
 from tillroll.sources.landing import LandingZone
 from tillroll.sources.tables import read_lines, read_orders, read_responses
-from tillroll.sources.warehouse import Warehouse
+from tillroll.sources.warehouse import scratch_warehouse
 
 LOAD_ID = "all_landed_rows"
 
@@ -32,11 +30,6 @@ BOTH_TABLES = """(
     UNION ALL SELECT 'order_products', batch_id, order_id FROM raw_products)"""
 
 
-def scratch_warehouse(spark: SparkSession) -> Warehouse:
-    """A new, empty warehouse that lasts as long as this process."""
-    return Warehouse(spark, f"tillroll_{uuid.uuid4().hex[:12]}", scratch_dir(spark, "warehouse"))
-
-
 def clean_non_finite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The landed orders with NaN and infinite gaps turned into null. A listed column that is not there is ignored."""
     cleaned = conform.clean_non_finite(read_orders(spark, data_dir), ["days_since_prior_order", "no_such_column"])

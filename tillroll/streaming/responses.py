@@ -22,9 +22,10 @@ def land_responses(responses: DataFrame, folder: str, every: str | None = None)
 
     Each response lands exactly once: a replayed micro-batch replaces the files of its first try.
     """
+    zone = LandingZone(responses.sparkSession, folder)
 
     def land(arrived: DataFrame, micro_batch: int) -> None:
-        ingest(spread_responses(arrived), LandingZone(arrived.sparkSession, folder), micro_batch)
+        ingest(spread_responses(arrived), zone, micro_batch)
 
     return start(responses.sparkSession, responses.writeStream.foreachBatch(land), folder, every)
 
