@@ -1,8 +1,10 @@
-"""Marts and cards on rows that are small enough to check by hand."""
+"""Marts and cards on rows that are small enough to check by hand, and the totals that hold for any rows."""
 
 from __future__ import annotations
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.compare import rows_of
 from tests.shop import envelope, line, lines_frame, order, orders_frame, product, response, responses_frame, sent_order
@@ -113,3 +115,25 @@ def test_unknown_hours_have_no_period_and_are_off_peak(spark):
         None: 2,
     }
     assert rows_of(patterns.peak_vs_off_peak(hours)) == [("Off-Peak Hours", 20), ("Peak Hours", 6)]
+
+
+CODES = st.none() | st.integers(-1, 25)
+ANY_ORDERS = st.lists(st.builds(order, order_dow=CODES, order_hour_of_day=CODES), min_size=8, max_size=40)
+ANY_LINES = st.lists(st.builds(line, department_id=CODES, reordered=CODES), min_size=8, max_size=40)
+
+
+@settings(max_examples=3, deadline=None, database=None, derandomize=True)
+@given(ANY_ORDERS, ANY_LINES, st.integers(1, 4))
+def test_cards_that_divide_the_facts_account_for_every_row(spark, order_rows, line_rows, partitions):
+    orders = orders_frame(spark, order_rows).repartition(partitions)
+    lines = lines_frame(spark, line_rows).repartition(partitions)
+    tables = {"orders": orders, "order_products": lines} | marts.all_marts(orders, lines)
+    expected_totals = {
+        patterns.orders_by_time_period: len(order_rows),
+        patterns.weekday_vs_weekend: len(order_rows),
+        patterns.peak_vs_off_peak: len(order_rows),
+        executive.department_share_with_others: len(line_rows),
+        insights.reorder_vs_new: len(line_rows),
+    }
+    for card, expected in expected_totals.items():
+        assert sum(volume for _, volume in answer(card, tables).collect()) == expected

@@ -13,10 +13,11 @@ from tests import accuracy
 from tests.compare import assert_matches_sql, connect, rows_of, sorted_rows
 from tests.shop import basket_lines, line, lines_frame, write_tables
 from tillroll.operators import baskets, joins
-from tillroll.operators.affinity import frequent_pairs, product_pair_affinity
+from tillroll.operators.affinity import product_pair_affinity
 from tillroll.operators.baskets import gather_baskets
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.itemsets import mine_itemsets
+from tillroll.operators.pairs import frequent_pairs
 from tillroll.queries.baskets import basket_carryover, cart_flow_rank, product_families
 from tillroll.queries.registry import statement_of
 from tillroll.scratch import materialize

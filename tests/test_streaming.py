@@ -38,7 +38,7 @@ JOBS = [
     Job(lines.track_product_totals, lines.PRODUCT_TOTALS.read, ["raw_products"], statements.STREAM_PRODUCT_TOTALS_SQL),
     Job(
         lines.track_department_windows,
-        lines.DEPARTMENT_WINDOWS.read,
+        lines.read_department_windows,
         ["raw_products"],
         statements.STREAM_DEPARTMENT_WINDOWS_SQL,
     ),

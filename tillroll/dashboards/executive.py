@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import percent
-from tillroll.operators.joins import union_all
+from tillroll.operators.frames import union_all
 from tillroll.operators.marts import DEPARTMENT_KEY, departments_by_volume, products_by_volume
 from tillroll.operators.ranking import largest_first
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.dashboards.patterns import peak_vs_off_peak, weekday_vs_weekend
 from tillroll.functions.labels import Tiers
 from tillroll.functions.numbers import percent, sum_or_zero
-from tillroll.operators.joins import stack
+from tillroll.operators.frames import stack
 from tillroll.operators.marts import DEPARTMENT_KEY, MART_SIZE, PRODUCT_KEY, departments_by_volume, products_by_volume
 from tillroll.operators.ranking import ascending, largest_first
 

@@ -64,8 +64,10 @@ def _purchase_history(orders: DataFrame, lines: DataFrame) -> Stored:
             F.bool_or(is_in(TRAIN)).alias("repeated"),
         )
     )
+    orders_since = F.zeroifnull(F.col("last_ordered") - F.col("last_bought"))
+    history = purchases.where(F.col("prior_orders") > 0).join(shoppers, "user_id")
     return materialize(
-        purchases.where(F.col("prior_orders") > 0).join(shoppers, "user_id"),
+        history.withColumn("orders_since", orders_since).drop("last_ordered", "last_bought"),
         "purchase-history",
         repeated=F.count_if(_is_example() & F.col("repeated")),
         not_repeated=F.count_if(_is_example() & ~F.col("repeated")),
@@ -81,7 +83,8 @@ def _repeat_rates(history: DataFrame) -> DataFrame:
     """Per product, the share of its buyers' other orders that hold it too: high for milk, low for baking soda."""
     repeats, chances = F.sum(F.col("prior_orders") - 1), F.sum(F.col("user_orders") - 1)
     rate = (repeats + ASSUMED_REPEATS) / (chances + ASSUMED_CHANCES)
-    return history.groupBy("product_id").agg(rate.alias("repeat_rate"))
+    # Steps of a tenth in the log-odds cost no accuracy, and let most training examples coincide.
+    return history.groupBy("product_id").agg(_probability(F.round(_log_odds(rate), 1)).alias("repeat_rate"))
 
 
 def _purchase_share() -> Column:
@@ -90,7 +93,6 @@ def _purchase_share() -> Column:
 
 
 def _features() -> list[Column]:
-    orders_since = F.coalesce(F.col("last_ordered") - F.col("last_bought"), F.lit(0))
     return [
         _log_odds(_purchase_share()),
         _log_odds(F.col("repeat_rate")),
@@ -99,19 +101,27 @@ def _features() -> list[Column]:
         F.log("prior_orders"),
         F.log("user_orders"),
         1 / F.col("user_orders"),
-        F.log1p(orders_since),
+        F.log1p("orders_since"),
     ]
 
 
 def _fit(examples: DataFrame) -> Column:
-    """The fitted probability as a column expression, which is scored in generated code."""
-    training = examples.select(
-        array_to_vector(F.array(*_features())).alias("features"), F.col("repeated").cast("double").alias("label")
+    """The fitted probability as a column expression, which is scored in generated code.
+
+    Identical examples become one weighted row, so the iterations pass over a table that hardly grows with the data.
+    """
+    cases = examples.groupBy("prior_orders", "user_orders", "orders_since", "repeat_rate", "repeated").count()
+    training = materialize(cases, "reorder-cases").frame.withColumns(
+        {"features": array_to_vector(F.array(*_features())), "label": F.col("repeated").cast("double")}
     )
-    model = LogisticRegression(regParam=0.001, maxIter=30, tol=1e-4).fit(training)
+    model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4).fit(training)
     intercept, *weights = (round(float(value), COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients))
     margin = sum((weight * feature for weight, feature in zip(weights, _features(), strict=True)), F.lit(intercept))
-    return 1 / (1 + F.exp(-margin))
+    return _probability(margin)
+
+
+def _probability(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))
 
 
 def _log_odds(share: Column) -> Column:

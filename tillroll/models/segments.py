@@ -13,7 +13,7 @@ from collections import defaultdict
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.conform import known
+from tillroll.operators.frames import known
 from tillroll.operators.ranking import largest_first
 from tillroll.scratch import materialize
 

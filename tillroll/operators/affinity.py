@@ -2,23 +2,17 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import sum_or_zero
-from tillroll.operators.baskets import Baskets, gather_baskets
+from tillroll.operators.baskets import gather_baskets
 from tillroll.operators.graphs import connected_components
-from tillroll.operators.joins import join_in_tiles, join_lookup, union_all
+from tillroll.operators.joins import join_lookup
+from tillroll.operators.pairs import frequent_pairs
 from tillroll.scratch import materialize
 
-# How many baskets two products must share, given how many hold each. It is symmetric, and never falls as these rise.
-Threshold = Callable[[Column, Column], Column]
-
-PAIR = ("product_a", "product_b", "orders_a", "orders_b")
-
 
 def product_pair_affinity(
     lines: DataFrame, min_baskets: int = 3, min_share: Fraction = Fraction(1, 2000)
@@ -61,83 +55,3 @@ def product_families(lines: DataFrame, min_baskets: int = 3, min_overlap: Fracti
     sizes = members.groupBy("family_id").agg(F.count("*").alias("family_size"))
     sized = join_lookup(members, sizes, "family_id", baskets.popularity.rows)
     return sized.select("product_id", "family_id", "family_size", "links")
-
-
-def frequent_pairs(baskets: Baskets, needed: Threshold) -> DataFrame:
-    """Every pair `product_a < product_b` whose `pair_orders` reach the threshold, with `orders_a` and `orders_b`.
-
-    The count is exact, yet its cost is linear in the lines. Packed baskets are short by construction, and only those
-    of their pairs are counted whose products are popular enough to qualify. Bulk baskets are not paired up at all,
-    but searched for the pairs that can still qualify.
-    """
-    counts = _count_in_packed(baskets, needed)
-    if baskets.bulk is not None:
-        counts = _add_bulk_counts(counts, baskets, needed)
-    return counts.where(F.col("pair_orders") >= needed(F.col("orders_a"), F.col("orders_b")))
-
-
-def _count_in_packed(baskets: Baskets, needed: Threshold) -> DataFrame:
-    firsts = baskets.packed.select("products", F.posexplode("products").alias("place", "product_a"))
-    later = F.slice("products", F.col("place") + 2, F.size("products"))
-    pairs = _with_popularity(firsts, "a", baskets, needed).select(
-        "product_a", "orders_a", F.explode(later).alias("product_b")
-    )
-    possible = _with_popularity(pairs, "b", baskets, needed).where(_can_qualify(needed))
-    return possible.groupBy(*PAIR).agg(F.count("*").alias("pair_orders"))
-
-
-def _add_bulk_counts(counts: DataFrame, baskets: Baskets, needed: Threshold) -> DataFrame:
-    """Complete the counts of those pairs that would qualify if their products met in every bulk basket they are in."""
-    products = baskets.popularity.rows
-    in_bulk = baskets.bulk.groupBy("product_id").count()
-    pairs = union_all(counts, _bulk_only_candidates(baskets, needed))
-    pairs = pairs.groupBy(*PAIR).agg(sum_or_zero("pair_orders").alias("pair_orders"))
-    for side in "ab":
-        pairs = join_lookup(pairs, in_bulk.toDF(f"product_{side}", f"bulk_{side}"), f"product_{side}", products, "left")
-    pairs = pairs.fillna(0, ["bulk_a", "bulk_b"])
-    at_best = F.col("pair_orders") + F.least("bulk_a", "bulk_b")
-    hopeful = materialize(pairs.where(at_best >= needed(F.col("orders_a"), F.col("orders_b"))), "hopeful-pairs").frame
-
-    # Walk the bulk baskets of the rarer product, and look the other one up in each.
-    a_is_rarer = F.col("bulk_a") <= F.col("bulk_b")
-    probes = hopeful.select(
-        *PAIR,
-        F.when(a_is_rarer, F.col("product_a")).otherwise(F.col("product_b")).alias("product_id"),
-        F.when(a_is_rarer, F.col("product_b")).otherwise(F.col("product_a")).alias("partner"),
-    )
-    meetings = join_in_tiles(baskets.bulk, probes, ["product_id"]).join(
-        baskets.bulk.withColumnRenamed("product_id", "partner"), ["order_id", "partner"], "semi"
-    )
-    everywhere = hopeful.select(*PAIR, "pair_orders").union(meetings.select(*PAIR, F.lit(1)))
-    return everywhere.groupBy(*PAIR).agg(F.sum("pair_orders").alias("pair_orders"))
-
-
-def _bulk_only_candidates(baskets: Baskets, needed: Threshold) -> DataFrame:
-    """A superset of the pairs that qualify on bulk baskets alone, found by prefix filtering.
-
-    A pair that shares k baskets also meets in the smallest of them, and each of its products has at least k baskets
-    of that size or more. So a product is left out of every basket too large for this, and a few giant baskets
-    yield no pairs at all.
-    """
-    sizes = baskets.bulk.groupBy("order_id").agg(F.count("*").alias("size"))
-    items = baskets.bulk.join(sizes, "order_id").withColumnRenamed("product_id", "product_a")
-    this_large_or_larger = F.sum("count").over(Window.partitionBy("product_a").orderBy(F.desc("size")))
-    histogram = items.groupBy("product_a", "size").count().withColumn("reach", this_large_or_larger)
-    searched = _with_popularity(histogram, "a", baskets, needed).where(
-        F.col("reach") >= needed(F.col("orders_a"), F.lit(1))
-    )
-    left = items.join(searched, ["product_a", "size"]).select("order_id", "product_a", "orders_a")
-    left = materialize(left, "bulk-prefixes").frame
-    pairs = join_in_tiles(left, left.toDF("order_id", "product_b", "orders_b"), ["order_id"])
-    return pairs.where((F.col("product_a") < F.col("product_b")) & _can_qualify(needed)).select(*PAIR)
-
-
-def _with_popularity(rows: DataFrame, side: str, baskets: Baskets, needed: Threshold) -> DataFrame:
-    """Add `orders_<side>` for `product_<side>`, dropping products too rare to qualify with any partner."""
-    eligible = baskets.popularity.frame.where(F.col("baskets") >= needed(F.col("baskets"), F.lit(1)))
-    lookup = eligible.toDF(f"product_{side}", f"orders_{side}")
-    return join_lookup(rows, lookup, f"product_{side}", baskets.popularity.rows)
-
-
-def _can_qualify(needed: Threshold) -> Column:
-    return F.least("orders_a", "orders_b") >= needed(F.col("orders_a"), F.col("orders_b"))

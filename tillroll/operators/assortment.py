@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import percent, sum_or_zero
-from tillroll.operators.joins import union_all
+from tillroll.operators.frames import union_all
 from tillroll.operators.ranking import Fold, ascending, fold_preceding, largest_first, top_per_group
 from tillroll.scratch import materialize
 

@@ -15,7 +15,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.conform import known
+from tillroll.operators.frames import known
 from tillroll.operators.joins import join_lookup
 from tillroll.scratch import Stored, materialize
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import split_by_order_size
-from tillroll.operators.conform import known
+from tillroll.operators.frames import known
 from tillroll.operators.graphs import page_rank
 from tillroll.operators.joins import join_in_tiles
 from tillroll.scratch import materialize

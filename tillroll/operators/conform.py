@@ -22,13 +22,6 @@ def clean_non_finite(rows: DataFrame, names: Iterable[str] = NULLABLE_COLUMNS) -
     return rows.withColumns({name: finite_or_null(F.col(name)) for name in names if name in floating})
 
 
-def known(rows: DataFrame, *names: str) -> DataFrame:
-    """The named columns of the rows in which none of them is null. Unlike `dropna`, this reaches the Parquet scan."""
-    for name in names:
-        rows = rows.where(F.col(name).isNotNull())
-    return rows.select(*names)
-
-
 def as_declared(rows: DataFrame, table: Table) -> DataFrame:
     """Exactly the table's columns, in its order and types, without checking any rule."""
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in table.schema))

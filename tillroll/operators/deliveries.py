@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.batches import CYCLE_MINUTES, batch_time, minutes
 from tillroll.functions.numbers import sum_or_zero
-from tillroll.operators.joins import stack, union_all
+from tillroll.operators.frames import stack, union_all
 from tillroll.schemas import ORDER_PRODUCTS, ORDERS
 
 
@@ -20,7 +20,7 @@ class BatchRange(NamedTuple):
 
 def batch_range(rows: DataFrame) -> BatchRange:
     """The least and the greatest batch id; both None if there are no rows."""
-    return BatchRange(*rows.agg(F.min("batch_id"), F.max("batch_id")).first())
+    return BatchRange(*rows.select("batch_id").distinct().agg(F.min("batch_id"), F.max("batch_id")).first())
 
 
 def rows_per_batch(orders: DataFrame, lines: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, DataType, VariantType
 
 from tillroll.functions.numbers import finite_or_null
+from tillroll.operators.frames import with_computed_once
 from tillroll.schemas import LONG, ORDER_PRODUCTS, ORDERS, TEXT, columns
 
 OK = "ok"
@@ -45,7 +46,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     columns are null unless the status is 'ok'.
     """
     http_status, body = F.col("http_status"), F.col("body")
-    parsed = _with_computed_once(responses, "parsed", _parse(F.when(http_status < FIRST_ERROR_STATUS, body), TEXT))
+    parsed = with_computed_once(responses, "parsed", _parse(F.when(http_status < FIRST_ERROR_STATUS, body), TEXT))
     total_orders, orders = (_envelope(F.col("parsed"))[key] for key in ("total_orders", "orders"))
     status = (
         F.when(http_status.isNull(), NO_ANSWER)
@@ -56,7 +57,7 @@ def decode_responses(responses: DataFrame) -> DataFrame:
         .otherwise(MISSING_KEY)
     )
     is_ok = F.col("status") == OK
-    return _with_computed_once(parsed, "status", status).select(
+    return with_computed_once(parsed, "status", status).select(
         *responses.columns,
         "status",
         F.when(is_ok, F.coalesce(total_orders, F.lit(0))).alias("total_orders"),
@@ -119,11 +120,6 @@ def _basket_size(products: Column) -> Column:
     return F.coalesce(F.array_size(products), F.lit(0))
 
 
-def _with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a column through a one-row generator. Behind a plain projection, each filter on it would compute it anew."""
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def _parse(body: Column, text: DataType) -> Column:
     """Parse a body, reading its text values as `text`.
 

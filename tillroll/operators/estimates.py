@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import finite_or_null
-from tillroll.operators.conform import known
+from tillroll.operators.frames import known
 from tillroll.operators.marts import DEPARTMENT_KEY
 
 # 2^14 registers give a standard error of 0.8%, and small counts are practically exact.

@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
-from tillroll.operators.joins import can_broadcast, join_lookup, shuffle_partitions, union_all
+from tillroll.operators.frames import shuffle_partitions, union_all
+from tillroll.operators.joins import can_broadcast, join_lookup
 from tillroll.scratch import Stored, materialize
 
 STEPS_PER_PASS = 6

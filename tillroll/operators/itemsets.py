@@ -7,9 +7,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.affinity import frequent_pairs
 from tillroll.operators.baskets import Baskets, gather_baskets
-from tillroll.operators.joins import join_lookup, union_all
+from tillroll.operators.frames import union_all
+from tillroll.operators.joins import join_lookup
+from tillroll.operators.pairs import frequent_pairs
 from tillroll.scratch import Stored, materialize
 
 MIN_BASKETS = 10

@@ -1,33 +1,19 @@
-"""Ways to combine tables that stay balanced when one key holds a large share of the rows."""
+"""Joins that stay balanced when one key holds a large share of the rows."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.frames import shuffle_partitions
+
 MAX_BROADCAST_ENTRIES = 1_000_000
 SALTS = 16
 TILE_ROWS = 256
 
 
-def union_all(*frames: DataFrame) -> DataFrame:
-    """The rows of all frames, matched by column name. A column that a frame lacks is null in its rows."""
-    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), frames)
-
-
-def stack(frames: Mapping[str, DataFrame], tag: str) -> DataFrame:
-    """The rows of all frames, each with its frame's name in the first column, `tag`."""
-    return union_all(*(frame.select(F.lit(name).alias(tag), "*") for name, frame in frames.items()))
-
-
-def shuffle_partitions(rows: DataFrame) -> int:
-    """The session's partition count. Naming it in a `repartition` keeps adaptive execution from merging partitions."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def can_broadcast(entries: int) -> bool:
     """Whether a table with this many ids, each with a few numbers, is small enough for every executor to hold."""
     return entries <= MAX_BROADCAST_ENTRIES

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import count_reorders, sum_or_zero
 from tillroll.operators.baskets import gather_baskets
 from tillroll.operators.deliveries import latest_deliveries
-from tillroll.operators.joins import union_all
+from tillroll.operators.frames import union_all
 from tillroll.operators.ranking import Fold, ascending, fold_preceding
 from tillroll.scratch import materialize
 

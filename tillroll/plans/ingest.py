@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.batches import batch_id_of
 from tillroll.operators.envelopes import decode_responses, flatten_lines, flatten_orders, rejected_responses
-from tillroll.operators.joins import stack
+from tillroll.operators.frames import stack
 from tillroll.sources import landing
 from tillroll.sources.landing import LandingZone
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.dashboards import executive, insights, patterns
 from tillroll.functions.numbers import sum_or_zero
-from tillroll.operators.joins import stack
+from tillroll.operators.frames import stack
 from tillroll.session import run_together
 from tillroll.sources.warehouse import Warehouse
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.conform import clean_non_finite, failing_rows, passing_rows
-from tillroll.operators.joins import stack
+from tillroll.operators.frames import stack
 from tillroll.operators.marts import all_marts
 from tillroll.schemas import MART_TABLES, ORDER_PRODUCTS, ORDERS, WAREHOUSE_TABLES, Table
 from tillroll.session import run_together

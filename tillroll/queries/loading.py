@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators import conform
 from tillroll.operators.deliveries import batch_range, rows_per_batch
-from tillroll.operators.joins import stack, union_all
+from tillroll.operators.frames import stack, union_all
 from tillroll.plans.cycle import run_cycle
 from tillroll.plans.publish import publication_summary, publish
 from tillroll.plans.refresh import control_totals, refresh, store_snapshot

@@ -41,7 +41,7 @@ def stream_department_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines and reorders per department over sliding two-hour windows, with late lines counted where they belong."""
     folder = scratch_dir(spark, "department-windows")
     lines.track_department_windows(stream_table(spark, data_dir, "raw_products"), folder).awaitTermination()
-    return lines.DEPARTMENT_WINDOWS.read(spark, folder)
+    return lines.read_department_windows(spark, folder)
 
 
 STREAM_DEPARTMENT_WINDOWS_SQL = f"""

@@ -1,17 +1,18 @@
 """Running totals over the stream of basket lines.
 
 Neither job sets a watermark, because no line may be lost however late it is. Their state does not grow with the
-lines: it is one row per product, and one per department and half hour.
+lines: it is one row per product, and one per department and batch.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.batches import batch_time, format_batch_id
 from tillroll.functions.numbers import count_reorders, sum_or_zero
+from tillroll.operators.frames import with_computed_once
 from tillroll.schemas import DOUBLE, LONG, TEXT, columns
 from tillroll.streaming.runner import UpsertSink
 
@@ -19,9 +20,9 @@ PRODUCT_TOTALS = UpsertSink(
     columns(product_id=LONG, order_count=LONG, reorder_count=LONG, reorder_rate=DOUBLE, last_batch_id=TEXT),
     key=["product_id"],
 )
-DEPARTMENT_WINDOWS = UpsertSink(
-    columns(window_start=TEXT, department=TEXT, line_count=LONG, reorder_count=LONG),
-    key=["window_start", "department"],
+WINDOW_PARTS = UpsertSink(
+    columns(window_start=TEXT, department=TEXT, batch_id=TEXT, line_count=LONG, reorder_count=LONG),
+    key=["window_start", "department", "batch_id"],
 )
 
 
@@ -43,14 +44,23 @@ def track_product_totals(lines: DataFrame, folder: str, every: str | None = None
 def track_department_windows(
     lines: DataFrame, folder: str, every: str | None = None, length: str = "2 hours", slide: str = "30 minutes"
 ) -> StreamingQuery:
-    """Keep `DEPARTMENT_WINDOWS` up to date: lines and reorders per department over sliding windows of fetch time.
+    """Keep lines and reorders per department up to date, over sliding windows of the time that the batch id states.
 
-    The fetch time is the one that a line's batch id states. A late line corrects the windows it belongs to.
+    The lines are counted per batch, and only those counts are copied into their windows; copying the lines would
+    cost several times as much. A late line changes its batch's part of each window that was already written.
     """
-    windows = (
-        lines.withColumn("fetched_at", batch_time(F.col("batch_id")))
-        .groupBy(F.window("fetched_at", length, slide), "department")
-        .agg(F.count("*").alias("line_count"), count_reorders().alias("reorder_count"))
+    counts = lines.groupBy("batch_id", "department").agg(
+        F.count("*").alias("line_count"), count_reorders().alias("reorder_count")
+    )
+    parts = (
+        with_computed_once(counts, "fetched_at", batch_time(F.col("batch_id")))
+        .withColumn("window", F.window("fetched_at", length, slide))
         .withColumn("window_start", format_batch_id(F.col("window.start")))
     )
-    return DEPARTMENT_WINDOWS.start(windows, folder, every)
+    return WINDOW_PARTS.start(parts, folder, every)
+
+
+def read_department_windows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every window that `track_department_windows` has written, also those still open."""
+    windows = WINDOW_PARTS.read(spark, folder).groupBy("window_start", "department")
+    return windows.agg(F.sum("line_count").alias("line_count"), F.sum("reorder_count").alias("reorder_count"))

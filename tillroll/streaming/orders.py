@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.operators.joins import union_all
+from tillroll.operators.frames import union_all
 from tillroll.schemas import INT, LONG, columns
 from tillroll.streaming.combining import thin_out_copies
 from tillroll.streaming.runner import UpsertSink, start

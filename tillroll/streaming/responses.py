@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.numbers import sum_or_zero
-from tillroll.operators.joins import stack
+from tillroll.operators.frames import stack
 from tillroll.plans.ingest import ingest, unpacked
 from tillroll.plans.refresh import refresh
 from tillroll.sources import landing
