@@ -150,6 +150,7 @@ def query_command(spark: SparkSession, args: Namespace) -> None:
 
 
 def build_parser() -> ArgumentParser:
+    """One subcommand per job, described by the docstring of its function."""
     parser = ArgumentParser(prog="tillroll", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -184,6 +185,7 @@ def build_parser() -> ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one command, in the active Spark session if there is one."""
     args = build_parser().parse_args(argv)
     if args.command is None:
         for name, query in QUERIES.items():

@@ -17,6 +17,7 @@ def largest_first(measure: str, *ties: str) -> list[Column]:
 
 
 def ascending(*names: str) -> list[Column]:
+    """Ascending with nulls last, where Spark would put them first."""
     return [F.asc_nulls_last(name) for name in names]
 
 

@@ -3,9 +3,13 @@
 from __future__ import annotations
 
 import copy
+import logging
 
+from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
 
+log = logging.getLogger(__name__)
+
 
 class SharedPath:
     """The few file operations that jobs need beside Spark's readers and writers, through Hadoop's file system."""
@@ -60,3 +64,10 @@ class SharedPath:
         """Delete the file or folder. Callers use this only on what they wrote themselves in the same run."""
         if not self._fs.delete(self._path, True) and self.exists():
             raise OSError(f"cannot remove {self.qualified()}")
+
+    def discard(self) -> None:
+        """Like `remove`, for housekeeping that must never fail a job: a failure is only logged."""
+        try:
+            self.remove()
+        except (OSError, Py4JError) as error:
+            log.warning("files were left behind: %s", error)

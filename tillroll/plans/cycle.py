@@ -27,6 +27,8 @@ RETRY_PAUSE_SECONDS = 120
 
 @dataclass(frozen=True)
 class CycleReport:
+    """The rows landed per folder, and what the load made of everything that was pending."""
+
     landed: dict[str, int]
     load: LoadReport
 

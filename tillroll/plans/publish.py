@@ -61,6 +61,8 @@ VOLUME_COLUMNS = (
 
 @dataclass(frozen=True)
 class PublishedCard:
+    """A card's rows as read back from its published files."""
+
     dashboard: str
     rows: DataFrame
 

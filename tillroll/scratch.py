@@ -7,21 +7,17 @@ yields the exact row count on which broadcast decisions rest.
 from __future__ import annotations
 
 import atexit
-import logging
 import tempfile
 import uuid
 from dataclasses import dataclass
 from pathlib import Path
 from typing import Any
 
-from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.paths import SharedPath
 
-log = logging.getLogger(__name__)
-
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _run_folders: dict[str | None, str] = {}
@@ -43,17 +39,10 @@ def _make_run_folder(spark: SparkSession, shared: str | None) -> str:
         folder = SharedPath(spark, Path(tempfile.mkdtemp(prefix="tillroll-")).as_uri())
     else:
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    atexit.register(_remove_run_folder, folder)
+    atexit.register(folder.discard)
     return folder.qualified()
 
 
-def _remove_run_folder(folder: SharedPath) -> None:
-    try:
-        folder.remove()
-    except (OSError, Py4JError) as error:
-        log.warning("scratch folder was left behind: %s", error)
-
-
 @dataclass(frozen=True)
 class Stored:
     """An intermediate table, with the row count and the metrics that were measured while writing it."""
@@ -65,7 +54,7 @@ class Stored:
 
     def discard(self) -> None:
         """Free the files early; `frame` cannot be read afterwards."""
-        SharedPath(self.frame.sparkSession, self._path).remove()
+        SharedPath(self.frame.sparkSession, self._path).discard()
 
 
 def materialize(frame: DataFrame, purpose: str, **metrics: Column) -> Stored:

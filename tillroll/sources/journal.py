@@ -34,4 +34,4 @@ class Journal:
         draft.move_to(final)
         self._own.append(final)
         if len(self._own) > OWN_RECORDS_KEPT:
-            self._own.pop(0).remove()
+            self._own.pop(0).discard()

@@ -65,7 +65,7 @@ class MergedTable:
         self._journal.append(parts={name: rows})
         # Readers may still hold the parts just replaced. Older ones go, as far as this object wrote them.
         for stale in self._written - {name, *parts}:
-            SharedPath(self._spark, self._folder(stale)).remove()
+            SharedPath(self._spark, self._folder(stale)).discard()
             self._written.remove(stale)
 
     def _parts(self) -> dict[str, int]:

@@ -46,6 +46,8 @@ CALLS_PER_BATCH = 32
 
 @dataclass(frozen=True)
 class FetchPolicy:
+    """A call fails without an answer in time or with a status of 400 or more, and is then retried after a pause."""
+
     timeout_seconds: float = 30
     retries: int = 2
     pause_seconds: float = 120

@@ -52,6 +52,7 @@ class UpsertSink:
         return start(aggregation.sparkSession, writer, folder, every)
 
     def read(self, spark: SparkSession, folder: str) -> DataFrame:
+        """The current rows of the job in `folder`; it may still be running."""
         return self._table(spark, folder).read().drop("micro_batch")
 
     def _table(self, spark: SparkSession, folder: str) -> MergedTable:
