@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import json
 import math
+import random
+import re
+from itertools import pairwise
 
 import pytest
 from hypothesis import given, settings
@@ -13,6 +16,7 @@ from tests.compare import in_order, sorted_rows
 from tests.shop import envelope, product, response, responses_frame, sent_order
 from tillroll.operators import envelopes
 from tillroll.operators.envelopes import decode_responses, flatten_lines, flatten_orders, summarize_responses
+from tillroll.schemas import LONG
 from tillroll.sources.tables import read_json_responses
 
 GOOD = envelope(sent_order(products=[product()]))
@@ -69,6 +73,8 @@ BODIES = {
         "exponent for name": GOOD.replace('"Product 101"', "-1.5E+300"),
         "boolean for department": with_product(department=False),
         "object for aisle": with_product(aisle={}),
+        "object with a repeated key for name": GOOD.replace('"Product 101"', '{"a": 1, "a": 2}'),
+        "wrong type under a repeated key": '{"orders": 1, "orders": []}',
         "bare NaN for name": with_product(product_name=math.nan),
         "list for aisle": with_product(aisle=["fruit"]),
         "boolean for flag": with_product(reordered=True),
@@ -114,6 +120,60 @@ def test_a_folder_of_json_documents_reads_like_responses(spark, tmp_path):
     assert sorted_rows(summary.select("status", "line_count")) == [("malformed", None), ("ok", 1)]
 
 
+def status_by_the_book(body: str) -> str:
+    """The status according to Python's JSON parser and a plain reading of the rules."""
+    checks = {
+        "bigint": lambda value: type(value) is int and -(2**63) <= value < 2**63,
+        "int": lambda value: type(value) is int and -(2**31) <= value < 2**31,
+        "double": lambda value: type(value) in (int, float),
+        "string": lambda value: type(value) is str,
+    }
+
+    def checked(entry: object, fields: dict) -> dict:
+        if type(entry) is not dict:
+            raise ValueError
+        if not all(entry.get(key) is None or checks[kind.simpleString()](entry[key]) for key, kind in fields.items()):
+            raise ValueError
+        return entry
+
+    def entries(parent: dict, key: str, fields: dict) -> list[dict]:
+        if parent.get(key) is not None and type(parent[key]) is not list:
+            raise ValueError
+        return [checked(entry, fields) for entry in parent.get(key) or []]
+
+    try:
+        orders = entries(checked(json.loads(body), {"total_orders": LONG}), "orders", envelopes.ORDER_FIELDS)
+        products = [entry for sent in orders for entry in entries(sent, "products", envelopes.PRODUCT_FIELDS)]
+    except ValueError:
+        return "malformed"
+    required = [sent.get(key) for sent in orders for key in sent_order()]
+    required += [entry.get(key) for entry in products for key in product()]
+    return "missing_key" if None in required else "ok"
+
+
+def damaged_bodies(count: int) -> list[str]:
+    rng = random.Random(4)
+    intact = envelope(sent_order(days_since_prior_order=2.5, eval_set="prior", products=[product()]), total_orders=1)
+    tokens = re.findall(r'"[^"]*"|[\d.]+|\S', intact)
+    # No key is ever repeated, because JSON leaves open what that means.
+    values = [token for token, following in pairwise(tokens) if following != ":"]
+    strays = [*'{}[],:"\\\n\t-0', "", "null", "true", "[]", "{}", "1e3", "NaN", "-Infinity", '"NaN"', '""', "9" * 19]
+
+    def damaged() -> str:
+        pieces = list(tokens)
+        for place in rng.sample(range(len(pieces)), rng.choice([1, 1, 2])):
+            pieces[place] = rng.choice(["", "", pieces[place]]) + rng.choice(rng.choice([strays, values]))
+        return "".join(pieces)
+
+    return [damaged() for _ in range(count)]
+
+
+def test_randomly_damaged_bodies_are_judged_by_the_book(spark):
+    responses = responses_frame(spark, (response(n, body) for n, body in enumerate(damaged_bodies(5_000))))
+    for row in decode_responses(responses).select("body", "status").collect():
+        assert row.status == status_by_the_book(row.body), row.body
+
+
 LONGS, INTS = st.integers(-(2**63), 2**63 - 1), st.integers(-(2**31), 2**31 - 1)
 PRODUCTS = st.builds(product, LONGS, product_name=st.text(), aisle=st.text(), add_to_cart_order=INTS, reordered=INTS)
 ORDERS = st.builds(

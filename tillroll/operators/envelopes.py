@@ -159,10 +159,14 @@ def _has_wrong_type(orders: Column, body: Column) -> Column:
         return gap.isNotNull() & finite_or_null(gap).isNull()
 
     has_quoted_gap = _any_entry(orders, has_non_finite_gap) & body.rlike(QUOTED_GAP)
-    as_written = _envelope(_parse(body, VariantType()))["orders"]
-    has_other_value = _any_text(as_written, lambda value: ~F.schema_of_variant(value).isin("STRING", "VOID"))
     has_doubtful_text = _any_text(orders, lambda text: text.rlike(OTHER_JSON_VALUE))
-    return has_quoted_gap | (has_doubtful_text & (has_other_value | body.rlike(NON_FINITE_TEXT)))
+    as_written = _parse(body, VariantType())
+    has_other_value = (
+        _any_text(_envelope(as_written)["orders"], lambda value: ~F.schema_of_variant(value).isin("STRING", "VOID"))
+        | as_written["_corrupt"].isNotNull()
+        | body.rlike(NON_FINITE_TEXT)
+    )
+    return has_quoted_gap | (has_doubtful_text & has_other_value)
 
 
 def _lacks_required_key(orders: Column) -> Column:
