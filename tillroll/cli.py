@@ -114,7 +114,8 @@ def publish_command(spark: SparkSession, args: Namespace) -> None:
 
 def export_command(spark: SparkSession, args: Namespace) -> None:
     """Replace the seven tables of an external SQL warehouse with the current snapshot."""
-    target = JdbcWarehouse(args.url, json.loads(args.properties.read_text()) if args.properties else {})
+    properties = json.loads(args.properties.read_text()) if args.properties else {}
+    target = JdbcWarehouse(args.url, properties, args.connections)
     with _warehouse(spark, args).snapshot() as snapshot:
         for table in WAREHOUSE_TABLES:
             target.replace(table, snapshot[table.name])
@@ -174,6 +175,7 @@ def build_parser() -> ArgumentParser:
     export = add("export", export_command, *warehouse)
     export.add_argument("--url", required=True, help="JDBC address")
     export.add_argument("--properties", type=Path, help="local JSON file of JDBC properties, such as credentials")
+    export.add_argument("--connections", type=int, default=JdbcWarehouse.max_connections, help="most open at a time")
     add("remember", remember_command, "--landing").add_argument("--histories", required=True, help="their folder")
     add("stream", stream_command, "--data", "--out", "--every").add_argument("job", choices=STREAMS)
     add("sql", sql_command, *warehouse).add_argument("statement")

@@ -7,9 +7,10 @@ the result repeatable and rules out the poor local optima of a random start, whi
 
 from __future__ import annotations
 
-import json
-from collections import defaultdict
+from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,13 +18,19 @@ from tillroll.operators.frames import known
 from tillroll.operators.ranking import largest_first
 from tillroll.scratch import materialize
 
-Centre = dict[int, float]
-
 MAX_ITERATIONS = 100
 # Squared distances below this are rounding noise.
 SAME_POINT = 1e-13
 
 
+@dataclass(frozen=True)
+class Centres:
+    """`shares` has a row per segment and a column for each of the ascending `departments`."""
+
+    departments: np.ndarray
+    shares: np.ndarray
+
+
 def shopper_segments(
     orders: DataFrame, lines: DataFrame, segments: int = 6, min_lines: int = 20, tolerance: float = 0.01
 ) -> DataFrame:
@@ -37,8 +44,7 @@ def shopper_segments(
     centres, _ = _centres_of(profiles.frame, segment, segment)
     for _ in range(MAX_ITERATIONS if profiles.rows else 0):
         filled = _with_missing_centres(profiles.frame, centres, segments)
-        nearest = _nearest(filled)["index"]
-        was_complete = len(filled) == len(centres)
+        nearest, was_complete = _nearest(filled)["segment"], filled is centres
         centres, moved = _centres_of(profiles.frame, nearest, segment)
         if was_complete and moved <= tolerance * profiles.rows:
             break
@@ -47,26 +53,26 @@ def shopper_segments(
 
 
 def _profiles(orders: DataFrame, lines: DataFrame, min_lines: int) -> DataFrame:
-    """Per shopper their `favourite` department and their `profile`: one share per department they buy from."""
+    """Per shopper the `departments` they buy from, the `shares` of their lines in those, and their `favourite`."""
     owners = known(orders, "order_id", "user_id").distinct()
-    departments = (
+    return (
         known(lines, "order_id", "department_id")
         .groupBy("order_id", "department_id")
         .count()
         .join(owners, "order_id")
         .groupBy("user_id", "department_id")
         .agg(F.sum("count").alias("lines"))
+        .groupBy("user_id")
+        .agg(
+            F.sum("lines").alias("line_count"),
+            F.min(F.struct(-F.col("lines"), "department_id"))["department_id"].alias("favourite"),
+            F.sort_array(F.collect_list(F.struct("department_id", "lines"))).alias("counts"),
+        )
+        .where(F.col("line_count") >= min_lines)
+        .withColumn("departments", F.col("counts.department_id"))
+        .withColumn("shares", F.transform("counts.lines", lambda count: count / F.col("line_count")))
+        .drop("counts")
     )
-    shoppers = departments.groupBy("user_id").agg(
-        F.sum("lines").alias("line_count"),
-        F.min(F.struct(-F.col("lines"), "department_id"))["department_id"].alias("favourite"),
-        F.sort_array(F.collect_list(F.struct("department_id", "lines"))).alias("profile"),
-    )
-
-    def as_share(entry: Column) -> Column:
-        return entry.withField("share", entry["lines"] / F.col("line_count")).dropFields("lines")
-
-    return shoppers.where(F.col("line_count") >= min_lines).withColumn("profile", F.transform("profile", as_share))
 
 
 def _by_favourite(profiles: DataFrame, segments: int) -> Column:
@@ -76,53 +82,48 @@ def _by_favourite(profiles: DataFrame, segments: int) -> Column:
     return F.coalesce(*own, F.lit(len(common)))
 
 
-def _centres_of(profiles: DataFrame, segment: Column, previous: Column) -> tuple[list[Centre], int]:
+def _centres_of(profiles: DataFrame, segment: Column, previous: Column) -> tuple[Centres, int]:
     """The mean profile of each segment in use, and the number of shoppers whose segment is not their previous one."""
-    is_first_entry = F.col("entry") == 0
+    once_per_shopper = F.col("departments") == F.col("favourite")
+    moved = once_per_shopper & (F.col("segment") != F.col("previous"))
     sums = (
-        profiles.select(segment.alias("segment"), previous.alias("previous"), "profile")
-        .select("segment", "previous", F.posexplode("profile").alias("entry", "value"))
-        .groupBy("segment", "value.department_id")
-        .agg(
-            F.sum("value.share").alias("share"),
-            F.count_if(is_first_entry).alias("shoppers"),
-            F.count_if(is_first_entry & (F.col("segment") != F.col("previous"))).alias("moved"),
-        )
-        .collect()
+        profiles.withColumns({"segment": segment, "previous": previous})
+        .select("segment", "previous", "favourite", F.inline(F.arrays_zip("departments", "shares")))
+        .groupBy("segment", "departments")
+        .agg(F.sum("shares").alias("shares"), F.count_if(moved).alias("moved"))
+        .toPandas()
     )
-    sizes = defaultdict(int)
-    for row in sums:
-        sizes[row.segment] += row.shoppers
-    centres = [
-        {row.department_id: row.share / size for row in sums if row.segment == index}
-        for index, size in sorted(sizes.items())
-    ]
-    return centres, sum(row.moved for row in sums)
+    totals = sums.pivot(index="segment", columns="departments", values="shares").fillna(0)
+    # Every profile sums to 1, so the sum of a segment's row is its number of shoppers.
+    means = totals.div(totals.sum(axis="columns"), axis="index")
+    return Centres(means.columns.to_numpy(), means.to_numpy()), int(sums["moved"].sum())
 
 
-def _with_missing_centres(profiles: DataFrame, centres: list[Centre], segments: int) -> list[Centre]:
+def _with_missing_centres(profiles: DataFrame, centres: Centres, segments: int) -> Centres:
     """Give each unused segment the profile that lies farthest from all centres, as long as one lies apart."""
-    while len(centres) < segments:
+    while len(centres.shares) < segments:
         distances = profiles.withColumn("distance", _nearest(centres)["distance"])
         farthest = distances.orderBy(largest_first("distance", "user_id")).first()
         if farthest.distance < SAME_POINT:
             break
-        centres = [*centres, dict(farthest.profile)]
+        added = np.zeros(len(centres.departments))
+        added[np.searchsorted(centres.departments, farthest.departments)] = farthest.shares
+        centres = Centres(centres.departments, np.vstack([centres.shares, added]))
     return centres
 
 
-def _nearest(centres: list[Centre]) -> Column:
-    """The squared `distance` to the nearest centre and its `index`: |c|² plus x (x - 2c) for each share x."""
-    departments = sorted({department for centre in centres for department in centre})
-    coordinates = [{"key": key, "value": [centre.get(key, 0.0) for centre in centres]} for key in departments]
-    by_department = F.map_from_entries(
-        F.from_json(F.lit(json.dumps(coordinates)), "array<struct<key: bigint, value: array<double>>>")
-    )
+def _nearest(centres: Centres) -> Column:
+    """The nearest centre's `segment` and its squared `distance`: |c|² plus x (x - 2c) for each of the shares x."""
+    columns, matrix = centres.departments, centres.shares
 
-    def add_share(distances: Column, entry: Column) -> Column:
-        share = entry["share"]
-        return F.zip_with(distances, by_department[entry["department_id"]], lambda d, c: d + share * (share - 2 * c))
+    @F.arrow_udf("segment int, distance double")
+    def nearest(departments: pa.Array, shares: pa.Array) -> pa.Array:
+        x = shares.flatten().to_numpy()
+        c = matrix[:, np.searchsorted(columns, departments.flatten())]
+        lengths = shares.value_lengths().to_numpy()
+        distances = np.add.reduceat(x * (x - 2 * c), lengths.cumsum() - lengths, axis=1)
+        distances += np.square(matrix).sum(axis=1, keepdims=True)
+        fields = [distances.argmin(axis=0).astype(np.int32), distances.min(axis=0)]
+        return pa.StructArray.from_arrays(fields, ["segment", "distance"])
 
-    norms = F.lit([sum(value * value for value in centre.values()) for centre in centres])
-    distances = F.aggregate("profile", norms, add_share)
-    return F.array_min(F.transform(distances, lambda d, index: F.struct(d.alias("distance"), index.alias("index"))))
+    return nearest("departments", "shares")
