@@ -10,13 +10,13 @@ import pytest
 
 from tests.compare import assert_matches_sql, sorted_rows
 from tests.shop import add_file, at, awkward_tables, envelope, line, order, product, response, sent_order
-from tillroll.queries import streams as statements
+from tillroll.queries import streams as queries
 from tillroll.schemas import ORDER_PRODUCTS, ORDERS
 from tillroll.sources.landing import LandingZone
 from tillroll.sources.tables import stream_responses, stream_table
 from tillroll.streaming import lines, matching, orders, responses
 from tillroll.streaming.combining import pack_values, thin_out_copies
-from tillroll.streaming.runner import STATE_SETTINGS
+from tillroll.streaming.runner import STATE_SETTINGS, LateRowsDropped
 
 
 @dataclass(frozen=True)
@@ -33,27 +33,27 @@ JOBS = [
         responses.land_responses,
         lambda spark, folder: responses.landed_per_response(LandingZone(spark, folder)),
         ["order_payloads"],
-        statements.STREAM_INGEST_PAYLOADS_SQL,
+        queries.STREAM_INGEST_PAYLOADS_SQL,
     ),
-    Job(lines.track_product_totals, lines.PRODUCT_TOTALS.read, ["raw_products"], statements.STREAM_PRODUCT_TOTALS_SQL),
+    Job(lines.track_product_totals, lines.PRODUCT_TOTALS.read, ["raw_products"], queries.STREAM_PRODUCT_TOTALS_SQL),
     Job(
         lines.track_department_windows,
         lines.read_department_windows,
         ["raw_products"],
-        statements.STREAM_DEPARTMENT_WINDOWS_SQL,
+        queries.STREAM_DEPARTMENT_WINDOWS_SQL,
     ),
-    Job(orders.pass_on_new_versions, orders.read_order_versions, ["raw_orders"], statements.STREAM_DISTINCT_ORDERS_SQL),
+    Job(orders.pass_on_new_versions, orders.read_order_versions, ["raw_orders"], queries.STREAM_DISTINCT_ORDERS_SQL),
     Job(
         orders.track_shopper_profiles,
         orders.SHOPPER_PROFILES.read,
         ["raw_orders"],
-        statements.STREAM_SHOPPER_PROFILES_SQL,
+        queries.STREAM_SHOPPER_PROFILES_SQL,
     ),
     Job(
         matching.match_orders_and_lines,
         lambda spark, folder: matching.matches_table(spark, folder).read(),
         ["raw_orders", "raw_products"],
-        statements.STREAM_ORDER_LINE_MATCH_SQL,
+        queries.STREAM_ORDER_LINE_MATCH_SQL,
         needs_landing_order=True,
     ),
 ]
@@ -109,6 +109,17 @@ def test_rows_whose_partner_can_no_longer_come_are_forgotten(spark, tmp_path, co
     assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 3
 
 
+@pytest.mark.parametrize(("table", "late_row"), [("raw_orders", order(2)), ("raw_products", line(2))])
+def test_a_row_that_breaks_the_landing_order_is_not_lost_in_silence(spark, tmp_path, configure, table, late_row):
+    configure({"spark.sql.shuffle.partitions": "2"})
+    add_file(tmp_path, "raw_orders", [order(1, landed_at=at(120))])
+    add_file(tmp_path, "raw_products", [line(1, landed_at=at(120))])
+    assert queries.stream_order_line_match(spark, str(tmp_path), str(tmp_path / "output")).count() == 1
+    add_file(tmp_path, table, [late_row])
+    with pytest.raises(LateRowsDropped):
+        queries.stream_order_line_match(spark, str(tmp_path), str(tmp_path / "output"))
+
+
 def test_each_run_replaces_the_snapshot_with_only_what_is_new(spark, tmp_path, warehouse):
     def arrive(*order_ids: int) -> None:
         for order_id in order_ids:
@@ -148,6 +159,13 @@ def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_wa
     assert [spark.conf.get(key, None) for key in STATE_SETTINGS] == [None] * len(STATE_SETTINGS)
 
 
+def test_a_ready_made_query_resumes_in_the_folder_it_is_given(spark, tmp_path):
+    for expected in (1, 2):
+        add_file(tmp_path, "raw_products", [line()])
+        totals = queries.stream_product_totals(spark, str(tmp_path), str(tmp_path / "output"))
+        assert totals.first().order_count == expected
+
+
 def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, tmp_path):
     for _ in range(2):
         add_file(tmp_path, "raw_products", [line()])

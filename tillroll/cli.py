@@ -28,6 +28,7 @@ from tillroll.sources.landing import LandingZone, Retirement
 from tillroll.sources.order_api import DEFAULT_POLICY, FetchPolicy, fetch_responses, request_outcomes
 from tillroll.sources.warehouse import InconsistentSnapshot, Warehouse
 from tillroll.streaming import lines, matching, orders, responses
+from tillroll.streaming.runner import LateRowsDropped, await_without_loss
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -132,7 +133,7 @@ def stream_command(spark: SparkSession, args: Namespace) -> None:
     # Matching needs landing order, which cutting a backlog between files that overlap in time would break.
     max_bytes = None if job is matching.match_orders_and_lines else tables.MICRO_BATCH_BYTES
     streams = (tables.stream_table(spark, args.data, name, max_bytes) for name in sources)
-    job(*streams, args.out, args.every).awaitTermination()
+    await_without_loss(job(*streams, args.out, args.every))
 
 
 def sql_command(spark: SparkSession, args: Namespace) -> None:
@@ -197,7 +198,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillroll").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (SchemaViolation, InconsistentSnapshot) as refusal:
+    except (SchemaViolation, InconsistentSnapshot, LateRowsDropped) as refusal:
         raise SystemExit(f"tillroll: {refusal}") from refusal
 
 

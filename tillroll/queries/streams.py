@@ -1,4 +1,8 @@
-"""The streaming jobs, each run over a source table until it has caught up, returning what it stored."""
+"""The streaming jobs, each run over a source table until it has caught up, returning what it stored.
+
+Given the `folder` of an earlier call, a job resumes from its saved progress and reads only the files added since.
+Without one it starts afresh in a scratch folder.
+"""
 
 from __future__ import annotations
 
@@ -10,11 +14,12 @@ from tillroll.scratch import scratch_dir
 from tillroll.sources.landing import LandingZone
 from tillroll.sources.tables import stream_table
 from tillroll.streaming import lines, matching, orders, responses
+from tillroll.streaming.runner import await_without_loss
 
 
-def stream_ingest_payloads(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_ingest_payloads(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Land orders and lines as responses arrive, each exactly once, and count what landed per response."""
-    folder = scratch_dir(spark, "landing")
+    folder = folder or scratch_dir(spark, "landing")
     responses.land_responses(stream_table(spark, data_dir, "order_payloads"), folder).awaitTermination()
     return responses.landed_per_response(LandingZone(spark, folder))
 
@@ -24,9 +29,9 @@ SELECT fetch_id, count(user_id) AS order_rows, count(product_id) AS line_rows, {
 FROM (FROM sent_orders UNION ALL BY NAME FROM sent_lines) GROUP BY 1"""
 
 
-def stream_product_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_product_totals(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """All-time lines and reorders per product, kept up to date as lines arrive."""
-    folder = scratch_dir(spark, "product-totals")
+    folder = folder or scratch_dir(spark, "product-totals")
     lines.track_product_totals(stream_table(spark, data_dir, "raw_products"), folder).awaitTermination()
     return lines.PRODUCT_TOTALS.read(spark, folder)
 
@@ -37,9 +42,9 @@ SELECT product_id, count(*) AS order_count, {total("reordered")} AS reorder_coun
 FROM raw_products WHERE product_id IS NOT NULL GROUP BY 1"""
 
 
-def stream_department_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_department_windows(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Lines and reorders per department over sliding two-hour windows, with late lines counted where they belong."""
-    folder = scratch_dir(spark, "department-windows")
+    folder = folder or scratch_dir(spark, "department-windows")
     lines.track_department_windows(stream_table(spark, data_dir, "raw_products"), folder).awaitTermination()
     return lines.read_department_windows(spark, folder)
 
@@ -54,9 +59,9 @@ SELECT strftime(opens, '%Y%m%d_%H%M%S') AS window_start, department, count(*) AS
 FROM placed WHERE opens IS NOT NULL GROUP BY 1, 2"""
 
 
-def stream_distinct_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_distinct_orders(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The order stream without repeated deliveries: each version of an order once."""
-    folder = scratch_dir(spark, "order-versions")
+    folder = folder or scratch_dir(spark, "order-versions")
     orders.pass_on_new_versions(stream_table(spark, data_dir, "raw_orders"), folder).awaitTermination()
     return orders.read_order_versions(spark, folder)
 
@@ -66,9 +71,9 @@ SELECT DISTINCT order_id, user_id, order_number, order_dow, order_hour_of_day, p
 FROM raw_orders WHERE order_id IS NOT NULL"""
 
 
-def stream_shopper_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_shopper_profiles(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """A live profile of every shopper, from orders that arrive repeated and out of sequence."""
-    folder = scratch_dir(spark, "shopper-profiles")
+    folder = folder or scratch_dir(spark, "shopper-profiles")
     orders.track_shopper_profiles(stream_table(spark, data_dir, "raw_orders"), folder).awaitTermination()
     return orders.SHOPPER_PROFILES.read(spark, folder)
 
@@ -83,12 +88,12 @@ QUALIFY row_number() OVER (
     PARTITION BY user_id ORDER BY order_number DESC NULLS LAST, order_id DESC, batch_id DESC, product_count DESC) = 1"""
 
 
-def stream_order_line_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_order_line_match(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The shopper of each basket line, found while orders and lines arrive on separate streams."""
-    folder = scratch_dir(spark, "line-matches")
-    # The files of a stored table overlap in time. Taking the backlog whole still keeps a stream in landing order.
+    folder = folder or scratch_dir(spark, "line-matches")
+    # The backlog is taken whole, so its files may overlap in time. Files added for a later call must follow them.
     streams = (stream_table(spark, data_dir, name, max_bytes=None) for name in ("raw_orders", "raw_products"))
-    matching.match_orders_and_lines(*streams, folder).awaitTermination()
+    await_without_loss(matching.match_orders_and_lines(*streams, folder))
     return matching.matches_table(spark, folder).read()
 
 

@@ -27,6 +27,7 @@ def match_orders_and_lines(
 
     Either may come first, and one stream may lag the other by any amount. Each must itself be in landing order,
     give or take `disorder`; that is what lets the job forget the rows whose partner can no longer come.
+    Wait for it with `await_without_loss` to learn if a stream breaks that order.
     """
     # Copies of an order would multiply its matches. Lines wait packed, at one state row per basket instead of each.
     shoppers = thin_out_copies(_arrivals(orders, "order_at", "user_id")).withWatermark("order_at", disorder).distinct()

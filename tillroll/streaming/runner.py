@@ -25,6 +25,11 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+LOSS_CHECK_SECONDS = 10
+
+
+class LateRowsDropped(RuntimeError):
+    """A stream's input broke the order that its watermark relies on, so its result is incomplete."""
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
@@ -34,6 +39,17 @@ def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
+def await_without_loss(query: StreamingQuery) -> None:
+    """Wait for a stream to end. Spark drops rows behind a watermark silently; this stops the stream and says so."""
+    ended = False
+    while not ended:
+        ended = query.awaitTermination(LOSS_CHECK_SECONDS)
+        operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
+        if any(operator.numRowsDroppedByWatermark for operator in operators):
+            query.stop()
+            raise LateRowsDropped("rows came too far out of order and were dropped; rerun the job in a new folder")
+
+
 @dataclass(frozen=True)
 class UpsertSink:
     """A stored table that holds the latest row per `key` of a streaming aggregation."""
