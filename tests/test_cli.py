@@ -5,7 +5,7 @@ import json
 import pytest
 
 from tests.compare import sorted_rows
-from tests.shop import envelope, product, sent_order
+from tests.shop import add_file, envelope, product, response, sent_order
 from tillroll.cli import main
 from tillroll.plans.history import Histories
 from tillroll.schemas import TOP_PRODUCTS
@@ -50,7 +50,15 @@ def test_a_cycle_from_json_documents_archives_what_it_consumed(run, tmp_path, wa
     source = ("--responses", tmp_path / "inbox", "--json", "--landing", tmp_path / "landing", "--retire", "archive")
     report = json.loads(run("cycle", *source, "--warehouse", warehouse.location, "--database", warehouse.database))
     assert set(report["load"]["loaded"].values()) == {1}
-    assert len(list(tmp_path.glob("landing/archive/*/*/*.parquet"))) == 2
+    assert len(list(tmp_path.glob("landing/archive/*/batch_id=*/part=*/*.parquet"))) == 2
+
+
+def test_two_fetches_of_one_half_hour_both_stay_pending(run, zone, tmp_path):
+    for order_id in (1, 2):
+        add_file(tmp_path / str(order_id), "order_payloads", [response(order_id, envelope(sent_order(order_id)))])
+    for fetch in ("1", "2", "2"):
+        run("ingest", "--responses", tmp_path / fetch / "order_payloads.parquet", "--landing", tmp_path / "landing")
+    assert sorted_rows(zone.pending().orders.select("order_id")) == [(1,), (2,)]
 
 
 def test_following_the_folders_of_several_fetches(run, urls, tmp_path, warehouse):

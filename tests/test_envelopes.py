@@ -43,6 +43,10 @@ BODIES = {
         "out of range": envelope(sent_order(-1, order_dow=999)),
         "text that reads NaN": with_product(product_name="NaN"),
         "text that reads like other values": with_product(product_name="1664", aisle="[new]", department="true"),
+        "known key names inside unknown keys": envelope(
+            sent_order(days_since_prior_order=math.nan, eval_set="7"),
+            meta={"days_since_prior_order": "n/a", "aisle": math.nan},
+        ),
         "escaped key": GOOD.replace('"aisle"', '"\\u0061isle"'),
     },
     "malformed": {
@@ -56,6 +60,8 @@ BODIES = {
         "bare list": f"[{GOOD}]",
         "trailing text": f"{GOOD} bye",
         "trailing brackets": f"{GOOD}]}}",
+        "forged end marker": GOOD + ',{"_end_of_body":1}]} bye',
+        "quoted infinity": envelope(sent_order(days_since_prior_order="-Infinity")),
         "two objects": GOOD + GOOD,
         "two objects with a comma": f"{GOOD},{GOOD}",
         "single quotes": GOOD.replace('"', "'"),

@@ -79,3 +79,11 @@ def test_unique_users_need_only_the_summaries_of_earlier_batches(spark, tmp_path
         (batch(1), 3, 3, 4),
         (batch(2), 1, 0, 4),
     ]
+
+
+def test_the_parts_of_a_batch_add_up_and_a_repeated_part_counts_once(spark, tmp_path):
+    summaries = audience.batch_summaries(spark, str(tmp_path))
+    for part, users in (("a", [1, 2, 3]), ("b", [3, 4]), ("b", [3, 4])):
+        orders = orders_frame(spark, [order(user_id=user_id) for user_id in users])
+        audience.record_batches(summaries, orders.withColumn("part", F.lit(part)))
+    assert sorted_rows(audience.unique_users(summaries)) == [(batch(0), 5, 4, 4)]

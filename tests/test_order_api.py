@@ -60,3 +60,12 @@ def test_the_http_client_reports_failures_as_replies(monkeypatch, error, reply):
 
     monkeypatch.setattr(urllib.request, "urlopen", fail)
     assert next(http_client({"url": "https://shop.invalid"}, 5)) == reply
+
+
+def test_an_answer_that_trickles_on_past_the_timeout_counts_as_none(monkeypatch):
+    class Endless(io.BytesIO):
+        def read1(self, size):
+            return b" "
+
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Endless())
+    assert next(http_client({"url": "https://shop.invalid"}, 0.05)) == (None, None)

@@ -33,8 +33,9 @@ def test_top_lists_need_no_full_sort_and_no_unused_column(spark, sample_dir, nam
 @pytest.mark.parametrize("name", ["scan_order_payloads", "flatten_orders", "flatten_order_products"])
 def test_bodies_are_parsed_once_and_without_python(spark, sample_dir, name):
     frame = QUERIES[name](spark, sample_dir)
-    # Reading text as VARIANT is the conditional second look at bodies with a doubtful value.
-    assert re.findall(r"from_json\(.*?product_name,(\w+)Type", plan_of(frame)) == ["Variant", "Variant", "String"]
+    parses = re.findall(r"from_json\(.*?days_since_prior_order,(\w+)Type.*?product_name,(\w+)Type", plan_of(frame))
+    second_looks_at_doubtful_bodies = [("Double", "Variant"), ("Double", "Variant"), ("String", "String")]
+    assert parses == [*second_looks_at_doubtful_bodies, ("Double", "String")]
     assert "Python" not in plan_of(frame)
 
 

@@ -5,8 +5,10 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from pathlib import Path
+from unittest import mock
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, sorted_rows
 from tests.shop import add_file, at, awkward_tables, envelope, line, order, product, response, sent_order
@@ -116,11 +118,22 @@ def test_a_row_that_breaks_the_landing_order_is_not_lost_in_silence(spark, tmp_p
     add_file(tmp_path, "raw_products", [line(1, landed_at=at(120))])
     assert queries.stream_order_line_match(spark, str(tmp_path), str(tmp_path / "output")).count() == 1
     add_file(tmp_path, table, [late_row])
-    with pytest.raises(LateRowsDropped):
-        queries.stream_order_line_match(spark, str(tmp_path), str(tmp_path / "output"))
+    for _ in range(2):
+        with pytest.raises(LateRowsDropped):
+            queries.stream_order_line_match(spark, str(tmp_path), str(tmp_path / "output"))
+
 
+def test_a_replayed_micro_batch_that_a_load_has_consumed_does_not_land_again(spark, tmp_path, zone):
+    add_file(tmp_path, "order_payloads", [response(1, envelope(sent_order()))])
+    for expected in (1, 0):
+        arriving = stream_table(spark, str(tmp_path), "order_payloads")
+        responses.land_responses(arriving, str(tmp_path / "landing")).awaitTermination()
+        with zone.consuming() as pending:
+            assert pending.orders.count() == expected
+        forget_last_commit(tmp_path / "landing")
 
-def test_each_run_replaces_the_snapshot_with_only_what_is_new(spark, tmp_path, warehouse):
+
+def test_each_run_replaces_the_snapshot_with_all_that_came_since_the_last_success(spark, tmp_path, warehouse):
     def arrive(*order_ids: int) -> None:
         for order_id in order_ids:
             body = envelope(sent_order(order_id, products=[product()]))
@@ -145,6 +158,12 @@ def test_each_run_replaces_the_snapshot_with_only_what_is_new(spark, tmp_path, w
     add_file(tmp_path, "order_payloads", [])
     assert run() == [(2,), (3,)]
 
+    arrive(5)
+    with mock.patch.object(warehouse, "replace", side_effect=OSError), pytest.raises(StreamingQueryException):
+        run()
+    arrive(6)
+    assert run() == [(5,), (6,)]
+
 
 def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path):
     add_file(tmp_path, "raw_products", [line()])

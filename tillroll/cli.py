@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import inspect
 import json
 import logging
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.conform import SchemaViolation
+from tillroll.paths import SharedPath
 from tillroll.plans.cycle import RETRY_PAUSE_SECONDS, run_cycle
 from tillroll.plans.history import Histories
 from tillroll.plans.ingest import ingest
@@ -79,7 +81,7 @@ def fetch_command(spark: SparkSession, args: Namespace) -> None:
 
 def ingest_command(spark: SparkSession, args: Namespace) -> None:
     """Land the orders and lines of fetched responses."""
-    print(json.dumps(ingest(_responses(spark, args), LandingZone(spark, args.landing))))
+    print(json.dumps(ingest(_responses(spark, args), LandingZone(spark, args.landing), _part(spark, args))))
 
 
 def refresh_command(spark: SparkSession, args: Namespace) -> None:
@@ -94,6 +96,7 @@ def cycle_command(spark: SparkSession, args: Namespace) -> None:
         _responses(spark, args),
         LandingZone(spark, args.landing),
         _warehouse(spark, args),
+        part=_part(spark, args),
         histories=Histories(spark, args.histories) if args.histories else None,
         retirement=args.retire,
         strict=args.strict,
@@ -133,7 +136,7 @@ def stream_command(spark: SparkSession, args: Namespace) -> None:
     # Matching needs landing order, which cutting a backlog between files that overlap in time would break.
     max_bytes = None if job is matching.match_orders_and_lines else tables.MICRO_BATCH_BYTES
     streams = (tables.stream_table(spark, args.data, name, max_bytes) for name in sources)
-    await_without_loss(job(*streams, args.out, args.every))
+    await_without_loss(spark, job(*streams, args.out, args.every), args.out)
 
 
 def sql_command(spark: SparkSession, args: Namespace) -> None:
@@ -206,5 +209,10 @@ def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return (tables.read_json_responses if args.json else tables.read_stored_responses)(spark, args.responses)
 
 
+def _part(spark: SparkSession, args: Namespace) -> str:
+    """Named after the input, so that a rerun replaces itself but not another fetch of the same half hour."""
+    return hashlib.sha256(SharedPath(spark, args.responses).qualified().encode()).hexdigest()[:16]
+
+
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:
     return Warehouse(spark, args.database, args.warehouse)

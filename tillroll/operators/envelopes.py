@@ -14,11 +14,11 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, DataType, VariantType
+from pyspark.sql.types import ArrayType, DataType, VariantType
 
 from tillroll.functions.numbers import finite_or_null
 from tillroll.operators.frames import with_computed_once
-from tillroll.schemas import LONG, ORDER_PRODUCTS, ORDERS, TEXT, columns
+from tillroll.schemas import DOUBLE, LONG, ORDER_PRODUCTS, ORDERS, TEXT, columns
 
 OK = "ok"
 FAILURES = NO_ANSWER, HTTP_ERROR, MALFORMED, MISSING_KEY = "no_answer", "http_error", "malformed", "missing_key"
@@ -28,12 +28,11 @@ DEFAULT_EVAL_SET = "unknown"
 ORDER_FIELDS = {field.name: field.dataType for field in ORDERS.schema if field.name != "product_count"}
 PRODUCT_FIELDS = {field.name: field.dataType for field in ORDER_PRODUCTS.schema if field.name != "order_id"}
 REQUIRED_ORDER_KEYS = ("order_id", "user_id", "order_number", "order_dow", "order_hour_of_day")
+GAP = "days_since_prior_order"
 PRODUCT_TEXT_KEYS = tuple(name for name, kind in PRODUCT_FIELDS.items() if kind == TEXT)
 
 # How a number, boolean, list or object looks once it has been read as text.
 OTHER_JSON_VALUE = r'\A(?:[\[{]|(?:-?\d[\d.eE+-]*|true|false|"?(?:NaN|-?Infinity)"?)\z)'
-QUOTED_GAP = r'"days_since_prior_order"\s*:\s*"'
-NON_FINITE_TEXT = rf'"(?:eval_set|{"|".join(PRODUCT_TEXT_KEYS)})"\s*:\s*(?:NaN|-?Infinity)'
 
 Test = Callable[[Column], Column]
 
@@ -46,12 +45,14 @@ def decode_responses(responses: DataFrame) -> DataFrame:
     columns are null unless the status is 'ok'.
     """
     http_status, body = F.col("http_status"), F.col("body")
-    parsed = with_computed_once(responses, "parsed", _parse(F.when(http_status < FIRST_ERROR_STATUS, body), TEXT))
+    answer = F.when(http_status < FIRST_ERROR_STATUS, body)
+    parsed = with_computed_once(responses, "parsed", _parse(answer, _orders_type()))
     total_orders, orders = (_envelope(F.col("parsed"))[key] for key in ("total_orders", "orders"))
     status = (
         F.when(http_status.isNull(), NO_ANSWER)
         .when(http_status >= FIRST_ERROR_STATUS, HTTP_ERROR)
-        .when(~_is_one_object(F.col("parsed")) | _has_wrong_type(orders, body), MALFORMED)
+        .when(~_is_one_object(F.col("parsed"), body), MALFORMED)
+        .when(_has_other_value_as_text(orders, body) | _has_text_as_gap(orders, body), MALFORMED)
         .when(~_lacks_required_key(orders), OK)
         .when(_has_null_entry(orders), MALFORMED)
         .otherwise(MISSING_KEY)
@@ -105,7 +106,7 @@ def flatten_orders(decoded: DataFrame, carry: Sequence[str] = ("fetch_id",)) ->
     return decoded.select(*carry, F.inline("orders")).select(
         *carry,
         *REQUIRED_ORDER_KEYS,
-        finite_or_null(F.col("days_since_prior_order")).alias("days_since_prior_order"),
+        finite_or_null(F.col(GAP)).alias(GAP),
         F.coalesce("eval_set", F.lit(DEFAULT_EVAL_SET)).alias("eval_set"),
         _basket_size(F.col("products")).alias("product_count"),
     )
@@ -120,20 +121,23 @@ def _basket_size(products: Column) -> Column:
     return F.coalesce(F.array_size(products), F.lit(0))
 
 
-def _parse(body: Column, text: DataType) -> Column:
-    """Parse a body, reading its text values as `text`.
-
-    `from_json` ignores whatever follows the first object. So the body is framed in a list with an end marker, which
-    only a single complete object leaves in second place.
-    """
+def _orders_type(text: DataType = TEXT, gap: DataType = DOUBLE) -> ArrayType:
+    """The type of the `orders` list, optionally with other types for its text values and its gaps."""
 
     def retyped(fields: dict[str, DataType]) -> dict[str, DataType]:
-        return {name: text if kind == TEXT else kind for name, kind in fields.items()}
+        return {name: {TEXT: text, DOUBLE: gap}.get(kind, kind) for name, kind in fields.items()}
+
+    return ArrayType(columns(**retyped(ORDER_FIELDS), products=ArrayType(columns(**retyped(PRODUCT_FIELDS)))))
+
+
+def _parse(body: Column, orders_type: ArrayType) -> Column:
+    """`from_json` ignores whatever follows the first object, so the body is framed in a list with an end marker.
 
-    order = columns(**retyped(ORDER_FIELDS), products=ArrayType(columns(**retyped(PRODUCT_FIELDS))))
-    document = columns(total_orders=LONG, orders=ArrayType(order), _end_of_body=BooleanType())
+    Only a single complete object leaves the marker in second place. It holds the body's hash, so no body can fake it.
+    """
+    document = columns(total_orders=LONG, orders=orders_type, _end_of_body=LONG)
     return F.from_json(
-        F.concat(F.lit('{"documents":['), body, F.lit(',{"_end_of_body":true}]}')),
+        F.concat(F.lit('{"documents":['), body, F.lit(',{"_end_of_body":'), F.xxhash64(body).cast(TEXT), F.lit("}]}")),
         columns(documents=ArrayType(document), _corrupt=TEXT),
         {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"},
     )
@@ -143,30 +147,29 @@ def _envelope(parsed: Column) -> Column:
     return F.get(parsed["documents"], 0)
 
 
-def _is_one_object(parsed: Column) -> Column:
+def _is_one_object(parsed: Column, body: Column) -> Column:
     end_marker = F.get(parsed["documents"], 1)["_end_of_body"]
-    return parsed["_corrupt"].isNull() & _envelope(parsed).isNotNull() & end_marker.isNotNull()
+    return parsed["_corrupt"].isNull() & _envelope(parsed).isNotNull() & end_marker.eqNullSafe(F.xxhash64(body))
 
 
-def _has_wrong_type(orders: Column, body: Column) -> Column:
-    """The type errors that the parser lets through: any value as text, and `"NaN"` as a number.
+def _has_other_value_as_text(orders: Column, body: Column) -> Column:
+    """The parser reads any value as text. The rare body whose text looks like another value is parsed once more."""
+    is_doubtful = _any_text(orders, lambda text: text.rlike(OTHER_JSON_VALUE))
+    as_written = _envelope(_parse(body, _orders_type(text=VariantType())))["orders"]
+    has_other_type = _any_text(as_written, lambda value: ~F.schema_of_variant(value).isin("STRING", "VOID"))
+    # A bare NaN is a string even as VARIANT, but the two readings spell it differently.
+    return is_doubtful & (has_other_type | ~as_written.cast(_orders_type()).eqNullSafe(orders))
 
-    Both take a second look at the body, which only the rare bodies with a doubtful value pay for.
-    """
+
+def _has_text_as_gap(orders: Column, body: Column) -> Column:
+    """The parser reads the text "NaN" as a number. Read as text, it has no quotes, while a bare NaN gains them."""
 
     def has_non_finite_gap(order: Column) -> Column:
-        gap = order["days_since_prior_order"]
-        return gap.isNotNull() & finite_or_null(gap).isNull()
-
-    has_quoted_gap = _any_entry(orders, has_non_finite_gap) & body.rlike(QUOTED_GAP)
-    has_doubtful_text = _any_text(orders, lambda text: text.rlike(OTHER_JSON_VALUE))
-    as_written = _parse(body, VariantType())
-    has_other_value = (
-        _any_text(_envelope(as_written)["orders"], lambda value: ~F.schema_of_variant(value).isin("STRING", "VOID"))
-        | as_written["_corrupt"].isNotNull()
-        | body.rlike(NON_FINITE_TEXT)
-    )
-    return has_quoted_gap | (has_doubtful_text & has_other_value)
+        return order[GAP].isNotNull() & finite_or_null(order[GAP]).isNull()
+
+    is_doubtful = _any_entry(orders, has_non_finite_gap) & body.rlike(rf'"{GAP}"\s*:\s*"')
+    as_written = _envelope(_parse(body, _orders_type(gap=TEXT)))["orders"]
+    return is_doubtful & _any_entry(as_written, lambda order: order[GAP].rlike(r"\A[-+]?[NI]"))
 
 
 def _lacks_required_key(orders: Column) -> Column:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import copy
 import logging
+import re
 
 from py4j.protocol import Py4JError
 from pyspark.sql import SparkSession
@@ -11,6 +12,13 @@ from pyspark.sql import SparkSession
 log = logging.getLogger(__name__)
 
 
+def plain_name(name: str, kind: str) -> str:
+    """The name, provided that it is safe in SQL and in a path."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise ValueError(f"a {kind} holds only letters, digits and underscores: {name!r}")
+    return name
+
+
 class SharedPath:
     """The few file operations that jobs need beside Spark's readers and writers, through Hadoop's file system."""
 

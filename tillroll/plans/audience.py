@@ -11,25 +11,29 @@ from tillroll.operators.ranking import Fold, fold_preceding
 from tillroll.schemas import LONG, TEXT, columns
 from tillroll.sources.merged import MergedTable
 
-BATCH_SUMMARIES = columns(batch_id=TEXT, order_rows=LONG, users=BinaryType())
+BATCH_SUMMARIES = columns(batch_id=TEXT, part=TEXT, order_rows=LONG, users=BinaryType())
+SUMMARY_KEY = ("batch_id", "part")
 
 
 def batch_summaries(spark: SparkSession, folder: str) -> MergedTable:
-    """One row per batch: its row count and a sketch of its shoppers, which never outgrows about 16 KB."""
-    return MergedTable(spark, folder, BATCH_SUMMARIES, ["batch_id"], _fullest_summaries)
+    """One row per batch, or per part if it landed in parts: its row count and a sketch of up to about 16 KB."""
+    return MergedTable(spark, folder, BATCH_SUMMARIES, SUMMARY_KEY, _fullest_summaries)
 
 
 def record_batches(summaries: MergedTable, orders: DataFrame) -> None:
-    """Summarize the batches of `orders`. Pass a batch whole; it may be passed again after late rows have joined it."""
-    summaries.merge_resolved(distinct_sketches(orders, ["batch_id"], "user_id").toDF(*BATCH_SUMMARIES.names))
+    """Summarize the batches of `orders`. Pass each batch, or each `part` of one, whole; it may be passed again."""
+    if "part" not in orders.columns:
+        orders = orders.withColumn("part", F.lit(None).cast(TEXT))
+    summaries.merge_resolved(distinct_sketches(orders, SUMMARY_KEY, "user_id").toDF(*BATCH_SUMMARIES.names))
 
 
 def unique_users(summaries: MergedTable) -> DataFrame:
     """Per batch, the estimated shoppers in it and in all batches up to it, from the stored summaries alone."""
+    parts = summaries.read().groupBy("batch_id")
+    batches = parts.agg(F.sum("order_rows").alias("order_rows"), F.hll_union_agg("users").alias("users"))
     union = Fold(F.col("users"), F.hll_union_agg, F.hll_union)
-    running = fold_preceding(summaries.read(), [F.col("batch_id")], earlier_users=union)
     so_far = F.coalesce(F.hll_union("earlier_users", "users"), F.col("users"))
-    return running.select(
+    return fold_preceding(batches, [F.col("batch_id")], earlier_users=union).select(
         "batch_id",
         "order_rows",
         F.hll_sketch_estimate("users").alias("batch_users"),
@@ -38,6 +42,6 @@ def unique_users(summaries: MergedTable) -> DataFrame:
 
 
 def _fullest_summaries(summaries: DataFrame) -> DataFrame:
-    return summaries.groupBy("batch_id").agg(
+    return summaries.groupBy(*SUMMARY_KEY).agg(
         F.max("order_rows").alias("order_rows"), F.hll_union_agg("users").alias("users")
     )

@@ -38,6 +38,7 @@ def run_cycle(
     zone: LandingZone,
     warehouse: Warehouse,
     *,
+    part: str | None = None,
     histories: Histories | None = None,
     retirement: Retirement = Retirement.DELETE,
     strict: bool = False,
@@ -47,7 +48,7 @@ def run_cycle(
 
     A failed stage is tried again at most twice. Each replaces what its earlier try wrote, so nothing counts twice.
     """
-    landed = _with_retries("ingest", lambda: ingest(responses, zone), pause_seconds)
+    landed = _with_retries("ingest", lambda: ingest(responses, zone, part), pause_seconds)
     if histories:
         _with_retries("history", lambda: histories.remember(zone.pending()), pause_seconds)
     load = _with_retries("load", lambda: refresh_from_landing(zone, warehouse, retirement, strict), pause_seconds)

@@ -39,14 +39,14 @@ def unpacked(responses: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, DataF
         decoded.unpersist()
 
 
-def ingest(responses: DataFrame, zone: LandingZone, micro_batch: int | None = None) -> dict[str, int]:
+def ingest(responses: DataFrame, zone: LandingZone, part: str | None = None) -> dict[str, int]:
     """Land the accepted responses, record the rejected ones, and return the rows written per folder.
 
-    A response belongs to the half hour in which it was fetched. Pass all responses of a half hour together:
-    running again replaces those batches and no others.
+    A response belongs to the half hour in which it was fetched, and running again replaces those batches and no
+    others. So pass all responses of a half hour together, or give each set of responses its own `part` name.
     """
     with unpacked(responses) as (orders, lines, rejected):
-        return zone.land(orders, lines, rejected, micro_batch)
+        return zone.land(orders, lines, rejected, part)
 
 
 def ingest_report(responses: DataFrame, zone: LandingZone) -> DataFrame:

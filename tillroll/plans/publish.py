@@ -75,7 +75,8 @@ def answer(card: Card, tables: Mapping[str, DataFrame]) -> DataFrame:
 def publish(warehouse: Warehouse, folder: str) -> dict[str, PublishedCard]:
     """Write each card to `<folder>/<dashboard>/<card>` in place of its earlier rows, and return what was written.
 
-    Raises `InconsistentSnapshot` rather than mix the tables of two loads.
+    An unfinished load raises `InconsistentSnapshot` before any card is touched. A load that starts in the meantime
+    also makes this fail, but leaves the cards partly replaced; publish again once it has ended.
     """
     with warehouse.snapshot() as tables:
         writes = {

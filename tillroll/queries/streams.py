@@ -93,7 +93,7 @@ def stream_order_line_match(spark: SparkSession, data_dir: str, folder: str | No
     folder = folder or scratch_dir(spark, "line-matches")
     # The backlog is taken whole, so its files may overlap in time. Files added for a later call must follow them.
     streams = (stream_table(spark, data_dir, name, max_bytes=None) for name in ("raw_orders", "raw_products"))
-    await_without_loss(matching.match_orders_and_lines(*streams, folder))
+    await_without_loss(spark, matching.match_orders_and_lines(*streams, folder), folder)
     return matching.matches_table(spark, folder).read()
 
 

@@ -124,6 +124,6 @@ RAW_LINES = columns(*ORDER_PRODUCTS.schema, batch_id=TEXT, landed_at=UTC_TIME)
 CATALOG = columns(product_id=LONG, product_name=TEXT, aisle_id=LONG, aisle=TEXT, department_id=LONG, department=TEXT)
 LOAD_RUNS = columns(run_id=LONG, batch_id=TEXT, attempt=INT, started_at=UTC_TIME, ended_at=UTC_TIME, outcome=TEXT)
 
-LANDED_ORDERS = columns(*RAW_ORDERS, fetch_id=LONG)
-LANDED_LINES = columns(*RAW_LINES, fetch_id=LONG)
-REJECTED_RESPONSES = columns(*RESPONSES, reason=TEXT, batch_id=TEXT)
+LANDED_ORDERS = columns(*RAW_ORDERS, fetch_id=LONG, part=TEXT)
+LANDED_LINES = columns(*RAW_LINES, fetch_id=LONG, part=TEXT)
+REJECTED_RESPONSES = columns(*RESPONSES, reason=TEXT, batch_id=TEXT, part=TEXT)

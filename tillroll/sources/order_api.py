@@ -42,6 +42,7 @@ CALL_SCHEMA = pa.schema(
 CALL_COLUMNS = "url string, attempt int, fetched_at timestamp_ntz, http_status int, body binary"
 # A body can weigh megabytes, so few are held at a time.
 CALLS_PER_BATCH = 32
+BYTES_PER_READ = 2**16
 
 
 @dataclass(frozen=True)
@@ -104,13 +105,20 @@ def request_outcomes(responses: DataFrame) -> DataFrame:
 
 
 def _get(url: str, timeout: float) -> Reply:
+    deadline = time.monotonic() + timeout
     try:
-        with urllib.request.urlopen(url, timeout=timeout) as answer:
-            # A `file:` URL has no status.
-            return answer.status or http.HTTPStatus.OK.value, answer.read()
+        answer = urllib.request.urlopen(url, timeout=timeout)
     except urllib.error.HTTPError as refusal:
-        with refusal:
-            return refusal.code, refusal.read()
+        answer = refusal
+    body = bytearray()
+    with answer:
+        # The socket's timeout starts anew with every read, so it alone would never end a trickling answer.
+        while chunk := answer.read1(BYTES_PER_READ):
+            if time.monotonic() > deadline:
+                raise TimeoutError(url)
+            body += chunk
+    # A `file:` URL has no status.
+    return answer.status or http.HTTPStatus.OK.value, bytes(body)
 
 
 def _fetch_partition(

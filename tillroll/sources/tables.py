@@ -70,7 +70,10 @@ def stream_responses(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_json_responses(spark: SparkSession, folder: str) -> DataFrame:
-    """A folder with one JSON document per file, as successful responses fetched when each file was written."""
+    """A folder with one JSON document per file, as successful responses fetched when each file was written.
+
+    As everywhere in Spark, files of zero bytes and files whose names start with `_` or `.` are not read.
+    """
     since_epoch = F.make_dt_interval(secs=F.unix_seconds("modificationTime"))
     return (
         spark.read.format("binaryFile")

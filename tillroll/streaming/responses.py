@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.numbers import sum_or_zero
-from tillroll.operators.frames import stack
+from tillroll.operators.frames import stack, union_all
 from tillroll.plans.ingest import ingest, unpacked
 from tillroll.plans.refresh import refresh
 from tillroll.sources import landing
@@ -20,12 +20,15 @@ from tillroll.streaming.runner import start
 def land_responses(responses: DataFrame, folder: str, every: str | None = None) -> StreamingQuery:
     """Append orders, lines and rejected responses to the landing zone in `folder` as the responses arrive.
 
-    Each response lands exactly once: a replayed micro-batch replaces the files of its first try.
+    Each response lands exactly once: a replayed micro-batch is skipped if its first try finished, and replaces
+    that try's files otherwise.
     """
     zone = LandingZone(responses.sparkSession, folder)
 
     def land(arrived: DataFrame, micro_batch: int) -> None:
-        ingest(spread_responses(arrived), zone, micro_batch)
+        part = f"stream_{micro_batch}"
+        if zone.last_part() != part:
+            ingest(spread_responses(arrived), zone, part)
 
     return start(responses.sparkSession, responses.writeStream.foreachBatch(land), folder, every)
 
@@ -43,15 +46,20 @@ def landed_per_response(zone: LandingZone) -> DataFrame:
 def refresh_on_arrival(responses: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Replace the snapshot with exactly what has arrived since the last success; without arrivals, leave it alone.
 
-    Whole responses are streamed, so an order and its lines always reach the same snapshot. Put no limit on the files
-    per trigger: of a backlog cut into pieces, only the last would remain.
+    Whole responses are streamed, so an order and its lines always reach the same snapshot. With an interval, every
+    micro-batch is a snapshot of its own, so put no limit on the files per trigger.
     """
+    # A single run has a second micro-batch if it begins by replaying a failed one. Both belong in its snapshot.
+    this_run: list[DataFrame] = []
 
     def load(arrived: DataFrame, micro_batch: int) -> None:
         if arrived.isEmpty():
             return
+        if every:
+            this_run.clear()
+        this_run.append(arrived)
         load_id = f"stream_{micro_batch}"
-        with unpacked(spread_responses(arrived)) as (orders, lines, rejected):
+        with unpacked(spread_responses(union_all(*this_run))) as (orders, lines, rejected):
             warehouse.set_aside("responses", load_id, rejected)
             refresh(orders, lines, warehouse, load_id)
 
