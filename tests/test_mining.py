@@ -14,7 +14,7 @@ from tests.compare import assert_matches_sql, connect, rows_of, sorted_rows
 from tests.shop import basket_lines, line, lines_frame, write_tables
 from tillroll.operators import baskets, joins
 from tillroll.operators.affinity import product_pair_affinity
-from tillroll.operators.baskets import gather_baskets
+from tillroll.operators.baskets import gather_baskets, with_owners
 from tillroll.operators.graphs import connected_components
 from tillroll.operators.itemsets import mine_itemsets
 from tillroll.operators.pairs import frequent_pairs
@@ -73,6 +73,12 @@ def test_a_giant_basket_counts_without_being_paired_up(spark):
     assert rows_of(by_distance) == [(1, 3, products / 2)]
 
 
+def test_an_order_id_that_many_shoppers_share_gives_each_of_them_every_item(spark, tiny_limits):
+    items = spark.range(12).selectExpr("id div 10 AS order_id", "id AS product_id")
+    owners = spark.range(9).selectExpr("id div 8 AS order_id", "id AS user_id")
+    assert sorted_rows(with_owners(items, owners)) == sorted_rows(items.join(owners, "order_id"))
+
+
 def test_confidence_and_lift_of_a_hand_checked_pair(spark):
     lines = lines_frame(spark, basket_lines([[1, 2, 2]] * 3 + [[1], [3], [3]]))
     assert rows_of(product_pair_affinity(lines)) == [(1, 2, 3, 4, 3, 0.75, 1.0, 1.5)]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 from concurrent.futures import Future, ThreadPoolExecutor
+from datetime import datetime
 
 import pytest
 from pyspark.sql import SparkSession
 
 from tests import accuracy
 from tests.compare import assert_matches_sql, connect, rows_of
+from tests.shop import START, at, line, order, write_tables
 from tillroll.queries import executive, insights, marts, patterns
 from tillroll.queries.registry import QUERIES, statement_of
 
@@ -43,3 +45,15 @@ def outcomes(request, spark) -> dict[tuple[str, str], Future]:
 @pytest.mark.parametrize("name", QUERIES)
 def test_query_returns_the_right_rows(outcomes, name, tables):
     outcomes[name, tables].result()
+
+
+@pytest.mark.parametrize("name", ["sink_jdbc", "snapshot_history", "load_freshness", "stream_order_line_match"])
+def test_query_copes_with_placeholder_times_and_ids(spark, tmp_path, name):
+    times = [datetime(1960, 1, 1), datetime(1970, 1, 1), START, at(90), datetime(2100, 1, 1), datetime(9999, 12, 31)]
+    runs = [{"run_id": n, "started_at": times[n], "outcome": "success"} for n in (1, 2, 3, 5)]
+    tables = {
+        "raw_orders": [order(2**63 - 1, user_id=n, landed_at=time) for n, time in enumerate(times)] + [order(1)],
+        "raw_products": [line(2**63 - 1, n, landed_at=time) for n, time in enumerate(times)],
+        "load_runs": runs,
+    }
+    check(spark, name, "placeholders", write_tables(tmp_path, tables))

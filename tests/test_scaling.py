@@ -66,11 +66,12 @@ def test_a_lookup_beyond_the_broadcast_bound_is_salted_with_the_same_result(spar
     assert sorted_rows(small) == sorted_rows(large) == sorted_rows(rows.join(lookup, "key", how))
 
 
-def test_a_crowded_key_is_joined_by_many_tasks(spark, monkeypatch):
+@pytest.mark.parametrize("sizes", [{"a": 200, "b": 200}, {"a": 3, "b": 400}, {"a": 400, "b": 3}])
+def test_a_crowded_key_is_joined_by_many_tasks(spark, monkeypatch, sizes):
     monkeypatch.setattr(joins, "TILE_ROWS", 5)
-    left, right = (spark.createDataFrame([(1, n) for n in range(200)], ["key", name]) for name in "ab")
+    left, right = (spark.createDataFrame([(1, n) for n in range(sizes[name])], ["key", name]) for name in sizes)
     joined = joins.join_in_tiles(left, right, ["key"]).withColumn("task", F.spark_partition_id()).toPandas()
-    assert len(joined) == len(joined.drop_duplicates(["a", "b"])) == 200 * 200
+    assert len(joined) == len(joined.drop_duplicates(["a", "b"])) == sizes["a"] * sizes["b"]
     assert joined.task.value_counts(normalize=True).max() < 1 / 3
 
 

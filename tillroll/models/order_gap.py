@@ -11,6 +11,8 @@ from tillroll.scratch import Stored, materialize
 
 # With no history at all, the best guess is a weekly shop.
 DEFAULT_GAP_DAYS = 7.0
+# However alike most shoppers are, everyone's rhythm weighs no more than this many gaps: a long history always wins.
+MAX_DISTRUST = 5.0
 
 
 def predict_order_gap(orders: DataFrame) -> DataFrame:
@@ -60,4 +62,4 @@ def _population(rhythms: Stored) -> tuple[float, float]:
     moments = {name: value or 0.0 for name, value in rhythms.metrics.items()}
     # Part of the spread between shoppers is only the noise of their short histories.
     between = moments["spread"] - moments["within"] * moments["inverse_gaps"]
-    return moments["typical"], moments["within"] / between if between > 0 else float("inf")
+    return moments["typical"], min(moments["within"] / between, MAX_DISTRUST) if between > 0 else MAX_DISTRUST

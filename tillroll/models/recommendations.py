@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.models.splits import PRIOR, is_in
+from tillroll.operators.baskets import with_owners
 from tillroll.operators.joins import join_lookup
 from tillroll.operators.ranking import Fold, fold_preceding, top_per_group
 from tillroll.scratch import Stored, materialize
@@ -36,7 +37,7 @@ def _purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
     department = F.min("department_id").alias("department_id")
     items = lines.where(F.col("product_id").isNotNull()).groupBy("order_id", "product_id").agg(department)
     owners = orders.where(is_in(PRIOR)).select("order_id", "user_id").distinct()
-    bought = items.join(owners, "order_id").groupBy("user_id", "product_id").agg(department)
+    bought = with_owners(items, owners).groupBy("user_id", "product_id").agg(department)
     name = F.coalesce(F.col("department_id").cast("string"), F.lit(NO_DEPARTMENT))
     return bought.select("user_id", "product_id", name.alias("department"))
 

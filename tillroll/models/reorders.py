@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.models.splits import PRIOR, TEST, TRAIN, is_in
-from tillroll.operators.baskets import basket_items
+from tillroll.operators.baskets import basket_items, with_owners
 from tillroll.operators.joins import join_lookup
 from tillroll.scratch import Stored, materialize
 
@@ -55,8 +55,7 @@ def _purchase_history(orders: DataFrame, lines: DataFrame) -> Stored:
         latest_prior.alias("last_ordered"),
     )
     purchases = (
-        basket_items(lines)
-        .join(placed.where(is_in(PRIOR, TRAIN)), "order_id")
+        with_owners(basket_items(lines), placed.where(is_in(PRIOR, TRAIN)))
         .groupBy("user_id", "product_id")
         .agg(
             F.count_if(is_in(PRIOR)).alias("prior_orders"),

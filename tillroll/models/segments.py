@@ -20,7 +20,7 @@ from tillroll.scratch import materialize
 
 MAX_ITERATIONS = 100
 # Squared distances below this are rounding noise.
-SAME_POINT = 1e-13
+SAME_POINT = 1e-24
 
 
 @dataclass(frozen=True)
@@ -113,16 +113,14 @@ def _with_missing_centres(profiles: DataFrame, centres: Centres, segments: int)
 
 
 def _nearest(centres: Centres) -> Column:
-    """The nearest centre's `segment` and its squared `distance`: |c|² plus x (x - 2c) for each of the shares x."""
+    """The nearest centre's `segment` and its squared `distance` from the shopper's profile."""
     columns, matrix = centres.departments, centres.shares
 
     @F.arrow_udf("segment int, distance double")
     def nearest(departments: pa.Array, shares: pa.Array) -> pa.Array:
-        x = shares.flatten().to_numpy()
-        c = matrix[:, np.searchsorted(columns, departments.flatten())]
-        lengths = shares.value_lengths().to_numpy()
-        distances = np.add.reduceat(x * (x - 2 * c), lengths.cumsum() - lengths, axis=1)
-        distances += np.square(matrix).sum(axis=1, keepdims=True)
+        points = np.zeros((len(shares), len(columns)))
+        points[departments.value_parent_indices(), np.searchsorted(columns, departments.flatten())] = shares.flatten()
+        distances = np.stack([np.square(points - centre).sum(axis=1) for centre in matrix])
         fields = [distances.argmin(axis=0).astype(np.int32), distances.min(axis=0)]
         return pa.StructArray.from_arrays(fields, ["segment", "distance"])
 

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import known
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_in_tiles, join_lookup
 from tillroll.scratch import Stored, materialize
 
 MAX_PACKED_LINES = 1_000
@@ -70,6 +70,13 @@ def split_by_order_size(lines: DataFrame) -> OrdersBySize:
     return OrdersBySize(small, large, bulk.rows)
 
 
+def with_owners(items: DataFrame, owners: DataFrame) -> DataFrame:
+    """Each item once per owner of its order. A placeholder order id that many shoppers share is joined in tiles."""
+    orders = split_by_order_size(owners)
+    owned = items.join(orders.small, "order_id")
+    return owned.unionByName(join_in_tiles(items, orders.bulk, ["order_id"])) if orders.bulk_orders else owned
+
+
 def gather_baskets(lines: DataFrame) -> Baskets:
     """Store the baskets of all orders, for the several passes that mining makes over them."""
     orders = split_by_order_size(known(lines, "order_id", "product_id"))

@@ -35,11 +35,21 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, entries: int, how:
 def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
     """An inner join of keys that have many rows on both sides.
 
-    Each key's left rows are cut into tiles of about `TILE_ROWS`, and the tiles are spread over the cluster.
-    Adaptive execution could not do this: it sees the small input of such a key, not its large output.
+    Both sides of a key are cut into strips of about `TILE_ROWS`, and the tiles where two strips cross are spread over
+    the cluster. Adaptive execution could not do this: it sees the small input of such a key, not its large output.
     """
-    tiles = left.groupBy(*on).agg(F.ceil(F.count("*") / TILE_ROWS).alias("_tiles"))
-    cut = left.join(tiles, list(on)).withColumn("_tile", F.pmod(F.xxhash64(*left.columns), "_tiles"))
-    copied = right.join(tiles, list(on)).withColumn("_tile", F.explode(F.sequence(F.lit(0), F.col("_tiles") - 1)))
-    cut, copied = (side.drop("_tiles").repartition(shuffle_partitions(left), *on, "_tile") for side in (cut, copied))
-    return cut.join(copied.hint("merge"), [*on, "_tile"]).drop("_tile")
+    key = list(on)
+    strips = F.ceil(F.count("*") / TILE_ROWS)
+    grid = left.groupBy(key).agg(strips.alias("_left")).join(right.groupBy(key).agg(strips.alias("_right")), key)
+
+    def tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+        """Turn the two strip counts into strip numbers: one of the row's own side, and each of the other side."""
+        return (
+            rows.join(grid, key)
+            .withColumn(own, F.pmod(F.xxhash64(*rows.columns), own))
+            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(other) - 1)))
+            .repartition(shuffle_partitions(rows), *key, "_left", "_right")
+        )
+
+    right_tiles = tiled(right, "_right", "_left").hint("merge")
+    return tiled(left, "_left", "_right").join(right_tiles, [*key, "_left", "_right"]).drop("_left", "_right")

@@ -17,6 +17,8 @@ from tillroll.scratch import Stored, materialize
 
 SUCCESS = "success"
 SECONDS_PER_MINUTE, SECONDS_PER_HOUR = 60, 3600
+# Slots are an hour long. A longer gap between runs than this, even one of centuries, is cut into slots this wide.
+WIDE_SLOT_HOURS = 4096
 
 
 def snapshot_history(load_runs: DataFrame, orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -63,11 +65,14 @@ def load_freshness(load_runs: DataFrame, orders: DataFrame) -> DataFrame:
 
 
 def _intake_spans(successes: DataFrame) -> Stored:
-    """Each run with the landing times it took in, once per clock hour they touch: a range join becomes an equi-join."""
+    """Each run with the landing times it took in, once per time slot they touch: a range join becomes an equi-join."""
     starts = successes.groupBy("started_at").agg(F.min("run_id").alias("run_id"))
     spans = fold_preceding(starts, [F.col("started_at")], previous_start=Fold.greatest(F.col("started_at")))
-    hours = F.sequence(_hour_number(F.coalesce("previous_start", "started_at")), _hour_number(F.col("started_at")))
-    return materialize(spans.withColumn("hour", F.explode(hours)), "intake-spans", first_hour=F.min("hour"))
+    first, last = _hour_number(F.coalesce("previous_start", "started_at")), _hour_number(F.col("started_at"))
+    width = F.when(last - first > WIDE_SLOT_HOURS, WIDE_SLOT_HOURS).otherwise(1)
+    hours = F.sequence(first - F.pmod(first, width), last, width)
+    slots = spans.withColumn("hour", F.explode(hours)).select(*spans.columns, _slot(F.col("hour"), width))
+    return materialize(slots, "intake-spans", first_hour=F.min(last))
 
 
 def _with_loading_run(rows: DataFrame, spans: Stored) -> DataFrame:
@@ -75,10 +80,15 @@ def _with_loading_run(rows: DataFrame, spans: Stored) -> DataFrame:
     landed_at = F.col("landed_at")
     # The first run took in everything before it, however long before.
     hour = F.greatest(_hour_number(landed_at), F.lit(spans.metrics["first_hour"]))
+    slots = F.array(*(_slot(hour, F.lit(width)) for width in (1, WIDE_SLOT_HOURS)))
+    candidates = join_lookup(rows.withColumn("slot", F.explode(slots)), spans.frame, "slot", spans.rows)
     after_previous = F.col("previous_start").isNull() | (landed_at > F.col("previous_start"))
-    candidates = join_lookup(rows.withColumn("hour", hour), spans.frame, "hour", spans.rows)
     return candidates.where(after_previous & (landed_at <= F.col("started_at")))
 
 
+def _slot(hour: Column, width: Column) -> Column:
+    return F.struct(width.alias("width"), F.floor(hour / width).alias("number")).alias("slot")
+
+
 def _hour_number(time: Column) -> Column:
     return F.floor(F.unix_seconds(as_instant(time)) / SECONDS_PER_HOUR)

@@ -9,6 +9,7 @@ from tillroll.functions.numbers import count_reorders, sum_or_zero
 from tillroll.operators.baskets import gather_baskets
 from tillroll.operators.deliveries import latest_deliveries
 from tillroll.operators.frames import union_all
+from tillroll.operators.joins import join_lookup
 from tillroll.operators.ranking import Fold, ascending, fold_preceding
 from tillroll.scratch import materialize
 
@@ -99,10 +100,10 @@ def basket_carryover(orders: DataFrame, lines: DataFrame) -> DataFrame:
     flagged = steps.join(bulk_orders.toDF("order_id", "is_bulk"), "order_id", "left").join(
         bulk_orders.toDF("previous_order_id", "follows_bulk"), "previous_order_id", "left"
     )
-    flagged = materialize(flagged, "consecutive-orders").frame
     involves_bulk = F.coalesce("is_bulk", "follows_bulk", F.lit(False))
-    return _compare_as_arrays(flagged.where(~involves_bulk), baskets.packed).union(
-        _compare_as_rows(flagged.where(involves_bulk), baskets.items)
+    stored = materialize(flagged, "consecutive-orders", with_bulk=F.count_if(involves_bulk))
+    return _compare_as_arrays(stored.frame.where(~involves_bulk), baskets.packed).union(
+        _compare_as_rows(stored.frame.where(involves_bulk), stored.metrics["with_bulk"], baskets.items)
     )
 
 
@@ -117,14 +118,14 @@ def _compare_as_arrays(steps: DataFrame, packed: DataFrame) -> DataFrame:
     )
 
 
-def _compare_as_rows(steps: DataFrame, items: DataFrame) -> DataFrame:
+def _compare_as_rows(steps: DataFrame, step_count: int, items: DataFrame) -> DataFrame:
+    """For steps with at least one product, which a bulk basket always has."""
     roles = steps.select(*STEP, F.explode(F.array("order_id", "previous_order_id")).alias("basket_id"))
-    is_current = F.col("basket_id") == F.col("order_id")
-    has_product, now, before = F.col("product_id").isNotNull(), F.col("now"), F.col("before")
+    is_current, now, before = F.col("basket_id") == F.col("order_id"), F.col("now"), F.col("before")
     return (
-        roles.join(items.toDF("basket_id", "product_id"), "basket_id", "left")
+        join_lookup(items.toDF("basket_id", "product_id"), roles, "basket_id", 2 * step_count)
         .groupBy(*STEP, "product_id")
-        .agg(F.bool_or(has_product & is_current).alias("now"), F.bool_or(has_product & ~is_current).alias("before"))
+        .agg(F.bool_or(is_current).alias("now"), F.bool_or(~is_current).alias("before"))
         .groupBy(*STEP)
         .agg(
             F.count_if(now & before).alias("kept"),

@@ -157,8 +157,8 @@ def sink_jdbc(spark: SparkSession, data_dir: str) -> DataFrame:
     with embedded_warehouse(spark) as database:
         database.replace(ORDERS, orders.where(F.col("batch_id") == batch_range(orders).first))
         database.replace(ORDERS, orders)
-        low, high = orders.approxQuantile("order_id", [0.01, 0.99], 0.005) or (0, 0)
-        return materialize(database.read(spark, ORDERS, (int(low), int(high))), "exported-orders").frame
+        low, high = orders.agg(F.percentile_approx("order_id", [0.01, 0.99], 1_000)).first()[0] or (0, 0)
+        return materialize(database.read(spark, ORDERS, (low, high)), "exported-orders").frame
 
 
 SINK_JDBC_SQL = f"""

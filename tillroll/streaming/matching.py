@@ -30,11 +30,12 @@ def match_orders_and_lines(
     Wait for it with `await_without_loss` to learn if a stream breaks that order.
     """
     # Copies of an order would multiply its matches. Lines wait packed, at one state row per basket instead of each.
-    shoppers = thin_out_copies(_arrivals(orders, "order_at", "user_id")).withWatermark("order_at", disorder).distinct()
-    baskets = pack_values(_arrivals(lines, "lines_at", "product_id"), "product_id").withWatermark("lines_at", disorder)
+    shoppers = thin_out_copies(_arrivals(orders, "order", "user_id")).withWatermark("order_clock", disorder).distinct()
+    baskets = pack_values(_arrivals(lines, "lines", "product_id"), "product_id").withWatermark("lines_clock", disorder)
     reach = F.expr(f"INTERVAL {within_minutes:d} MINUTES")
     matches = (
         shoppers.join(baskets, ["batch_id", "order_id"])
+        .where(F.col("lines_clock").between(F.col("order_clock") - reach, F.col("order_clock") + reach))
         .where(F.col("lines_at").between(F.col("order_at") - reach, F.col("order_at") + reach))
         .select("batch_id", "order_id", "user_id", F.explode("product_id").alias("product_id"))
     )
@@ -48,6 +49,8 @@ def matches_table(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, f"{folder}/table", MATCHES, MATCHES.names, lambda matches: matches.distinct())
 
 
-def _arrivals(rows: DataFrame, time: str, payload: str) -> DataFrame:
-    landed_at = as_instant(F.col("landed_at")).alias(time)
-    return rows.where(F.col("order_id").isNotNull()).select("batch_id", "order_id", landed_at, payload)
+def _arrivals(rows: DataFrame, side: str, payload: str) -> DataFrame:
+    """`<side>_at` is the landing time. `<side>_clock` is the same, but kept above the watermark's start in 1970."""
+    landed_at = as_instant(F.col("landed_at"))
+    times = landed_at.alias(f"{side}_at"), F.greatest(landed_at, F.timestamp_seconds(F.lit(1))).alias(f"{side}_clock")
+    return rows.where(F.col("order_id").isNotNull()).select("batch_id", "order_id", *times, payload)
