@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.frames import shuffle_partitions, union_all
-from tillroll.operators.joins import can_broadcast, join_lookup
+from tillroll.operators.joins import can_broadcast, join_lookup, join_skewed
 from tillroll.scratch import Stored, materialize
 
 STEPS_PER_PASS = 6
@@ -21,12 +21,13 @@ def connected_components(edges: Stored) -> DataFrame:
 
     `edges` has two columns, the lesser node first. This is the alternating large-star and small-star algorithm
     (Kiveris et al., "Connected Components in MapReduce and Beyond", 2014): the number of passes grows with the
-    logarithm of the longest chain, and the number of edges never grows.
+    logarithm of the longest chain, the number of edges never grows, and the edges of a hub are spread over tasks.
     """
     current = edges
     while True:
-        contracted = _small_star(_large_star(current.frame.select(current.frame.columns[:2]).toDF("low", "high")))
-        previous, current = current, materialize(contracted, "components", moved=F.count_if("moved"))
+        hooked = materialize(_large_star(current.frame.select(current.frame.columns[:2]).toDF("low", "high")), "stars")
+        previous, current = current, materialize(_small_star(hooked.frame), "components", moved=F.count_if("moved"))
+        hooked.discard()
         if previous is not edges:
             previous.discard()
         if not current.metrics["moved"]:
@@ -36,7 +37,7 @@ def connected_components(edges: Stored) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Move the lesser end of every edge on to that node's own least neighbour."""
     least = edges.groupBy("high").agg(F.min("low")).toDF("low", "least")
-    return edges.join(least, "low", "left").select(
+    return join_skewed(edges, least, "low", "left").select(
         F.coalesce("least", "low").alias("low"), "high", F.col("least").isNotNull().alias("moved")
     )
 
@@ -46,7 +47,7 @@ def _small_star(edges: DataFrame) -> DataFrame:
     least = edges.groupBy("high").agg(F.min("low").alias("least"))
     stays = F.col("low") == F.col("least")
     return (
-        edges.join(least, "high")
+        join_skewed(edges, least, "high")
         .select("least", F.when(stays, F.col("high")).otherwise(F.col("low")), F.col("moved") | ~stays)
         .toDF("low", "high", "moved")
         .groupBy("low", "high")

@@ -4,13 +4,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.operators.frames import shuffle_partitions
 
 MAX_BROADCAST_ENTRIES = 1_000_000
-SALTS = 16
+MAX_HOT_KEYS = 1_000
+ROWS_PER_SALT = 64
 TILE_ROWS = 256
 
 
@@ -22,14 +23,36 @@ def can_broadcast(entries: int) -> bool:
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: str, entries: int, how: str = "inner") -> DataFrame:
     """Join rows with hot keys to a lookup of ids and numbers, which is known to hold at most `entries` of them.
 
-    A small lookup is broadcast. A larger one is copied once per salt, so that a hot key starts out in several
-    partitions, which adaptive execution splits further where needed. `how` must not keep unmatched lookup rows.
+    A small lookup is broadcast, and a larger one goes to `join_skewed`. `how` must not keep unmatched lookup rows.
     """
     if can_broadcast(entries):
         return rows.join(F.broadcast(lookup), on, how)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), F.lit(SALTS)))
-    copied = lookup.withColumn("_salt", F.explode(F.lit(list(range(SALTS)))))
-    return salted.join(copied, [on, "_salt"], how).drop("_salt")
+    return join_skewed(rows, lookup, on, how)
+
+
+def join_skewed(
+    rows: DataFrame, lookup: DataFrame, on: str, how: str = "inner", sizes: DataFrame | None = None
+) -> DataFrame:
+    """Join rows with hot keys to a lookup of any size that has few rows per key.
+
+    The `MAX_HOT_KEYS` largest keys are salted in proportion to their size, and only their lookup rows are copied.
+    That list is all that is broadcast, and no key outside it can hold over a thousandth of the rows. `sizes`, the
+    keys with their numbers of rows, saves a pass over `rows`. `how` must not keep unmatched lookup rows.
+    """
+    most_salts = 4 * shuffle_partitions(rows)
+    counted = (rows.groupBy(on).count() if sizes is None else sizes).toDF(on, "_rows")
+    largest = counted.where(F.col("_rows") > ROWS_PER_SALT).orderBy(F.desc("_rows"), on).limit(MAX_HOT_KEYS)
+    hot = largest.select(on, F.least(F.ceil(F.col("_rows") / ROWS_PER_SALT), F.lit(most_salts)).alias("_salts"))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        return side.join(F.broadcast(hot), on, "left").withColumn("_salt", salt).drop("_salts")
+
+    salts = F.coalesce("_salts", F.lit(1))
+    # The partition id parts identical rows. Unlike a random number, it is the same when a lost task runs again.
+    scatter = F.hash(*rows.columns, F.spark_partition_id())
+    spread = salted(rows, F.pmod(scatter, F.when(F.col(on).isNull(), most_salts).otherwise(salts)))
+    copied = salted(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [on, "_salt"], how).drop("_salt")
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:

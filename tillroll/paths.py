@@ -47,6 +47,10 @@ class SharedPath:
         matches = self._fs.globStatus((self / pattern)._path)
         return self / matches[-1].getPath().getName() if matches else None
 
+    def size(self) -> int:
+        """The length of the file in bytes."""
+        return self._fs.getFileStatus(self._path).getLen()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:
@@ -55,10 +59,14 @@ class SharedPath:
             stream.close()
 
     def write_text(self, text: str) -> None:
+        """Create the file; an existing one is an error."""
+        self.write_bytes(text.encode())
+
+    def write_bytes(self, content: bytes) -> None:
         """Create the file; an existing one is an error."""
         stream = self._fs.create(self._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
+from tillroll.operators.frames import spread_scan
 
 SCHEMAS = {
     "order_payloads": schemas.RESPONSES,
@@ -94,5 +95,4 @@ def spread_responses(scan: DataFrame) -> DataFrame:
 
     Response bodies compress about tenfold and are slow to parse, so few splits can still be much work.
     """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, "fetch_id") if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return spread_scan(scan, "fetch_id")
