@@ -186,6 +186,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "raw_products": lines,
         "product_catalog": catalog,
         "load_runs": load_runs,
+        "shared_accounts": [{"user_id": 3, "kind": None}, {"user_id": 999, "kind": "trade"}],
     }
 
 

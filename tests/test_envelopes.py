@@ -20,6 +20,7 @@ from tillroll.schemas import LONG
 from tillroll.sources.tables import read_json_responses
 
 GOOD = envelope(sent_order(products=[product()]))
+QUOTED_NAN = envelope(sent_order(days_since_prior_order="NaN"))
 
 
 def without(entry: dict, key: str) -> dict:
@@ -47,6 +48,7 @@ BODIES = {
             sent_order(days_since_prior_order=math.nan, eval_set="7"),
             meta={"days_since_prior_order": "n/a", "aisle": math.nan},
         ),
+        "a key named like the end marker": '{"_end_of_body": "x"}',
         "escaped key": GOOD.replace('"aisle"', '"\\u0061isle"'),
     },
     "malformed": {
@@ -73,7 +75,9 @@ BODIES = {
         "text for id": envelope(sent_order("1")),
         "fraction for id": envelope(sent_order(1.0)),
         "too wide for its type": envelope(sent_order(order_number=2**31)),
-        "quoted NaN": envelope(sent_order(days_since_prior_order="NaN")),
+        "quoted NaN": QUOTED_NAN,
+        "quoted NaN under an escaped key": QUOTED_NAN.replace("days_", "\\u0064ays_"),
+        "escaped quoted NaN": QUOTED_NAN.replace("NaN", "\\u004EaN"),
         "number for eval set": envelope(sent_order(eval_set=1)),
         "number for name": with_product(product_name=5),
         "exponent for name": GOOD.replace('"Product 101"', "-1.5E+300"),
@@ -121,9 +125,10 @@ def test_the_call_is_judged_before_its_body(spark):
 
 def test_a_folder_of_json_documents_reads_like_responses(spark, tmp_path):
     (tmp_path / "a.json").write_text(json.dumps(json.loads(GOOD), indent=2))
-    (tmp_path / "b.json").write_text("{")
+    (tmp_path / "b 100%.json").write_text("{")
+    (tmp_path / "empty 100%.json").touch()
     summary = summarize_responses(decode_responses(read_json_responses(spark, str(tmp_path))))
-    assert sorted_rows(summary.select("status", "line_count")) == [("malformed", None), ("ok", 1)]
+    assert sorted_rows(summary.select("status", "line_count")) == [("malformed", None), ("malformed", None), ("ok", 1)]
 
 
 def status_by_the_book(body: str) -> str:

@@ -33,6 +33,8 @@ PRODUCT_TEXT_KEYS = tuple(name for name, kind in PRODUCT_FIELDS.items() if kind
 
 # How a number, boolean, list or object looks once it has been read as text.
 OTHER_JSON_VALUE = r'\A(?:[\[{]|(?:-?\d[\d.eE+-]*|true|false|"?(?:NaN|-?Infinity)"?)\z)'
+# Any JSON string that could spell NaN or an infinity, with or without escapes.
+NON_FINITE_AS_TEXT = r'"(?:[-+NaIFnfity]|\\u00[2-7]\p{XDigit}){3,9}"'
 
 Test = Callable[[Column], Column]
 
@@ -134,22 +136,27 @@ def _parse(body: Column, orders_type: ArrayType) -> Column:
     """`from_json` ignores whatever follows the first object, so the body is framed in a list with an end marker.
 
     Only a single complete object leaves the marker in second place. It holds the body's hash, so no body can fake it.
+    It is read as text, which any value satisfies, so a body may have a key of the same name.
     """
-    document = columns(total_orders=LONG, orders=orders_type, _end_of_body=LONG)
+    document = columns(total_orders=LONG, orders=orders_type, _end_of_body=TEXT)
     return F.from_json(
-        F.concat(F.lit('{"documents":['), body, F.lit(',{"_end_of_body":'), F.xxhash64(body).cast(TEXT), F.lit("}]}")),
+        F.concat(F.lit('{"documents":['), body, F.lit(',{"_end_of_body":"'), _end_marker(body), F.lit('"}]}')),
         columns(documents=ArrayType(document), _corrupt=TEXT),
         {"columnNameOfCorruptRecord": "_corrupt", "allowSingleQuotes": "false"},
     )
 
 
+def _end_marker(body: Column) -> Column:
+    return F.xxhash64(body).cast(TEXT)
+
+
 def _envelope(parsed: Column) -> Column:
     return F.get(parsed["documents"], 0)
 
 
 def _is_one_object(parsed: Column, body: Column) -> Column:
     end_marker = F.get(parsed["documents"], 1)["_end_of_body"]
-    return parsed["_corrupt"].isNull() & _envelope(parsed).isNotNull() & end_marker.eqNullSafe(F.xxhash64(body))
+    return parsed["_corrupt"].isNull() & _envelope(parsed).isNotNull() & end_marker.eqNullSafe(_end_marker(body))
 
 
 def _has_other_value_as_text(orders: Column, body: Column) -> Column:
@@ -167,7 +174,7 @@ def _has_text_as_gap(orders: Column, body: Column) -> Column:
     def has_non_finite_gap(order: Column) -> Column:
         return order[GAP].isNotNull() & finite_or_null(order[GAP]).isNull()
 
-    is_doubtful = _any_entry(orders, has_non_finite_gap) & body.rlike(rf'"{GAP}"\s*:\s*"')
+    is_doubtful = _any_entry(orders, has_non_finite_gap) & body.rlike(NON_FINITE_AS_TEXT)
     as_written = _envelope(_parse(body, _orders_type(gap=TEXT)))["orders"]
     return is_doubtful & _any_entry(as_written, lambda order: order[GAP].rlike(r"\A[-+]?[NI]"))
 

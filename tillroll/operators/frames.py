@@ -36,7 +36,7 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread_scan(scan: DataFrame, key: str) -> DataFrame:
-    """Give every core a share of a scan that has far fewer splits than cores; a larger scan is not shuffled."""
+def spread_scan(scan: DataFrame, *order: str) -> DataFrame:
+    """Give every core a range of a scan that has far fewer splits than cores; a larger scan is not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores, key) if scan.rdd.getNumPartitions() * 2 <= cores else scan
+    return scan.repartitionByRange(cores, *order) if scan.rdd.getNumPartitions() * 2 <= cores else scan

@@ -42,6 +42,10 @@ class SharedPath:
     def make_folder(self) -> None:
         self._fs.mkdirs(self._path)
 
+    def names(self) -> list[str]:
+        """The names of this folder's entries, sorted; none if it does not exist."""
+        return [entry.getPath().getName() for entry in self._fs.globStatus((self / "*")._path) or ()]
+
     def last_match(self, pattern: str) -> SharedPath | None:
         """Of this folder's entries that match the glob pattern, the one that sorts last."""
         matches = self._fs.globStatus((self / pattern)._path)
@@ -51,6 +55,10 @@ class SharedPath:
         """The length of the file in bytes."""
         return self._fs.getFileStatus(self._path).getLen()
 
+    def modified_millis(self) -> int:
+        """When the file was last written, in milliseconds since 1970."""
+        return self._fs.getFileStatus(self._path).getModificationTime()
+
     def read_text(self) -> str:
         stream = self._fs.open(self._path)
         try:

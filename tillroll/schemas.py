@@ -122,6 +122,7 @@ RESPONSES = columns(fetch_id=LONG, url=TEXT, attempt=INT, fetched_at=UTC_TIME, h
 RAW_ORDERS = columns(*ORDERS.schema, batch_id=TEXT, landed_at=UTC_TIME)
 RAW_LINES = columns(*ORDER_PRODUCTS.schema, batch_id=TEXT, landed_at=UTC_TIME)
 CATALOG = columns(product_id=LONG, product_name=TEXT, aisle_id=LONG, aisle=TEXT, department_id=LONG, department=TEXT)
+SHARED_ACCOUNTS = columns(user_id=LONG, kind=TEXT)
 LOAD_RUNS = columns(run_id=LONG, batch_id=TEXT, attempt=INT, started_at=UTC_TIME, ended_at=UTC_TIME, outcome=TEXT)
 
 LANDED_ORDERS = columns(*RAW_ORDERS, fetch_id=LONG, part=TEXT)

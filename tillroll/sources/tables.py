@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
 from tillroll.operators.frames import spread_scan
+from tillroll.paths import SharedPath
 
 SCHEMAS = {
     "order_payloads": schemas.RESPONSES,
@@ -14,6 +18,7 @@ SCHEMAS = {
     "raw_products": schemas.RAW_LINES,
     "product_catalog": schemas.CATALOG,
     "load_runs": schemas.LOAD_RUNS,
+    "shared_accounts": schemas.SHARED_ACCOUNTS,
 }
 MICRO_BATCH_BYTES = 256 * 2**30
 
@@ -23,14 +28,12 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int | None = MICRO_BATCH_BYTES) -> DataFrame:
+def stream_table(spark: SparkSession, data_dir: str, name: str, max_bytes: int = MICRO_BATCH_BYTES) -> DataFrame:
     """The table as a stream of its files, oldest first, including those that are added later.
 
-    A backlog is worked off in micro-batches of `max_bytes`, so that a failure repeats little; with None, in one.
+    A backlog is worked off in micro-batches of `max_bytes`, so that a failure repeats little.
     """
-    reader = spark.readStream.schema(SCHEMAS[name])
-    if max_bytes is not None:
-        reader = reader.option("maxBytesPerTrigger", max_bytes)
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxBytesPerTrigger", max_bytes)
     # A file stream takes a plain path for a folder; a one-choice glob lets it match a single file as well.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}")
 
@@ -55,6 +58,11 @@ def read_load_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "load_runs")
 
 
+def read_shared_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per account that several people order through."""
+    return read_table(spark, data_dir, "shared_accounts")
+
+
 def read_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per call to the order service."""
     return read_stored_responses(spark, f"{data_dir}/order_payloads.parquet")
@@ -73,26 +81,36 @@ def stream_responses(spark: SparkSession, path: str) -> DataFrame:
 def read_json_responses(spark: SparkSession, folder: str) -> DataFrame:
     """A folder with one JSON document per file, as successful responses fetched when each file was written.
 
-    As everywhere in Spark, files of zero bytes and files whose names start with `_` or `.` are not read.
+    An empty file is an empty body. As everywhere in Spark, files whose names start with `_` or `.` are not read.
     """
+    files = spark.read.format("binaryFile").load(folder).select("path", "modificationTime", "content")
     since_epoch = F.make_dt_interval(secs=F.unix_seconds("modificationTime"))
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(
-            F.xxhash64("path").alias("fetch_id"),
-            F.col("path").alias("url"),
-            F.lit(1).alias("attempt"),
-            (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("fetched_at"),
-            F.lit(200).alias("http_status"),
-            F.col("content").cast("string").alias("body"),
-        )
+    return files.union(_empty_files(files)).select(
+        F.xxhash64("path").alias("fetch_id"),
+        F.col("path").alias("url"),
+        F.lit(1).alias("attempt"),
+        (F.lit("1970-01-01").cast("timestamp_ntz") + since_epoch).alias("fetched_at"),
+        F.lit(200).alias("http_status"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
 def spread_responses(scan: DataFrame) -> DataFrame:
     """Give every core a share of a scan that has fewer splits than cores; a larger scan is not shuffled.
 
-    Response bodies compress about tenfold and are slow to parse, so few splits can still be much work.
+    Response bodies compress about tenfold and are slow to parse, so few splits can still be much work. Each share
+    is a span of time, so that a task lands files for only a batch or two.
     """
-    return spread_scan(scan, "fetch_id")
+    return spread_scan(scan, "fetched_at", "fetch_id")
+
+
+def _empty_files(scan: DataFrame) -> DataFrame:
+    """Spark lists files of zero bytes but gives them no row, so they are the listed files that the scan lacks."""
+    spark = scan.sparkSession
+    listed = spark.createDataFrame(pa.table({"uri": pa.array(scan.inputFiles(), pa.string())}))
+    paths = [SharedPath(spark, unquote(uri)) for (uri,) in listed.subtract(scan.select(F.input_file_name())).collect()]
+    found = {
+        "path": pa.array([path.qualified() for path in paths], pa.string()),
+        "millis": pa.array([path.modified_millis() for path in paths], pa.int64()),
+    }
+    return spark.createDataFrame(pa.table(found)).select("path", F.timestamp_millis("millis"), F.lit(b""))
