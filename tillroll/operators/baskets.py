@@ -15,11 +15,13 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.frames import known
-from tillroll.operators.joins import join_in_tiles, join_lookup
+from tillroll.functions.numbers import sum_or_zero
+from tillroll.operators.frames import known, shuffle_partitions
+from tillroll.operators.joins import join_in_tiles, join_lookup, join_skewed
 from tillroll.scratch import Stored, materialize
 
 MAX_PACKED_LINES = 1_000
+PAIRS_PER_TASK = 100_000_000
 
 
 @dataclass(frozen=True)
@@ -33,11 +35,15 @@ class OrdersBySize:
 
 @dataclass(frozen=True)
 class Baskets:
-    """`packed` has one ascending array of `products` per small order; `bulk` one row per bulk order and product."""
+    """`packed` has one ascending array of `products` per small order; `bulk` one row per bulk order and product.
+
+    `count` is the number of all baskets, and `packed_pairs` that of the pairs of products in the packed ones.
+    """
 
     packed: DataFrame
     bulk: DataFrame | None
     count: int
+    packed_pairs: int
 
     def support(self, min_baskets: int, min_share: Fraction) -> int:
         """The fewest baskets that are both `min_baskets` and `min_share` of all, computed exactly."""
@@ -49,6 +55,17 @@ class Baskets:
         unpacked = self.packed.select("order_id", F.explode("products").alias("product_id"))
         return unpacked if self.bulk is None else unpacked.union(self.bulk)
 
+    def narrowed_to(self, products: Stored) -> DataFrame:
+        """Per packed basket with two or more of the `products`, their rows as an ascending array of structs.
+
+        The work ahead is the pairs and not the bytes, so the baskets are spread over tasks by the number of pairs.
+        """
+        items = self.packed.select("order_id", F.explode("products").alias("product_id"))
+        tasks = max(shuffle_partitions(items), math.ceil(self.packed_pairs / PAIRS_PER_TASK))
+        kept = join_lookup(items, products.frame, "product_id", products.rows).repartition(tasks, "order_id")
+        entries = F.sort_array(F.collect_list(F.struct(*products.frame.columns)))
+        return kept.groupBy("order_id").agg(entries.alias("products")).where(F.size("products") >= 2)
+
     @cached_property
     def popularity(self) -> Stored:
         """Per `product_id`, the number of `baskets` that hold it."""
@@ -73,7 +90,7 @@ def split_by_order_size(lines: DataFrame) -> OrdersBySize:
 def with_owners(items: DataFrame, owners: DataFrame) -> DataFrame:
     """Each item once per owner of its order. A placeholder order id that many shoppers share is joined in tiles."""
     orders = split_by_order_size(owners)
-    owned = items.join(orders.small, "order_id")
+    owned = join_skewed(items, orders.small, "order_id")
     return owned.unionByName(join_in_tiles(items, orders.bulk, ["order_id"])) if orders.bulk_orders else owned
 
 
@@ -81,6 +98,7 @@ def gather_baskets(lines: DataFrame) -> Baskets:
     """Store the baskets of all orders, for the several passes that mining makes over them."""
     orders = split_by_order_size(known(lines, "order_id", "product_id"))
     arrays = orders.small.groupBy("order_id").agg(F.sort_array(F.collect_set("product_id")).alias("products"))
-    packed = materialize(arrays, "packed-baskets")
+    size = F.size("products").cast("long")
+    packed = materialize(arrays, "packed-baskets", ordered_pairs=sum_or_zero(size * (size - 1)))
     bulk = materialize(orders.bulk.distinct(), "bulk-baskets").frame if orders.bulk_orders else None
-    return Baskets(packed.frame, bulk, packed.rows + orders.bulk_orders)
+    return Baskets(packed.frame, bulk, packed.rows + orders.bulk_orders, packed.metrics["ordered_pairs"] // 2)

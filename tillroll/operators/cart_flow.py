@@ -20,12 +20,16 @@ def cart_flow_rank(lines: DataFrame) -> DataFrame:
 
 
 def cart_links(lines: DataFrame) -> DataFrame:
-    """Per `source` and other `target` product, the number of orders (`weight`) that add the target right after it."""
-    orders = split_by_order_size(_placements(lines))
-    steps = _steps_in_small_orders(orders.small).distinct()
+    """Per `source` and other `target` product, the number of orders (`weight`) that add the target right after it.
+
+    Deliveries can disagree, so a place may hold several products; hence a join on the place, and not a window.
+    """
+    orders = split_by_order_size(materialize(_placements(lines).distinct(), "placements").frame)
+    sources, targets = _both_ends(orders.small)
+    steps = sources.join(targets, ["order_id", "place"])
     if orders.bulk_orders:
-        steps = steps.union(_steps_in_bulk_orders(orders.bulk).distinct())
-    moves = steps.where(F.col("source") != F.col("target"))
+        steps = steps.unionByName(join_in_tiles(*_both_ends(orders.bulk), ["order_id", "place"]))
+    moves = steps.where(F.col("source") != F.col("target")).drop("place").distinct()
     return moves.groupBy("source", "target").agg(F.count("*").alias("weight"))
 
 
@@ -34,19 +38,8 @@ def _placements(lines: DataFrame) -> DataFrame:
     return known(placed, "order_id", "place", "product_id")
 
 
-def _steps_in_small_orders(placements: DataFrame) -> DataFrame:
-    """Deliveries can disagree, so a place may hold several products; hence a join and not a window.
-
-    The places are kept out of the join key, so that one shuffle by order serves both sides and the step after.
-    """
-    by_order = placements.repartition("order_id")
-    sources, targets = by_order.toDF("order_id", "place", "source"), by_order.toDF("order_id", "later_place", "target")
-    steps = sources.join(targets.hint("merge"), "order_id").where(F.col("later_place") - F.col("place") == 1)
-    return steps.select("order_id", "source", "target")
-
-
-def _steps_in_bulk_orders(placements: DataFrame) -> DataFrame:
-    placements = materialize(placements.distinct(), "bulk-placements").frame
+def _both_ends(placements: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each product as the `source` at its own place, and as the `target` of the place before."""
     sources = placements.select("order_id", "place", F.col("product_id").alias("source"))
     targets = placements.select("order_id", (F.col("place") - 1).alias("place"), F.col("product_id").alias("target"))
-    return join_in_tiles(sources, targets, ["order_id", "place"]).select("order_id", "source", "target")
+    return sources, targets

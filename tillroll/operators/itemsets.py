@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tillroll.operators.baskets import Baskets, gather_baskets
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_in_tiles, join_lookup
 from tillroll.operators.pairs import frequent_pairs
 from tillroll.scratch import Stored, materialize
 
@@ -59,7 +59,7 @@ def mine_itemsets(baskets: Baskets, support: int) -> DataFrame:
     Sets grow by one product per pass. A row of the working table is a frequent `prefix` found in one basket, with the
     `rest` of that basket narrowed to the products known to extend the prefix frequently. All counting is ordinary
     aggregation, which combines before the shuffle and can spill; FP-growth would need each product's whole
-    conditional tree in the memory of one task.
+    conditional tree in the memory of one task. Bulk baskets are never packed: they have one row per frequent set.
     """
     singles = baskets.popularity.frame.where(F.col("baskets") >= support)
     pairs = frequent_pairs(baskets, lambda a, b: F.lit(support))
@@ -70,23 +70,47 @@ def mine_itemsets(baskets: Baskets, support: int) -> DataFrame:
         "itemsets",
     )
     found = [singles.select(F.array("product_id").alias("items"), F.col("baskets").alias("order_count"))]
-    working = _whole_baskets(baskets, level).select(F.array().alias("prefix"), F.col("products").alias("rest"))
+    in_pairs = level.frame.select(F.explode(F.array_append("prefix", F.col("last"))).alias("product_id")).distinct()
+    narrowed = baskets.narrowed_to(materialize(in_pairs, "paired-products"))
+    packed = narrowed.select(F.array().alias("prefix"), F.col("products.product_id").alias("rest"))
+    bulk = None if baskets.bulk is None else _pairs_in_bulk(baskets.bulk, level.frame)
+    previous: list[Stored] = []
     while level.rows:
         found.append(level.frame.select(F.array_append("prefix", F.col("last")), "count").toDF("items", "order_count"))
-        working = materialize(_narrow(_extend(working), level), "itemset-occurrences").frame
-        counts = _extend(working).select("prefix", F.explode("rest").alias("last")).groupBy("prefix", "last").count()
-        level = materialize(counts.where(F.col("count") >= support), "itemsets")
+        working = [materialize(_narrow(_extend(packed), level), "itemset-occurrences")]
+        packed = working[0].frame
+        longer = _extend(packed).select("prefix", F.explode("rest").alias("last"))
+        if bulk is not None:
+            working.append(materialize(_frequent_in_bulk(bulk, level), "bulk-occurrences"))
+            bulk = _extend_in_bulk(working[1].frame)
+            longer = longer.union(bulk.select("prefix", "last"))
+        for table in previous:
+            table.discard()
+        previous = working
+        level = materialize(longer.groupBy("prefix", "last").count().where(F.col("count") >= support), "itemsets")
+    for table in previous:
+        table.discard()
     return union_all(*found)
 
 
-def _whole_baskets(baskets: Baskets, pairs: Stored) -> DataFrame:
-    """All baskets as arrays. A bulk basket keeps only the products of frequent pairs, which bounds its size."""
-    if baskets.bulk is None:
-        return baskets.packed
-    paired = pairs.frame.select(F.explode(F.array_append("prefix", F.col("last"))).alias("product_id")).distinct()
-    kept = join_lookup(baskets.bulk, paired, "product_id", baskets.popularity.rows, "semi")
-    arrays = kept.groupBy("order_id").agg(F.sort_array(F.collect_list("product_id")).alias("products"))
-    return baskets.packed.union(arrays)
+def _pairs_in_bulk(items: DataFrame, pairs: DataFrame) -> DataFrame:
+    """One row per bulk order and frequent pair in it. The pairs are looked up, so a basket is never paired up."""
+    by_first = pairs.select(F.col("prefix")[0].alias("product_id"), "prefix", "last")
+    probes = join_in_tiles(items, by_first, ["product_id"])
+    return probes.join(items.toDF("order_id", "last"), ["order_id", "last"], "semi")
+
+
+def _frequent_in_bulk(occurrences: DataFrame, level: Stored) -> DataFrame:
+    items = F.array_append("prefix", F.col("last")).alias("items")
+    rows = occurrences.select("order_id", "prefix", "last", items)
+    return join_lookup(rows, level.frame.select(items), "items", level.rows, "semi").drop("items")
+
+
+def _extend_in_bulk(occurrences: DataFrame) -> DataFrame:
+    """Join each two frequent sets of one order that differ only in their last product."""
+    partners = occurrences.withColumnRenamed("last", "next")
+    joined = join_in_tiles(occurrences, partners, ["order_id", "prefix"]).where(F.col("last") < F.col("next"))
+    return joined.select("order_id", F.array_append("prefix", F.col("last")), "next").toDF("order_id", "prefix", "last")
 
 
 def _extend(working: DataFrame) -> DataFrame:

@@ -28,19 +28,19 @@ def frequent_pairs(baskets: Baskets, needed: Threshold) -> DataFrame:
     """Every pair `product_a < product_b` whose `pair_orders` reach the threshold, with `orders_a` and `orders_b`."""
     can_qualify = F.col("baskets") >= needed(F.col("baskets"), F.lit(1))
     eligible = materialize(baskets.popularity.frame.where(can_qualify), "eligible-products")
-    counts = _count_in_packed(baskets.packed, eligible, needed)
+    counts = _count_in_packed(baskets.narrowed_to(eligible), needed)
     if baskets.bulk is not None:
         candidates = union_all(counts, _bulk_only_candidates(baskets.bulk, eligible, needed))
         counts = _add_bulk_counts(_within_reach(candidates, baskets, needed), baskets.bulk)
     return counts.where(_suffices(F.col("pair_orders"), needed))
 
 
-def _count_in_packed(packed: DataFrame, eligible: Stored, needed: Threshold) -> DataFrame:
+def _count_in_packed(packed: DataFrame, needed: Threshold) -> DataFrame:
     """One stage: the pairs go straight into the map-side aggregation and are never shuffled one by one."""
-    firsts = packed.select("products", F.posexplode("products").alias("place", "product_a"))
-    later = F.explode(F.slice("products", F.col("place") + 2, F.size("products")))
-    pairs = _with_popularity(firsts, "a", eligible).select("product_a", "orders_a", later.alias("product_b"))
-    possible = _with_popularity(pairs, "b", eligible).where(_suffices(F.least("orders_a", "orders_b"), needed))
+    firsts = packed.select("products", F.posexplode("products").alias("place", "a"))
+    pairs = firsts.select("a", F.explode(F.slice("products", F.col("place") + 2, F.size("products"))).alias("b"))
+    named = pairs.select("a.product_id", "b.product_id", "a.baskets", "b.baskets").toDF(*PAIR)
+    possible = named.where(_suffices(F.least("orders_a", "orders_b"), needed))
     return possible.groupBy(*PAIR).agg(F.count("*").alias("pair_orders"))
 
 
