@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.models.splits import PRIOR, TEST, TRAIN, is_in
 from tillroll.operators.habits import MAX_GAP_DAYS
+from tillroll.operators.joins import join_skewed
 from tillroll.scratch import Stored, materialize
 
 # With no history at all, the best guess is a weekly shop.
@@ -31,12 +32,9 @@ def predict_order_gap(orders: DataFrame) -> DataFrame:
 
     trust = F.col("gaps") / (F.col("gaps") + distrust)
     rhythm = F.coalesce(trust * F.col("rhythm") + (1 - trust) * typical, F.lit(typical))
-    return (
-        gaps.where(is_in(TEST))
-        .groupBy("order_id", "user_id")
-        .agg(F.max("days").alias("actual_days"))
-        .join(rhythms.frame, "user_id", "left")
-        .select("order_id", "user_id", "actual_days", F.round(rhythm, 3).alias("predicted_days"))
+    tested = gaps.where(is_in(TEST)).groupBy("order_id", "user_id").agg(F.max("days").alias("actual_days"))
+    return join_skewed(tested, rhythms.frame, "user_id", "left").select(
+        "order_id", "user_id", "actual_days", F.round(rhythm, 3).alias("predicted_days")
     )
 
 

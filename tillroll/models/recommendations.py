@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tillroll.models.splits import PRIOR, is_in
 from tillroll.operators.baskets import with_owners
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_lookup, join_skewed
 from tillroll.operators.ranking import Fold, fold_preceding, top_per_group
 from tillroll.scratch import Stored, materialize
 
@@ -28,8 +28,9 @@ def recommend_products(orders: DataFrame, lines: DataFrame, n: int = 10) -> Data
 
     products = rankings.frame.select("place", "product_id")
     shortlists = join_lookup(_shortlists(shoppers.frame, rankings, n), products, "place", rankings.rows)
-    unseen = shortlists.join(purchases.frame, ["user_id", "product_id"], "anti")
-    return top_per_group(unseen, ["user_id"], [F.col("place")], n).select("user_id", "ranking", "product_id")
+    candidates = shortlists.groupBy("user_id", "product_id").agg(F.min("turn").alias("turn"))
+    unseen = candidates.join(purchases.frame, ["user_id", "product_id"], "anti")
+    return top_per_group(unseen, ["user_id"], [F.col("turn")], n).select("user_id", "ranking", "product_id")
 
 
 def _purchases(orders: DataFrame, lines: DataFrame) -> DataFrame:
@@ -60,7 +61,7 @@ def _rankings(purchases: DataFrame, shoppers: Stored) -> DataFrame:
     memberships = shoppers.frame.select("user_id", F.array("cohort", F.lit(EVERYONE)).alias("cohorts"))
     all_buyers = F.max("count").over(Window.partitionBy("product_id"))
     scores = (
-        purchases.join(memberships, "user_id")
+        join_skewed(purchases, memberships, "user_id", sizes=shoppers.frame.select("user_id", "owned"))
         .select(F.explode("cohorts").alias("cohort"), "product_id")
         .groupBy("cohort", "product_id")
         .count()
@@ -73,15 +74,18 @@ def _rankings(purchases: DataFrame, shoppers: Stored) -> DataFrame:
 def _shortlists(shoppers: DataFrame, rankings: Stored, n: int) -> DataFrame:
     """Per shopper the first `owned + n` places of their cohort, which must hold `n` products that are new to them.
 
-    If the cohort has not bought that many products, everyone's ranking takes its place.
+    If the cohort has not bought that many products, everyone's ranking follows it. `turn` orders a shopper's places.
     """
     spans = rankings.frame.groupBy("cohort").agg(F.struct(F.min("place").alias("first"), F.count("*").alias("size")))
     spans = spans.toDF("cohort", "span")
     wanted = F.col("owned") + n
-    fallback = spans.where(F.col("cohort") == EVERYONE).select("span").scalar()
+    everyone = spans.where(F.col("cohort") == EVERYONE).select("span").scalar()
+    lists = F.when(F.col("span.size") >= wanted, F.array("span")).otherwise(F.array("span", "everyone"))
     return (
         join_lookup(shoppers, spans, "cohort", rankings.rows)
-        .withColumn("span", F.when(F.col("span.size") >= wanted, F.col("span")).otherwise(fallback))
+        .withColumn("everyone", everyone)
+        .select("user_id", "owned", F.posexplode(lists).alias("list", "span"))
         .withColumn("last", F.col("span.first") + F.least(wanted, "span.size") - 1)
-        .select("user_id", F.explode(F.sequence("span.first", "last")).alias("place"))
+        .select("user_id", "list", F.explode(F.sequence("span.first", "last")).alias("place"))
+        .select("user_id", "place", (F.col("list").cast("long") * rankings.rows + F.col("place")).alias("turn"))
     )

@@ -4,78 +4,86 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.models.splits import PRIOR, TEST, TRAIN, is_in
 from tillroll.operators.baskets import basket_items, with_owners
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_lookup, join_skewed
 from tillroll.scratch import Stored, materialize
 
-# Below this many examples of either outcome, a fitted model is worse than the plain purchase share.
-MIN_EXAMPLES = 50
+# The fit starts from assumed histories of up to this many orders, together worth about 30 examples, that follow the
+# plain purchase share. They decide only as long as real examples are few.
+ASSUMED_ORDERS, ASSUMED_WEIGHT = 12, 0.1
+ASSUMED_RATES = (0.02, 0.05, 0.1, 0.3)
 # A product's repeat rate starts from one repeat in twenty chances, until its own buyers say otherwise.
 ASSUMED_REPEATS, ASSUMED_CHANCES = 1, 20
 # Rounding the coefficients removes the noise of summation order, so that reruns give identical probabilities.
 COEFFICIENT_DIGITS = 5
 
+CASE = ("prior_orders", "user_orders", "orders_since", "repeat_rate")
+
 
 def predict_reorders(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """Per shopper with a 'test' order and product of their 'prior' orders, the `probability` that it comes again.
 
-    A logistic regression learns from the shoppers whose next order is known ('train'). All features come from
-    'prior' orders; of a 'test' order only its existence is used.
+    A logistic regression learns from every 'train' order, and from each shopper's last 'prior' order as if it were
+    still to come. Features come only from earlier 'prior' orders; of a 'test' order only its existence is used.
     """
-    history = _purchase_history(orders, lines)
-    repeat_rates = materialize(_repeat_rates(history.frame), "repeat-rates")
-    examples = join_lookup(history.frame, repeat_rates.frame, "product_id", repeat_rates.rows)
-
-    if min(history.metrics["repeated"], history.metrics["not_repeated"]) >= MIN_EXAMPLES:
-        per_order = _fit(examples.where(_is_example()))
-    else:
-        per_order = _purchase_share()
-    probability = 1 - F.pow(1 - per_order, "test_orders")
-    return examples.where(F.col("test_orders") > 0).select(
-        "user_id", "product_id", "prior_orders", probability.alias("probability")
+    history = materialize(_purchase_history(orders, lines), "purchase-history").frame
+    repeat_rates = materialize(_repeat_rates(history), "repeat-rates")
+    examples = join_lookup(history, repeat_rates.frame, "product", repeat_rates.rows)
+    probability = 1 - F.pow(1 - _fit(examples), "test_orders")
+    return examples.where(~F.col("product.held_out") & (F.col("test_orders") > 0)).select(
+        "shopper.user_id", "product.product_id", "prior_orders", probability.alias("probability")
     )
 
 
-def _purchase_history(orders: DataFrame, lines: DataFrame) -> Stored:
-    """One row per shopper and product they bought before, with the shopper's totals beside it."""
-    placed = (
-        orders.where(is_in(PRIOR, TRAIN, TEST))
-        .groupBy("order_id", "user_id", "eval_set")
-        .agg(F.max("order_number").cast("long").alias("order_number"))
-    )
-    latest_prior = F.max(F.when(is_in(PRIOR), F.col("order_number")))
-    shoppers = placed.groupBy("user_id").agg(
-        F.count_if(is_in(PRIOR)).alias("user_orders"),
-        F.count_if(is_in(TRAIN)).alias("train_orders"),
+def _purchase_history(orders: DataFrame, lines: DataFrame) -> DataFrame:
+    """Per view, shopper and product known to be theirs: the features, and in how many of the `outcomes` it `came`."""
+    roles = _roles(orders).frame
+    is_known, is_outcome = F.col("is_known"), F.col("is_outcome")
+    latest_known = F.max(F.when(is_known, F.col("order_number")))
+    shopper, product = F.struct("held_out", "user_id").alias("shopper"), F.struct("held_out", "product_id")
+    shoppers = roles.groupBy(shopper).agg(
+        F.count_if(is_known).alias("user_orders"),
+        F.count_if(is_outcome).alias("outcomes"),
         F.count_if(is_in(TEST)).alias("test_orders"),
-        latest_prior.alias("last_ordered"),
+        latest_known.alias("last_ordered"),
     )
-    purchases = (
-        with_owners(basket_items(lines), placed.where(is_in(PRIOR, TRAIN)))
-        .groupBy("user_id", "product_id")
+    bought = (
+        with_owners(basket_items(lines), roles.where(is_known | is_outcome))
+        .groupBy("held_out", "user_id", "product_id")
         .agg(
-            F.count_if(is_in(PRIOR)).alias("prior_orders"),
-            latest_prior.alias("last_bought"),
-            F.bool_or(is_in(TRAIN)).alias("repeated"),
+            F.count_if(is_known).alias("prior_orders"),
+            F.count_if(is_outcome).alias("came"),
+            latest_known.alias("last_bought"),
         )
+        .where(F.col("prior_orders") > 0)
+        .select(shopper, product.alias("product"), "prior_orders", "came", "last_bought")
     )
+    history = join_skewed(materialize(bought, "purchases").frame, shoppers, "shopper")
     orders_since = F.zeroifnull(F.col("last_ordered") - F.col("last_bought"))
-    history = purchases.where(F.col("prior_orders") > 0).join(shoppers, "user_id")
-    return materialize(
-        history.withColumn("orders_since", orders_since).drop("last_ordered", "last_bought"),
-        "purchase-history",
-        repeated=F.count_if(_is_example() & F.col("repeated")),
-        not_repeated=F.count_if(_is_example() & ~F.col("repeated")),
-    )
+    return history.withColumn("orders_since", orders_since).drop("last_ordered", "last_bought")
 
 
-def _is_example() -> Column:
-    """The model predicts a single order, so it learns from shoppers with exactly one to compare with."""
-    return F.col("train_orders") == 1
+def _roles(orders: DataFrame) -> Stored:
+    """Every order in two views, as known history or as an outcome to learn from.
+
+    In the full view all 'prior' orders are known and the 'train' orders are the outcomes. In the `held_out` view, the
+    shopper's last 'prior' order is the outcome of the earlier ones.
+    """
+    placed = (
+        orders.where(is_in(PRIOR, TRAIN, TEST))
+        .groupBy("order_id", "user_id", "eval_set")
+        .agg(F.max("order_number").cast("long").alias("order_number"))
+    )
+    sequence = F.when(is_in(PRIOR), F.struct("order_number", "order_id"))
+    lasts = placed.groupBy("user_id").agg(F.max(sequence).alias("last"))
+    is_last = is_in(PRIOR) & (sequence == F.col("last"))
+    views = F.lit(False), is_in(PRIOR), is_in(TRAIN), F.lit(True), is_in(PRIOR) & ~is_last, is_last
+    role = F.stack(F.lit(2), *views).alias("held_out", "is_known", "is_outcome")
+    return materialize(join_skewed(placed, lasts, "user_id").select(*placed.columns, role), "order-roles")
 
 
 def _repeat_rates(history: DataFrame) -> DataFrame:
@@ -83,7 +91,7 @@ def _repeat_rates(history: DataFrame) -> DataFrame:
     repeats, chances = F.sum(F.col("prior_orders") - 1), F.sum(F.col("user_orders") - 1)
     rate = (repeats + ASSUMED_REPEATS) / (chances + ASSUMED_CHANCES)
     # Steps of a tenth in the log-odds cost no accuracy, and let most training examples coincide.
-    return history.groupBy("product_id").agg(_probability(F.round(_log_odds(rate), 1)).alias("repeat_rate"))
+    return history.groupBy("product").agg(_probability(F.round(_log_odds(rate), 1)).alias("repeat_rate"))
 
 
 def _purchase_share() -> Column:
@@ -109,16 +117,28 @@ def _fit(examples: DataFrame) -> Column:
 
     Identical examples become one weighted row, so the iterations pass over a table that hardly grows with the data.
     """
-    cases = examples.groupBy("prior_orders", "user_orders", "orders_since", "repeat_rate", "repeated").count()
-    training = materialize(cases, "reorder-cases").frame.withColumns(
-        {"features": array_to_vector(F.array(*_features())), "label": F.col("repeated").cast("double")}
-    )
+    seen = examples.groupBy(*CASE).agg(*(F.sum(name).cast("double").alias(name) for name in ("outcomes", "came")))
+    labels = F.stack(F.lit(2), F.lit(1.0), "came", F.lit(0.0), F.col("outcomes") - F.col("came"))
+    cases = seen.unionByName(_assumed_cases(examples.sparkSession)).select(*CASE, labels.alias("label", "count"))
+    stored = materialize(cases.where(F.col("count") > 0), "reorder-cases").frame
+    training = stored.withColumn("features", array_to_vector(F.array(*_features())))
     model = LogisticRegression(weightCol="count", regParam=0.001, maxIter=30, tol=1e-4).fit(training)
     intercept, *weights = (round(float(value), COEFFICIENT_DIGITS) for value in (model.intercept, *model.coefficients))
     margin = sum((weight * feature for weight, feature in zip(weights, _features(), strict=True)), F.lit(intercept))
     return _probability(margin)
 
 
+def _assumed_cases(spark: SparkSession) -> DataFrame:
+    histories = spark.range(1, ASSUMED_ORDERS + 1, numPartitions=1).toDF("user_orders")
+    usual_wait = F.floor((F.col("user_orders") - F.col("prior_orders")) / (F.col("prior_orders") + 1))
+    return (
+        histories.withColumn("prior_orders", F.explode(F.sequence(F.lit(1), "user_orders")))
+        .withColumn("repeat_rate", F.explode(F.lit(list(ASSUMED_RATES))))
+        .withColumn("orders_since", usual_wait)
+        .withColumns({"outcomes": F.lit(ASSUMED_WEIGHT), "came": ASSUMED_WEIGHT * _purchase_share()})
+    )
+
+
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
 

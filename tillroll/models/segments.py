@@ -14,11 +14,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.operators.baskets import with_owners
 from tillroll.operators.frames import known
 from tillroll.operators.ranking import largest_first
 from tillroll.scratch import materialize
 
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1_000
 # Squared distances below this are rounding noise.
 SAME_POINT = 1e-24
 
@@ -37,7 +38,7 @@ def shopper_segments(
     """The `segment`, from 0, of every shopper with at least `min_lines` lines.
 
     All segments are used if there are that many different profiles. It ends when at most `tolerance` of the shoppers
-    are nearer to another segment's centre than to their own.
+    are nearer to another segment's centre than to their own, and raises an error rather than return before that.
     """
     profiles = materialize(_profiles(orders, lines, min_lines), "shopper-profiles")
     segment = _by_favourite(profiles.frame, segments)
@@ -49,17 +50,18 @@ def shopper_segments(
         if was_complete and moved <= tolerance * profiles.rows:
             break
         segment = nearest
+    else:
+        if profiles.rows:
+            raise RuntimeError(f"the segments did not settle within {MAX_ITERATIONS} iterations")
     return profiles.frame.select("user_id", "line_count", segment.alias("segment"))
 
 
 def _profiles(orders: DataFrame, lines: DataFrame, min_lines: int) -> DataFrame:
     """Per shopper the `departments` they buy from, the `shares` of their lines in those, and their `favourite`."""
     owners = known(orders, "order_id", "user_id").distinct()
+    counts = known(lines, "order_id", "department_id").groupBy("order_id", "department_id").count()
     return (
-        known(lines, "order_id", "department_id")
-        .groupBy("order_id", "department_id")
-        .count()
-        .join(owners, "order_id")
+        with_owners(counts, owners)
         .groupBy("user_id", "department_id")
         .agg(F.sum("count").alias("lines"))
         .groupBy("user_id")
