@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import percent
+from tillroll.functions.numbers import percent, sum_or_zero
 from tillroll.operators.frames import union_all
-from tillroll.operators.marts import DEPARTMENT_KEY, departments_by_volume, products_by_volume
+from tillroll.operators.marts import AISLE_KEY, DEPARTMENT_KEY, MART_SIZE, departments_by_volume, products_by_volume
 from tillroll.operators.ranking import largest_first
 
 HEADLINE_NUMBERS = (
@@ -72,13 +72,27 @@ def executive_kpis(
     orders: DataFrame, order_products: DataFrame, department_stats: DataFrame, aisle_stats: DataFrame
 ) -> DataFrame:
     """The eight headline numbers in one row."""
-    numbers = union_all(
+    return _in_one_row(
         _order_numbers(orders),
         _line_numbers(order_products),
         kpi_total_departments(department_stats),
         kpi_total_aisles(aisle_stats),
     )
-    return numbers.agg(*(F.max(name).alias(name) for name in HEADLINE_NUMBERS))
+
+
+def executive_kpis_without_marts(orders: DataFrame, order_products: DataFrame) -> DataFrame:
+    """The same numbers where no marts are stored, from one scan of the lines."""
+    labels = order_products.groupBy("product_name", *AISLE_KEY).agg(
+        F.count("*").alias("lines"), F.sum("reordered").alias("reorders")
+    )
+    line_numbers = labels.agg(
+        sum_or_zero("lines").alias("total_products_ordered"),
+        F.round(percent(F.sum("reorders"), F.sum("lines")), 2).alias("reorder_rate_pct"),
+        F.count_distinct("product_name").alias("unique_products"),
+        F.count_distinct("department").alias("total_departments"),
+        F.least(F.count_distinct(F.struct(*AISLE_KEY)), F.lit(MART_SIZE)).alias("total_aisles"),
+    )
+    return _in_one_row(_order_numbers(orders), line_numbers)
 
 
 def top_departments(department_stats: DataFrame, n: int = 10) -> DataFrame:
@@ -111,6 +125,10 @@ def best_sellers_with_reorder_rate(top_products: DataFrame, n: int = 10) -> Data
     return products_by_volume(top_products, n).select("product_name", "order_count", "reorder_rate")
 
 
+def _in_one_row(*numbers: DataFrame) -> DataFrame:
+    return union_all(*numbers).agg(*(F.max(name).alias(name) for name in HEADLINE_NUMBERS))
+
+
 def _order_numbers(orders: DataFrame) -> DataFrame:
     """All numbers about the orders in one scan. Spark computes only those that a card selects."""
     return orders.agg(

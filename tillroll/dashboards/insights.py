@@ -5,12 +5,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.dashboards.patterns import peak_vs_off_peak, weekday_vs_weekend
 from tillroll.functions.labels import Tiers
-from tillroll.functions.numbers import percent, sum_or_zero
-from tillroll.operators.frames import stack
-from tillroll.operators.marts import DEPARTMENT_KEY, MART_SIZE, PRODUCT_KEY, departments_by_volume, products_by_volume
-from tillroll.operators.ranking import ascending, largest_first
+from tillroll.operators.marts import (
+    DEPARTMENT_KEY,
+    PRODUCT_KEY,
+    departments_by_volume,
+    products_by_volume,
+    weakest_products,
+)
+from tillroll.operators.ranking import Fold, fold_preceding, largest_first
 
 # The bands of the reorder rate that the leaderboard, the loyalty chart and the loyalty profile show.
 GRADES = Tiers((70, 50, 30), ("Excellent", "Good", "Average", "Low"))
@@ -50,17 +53,23 @@ def top_reordered_products(top_products: DataFrame, n: int = 20) -> DataFrame:
 
 def bottom_products(top_products: DataFrame, n: int = 10) -> DataFrame:
     """The `n` least ordered of the top sellers. The whole assortment's tail is in `slow_moving_products`."""
-    weakest = top_products.orderBy(ascending("order_count", *PRODUCT_KEY)).limit(n)
-    return weakest.select(_product_columns()).drop("reorder_rate_pct")
+    return weakest_products(top_products, n).select(_product_columns()).drop("reorder_rate_pct")
 
 
-def product_leaderboard(top_products: DataFrame, n: int = MART_SIZE) -> DataFrame:
-    """The `n` top sellers, numbered from 1; tied products get different numbers."""
-    ranking = F.row_number().over(Window.orderBy(*largest_first("order_count", *PRODUCT_KEY)))
+def product_leaderboard(top_products: DataFrame, n: int | None = None) -> DataFrame:
+    """Every given product, or only the first `n`, numbered from 1; tied products get different numbers.
+
+    A mart of unknown size is numbered range by range. Only a list that is cut to `n` rows goes through one window.
+    """
+    order = largest_first("order_count", *PRODUCT_KEY)
+    if n is None:
+        ranked = fold_preceding(top_products, order, before=Fold.total(F.lit(1)))
+        return ranked.select((F.zeroifnull("before") + 1).alias("ranking"), *_product_columns()).orderBy("ranking")
+    ranking = F.row_number().over(Window.orderBy(*order))
     return products_by_volume(top_products, n).select(ranking.cast("long").alias("ranking"), *_product_columns())
 
 
-def graded_product_leaderboard(top_products: DataFrame, grades: Tiers = GRADES, n: int = MART_SIZE) -> DataFrame:
+def graded_product_leaderboard(top_products: DataFrame, grades: Tiers = GRADES, n: int | None = None) -> DataFrame:
     """The leaderboard, with a grade for each product's reorder rate."""
     return product_leaderboard(top_products, n).withColumn("reorder_category", grades.of(F.col("reorder_rate_pct")))
 
@@ -94,34 +103,6 @@ def reorder_vs_new(order_products: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_takeaways(
-    department_stats: DataFrame, hourly_distribution: DataFrame, dow_distribution: DataFrame, n: int = 2
-) -> DataFrame:
-    """The figures behind the dashboards' written advice, so that the text need not go stale with each load.
-
-    Each row has a `topic`, a `subject` and a `pct`. For 'stock' these are the `n` largest departments and their share
-    of the lines; for 'retention' the `n` lowest reorder rates among the ten largest; for 'staffing' and 'promotion'
-    the share of the orders that falls in the peak hours and on the weekend.
-    """
-
-    def share_of_orders(card: DataFrame, label: str, subject: str) -> DataFrame:
-        matching = sum_or_zero(F.when(F.col(label) == subject, F.col("total_orders")))
-        return card.agg(F.lit(subject), percent(matching, F.sum("total_orders")))
-
-    share_of_lines = percent(
-        F.col("total_products_ordered"), department_stats.agg(F.sum("total_products_ordered")).scalar()
-    )
-    least_loyal = departments_by_volume(department_stats, 10).orderBy(ascending("reorder_rate", *DEPARTMENT_KEY))
-    topics = {
-        "stock": departments_by_volume(department_stats, n).select("department", share_of_lines),
-        "retention": least_loyal.limit(n).select("department", "reorder_rate"),
-        "staffing": share_of_orders(peak_vs_off_peak(hourly_distribution), "category", "Peak Hours"),
-        "promotion": share_of_orders(weekday_vs_weekend(dow_distribution), "day_type", "Weekend"),
-    }
-    takeaways = stack({topic: rows.toDF("subject", "pct") for topic, rows in topics.items()}, "topic")
-    return takeaways.withColumn("pct", F.round("pct", 2))
-
-
 def _product_columns() -> list[Column]:
     return [
         F.col("product_name").alias("product"),

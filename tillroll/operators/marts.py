@@ -18,6 +18,13 @@ MART_SIZE = 30
 PRODUCT_KEY = ("product_id", "product_name")
 DEPARTMENT_KEY = ("department_id", "department")
 AISLE_KEY = ("aisle_id", "aisle", "department")
+MART_KEYS = {
+    "top_products": PRODUCT_KEY,
+    "department_stats": DEPARTMENT_KEY,
+    "aisle_stats": AISLE_KEY,
+    "hourly_distribution": ("order_hour_of_day",),
+    "dow_distribution": ("order_dow",),
+}
 
 
 def top_products(lines: DataFrame, n: int | None = MART_SIZE) -> DataFrame:
@@ -82,6 +89,11 @@ def products_by_volume(products: DataFrame, n: int | None = None) -> DataFrame:
     return _first(products.orderBy(largest_first("order_count", *PRODUCT_KEY)), n)
 
 
+def weakest_products(products: DataFrame, n: int = 10) -> DataFrame:
+    """The `n` least ordered rows of the product mart, least first."""
+    return products.orderBy(ascending("order_count", *PRODUCT_KEY)).limit(n)
+
+
 def departments_by_volume(departments: DataFrame, n: int | None = None) -> DataFrame:
     """Rows of the department mart, largest first; the first `n` if given."""
     return _first(departments.orderBy(largest_first("total_products_ordered", *DEPARTMENT_KEY)), n)

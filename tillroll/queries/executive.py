@@ -77,12 +77,7 @@ KPI_TOTAL_AISLES_SQL = f"SELECT count(*) AS total_aisles FROM ({marts.AISLE_STAT
 
 def executive_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """The eight headline numbers in one row."""
-    return executive.executive_kpis(
-        read_orders(spark, data_dir),
-        read_lines(spark, data_dir),
-        marts.department_stats(spark, data_dir),
-        marts.aisle_stats(spark, data_dir),
-    )
+    return executive.executive_kpis_without_marts(read_orders(spark, data_dir), read_lines(spark, data_dir))
 
 
 EXECUTIVE_KPIS_SQL = f"""

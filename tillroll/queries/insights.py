@@ -4,10 +4,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.dashboards import insights
+from tillroll.dashboards import insights, takeaways
+from tillroll.operators.marts import MART_SIZE
 from tillroll.queries import marts
 from tillroll.queries.sql import rounded
-from tillroll.sources.tables import read_lines
+from tillroll.sources.tables import read_lines, read_orders
 
 TOP_SELLERS = f"""(
     SELECT product_id, product_name AS product, order_count AS total_orders, reorder_rate AS reorder_rate_pct,
@@ -70,7 +71,7 @@ BOTTOM_PRODUCTS_SQL = f"SELECT product, total_orders FROM {TOP_SELLERS} ORDER BY
 
 def product_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30 top sellers, numbered, with volume and reorder rate."""
-    return insights.product_leaderboard(marts.top_products(spark, data_dir))
+    return insights.product_leaderboard(marts.top_products(spark, data_dir), n=MART_SIZE)
 
 
 PRODUCT_LEADERBOARD_SQL = f"SELECT ranking, product, total_orders, reorder_rate_pct FROM {TOP_SELLERS} ORDER BY 1"
@@ -78,7 +79,7 @@ PRODUCT_LEADERBOARD_SQL = f"SELECT ranking, product, total_orders, reorder_rate_
 
 def graded_product_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered top sellers, each graded by its reorder rate."""
-    return insights.graded_product_leaderboard(marts.top_products(spark, data_dir))
+    return insights.graded_product_leaderboard(marts.top_products(spark, data_dir), n=MART_SIZE)
 
 
 GRADED_PRODUCT_LEADERBOARD_SQL = f"""
@@ -122,23 +123,31 @@ GROUP BY reordered, order_type ORDER BY 2 DESC, 1"""
 
 
 def dashboard_takeaways(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The figures behind the advice on stock, retention, staffing and weekend promotions."""
-    return insights.dashboard_takeaways(
-        marts.department_stats(spark, data_dir),
-        marts.hourly_distribution(spark, data_dir),
-        marts.dow_distribution(spark, data_dir),
-    )
+    """The figures behind the advice on stock, retention, weak products, staffing and weekend promotions."""
+    return takeaways.dashboard_takeaways(read_orders(spark, data_dir), read_lines(spark, data_dir))
 
 
 DASHBOARD_TAKEAWAYS_SQL = f"""
-WITH takeaways(topic, subject, figure) AS (
-    SELECT 'stock', department, total_products_ordered::DOUBLE * 100 / (SELECT count(*) FROM raw_products)
-    FROM ({marts.DEPARTMENT_STATS_SQL} LIMIT 2)
+WITH departments AS (
+    SELECT department_id, count(*) AS lines, {marts.REORDER_RATE} AS rate,
+           (SELECT department FROM raw_products s WHERE s.department_id = l.department_id AND department IS NOT NULL
+            GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1) AS name
+    FROM raw_products l WHERE department_id IS NOT NULL GROUP BY 1),
+all_lines AS (SELECT count(*) FROM raw_products),
+takeaways(place, topic, subject, figure) AS (
+    SELECT row_number() OVER (ORDER BY lines DESC, department_id) AS place,
+           'stock', name, lines::DOUBLE * 100 / (FROM all_lines)
+    FROM departments QUALIFY place <= 2
     UNION ALL
-    (SELECT 'retention', department, reorder_rate FROM ({marts.DEPARTMENT_STATS_SQL} LIMIT 10)
-     ORDER BY reorder_rate, department_id, department LIMIT 2)
+    SELECT row_number() OVER (ORDER BY rate, department_id) AS place, 'retention', name, rate
+    FROM departments QUALIFY place <= 2
     UNION ALL
-    SELECT 'staffing', 'Peak Hours', avg(if(order_hour_of_day IN (10, 11, 14, 15, 16, 17), 100, 0)) FROM raw_orders
+    SELECT row_number() OVER (ORDER BY total_orders, product_id, product) AS place,
+           'weak products', product, total_orders::DOUBLE * 100 / (FROM all_lines)
+    FROM {TOP_SELLERS} QUALIFY place <= 10
     UNION ALL
-    SELECT 'promotion', 'Weekend', avg(if(order_dow IN (0, 6), 100, 0)) FROM raw_orders)
-SELECT topic, subject, {rounded("figure")} AS pct FROM takeaways"""
+    SELECT 1, 'staffing', 'Peak Hours', avg(if(order_hour_of_day IN (10, 11, 14, 15, 16, 17), 100, 0)) FROM raw_orders
+    UNION ALL
+    SELECT 1, 'promotion', 'Weekend', avg(if(order_dow IN (0, 6), 100, 0)) FROM raw_orders)
+SELECT topic, subject, {rounded("figure")} AS pct FROM takeaways
+ORDER BY list_position(['stock', 'retention', 'weak products', 'staffing', 'promotion'], topic), place"""
