@@ -8,14 +8,16 @@ from itertools import accumulate
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import sorted_rows
 from tillroll.operators import joins
+from tillroll.operators.cart_flow import cart_links
 from tillroll.operators.ranking import Fold, fold_preceding
 from tillroll.queries.registry import QUERIES
 from tillroll.scratch import CHECKPOINT_SETTING, materialize, scratch_dir
+from tillroll.sources.tables import read_lines
 
 
 def plan_of(frame: DataFrame) -> str:
@@ -44,6 +46,40 @@ def test_rankings_per_group_are_cut_before_the_shuffle(spark, sample_dir, name):
     assert "row_number(), 10, Partial" in plan_of(QUERIES[name](spark, sample_dir))
 
 
+@pytest.mark.parametrize(
+    ("name", "scans"), [("executive_kpis", 1), ("dashboard_takeaways", 1), ("assortment_rollup", 2)]
+)
+def test_the_lines_are_scanned_no_more_often_than_needed(spark, sample_dir, monkeypatch, name, scans):
+    stored, write = [], DataFrameWriter.parquet
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda self, path: stored.append(self._df) or write(self, path))
+    result = QUERIES[name](spark, sample_dir)
+    readers = [frame for frame in (*stored, result) if any("raw_products" in file for file in frame.inputFiles())]
+    assert sum(len(re.findall("FileScan.*department", plan_of(frame))) for frame in readers) == scans
+    assert len(readers) == 1
+
+
+def test_cart_links_are_joined_on_the_place(spark, sample_dir):
+    plan = plan_of(cart_links(read_lines(spark, sample_dir)))
+    assert re.search(r"Join \[order_id#\w+, place#\w+\]", plan)
+
+
+def test_identical_rows_of_a_hot_key_are_joined_by_many_tasks(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
+    rows = spark.range(4_000, numPartitions=20).selectExpr("id div 3990 AS key")
+    joined = joins.join_skewed(rows, spark.range(2).toDF("key"), "key").withColumn("task", F.spark_partition_id())
+    tasks = joined.toPandas().task.value_counts()
+    assert tasks.sum() == 4_000
+    assert tasks.max() < 4_000 / 3
+
+
+@pytest.mark.parametrize(("words", "most_rows"), [(1, 20_000), (joins.MAX_BROADCAST_ENTRIES, 250)])
+def test_a_prefilter_loses_no_wanted_row_however_full_it_is(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ENTRIES", words)
+    passed = joins.prefiltered(spark.range(-10_000, 10_000), spark.range(-10_000, 10_000, 97), "id").toPandas().id
+    assert set(range(-10_000, 10_000, 97)) <= set(passed)
+    assert len(passed) <= most_rows
+
+
 def test_folds_carry_over_from_range_to_range(spark, configure):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     values = [random.Random(key).randrange(100) for key in range(200)]
@@ -58,11 +94,12 @@ def test_folds_carry_over_from_range_to_range(spark, configure):
 @pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
 def test_a_lookup_beyond_the_broadcast_bound_is_salted_with_the_same_result(spark, configure, how):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
-    rows = spark.range(60).selectExpr("nullif(if(id < 20, 0, id % 9), 8) AS key", "id")
+    rows = spark.range(6_000).selectExpr("nullif(if(id < 2000, 0, id % 9), 8) AS key", "id")
     lookup = spark.range(5).selectExpr("id AS key", "id * 10 AS value")
     small, large = (joins.join_lookup(rows, lookup, "key", size, how) for size in (5, joins.MAX_BROADCAST_ENTRIES + 1))
     assert "Broadcast" in plan_of(small)
-    assert "Broadcast" not in plan_of(large)
+    # Each side meets the bounded list of hot keys, and nothing else is broadcast.
+    assert plan_of(large).count("BroadcastExchange") == plan_of(large).count(f"limit={joins.MAX_HOT_KEYS}") == 2
     assert sorted_rows(small) == sorted_rows(large) == sorted_rows(rows.join(lookup, "key", how))
 
 

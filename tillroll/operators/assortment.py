@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.numbers import percent, sum_or_zero
+from tillroll.functions.numbers import count_reorders, percent, sum_or_zero
 from tillroll.operators.frames import union_all
 from tillroll.operators.ranking import Fold, ascending, fold_preceding, largest_first, top_per_group
 from tillroll.scratch import materialize
 
+LEVELS = ("product", "aisle", "department")
+# A 95% margin of error is this many standard errors.
+Z_95 = 1.96
+
 
 def assortment_rollup(lines: DataFrame) -> DataFrame:
     """Volume, reach and reorders at three levels: every 'aisle', every 'department' and 'all' of the shop.
@@ -38,7 +42,46 @@ def assortment_rollup(lines: DataFrame) -> DataFrame:
     )
     measures = ("line_count", "order_count", "unique_products", "reorder_count")
     report = parts.groupBy("level", "department", "aisle").agg(*(sum_or_zero(name).alias(name) for name in measures))
-    return report.withColumn("share_pct", percent(F.col("line_count"), lines.agg(F.count("*")).scalar()))
+    stored = materialize(report, "assortment", all_lines=F.max("line_count"))
+    return stored.frame.withColumn("share_pct", percent(F.col("line_count"), F.lit(stored.metrics["all_lines"])))
+
+
+def at_every_level(lines: DataFrame, name: str) -> DataFrame:
+    """Each line once for its product, aisle and department: the level in the column `name`, the id in `group_id`."""
+    groups = (F.struct(F.lit(level).alias(name), F.col(f"{level}_id").alias("group_id")) for level in LEVELS)
+    return lines.select("*", F.inline(F.array(*groups)))
+
+
+def reorder_rate_margins(lines: DataFrame) -> DataFrame:
+    """The reorder rate of every product, aisle and department with its 95% margin of error, to tell it from chance.
+
+    The service samples whole orders, whose lines are alike, so this is the error of a ratio under cluster sampling.
+    It is null for a single order. Redelivered lines count once.
+    """
+    measured = ("order_id", *(f"{level}_id" for level in LEVELS), "add_to_cart_order", "reordered")
+    distinct = lines.where(F.col("order_id").isNotNull()).select(*measured).distinct()
+    orders = at_every_level(distinct, "level").groupBy("level", "group_id", "order_id")
+    sized = orders.agg(F.count("*").alias("lines"), count_reorders().alias("reorders"))
+    # Orders of the same shape become one row, so even the largest group's window is small.
+    shapes = sized.groupBy("level", "group_id", "lines", "reorders").count()
+
+    def total(value: Column) -> Column:
+        return F.sum(F.col("count") * value)
+
+    own_lines, own_reorders, group = F.col("lines"), F.col("reorders"), Window.partitionBy("level", "group_id")
+    all_lines, all_reorders = (total(own).over(group).cast("decimal(19)") for own in (own_lines, own_reorders))
+    deviation = (own_reorders * all_lines - own_lines * all_reorders).cast("double") / all_lines
+    n, squares = F.sum("count"), total(F.col("deviation") ** 2)
+    return (
+        shapes.withColumn("deviation", deviation)
+        .groupBy("level", "group_id")
+        .agg(
+            n.alias("order_count"),
+            total(own_lines).alias("line_count"),
+            percent(total(own_reorders), total(own_lines)).alias("reorder_rate_pct"),
+            percent(Z_95 * F.sqrt(F.try_divide(n, n - 1) * squares), total(own_lines)).alias("margin_pct"),
+        )
+    )
 
 
 def top_products_per_department(lines: DataFrame, n: int = 10) -> DataFrame:

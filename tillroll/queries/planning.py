@@ -4,9 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import assortment, habits
-from tillroll.queries.sql import FINITE_GAP, latest_deliveries, total
-from tillroll.sources.tables import read_catalog, read_lines, read_orders
+from tillroll.operators import assortment, habits, marts, repurchases
+from tillroll.queries.marts import TOP_PRODUCTS_SQL
+from tillroll.queries.sql import BASKET_ITEMS, FINITE_GAP, at_every_level, latest_deliveries, total
+from tillroll.sources.tables import read_catalog, read_lines, read_orders, read_shared_accounts
 
 
 def assortment_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +124,78 @@ SELECT *, reorder_count::DOUBLE * 100 / line_count AS reorder_rate_pct,
        (sum(line_count) OVER (PARTITION BY department ORDER BY cart_position))::DOUBLE * 100
            / sum(line_count) OVER (PARTITION BY department) AS cumulative_pct
 FROM places"""
+
+
+def reorder_rate_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reorder rate of every product, aisle and department with its 95% margin of error."""
+    return assortment.reorder_rate_margins(read_lines(spark, data_dir))
+
+
+REORDER_RATE_MARGINS_SQL = f"""
+WITH lines AS (
+    SELECT DISTINCT order_id, product_id, aisle_id, department_id, add_to_cart_order, reordered
+    FROM raw_products WHERE order_id IS NOT NULL),
+sampled AS (
+    SELECT level, group_id, count(*) AS size, count(*) FILTER (reordered = 1) AS reorders,
+           (reorders * sum(size) OVER whole - size * sum(reorders) OVER whole) / sum(size) OVER whole AS d
+    FROM {at_every_level("lines")} GROUP BY level, group_id, order_id WINDOW whole AS (PARTITION BY level, group_id))
+SELECT level, group_id, count(*) AS order_count, {total("size")} AS line_count,
+       100 * sum(reorders) / line_count AS reorder_rate_pct,
+       196 * sqrt(order_count / nullif(order_count - 1, 0) * fsum(d * d)) / line_count AS margin_pct
+FROM sampled GROUP BY 1, 2"""
+
+
+def weak_product_review(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product its repeat buyers, its buyers without an alternative, and its likeliest substitute."""
+    orders, lines = read_orders(spark, data_dir), read_lines(spark, data_dir)
+    catalog, shared_accounts = read_catalog(spark, data_dir), read_shared_accounts(spark, data_dir)
+    weakest = marts.weakest_products(marts.top_products(lines))
+    return repurchases.weak_product_review(orders, lines, catalog, shared_accounts, weakest)
+
+
+WEAK_PRODUCT_REVIEW_SQL = f"""
+WITH bought AS (
+    SELECT user_id, c.product_id, c.aisle_id, count(DISTINCT order_id) AS orders
+    FROM raw_orders JOIN raw_products l USING (order_id) JOIN product_catalog c ON c.product_id = l.product_id
+    WHERE user_id NOT IN (SELECT user_id FROM shared_accounts) AND user_id IS NOT NULL GROUP BY 1, 2, 3),
+others AS (
+    SELECT a.user_id, a.product_id, b.product_id AS other FROM bought a JOIN bought b USING (user_id, aisle_id)
+    WHERE a.product_id <> b.product_id),
+substitutes AS (
+    SELECT product_id, other, count(*) AS shared FROM others GROUP BY 1, 2
+    QUALIFY row_number() OVER (PARTITION BY product_id ORDER BY shared DESC, other) = 1),
+weakest AS (SELECT product_id FROM ({TOP_PRODUCTS_SQL}) ORDER BY order_count, product_id, product_name LIMIT 10)
+SELECT c.product_id, (SELECT count(*) FROM raw_products l WHERE l.product_id = c.product_id) AS line_count,
+       EXISTS (FROM weakest w WHERE w.product_id = c.product_id) AS bottom_ten,
+       count(user_id) AS buyers, count(*) FILTER (orders > 1) AS repeat_buyers,
+       buyers - (SELECT count(DISTINCT o.user_id) FROM others o WHERE o.product_id = c.product_id) AS stranded_buyers,
+       other AS substitute_id, coalesce(shared, 0) AS substitute_buyers
+FROM product_catalog c LEFT JOIN bought b ON b.product_id = c.product_id
+LEFT JOIN substitutes s ON s.product_id = c.product_id GROUP BY c.product_id, other, shared"""
+
+
+def product_repurchase_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many days shoppers take to buy each product again."""
+    return repurchases.product_repurchase_cycles(
+        read_orders(spark, data_dir), read_lines(spark, data_dir), read_shared_accounts(spark, data_dir)
+    )
+
+
+PRODUCT_REPURCHASE_CYCLES_SQL = f"""
+WITH gaps AS (
+    SELECT *, if(days_since_prior_order BETWEEN 0 AND 30, days_since_prior_order, NULL) AS gap FROM raw_orders),
+steps AS (
+    SELECT *, coalesce(order_number::BIGINT - lag(order_number) OVER history = 1 AND gap >= 0, false) AS continues
+    FROM {latest_deliveries("user_id", "order_number", "gap", source="gaps")}
+    WHERE order_number IS NOT NULL AND user_id IS NOT NULL AND user_id NOT IN (SELECT user_id FROM shared_accounts)
+    WINDOW history AS (PARTITION BY user_id ORDER BY order_number, order_id)),
+timeline AS (
+    SELECT order_id, user_id, count_if(NOT continues) OVER history AS run,
+           sum(if(continues, gap, 0)) OVER history AS day
+    FROM steps WINDOW history AS (PARTITION BY user_id ORDER BY order_number, order_id)),
+waits AS (
+    SELECT product_id, user_id, day - lag(day) OVER (PARTITION BY user_id, run, product_id ORDER BY day) AS days
+    FROM timeline JOIN {BASKET_ITEMS} USING (order_id))
+SELECT product_id, count(*) AS intervals, count(DISTINCT user_id) AS shoppers, avg(days) AS mean_days,
+       median(days) AS median_days
+FROM waits WHERE days IS NOT NULL GROUP BY 1"""

@@ -36,6 +36,14 @@ def latest_deliveries(*ties: str, source: str = "raw_orders") -> str:
     QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY {order}) = 1)"""
 
 
+def at_every_level(lines: str) -> str:
+    """Each line once per `level`, with the `group_id` of its product, aisle or department."""
+    return f"""(
+    SELECT *, unnest(['product', 'aisle', 'department']) AS level,
+           unnest([product_id, aisle_id, department_id]) AS group_id
+    FROM {lines})"""
+
+
 FINITE_GAP = "CASE WHEN isfinite(days_since_prior_order) THEN days_since_prior_order END"
 
 BATCH_TIME = r"""
