@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import random
+from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
@@ -10,7 +11,10 @@ from tests.compare import assert_matches_sql, sorted_rows
 from tests.shop import awkward_tables, batch, frame, line, lines_frame, order, orders_frame
 from tillroll.plans import audience
 from tillroll.plans.history import basket_history, merge_baskets, merge_orders, order_history
-from tillroll.queries.history import MERGE_BASKET_HISTORY_SQL, MERGE_ORDER_HISTORY_SQL
+from tillroll.plans.history_marts import HistoryMarts
+from tillroll.queries.history import MAINTAIN_HISTORY_MARTS_SQL, MERGE_BASKET_HISTORY_SQL, MERGE_ORDER_HISTORY_SQL
+from tillroll.sources import merged
+from tillroll.sources.journal import Journal
 
 
 @pytest.mark.parametrize(
@@ -69,6 +73,52 @@ def test_rewrites_remove_only_what_the_same_run_wrote(spark, tmp_path):
     assert history.read().count() == 4
 
 
+def test_dead_parts_can_be_told_from_live_ones_by_any_run(spark, tmp_path):
+    for _ in range(3):
+        merge_orders(order_history(spark, str(tmp_path)), orders_frame(spark, [order(1)]))
+    history = order_history(spark, str(tmp_path))
+    live = {file.split("/")[-2] for file in history.read().inputFiles()}
+    dead = {folder.split("/")[-1] for folder in history.dead_parts()}
+    assert len(live) == 1
+    assert dead == {part.name for part in tmp_path.glob("parts/*")} - live
+
+
+def test_many_small_loads_are_combined_without_copying_the_history(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged, "COMBINE_AT_LOADS", 2)
+    history = order_history(spark, str(tmp_path))
+    merge_orders(history, orders_frame(spark, [order(n) for n in range(100)]))
+    files = set(history.read().inputFiles())
+    for cycle in (2, 1):
+        merge_orders(history, orders_frame(spark, [order(5, batch_id=batch(cycle), product_count=10 * cycle)]))
+    assert len(set(history.read().inputFiles()) - files) == 1 and files < set(history.read().inputFiles())
+    assert sorted_rows(history.read().groupBy("product_count").count()) == [(1, 99), (20, 1)]
+
+
+def test_history_marts_do_not_depend_on_the_split_or_a_replay(spark, tmp_path, awkward_dir):
+    rows = awkward_tables(seed=1)["raw_products"]
+    random.Random(3).shuffle(rows)
+    for load in (rows[40:], rows[:40], rows[20:60]):
+        HistoryMarts(spark, str(tmp_path)).apply(lines_frame(spark, load))
+    assert_matches_sql(HistoryMarts(spark, str(tmp_path)).read(), MAINTAIN_HISTORY_MARTS_SQL, awkward_dir)
+
+
+def test_a_replaced_basket_leaves_the_marts_and_a_failed_load_changes_nothing(spark, tmp_path):
+    marts = HistoryMarts(spark, str(tmp_path))
+    marts.apply(lines_frame(spark, [line(1, 10, aisle_id=5), line(1, 11, reordered=1), line(2, 11, reordered=None)]))
+    before = sorted_rows(marts.read()), sorted_rows(marts.read("baskets"))
+    redelivery = lines_frame(spark, [line(1, None, batch_id=batch(1))])
+    with mock.patch.object(Journal, "append", side_effect=OSError("away")), pytest.raises(OSError, match="away"):
+        marts.apply(redelivery)
+    assert (sorted_rows(marts.read()), sorted_rows(marts.read("baskets"))) == before
+    marts.apply(redelivery)
+    assert sorted_rows(marts.read()) == [
+        ("aisle", 1, 2, 2, 1, 0),
+        ("department", 1, 2, 2, 1, 0),
+        ("product", 11, 1, 1, 1, 0),
+        ("product", None, 1, 1, 0, 0),
+    ]
+
+
 def test_unique_users_need_only_the_summaries_of_earlier_batches(spark, tmp_path):
     loads = ((0, [1, 2, None]), (2, [None]), (1, [2, 3]), (1, [2, 3, 4]))
     for cycle, users in loads:

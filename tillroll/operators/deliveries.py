@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.batches import CYCLE_MINUTES, batch_time, minutes
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.frames import stack, union_all
+from tillroll.operators.joins import join_skewed
 from tillroll.schemas import ORDER_PRODUCTS, ORDERS
 
 
@@ -38,6 +39,15 @@ def latest_deliveries(orders: DataFrame, *names: str) -> DataFrame:
     return latest.select("order_id", *(f"newest.{name}" for name in names))
 
 
+def latest_baskets(lines: DataFrame) -> DataFrame:
+    """The distinct lines of each order's newest delivery. Unlike a window by order, this spreads a hot order."""
+    delivery = F.struct("batch_id", "landed_at")
+    deliveries = lines.groupBy("order_id", "batch_id", "landed_at").count()
+    orders = deliveries.groupBy("order_id").agg(F.max(delivery).alias("newest"), F.sum("count").alias("lines"))
+    dated = join_skewed(lines, orders.drop("lines"), "order_id", sizes=orders.drop("newest"))
+    return dated.where(delivery == F.col("newest")).select(*lines.columns).distinct()
+
+
 def reconcile_orders_and_lines(orders: DataFrame, lines: DataFrame) -> DataFrame:
     """The deliveries whose landed lines differ from the stated basket size, as half-finished writes leave them."""
     # One aggregation over both tables stands in for two aggregations and a full outer join.

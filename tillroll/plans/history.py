@@ -9,7 +9,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.deliveries import latest_baskets
 from tillroll.plans.audience import batch_summaries, record_batches
+from tillroll.plans.history_marts import HistoryMarts
 from tillroll.schemas import INT, LONG, TEXT, UTC_TIME, columns
 from tillroll.sources.landing import Pending
 from tillroll.sources.merged import MergedTable
@@ -35,12 +37,18 @@ class Histories:
         self.orders = order_history(spark, f"{folder}/orders")
         self.baskets = basket_history(spark, f"{folder}/baskets")
         self.batches = batch_summaries(spark, f"{folder}/batches")
+        self.marts = HistoryMarts(spark, f"{folder}/marts")
 
     def remember(self, pending: Pending) -> None:
         """Merge in the rows that the next refresh is about to consume."""
         merge_orders(self.orders, pending.orders)
         merge_baskets(self.baskets, pending.lines)
         record_batches(self.batches, pending.orders)
+        self.marts.apply(pending.lines)
+
+    def dead_parts(self) -> list[str]:
+        """The folders that earlier runs wrote and no history reads any more."""
+        return [part for kept in (self.orders, self.baskets, self.batches, self.marts) for part in kept.dead_parts()]
 
 
 def order_history(spark: SparkSession, folder: str) -> MergedTable:
@@ -50,7 +58,7 @@ def order_history(spark: SparkSession, folder: str) -> MergedTable:
 
 def basket_history(spark: SparkSession, folder: str) -> MergedTable:
     """The distinct lines of each order's newest delivery."""
-    return MergedTable(spark, folder, BASKET_HISTORY, ["order_id"], _current_baskets)
+    return MergedTable(spark, folder, BASKET_HISTORY, ["order_id"], latest_baskets)
 
 
 def merge_orders(history: MergedTable, orders: DataFrame) -> None:
@@ -71,9 +79,3 @@ def _current_orders(versions: DataFrame) -> DataFrame:
         .agg(F.min("first_batch_id").alias("first_batch_id"), F.max(newest).alias("newest"))
         .select("order_id", "first_batch_id", "newest.*")
     )
-
-
-def _current_baskets(lines: DataFrame) -> DataFrame:
-    # Unlike a window by order, this sends no order to one task: copies collapse first, and a skewed join is split.
-    newest = lines.groupBy("order_id").agg(F.max(F.struct("batch_id", "landed_at")).alias("delivery"))
-    return lines.distinct().join(newest.select("order_id", "delivery.*"), ["order_id", "batch_id", "landed_at"], "semi")

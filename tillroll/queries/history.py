@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from tillroll.operators import catalog, deliveries, loads
 from tillroll.plans import history
-from tillroll.queries.sql import BATCH_TIME, latest_deliveries, total
+from tillroll.plans.history_marts import HistoryMarts
+from tillroll.queries.sql import BATCH_TIME, at_every_level, latest_deliveries, total
 from tillroll.scratch import scratch_dir
 from tillroll.sources.tables import read_catalog, read_lines, read_load_runs, read_orders
 
@@ -40,6 +41,25 @@ FROM raw_products WHERE order_id IS NOT NULL
 QUALIFY rank() OVER (PARTITION BY order_id ORDER BY batch_id DESC, landed_at DESC) = 1"""
 
 
+def maintain_history_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All-time product, aisle and department marts after three loads: the oldest batch, the middle ones, the newest."""
+    lines, marts = read_lines(spark, data_dir), HistoryMarts(spark, scratch_dir(spark, "history-marts"))
+    first, last = deliveries.batch_range(lines)
+    load = F.when(F.col("batch_id") == first, 0).when(F.col("batch_id") == last, 2).otherwise(1)
+    for number in range(3):
+        marts.apply(lines.where(load == number))
+    return marts.read()
+
+
+MAINTAIN_HISTORY_MARTS_SQL = f"""
+WITH current_lines AS (
+    SELECT DISTINCT * FROM raw_products WHERE order_id IS NOT NULL
+    QUALIFY rank() OVER (PARTITION BY order_id ORDER BY batch_id DESC, landed_at DESC) = 1)
+SELECT level AS mart, group_id, count(*) AS line_count, count(DISTINCT order_id) AS order_count,
+       count(DISTINCT product_id) AS unique_products, {total("reordered")} AS reorder_count
+FROM {at_every_level("current_lines")} GROUP BY 1, 2"""
+
+
 def reconcile_orders_and_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deliveries whose landed lines don't match the stated basket size."""
     return deliveries.reconcile_orders_and_lines(read_orders(spark, data_dir), read_lines(spark, data_dir))

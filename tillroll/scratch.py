@@ -56,6 +56,13 @@ class Stored:
         """Free the files early; `frame` cannot be read afterwards."""
         SharedPath(self.frame.sparkSession, self._path).discard()
 
+    def __enter__(self) -> DataFrame:
+        """The table's rows, for a block at whose end it is discarded."""
+        return self.frame
+
+    def __exit__(self, *error: object) -> None:
+        self.discard()
+
 
 def materialize(frame: DataFrame, purpose: str, **metrics: Column) -> Stored:
     """Write `frame` to a scratch table, computing the aggregates `metrics` in the same pass."""

@@ -16,10 +16,13 @@ from tillroll.scratch import counted
 from tillroll.sources.journal import Journal
 
 Resolve = Callable[[DataFrame], DataFrame]
+# The row count of each folder that makes up a table, oldest first.
+Parts = dict[str, int]
 
-# The table is rewritten once the loads since the last rewrite hold this share of its rows, or are this many.
+# The table is rewritten once the loads since the last rewrite hold this share of its rows.
 REWRITE_AT_SHARE = 0.25
-REWRITE_AT_LOADS = 48
+# This many smaller loads are combined among themselves, which leaves the bulk of the table alone.
+COMBINE_AT_LOADS = 48
 
 
 class MergedTable:
@@ -43,7 +46,7 @@ class MergedTable:
 
     def read(self) -> DataFrame:
         """The current rows. The result stays readable through the next rewrite, but not the one after."""
-        return self._read(self._parts())
+        return self.read_parts(self._parts())
 
     def merge(self, load: DataFrame) -> None:
         """Insert the load's new keys and update the known ones."""
@@ -51,28 +54,40 @@ class MergedTable:
 
     def merge_resolved(self, load: DataFrame) -> None:
         """Like `merge`, but saving a shuffle for a load that `resolve` would leave unchanged."""
-        name, rows = self._write(load)
-        if rows == 0:
+        earlier = self._parts()
+        parts = self.stage(earlier, load)
+        if parts == earlier:
             return
-        parts = self._parts() | {name: rows}
         self._journal.append(parts=parts)
-        base_rows, *load_rows = parts.values()
-        if sum(load_rows) >= REWRITE_AT_SHARE * base_rows or len(load_rows) >= REWRITE_AT_LOADS:
-            self._rewrite(parts)
-
-    def _rewrite(self, parts: dict[str, int]) -> None:
-        name, rows = self._write(self._read(parts))
-        self._journal.append(parts={name: rows})
-        # Readers may still hold the parts just replaced. Older ones go, as far as this object wrote them.
-        for stale in self._written - {name, *parts}:
-            SharedPath(self._spark, self._folder(stale)).discard()
-            self._written.remove(stale)
-
-    def _parts(self) -> dict[str, int]:
-        """The row count of each folder that makes up the table, oldest first."""
-        return self._journal.latest().get("parts", {})
-
-    def _read(self, parts: dict[str, int]) -> DataFrame:
+        if (compacted := self.compact(parts)) != parts:
+            self._journal.append(parts=compacted)
+            # Readers may still hold the parts just replaced. Older ones go, as far as this object wrote them.
+            for stale in self._written - {*compacted, *parts}:
+                SharedPath(self._spark, self._folder(stale)).discard()
+                self._written.remove(stale)
+
+    def dead_parts(self, live: Parts | None = None) -> list[str]:
+        """The folders that the table no longer reads. They are safe to remove while no job is using the table."""
+        folder = SharedPath(self._spark, f"{self._root}/parts")
+        live = self._parts() if live is None else live
+        return [(folder / name).qualified() for name in folder.names() if name not in live]
+
+    def stage(self, parts: Parts, load: DataFrame) -> Parts:
+        """Write a resolved load and return `parts` with it, for a job that commits several tables in one record."""
+        name, rows = self._write(load)
+        return parts | {name: rows} if rows else parts
+
+    def compact(self, parts: Parts) -> Parts:
+        """The same rows in fewer parts, if enough has gathered; otherwise `parts`."""
+        base, *loads = parts
+        if sum(parts[name] for name in loads) >= REWRITE_AT_SHARE * parts[base]:
+            return self.stage({}, self.read_parts(parts))
+        if len(loads) >= COMBINE_AT_LOADS:
+            return self.stage({base: parts[base]}, self._resolve(self._scan(*loads)))
+        return parts
+
+    def read_parts(self, parts: Parts) -> DataFrame:
+        """The rows that these parts make up."""
         if not parts:
             return empty(self._spark, self._schema)
         first, *later = parts
@@ -86,6 +101,9 @@ class MergedTable:
         untouched, touched = (base.join(changes, key_hash == F.col("changed"), how) for how in ("anti", "semi"))
         return untouched.union(self._resolve(touched.union(loads)).to(self._schema))
 
+    def _parts(self) -> Parts:
+        return self._journal.latest().get("parts", {})
+
     def _scan(self, *names: str) -> DataFrame:
         return self._spark.read.schema(self._schema).parquet(*map(self._folder, names))
 
