@@ -53,6 +53,20 @@ def test_a_cycle_from_json_documents_archives_what_it_consumed(run, tmp_path, wa
     assert len(list(tmp_path.glob("landing/archive/*/batch_id=*/part=*/*.parquet"))) == 2
 
 
+def test_separate_tasks_gather_archive_validate_and_publish(run, urls, tmp_path, warehouse, empty_dir):
+    landing = ("--landing", tmp_path / "landing")
+    store = ("--warehouse", warehouse.location, "--database", warehouse.database)
+    assert json.loads(run("gather", "--urls", urls, "--out", tmp_path / "responses", *landing))["succeeded"] == 1
+    assert json.loads(run("refresh", *landing, *store, "--retire", "archive"))["files_left"] == 0
+    assert not list(tmp_path.glob("landing/order*/**/*.parquet"))
+    assert json.loads(run("repair", "--data", empty_dir, *landing, *store)) == {"repaired": 0}
+    assert run("validate", *store, "--out", tmp_path / "differences").count('"consistent": true') == 5
+    run("publish", *store, "--out", tmp_path / "cards", "--cards", "loyalty_profile")
+    assert [card.name for card in tmp_path.glob("cards/*/*")] == ["loyalty_profile"]
+    assert "|59 |" in run("sql", *store, "--rows", 60, "SELECT id FROM range(60)")
+    assert run("dead-parts", "--histories", tmp_path / "histories") == ""
+
+
 def test_two_fetches_of_one_half_hour_both_stay_pending(run, zone, tmp_path):
     for order_id in (1, 2):
         add_file(tmp_path / str(order_id), "order_payloads", [response(order_id, envelope(sent_order(order_id)))])

@@ -3,14 +3,21 @@
 from __future__ import annotations
 
 import hashlib
+import http.client
 import io
+import threading
+import time
 import urllib.error
 import urllib.request
+from types import SimpleNamespace
 
 import pytest
 
 from tests.compare import sorted_rows
-from tillroll.sources.order_api import FetchPolicy, fetch_responses, http_client, request_outcomes
+from tests.shop import envelope, product, sent_order
+from tillroll.plans.fetch import fetch_and_land
+from tillroll.sources.landing import REJECTED
+from tillroll.sources.order_api import FetchPolicy, call_all, fetch_responses, http_client, request_outcomes
 
 NO_PAUSE = FetchPolicy(pause_seconds=0)
 
@@ -69,3 +76,47 @@ def test_an_answer_that_trickles_on_past_the_timeout_counts_as_none(monkeypatch)
 
     monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: Endless())
     assert next(http_client({"url": "https://shop.invalid"}, 0.05)) == (None, None)
+
+
+def test_a_transfer_that_is_cut_off_is_retried(monkeypatch):
+    bodies = iter([b'{"orders":', b'{"orders": []}'])
+
+    def answer(url, timeout):
+        received = io.BytesIO(b"HTTP/1.1 200 OK\r\nContent-Length: 14\r\n\r\n" + next(bodies))
+        reply = http.client.HTTPResponse(SimpleNamespace(makefile=lambda mode: received))
+        reply.begin()
+        return reply
+
+    monkeypatch.setattr(urllib.request, "urlopen", answer)
+    calls = call_all([{"url": "https://shop.invalid", "attempt": 1}], NO_PAUSE, http_client)
+    assert [(call["http_status"], call["body"]) for call in calls] == [(None, None), (200, b'{"orders": []}')]
+
+
+def test_the_calls_of_a_task_overlap_and_share_their_pauses(monkeypatch):
+    four_at_once, pauses = threading.Barrier(4, timeout=10), []
+
+    def refusing(request, timeout):
+        while True:
+            four_at_once.wait()
+            yield 503, b""
+
+    monkeypatch.setattr(time, "sleep", pauses.append)
+    requests = ({"url": str(n), "attempt": 1} for n in range(100))
+    assert len(list(call_all(requests, FetchPolicy(concurrent_calls=4), refusing))) == 300
+    assert pauses.count(120) == 2
+
+
+def test_only_urls_without_a_usable_response_are_called_again(spark, tmp_path, zone):
+    good = [envelope(sent_order(n, products=[product()])) for n in range(3)]
+    scripts = [("at once", good[:2]), ("later", ["<html>", None, good[2]]), ("never", ['{"orders": [{}]}'] * 4)]
+
+    def scripted(request, timeout):
+        body = request["bodies"][request["attempt"] - 1]
+        yield (200, body.encode()) if body else (None, None)
+
+    requests = spark.createDataFrame(scripts, "url string, bodies array<string>")
+    outcomes = fetch_and_land(requests, str(tmp_path / "responses"), zone, NO_PAUSE, scripted).drop("fetch_id")
+    assert sorted_rows(outcomes) == [("at once", 1, 0, "ok"), ("later", 3, 1, "ok"), ("never", 3, 3, "missing_key")]
+    assert sorted_rows(zone.pending().lines.select("order_id")) == [(0,), (2,)]
+    reasons = zone.read(REJECTED).groupBy("reason").count()
+    assert sorted_rows(reasons) == [("malformed", 1), ("missing_key", 3), ("no_answer", 1)]

@@ -12,13 +12,14 @@ from pyspark.errors import StreamingQueryException
 
 from tests.compare import assert_matches_sql, sorted_rows
 from tests.shop import add_file, at, awkward_tables, envelope, line, order, product, response, sent_order
+from tillroll.plans.quarantine import quarantined_orders
 from tillroll.queries import streams as queries
-from tillroll.schemas import ORDER_PRODUCTS, ORDERS
+from tillroll.schemas import ORDER_PRODUCTS, ORDERS, RESPONSES
 from tillroll.sources.landing import LandingZone
 from tillroll.sources.tables import stream_responses, stream_table
 from tillroll.streaming import lines, matching, orders, responses
-from tillroll.streaming.combining import pack_values, thin_out_copies
-from tillroll.streaming.runner import STATE_SETTINGS, LateRowsDropped
+from tillroll.streaming.combining import thin_out_copies
+from tillroll.streaming.runner import STATE_SETTINGS
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,6 @@ class Job:
     read: Callable
     sources: list[str]
     statement: str
-    needs_landing_order: bool = False
 
 
 JOBS = [
@@ -56,7 +56,6 @@ JOBS = [
         lambda spark, folder: matching.matches_table(spark, folder).read(),
         ["raw_orders", "raw_products"],
         queries.STREAM_ORDER_LINE_MATCH_SQL,
-        needs_landing_order=True,
     ),
 ]
 
@@ -75,7 +74,7 @@ def test_cuts_restarts_and_replays_do_not_change_the_result(spark, tmp_path, awk
     pieces = 3
     for piece in range(pieces):
         for name in job.sources:
-            rows = sorted(tables[name], key=lambda row: row["landed_at"]) if job.needs_landing_order else tables[name]
+            rows = tables[name]
             add_file(inbox, name, rows[len(rows) * piece // pieces : len(rows) * (piece + 1) // pieces])
         job.start(*(stream_table(spark, str(inbox), name) for name in job.sources), str(output)).awaitTermination()
         if piece == 1:
@@ -99,28 +98,27 @@ def test_rows_wait_across_restarts_for_a_stream_that_lags_by_hours(spark, tmp_pa
     assert sorted_rows(matches.select("order_id", "product_id")) == [(1, 10), (3, 30)]
 
 
-def test_rows_whose_partner_can_no_longer_come_are_forgotten(spark, tmp_path, configure):
-    configure({"spark.sql.shuffle.partitions": "2"})
-    add_file(tmp_path, "raw_orders", [order(hour, landed_at=at(60 * hour)) for hour in range(20)])
-    add_file(tmp_path, "raw_products", [line(hour, landed_at=at(60 * hour)) for hour in range(20)])
-    streams = (stream_table(spark, str(tmp_path), name) for name in ("raw_orders", "raw_products"))
-    query = matching.match_orders_and_lines(*streams, str(tmp_path / "output"))
-    query.awaitTermination()
-    assert matching.matches_table(spark, str(tmp_path / "output")).read().count() == 20
-    # Only the last order, in the join and in the check for copies, and its line remain.
-    assert sum(operator.numRowsTotal for operator in query.lastProgress.stateOperators) == 3
+def test_a_backlog_is_matched_in_bounded_micro_batches_that_read_only_nearby_hours(spark, tmp_path):
+    for hour in (0, 5, 10):
+        add_file(tmp_path, "raw_orders", [order(hour, landed_at=at(60 * hour))])
+        add_file(tmp_path, "raw_products", [line(hour, landed_at=at(60 * hour - 1))])
+    streams = (stream_table(spark, str(tmp_path), name, max_bytes=1) for name in ("raw_orders", "raw_products"))
+    with mock.patch.object(matching, "_new_matches", wraps=matching._new_matches) as joins:
+        query = matching.match_orders_and_lines(*streams, str(tmp_path / "output"))
+        query.awaitTermination()
+    assert matching.matches_table(spark, str(tmp_path / "output")).read().count() == 3
+    assert joins.call_count == 3
+    assert all(call.args[0].count() < 6 for call in joins.call_args_list)
+    assert not query.lastProgress.stateOperators
 
 
-@pytest.mark.parametrize(("table", "late_row"), [("raw_orders", order(2)), ("raw_products", line(2))])
-def test_a_row_that_breaks_the_landing_order_is_not_lost_in_silence(spark, tmp_path, configure, table, late_row):
-    configure({"spark.sql.shuffle.partitions": "2"})
-    add_file(tmp_path, "raw_orders", [order(1, landed_at=at(120))])
-    add_file(tmp_path, "raw_products", [line(1, landed_at=at(120))])
+def test_rows_that_come_hours_out_of_order_are_still_matched(spark, tmp_path):
+    add_file(tmp_path, "raw_orders", [order(2), order(1, landed_at=at(600))])
+    add_file(tmp_path, "raw_products", [line(3), line(1, landed_at=at(600))])
     assert queries.stream_order_line_match(spark, str(tmp_path), str(tmp_path / "output")).count() == 1
-    add_file(tmp_path, table, [late_row])
-    for _ in range(2):
-        with pytest.raises(LateRowsDropped):
-            queries.stream_order_line_match(spark, str(tmp_path), str(tmp_path / "output"))
+    add_file(tmp_path, "raw_orders", [order(3)])
+    add_file(tmp_path, "raw_products", [line(2)])
+    assert queries.stream_order_line_match(spark, str(tmp_path), str(tmp_path / "output")).count() == 3
 
 
 def test_a_replayed_micro_batch_that_a_load_has_consumed_does_not_land_again(spark, tmp_path, zone):
@@ -158,11 +156,14 @@ def test_each_run_replaces_the_snapshot_with_all_that_came_since_the_last_succes
     add_file(tmp_path, "order_payloads", [])
     assert run() == [(2,), (3,)]
 
-    arrive(5)
+    arrive(5, -5)
+    add_file(tmp_path, "order_payloads", [response(10, "<html>")])
     with mock.patch.object(warehouse, "replace", side_effect=OSError), pytest.raises(StreamingQueryException):
         run()
     arrive(6)
     assert run() == [(5,), (6,)]
+    assert sorted_rows(quarantined_orders(warehouse).select("order_id")) == [(-5,), (-4,)]
+    assert sorted_rows(warehouse.read_all_set_aside("responses", RESPONSES).select("fetch_id")) == [(9,), (10,)]
 
 
 def test_a_stream_with_an_interval_keeps_running_and_leaves_the_session_as_it_was(spark, tmp_path):
@@ -198,8 +199,3 @@ def test_a_backlog_is_worked_off_in_bounded_micro_batches(spark, tmp_path):
 def test_copies_of_a_hot_row_are_thinned_out_before_any_shuffle(spark):
     copies = spark.range(5_000, numPartitions=2).selectExpr("nullif(least(id, 1), 1) AS value")
     assert sorted_rows(thin_out_copies(copies)) == [(0,), (None,), (None,)]
-
-
-def test_packing_keeps_null_keys_and_null_values(spark):
-    rows = spark.createDataFrame([(None, 1), (None, None), (None, 1), (7, 2)], "key long, value long").coalesce(1)
-    assert {key: set(values) for key, values in pack_values(rows, "value").collect()} == {None: {1, None}, 7: {2}}

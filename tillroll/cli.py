@@ -15,12 +15,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.operators.conform import SchemaViolation
+from tillroll.operators.envelopes import OK
 from tillroll.paths import SharedPath
 from tillroll.plans.cycle import RETRY_PAUSE_SECONDS, run_cycle
+from tillroll.plans.fetch import fetch_and_land
 from tillroll.plans.history import Histories
 from tillroll.plans.ingest import ingest
-from tillroll.plans.publish import publication_summary, publish
+from tillroll.plans.publish import ALL_CARDS, STANDARD_CARDS, publication_summary, publish
+from tillroll.plans.quarantine import repair_lines
 from tillroll.plans.refresh import refresh_from_landing
+from tillroll.plans.validate import validate
 from tillroll.queries.registry import QUERIES
 from tillroll.schemas import WAREHOUSE_TABLES
 from tillroll.session import build_session
@@ -30,7 +34,6 @@ from tillroll.sources.landing import LandingZone, Retirement
 from tillroll.sources.order_api import DEFAULT_POLICY, FetchPolicy, fetch_responses, request_outcomes
 from tillroll.sources.warehouse import InconsistentSnapshot, Warehouse
 from tillroll.streaming import lines, matching, orders, responses
-from tillroll.streaming.runner import LateRowsDropped, await_without_loss
 
 Command = Callable[[SparkSession, Namespace], None]
 
@@ -51,13 +54,24 @@ OPTIONS = {
     "--responses": {"required": True, "help": "Parquet files of fetched responses; may be a glob"},
     "--json": {"action": "store_true", "help": "the responses are a folder with one JSON document per file"},
     "--landing": {"required": True, "help": "root of the landing zone"},
+    "--adopt": {"action": "store_true", "help": "also take files that other tools put in the landing zone"},
+    "--histories": {"required": True, "help": "folder of the lasting histories"},
+    "--urls": {"required": True, "help": "text file with one URL per line"},
+    "--timeout": {"type": float, "default": DEFAULT_POLICY.timeout_seconds, "help": "seconds per call"},
+    "--cards": {
+        "nargs": "+",
+        "choices": ["all", *ALL_CARDS],
+        "default": STANDARD_CARDS,
+        "metavar": "CARD",
+        "help": "the cards to publish, or `all` (default: the twenty standard ones)",
+    },
     "--warehouse": {"required": True, "help": "folder of the warehouse's tables"},
     "--database": {"default": "shop", "help": "the warehouse's name in the catalog (default: %(default)s)"},
     "--retire": {
         "type": Retirement,
         "choices": list(Retirement),
         "default": Retirement.DELETE,
-        "help": "what becomes of the consumed files that this run landed (default: %(default)s)",
+        "help": "what becomes of consumed files; only those that this run landed are deleted (default: %(default)s)",
     },
     "--strict": {"action": "store_true", "help": "fail on a bad row instead of putting it in quarantine"},
     "--pause": {"type": float, "default": RETRY_PAUSE_SECONDS, "help": "seconds before a retry (default: %(default)s)"},
@@ -68,41 +82,61 @@ OPTIONS = {
 
 def fetch_command(spark: SparkSession, args: Namespace) -> None:
     """Call the order service's URLs and store every answer. Reports the URLs that never succeed; fails if none does."""
-    urls = spark.read.text(args.urls).select(F.trim("value").alias("url")).where(F.col("url") != "")
-    policy = FetchPolicy(timeout_seconds=args.timeout, pause_seconds=args.pause)
-    outcomes = request_outcomes(fetch_responses(urls, args.out, policy))
-    succeeded, failed = outcomes.agg(F.count_if("succeeded"), F.count_if(~F.col("succeeded"))).first()
-    if failed:
-        outcomes.where(~F.col("succeeded")).select("url", "calls", "http_status").show(SHOWN_ROWS, truncate=False)
-    print(json.dumps({"succeeded": succeeded, "failed": failed}))
-    if not succeeded:
-        raise SystemExit("tillroll: no request succeeded")
+    outcomes = request_outcomes(fetch_responses(_urls(spark, args), args.out, _policy(args)))
+    _report_requests(outcomes.select("url", "calls", "http_status", "succeeded"))
+
+
+def gather_command(spark: SparkSession, args: Namespace) -> None:
+    """Fetch and ingest in one go, also calling again where a response arrives but cannot be used."""
+    zone, part = LandingZone(spark, args.landing), _part(spark, args.out)
+    outcomes = fetch_and_land(_urls(spark, args), args.out, zone, _policy(args), part=part)
+    _report_requests(outcomes.select("url", "calls", "status", (F.col("status") == OK).alias("succeeded")))
 
 
 def ingest_command(spark: SparkSession, args: Namespace) -> None:
     """Land the orders and lines of fetched responses."""
-    print(json.dumps(ingest(_responses(spark, args), LandingZone(spark, args.landing), _part(spark, args))))
+    print(json.dumps(ingest(_responses(spark, args), LandingZone(spark, args.landing), _part(spark, args.responses))))
 
 
 def refresh_command(spark: SparkSession, args: Namespace) -> None:
-    """Replace the warehouse snapshot with what is pending in the landing zone, and mark that as consumed."""
-    report = refresh_from_landing(LandingZone(spark, args.landing), _warehouse(spark, args), strict=args.strict)
-    print(json.dumps(asdict(report)))
+    """Replace the warehouse snapshot with what is pending in the landing zone, and retire those files."""
+    zone = LandingZone(spark, args.landing, args.adopt)
+    print(json.dumps(asdict(refresh_from_landing(zone, _warehouse(spark, args), args.retire, args.strict))))
+
+
+def repair_command(spark: SparkSession, args: Namespace) -> None:
+    """Fill in missing names and shelves of quarantined lines from the catalog, for the next refresh to load."""
+    load_id = LandingZone(spark, args.landing).next_load_id()
+    repaired = repair_lines(_warehouse(spark, args), tables.read_catalog(spark, args.data), load_id)
+    print(json.dumps({"repaired": repaired}))
+
+
+def validate_command(spark: SparkSession, args: Namespace) -> None:
+    """Check every stored mart against the stored facts, write out the rows that differ, and fail if there are any."""
+    validation = validate(_warehouse(spark, args), args.out)
+    print(json.dumps(validation.fact_rows))
+    marts = validation.summary.collect()
+    for mart in marts:
+        print(json.dumps(mart.asDict()))
+    if not all(mart.consistent for mart in marts):
+        raise InconsistentSnapshot(f"the marts disagree with the facts; see {args.out}")
 
 
 def cycle_command(spark: SparkSession, args: Namespace) -> None:
-    """Ingest and then refresh, with retries."""
+    """Ingest, refresh and optionally publish, with retries."""
     report = run_cycle(
         _responses(spark, args),
-        LandingZone(spark, args.landing),
+        LandingZone(spark, args.landing, args.adopt),
         _warehouse(spark, args),
-        part=_part(spark, args),
+        part=_part(spark, args.responses),
         histories=Histories(spark, args.histories) if args.histories else None,
+        publish_to=args.publish,
+        cards=_cards(args),
         retirement=args.retire,
         strict=args.strict,
         pause_seconds=args.pause,
     )
-    print(json.dumps(asdict(report)))
+    print(json.dumps({"landed": report.landed, "load": asdict(report.load), "published": list(report.published)}))
 
 
 def follow_command(spark: SparkSession, args: Namespace) -> None:
@@ -113,7 +147,7 @@ def follow_command(spark: SparkSession, args: Namespace) -> None:
 
 def publish_command(spark: SparkSession, args: Namespace) -> None:
     """Write every dashboard card from the current snapshot."""
-    publication_summary(publish(_warehouse(spark, args), args.out)).show(SHOWN_ROWS, truncate=False)
+    publication_summary(publish(_warehouse(spark, args), args.out, _cards(args))).show(len(ALL_CARDS), truncate=False)
 
 
 def export_command(spark: SparkSession, args: Namespace) -> None:
@@ -127,31 +161,30 @@ def export_command(spark: SparkSession, args: Namespace) -> None:
 
 def remember_command(spark: SparkSession, args: Namespace) -> None:
     """Add what is pending in the landing zone to the lasting histories. Run it between ingest and refresh."""
-    Histories(spark, args.histories).remember(LandingZone(spark, args.landing).pending())
+    Histories(spark, args.histories).remember(LandingZone(spark, args.landing, args.adopt).pending())
+
+
+def dead_parts_command(spark: SparkSession, args: Namespace) -> None:
+    """List the folders that the histories no longer read, one per line. Nothing is removed."""
+    for folder in Histories(spark, args.histories).dead_parts():
+        print(folder)
 
 
 def stream_command(spark: SparkSession, args: Namespace) -> None:
     """Run one of the streaming jobs, resuming from its saved progress."""
     job, sources = STREAMS[args.job]
-    # Matching needs landing order, which cutting a backlog between files that overlap in time would break.
-    max_bytes = None if job is matching.match_orders_and_lines else tables.MICRO_BATCH_BYTES
-    streams = (tables.stream_table(spark, args.data, name, max_bytes) for name in sources)
-    await_without_loss(spark, job(*streams, args.out, args.every), args.out)
+    job(*(tables.stream_table(spark, args.data, name) for name in sources), args.out, args.every).awaitTermination()
 
 
 def sql_command(spark: SparkSession, args: Namespace) -> None:
-    """Answer a SQL question about the current snapshot."""
+    """Answer a SQL question about the current snapshot, and show or store the result."""
     with _warehouse(spark, args).snapshot():
-        spark.sql(args.statement).show(SHOWN_ROWS, truncate=False)
+        _show_or_store(spark.sql(args.statement), args)
 
 
 def query_command(spark: SparkSession, args: Namespace) -> None:
     """Run a ready-made query over the source tables, and show or store its result."""
-    result = QUERIES[args.name](spark, args.data)
-    if args.out:
-        result.write.parquet(args.out)
-    else:
-        result.show(SHOWN_ROWS, truncate=False)
+    _show_or_store(QUERIES[args.name](spark, args.data), args)
 
 
 def build_parser() -> ArgumentParser:
@@ -167,25 +200,37 @@ def build_parser() -> ArgumentParser:
         return subparser
 
     ingesting, warehouse = ("--responses", "--json", "--landing"), ("--warehouse", "--database")
-    fetch = add("fetch", fetch_command, "--out", "--pause")
-    fetch.add_argument("--urls", required=True, help="text file with one URL per line")
-    fetch.add_argument("--timeout", type=float, default=DEFAULT_POLICY.timeout_seconds, help="seconds per call")
+    fetching = ("--urls", "--out", "--timeout", "--pause")
+    add("fetch", fetch_command, *fetching)
     add("ingest", ingest_command, *ingesting)
-    add("refresh", refresh_command, "--landing", *warehouse, "--strict")
-    cycle = add("cycle", cycle_command, *ingesting, *warehouse, "--retire", "--strict", "--pause")
+    add("gather", gather_command, *fetching, "--landing")
+    add("refresh", refresh_command, "--landing", "--adopt", *warehouse, "--strict").add_argument(
+        "--retire",
+        type=Retirement,
+        choices=[Retirement.ARCHIVE, Retirement.KEEP],
+        default=Retirement.KEEP,
+        help="whether consumed files go to the zone's archive or stay where they are (default: %(default)s)",
+    )
+    add("repair", repair_command, "--data", "--landing", *warehouse)
+    add("validate", validate_command, *warehouse, "--out")
+    cycle = add("cycle", cycle_command, *ingesting, "--adopt", *warehouse, "--retire", "--strict", "--pause", "--cards")
     cycle.add_argument("--histories", help="folder of lasting histories to add the cycle's rows to")
+    cycle.add_argument("--publish", help="folder to publish the dashboard cards to")
     add("follow", follow_command, "--responses", *warehouse, "--every")
-    add("publish", publish_command, *warehouse, "--out")
+    add("publish", publish_command, *warehouse, "--out", "--cards")
     export = add("export", export_command, *warehouse)
     export.add_argument("--url", required=True, help="JDBC address")
     export.add_argument("--properties", type=Path, help="local JSON file of JDBC properties, such as credentials")
     export.add_argument("--connections", type=int, default=JdbcWarehouse.max_connections, help="most open at a time")
-    add("remember", remember_command, "--landing").add_argument("--histories", required=True, help="their folder")
+    add("remember", remember_command, "--landing", "--adopt", "--histories")
+    add("dead-parts", dead_parts_command, "--histories")
     add("stream", stream_command, "--data", "--out", "--every").add_argument("job", choices=STREAMS)
-    add("sql", sql_command, *warehouse).add_argument("statement")
-    query = add("query", query_command, "--data")
+    sql, query = add("sql", sql_command, *warehouse), add("query", query_command, "--data")
+    sql.add_argument("statement")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of those that `list` shows")
-    query.add_argument("--out", help="new folder for the result as Parquet")
+    for asking in (sql, query):
+        asking.add_argument("--out", help="new folder for the whole result as Parquet")
+        asking.add_argument("--rows", type=int, default=SHOWN_ROWS, help="rows to show (default: %(default)s)")
     commands.add_parser("list", help="Show the ready-made queries.").set_defaults(command=None)
     return parser
 
@@ -201,17 +246,46 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("tillroll").setLevel(logging.INFO)
     try:
         args.command(SparkSession.getActiveSession() or build_session(), args)
-    except (SchemaViolation, InconsistentSnapshot, LateRowsDropped) as refusal:
+    except (SchemaViolation, InconsistentSnapshot) as refusal:
         raise SystemExit(f"tillroll: {refusal}") from refusal
 
 
+def _show_or_store(result: DataFrame, args: Namespace) -> None:
+    if args.out:
+        result.write.parquet(args.out)
+    else:
+        result.show(args.rows, truncate=False)
+
+
+def _report_requests(outcomes: DataFrame) -> None:
+    """Print every URL that never `succeeded`, then the totals; fail if none did."""
+    succeeded, failed = outcomes.agg(F.count_if("succeeded"), F.count_if(~F.col("succeeded"))).first()
+    for request in outcomes.where(~F.col("succeeded")).drop("succeeded").toLocalIterator():
+        print(json.dumps(request.asDict()))
+    print(json.dumps({"succeeded": succeeded, "failed": failed}))
+    if not succeeded:
+        raise SystemExit("tillroll: no request succeeded")
+
+
+def _urls(spark: SparkSession, args: Namespace) -> DataFrame:
+    return spark.read.text(args.urls).select(F.trim("value").alias("url")).where(F.col("url") != "")
+
+
+def _policy(args: Namespace) -> FetchPolicy:
+    return FetchPolicy(timeout_seconds=args.timeout, pause_seconds=args.pause)
+
+
+def _cards(args: Namespace) -> Sequence[str]:
+    return ALL_CARDS if "all" in args.cards else args.cards
+
+
 def _responses(spark: SparkSession, args: Namespace) -> DataFrame:
     return (tables.read_json_responses if args.json else tables.read_stored_responses)(spark, args.responses)
 
 
-def _part(spark: SparkSession, args: Namespace) -> str:
+def _part(spark: SparkSession, responses_path: str) -> str:
     """Named after the input, so that a rerun replaces itself but not another fetch of the same half hour."""
-    return hashlib.sha256(SharedPath(spark, args.responses).qualified().encode()).hexdigest()[:16]
+    return hashlib.sha256(SharedPath(spark, responses_path).qualified().encode()).hexdigest()[:16]
 
 
 def _warehouse(spark: SparkSession, args: Namespace) -> Warehouse:

@@ -31,18 +31,18 @@ def passing_rows(rows: DataFrame, table: Table, strict: bool = False) -> DataFra
     """The rows that break no rule, as declared. With `strict`, any other row raises `SchemaViolation` at once."""
     if strict:
         require_conformance(rows, table)
-    return as_declared(rows.where(~_breaks_a_rule(table)), table)
+    return as_declared(rows.where(passes_rules(table)), table)
 
 
 def failing_rows(rows: DataFrame, table: Table) -> DataFrame:
     """The rows that break a rule, unchanged, with the list of their `violations`."""
     found = (F.when(F.expr(condition), description) for description, condition in _violations(table).items())
-    return rows.where(_breaks_a_rule(table)).withColumn("violations", F.array_compact(F.array(*found)))
+    return rows.where(~passes_rules(table)).withColumn("violations", F.array_compact(F.array(*found)))
 
 
 def row_counts(rows: DataFrame, table: Table) -> DataFrame:
     """One row with the `row_count` and the `passing_rows` among them."""
-    return rows.agg(F.count("*").alias("row_count"), F.count_if(~_breaks_a_rule(table)).alias("passing_rows"))
+    return rows.agg(F.count("*").alias("row_count"), F.count_if(passes_rules(table)).alias("passing_rows"))
 
 
 def violation_report(rows: DataFrame, table: Table) -> DataFrame:
@@ -69,9 +69,9 @@ def require_conformance(rows: DataFrame, table: Table) -> None:
         raise SchemaViolation("; ".join(problems))
 
 
-def _breaks_a_rule(table: Table) -> Column:
-    """Never null: wherever a range test is, the column's null test is true."""
-    return F.expr(" OR ".join(_violations(table).values()))
+def passes_rules(table: Table) -> Column:
+    """Whether a row may enter the table. Never null: wherever a range test is, the column's null test is true."""
+    return ~F.expr(" OR ".join(_violations(table).values()))
 
 
 def _violations(table: Table) -> dict[str, str]:

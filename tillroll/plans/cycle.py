@@ -1,10 +1,10 @@
-"""One whole cycle: ingest the fetched responses, then refresh the warehouse from the landing zone."""
+"""One whole cycle: ingest the fetched responses, refresh the warehouse from the landing zone, and publish."""
 
 from __future__ import annotations
 
 import logging
 import time
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from typing import TypeVar
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from tillroll.operators.conform import SchemaViolation
 from tillroll.plans.history import Histories
 from tillroll.plans.ingest import ingest
+from tillroll.plans.publish import STANDARD_CARDS, PublishedCard, publish
 from tillroll.plans.refresh import LoadReport, refresh_from_landing
 from tillroll.sources.landing import LandingZone, Retirement
 from tillroll.sources.warehouse import Warehouse
@@ -27,10 +28,11 @@ RETRY_PAUSE_SECONDS = 120
 
 @dataclass(frozen=True)
 class CycleReport:
-    """The rows landed per folder, and what the load made of everything that was pending."""
+    """The rows landed per folder, what the load made of everything that was pending, and the cards published."""
 
     landed: dict[str, int]
     load: LoadReport
+    published: dict[str, PublishedCard]
 
 
 def run_cycle(
@@ -40,11 +42,13 @@ def run_cycle(
     *,
     part: str | None = None,
     histories: Histories | None = None,
+    publish_to: str | None = None,
+    cards: Collection[str] = STANDARD_CARDS,
     retirement: Retirement = Retirement.DELETE,
     strict: bool = False,
     pause_seconds: float = RETRY_PAUSE_SECONDS,
 ) -> CycleReport:
-    """Ingest, add to the `histories` if given, and load; there is no load after a failed ingest.
+    """Ingest, add to the `histories` if given, load, and publish if asked. A failed stage stops the later ones.
 
     A failed stage is tried again at most twice. Each replaces what its earlier try wrote, so nothing counts twice.
     """
@@ -52,7 +56,10 @@ def run_cycle(
     if histories:
         _with_retries("history", lambda: histories.remember(zone.pending()), pause_seconds)
     load = _with_retries("load", lambda: refresh_from_landing(zone, warehouse, retirement, strict), pause_seconds)
-    return CycleReport(landed, load)
+    if publish_to is None:
+        return CycleReport(landed, load, {})
+    published = _with_retries("publishing", lambda: publish(warehouse, publish_to, cards), pause_seconds)
+    return CycleReport(landed, load, published)
 
 
 def _with_retries(name: str, stage: Callable[[], Result], pause_seconds: float) -> Result:

@@ -2,41 +2,32 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.batches import batch_id_of
 from tillroll.operators.envelopes import decode_responses, flatten_lines, flatten_orders, rejected_responses
 from tillroll.operators.frames import stack
+from tillroll.scratch import Stored, materialize
 from tillroll.sources import landing
 from tillroll.sources.landing import LandingZone
 
 ORIGIN = ("batch_id", "landed_at", "fetch_id")
 
 
-@contextmanager
-def unpacked(responses: DataFrame) -> Iterator[tuple[DataFrame, DataFrame, DataFrame]]:
-    """Yield the orders, the lines and the rejected responses, all from one parse of the bodies.
+def decode_once(responses: DataFrame) -> Stored:
+    """Parse the bodies and store the result on shared storage, from where each output reads only its own columns.
 
     Rows are stamped with the time of their fetch rather than the clock, so a second run gives the same rows.
     """
-    decoded = decode_responses(responses).withColumns(
-        {
-            "batch_id": batch_id_of(F.col("fetched_at")),
-            "landed_at": F.col("fetched_at"),
-            "body": F.when(F.col("orders").isNull(), F.col("body")),
-        }
-    )
-    decoded.persist()
-    try:
-        # Fill the cache first. Writers that start side by side would otherwise each parse the same bodies.
-        decoded.count()
-        yield flatten_orders(decoded, ORIGIN), flatten_lines(decoded, ORIGIN), rejected_responses(decoded)
-    finally:
-        decoded.unpersist()
+    stamps = {"batch_id": batch_id_of(F.col("fetched_at")), "landed_at": F.col("fetched_at")}
+    body_if_rejected = F.when(F.col("orders").isNull(), F.col("body"))
+    return materialize(decode_responses(responses).withColumns(stamps | {"body": body_if_rejected}), "decoded")
+
+
+def unpack(decoded: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The orders, the lines and the rejected responses in what `decode_once` stored."""
+    return flatten_orders(decoded, ORIGIN), flatten_lines(decoded, ORIGIN), rejected_responses(decoded)
 
 
 def ingest(responses: DataFrame, zone: LandingZone, part: str | None = None) -> dict[str, int]:
@@ -45,8 +36,8 @@ def ingest(responses: DataFrame, zone: LandingZone, part: str | None = None) ->
     A response belongs to the half hour in which it was fetched, and running again replaces those batches and no
     others. So pass all responses of a half hour together, or give each set of responses its own `part` name.
     """
-    with unpacked(responses) as (orders, lines, rejected):
-        return zone.land(orders, lines, rejected, part)
+    with decode_once(responses) as decoded:
+        return zone.land(*unpack(decoded), part)
 
 
 def ingest_report(responses: DataFrame, zone: LandingZone) -> DataFrame:

@@ -3,11 +3,11 @@
 from __future__ import annotations
 
 import inspect
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.dashboards import executive, insights, patterns
@@ -24,6 +24,7 @@ DASHBOARDS: dict[str, tuple[Card, ...]] = {
         executive.top_departments,
         executive.department_share_with_others,
         executive.best_selling_products,
+        executive.kpi_mean_product_reorder_rate,
     ),
     "patterns": (
         patterns.orders_by_time_period,
@@ -44,9 +45,27 @@ DASHBOARDS: dict[str, tuple[Card, ...]] = {
         insights.bottom_products,
         insights.product_volume_vs_reorder,
         insights.reorder_vs_new,
+        insights.top_departments_vs_reorder,
+        insights.graded_product_leaderboard,
+        insights.loyalty_profile,
     ),
 }
 
+# The cards that are published only on request, each with the columns that `optional_card_rows` shows of it.
+OPTIONAL_CARDS = {
+    "kpi_mean_product_reorder_rate": {"figure": "avg_reorder_rate"},
+    "top_departments_vs_reorder": {"label": "department", "volume": "total_products", "figure": "reorder_rate_pct"},
+    "graded_product_leaderboard": {
+        "label": "product",
+        "volume": "total_orders",
+        "figure": "reorder_rate_pct",
+        "grade": "reorder_category",
+    },
+    "loyalty_profile": {"label": "loyalty_level", "volume": "product_count", "figure": "avg_order_count"},
+}
+ALL_CARDS = tuple(card.__name__ for cards in DASHBOARDS.values() for card in cards)
+STANDARD_CARDS = tuple(name for name in ALL_CARDS if name not in OPTIONAL_CARDS)
+
 # A card's volume is in the first of these columns that it has.
 VOLUME_COLUMNS = (
     "total_orders",
@@ -72,17 +91,20 @@ def answer(card: Card, tables: Mapping[str, DataFrame]) -> DataFrame:
     return card(**{name: tables[name] for name in inspect.signature(card).parameters if name in tables})
 
 
-def publish(warehouse: Warehouse, folder: str) -> dict[str, PublishedCard]:
-    """Write each card to `<folder>/<dashboard>/<card>` in place of its earlier rows, and return what was written.
+def publish(warehouse: Warehouse, folder: str, cards: Collection[str] = STANDARD_CARDS) -> dict[str, PublishedCard]:
+    """Write the `cards` to `<folder>/<dashboard>/<card>` in place of their earlier rows, and return them.
 
     An unfinished load raises `InconsistentSnapshot` before any card is touched. A load that starts in the meantime
     also makes this fail, but leaves the cards partly replaced; publish again once it has ended.
     """
+    if unknown := sorted(set(cards).difference(ALL_CARDS)):
+        raise ValueError(f"no such cards: {unknown}")
     with warehouse.snapshot() as tables:
         writes = {
             card.__name__: partial(_publish_card, card, tables, dashboard, folder)
-            for dashboard, cards in DASHBOARDS.items()
-            for card in cards
+            for dashboard, own_cards in DASHBOARDS.items()
+            for card in own_cards
+            if card.__name__ in cards
         }
         return run_together(warehouse.spark, writes)
 
@@ -102,6 +124,19 @@ def publication_summary(published: Mapping[str, PublishedCard]) -> DataFrame:
     return summaries.select("dashboard", "card", "row_count", "total")
 
 
+def optional_card_rows(published: Mapping[str, PublishedCard]) -> DataFrame:
+    """The published rows of the four optional cards in one layout, each with its `position` on its card."""
+    # These cards hold at most the 30 rows of the product mart.
+    position = F.row_number().over(Window.partitionBy("card").orderBy("file_name", "row_index"))
+
+    def shown(card: str) -> DataFrame:
+        renamed = (F.col(column).alias(name) for name, column in OPTIONAL_CARDS[card].items())
+        return published[card].rows.select("_metadata.file_name", "_metadata.row_index", *renamed)
+
+    rows = stack({card: shown(card) for card in OPTIONAL_CARDS}, "card")
+    return rows.select("card", position.alias("position"), "label", "volume", "figure", "grade")
+
+
 def _publish_card(card: Card, tables: Mapping[str, DataFrame], dashboard: str, folder: str) -> PublishedCard:
     rows, path = answer(card, tables), f"{folder}/{dashboard}/{card.__name__}"
     rows.write.mode("overwrite").parquet(path)

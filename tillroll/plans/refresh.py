@@ -2,18 +2,18 @@
 
 from __future__ import annotations
 
-import hashlib
 import logging
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
-from tillroll.operators.conform import clean_non_finite, failing_rows, passing_rows
+from tillroll.operators.conform import clean_non_finite, passing_rows
 from tillroll.operators.frames import stack
 from tillroll.operators.marts import all_marts
+from tillroll.plans.quarantine import quarantine_bad_rows, with_repaired_lines
 from tillroll.schemas import MART_TABLES, ORDER_PRODUCTS, ORDERS, WAREHOUSE_TABLES, Table
 from tillroll.session import run_together
 from tillroll.sources.landing import LandingZone, Retirement
@@ -35,12 +35,13 @@ CONTROL_COLUMNS = {
 
 @dataclass(frozen=True)
 class LoadReport:
-    """Row counts of one load, by table name."""
+    """Row counts of one load by table name, and how many of the files it consumed are still in the landing zone."""
 
     load_id: str
     read: dict[str, int]
     quarantined: dict[str, int]
     loaded: dict[str, int]
+    files_left: int = 0
 
 
 def refresh(
@@ -50,17 +51,10 @@ def refresh(
 
     A bad row goes to the warehouse's quarantine, and the other rows of its order stay. With `strict` it raises
     `SchemaViolation` instead. Either way both inputs are checked before any table is touched, so unreadable or
-    refused input leaves the old snapshot in place.
+    refused input leaves the old snapshot in place. A retry must use the same `load_id`, also if its input has grown.
     """
-    facts = {ORDERS: clean_non_finite(orders), ORDER_PRODUCTS: lines}
-    passing = [passing_rows(rows, table, strict) for table, rows in facts.items()]
-    quarantined = run_together(
-        warehouse.spark,
-        {
-            table.name: partial(warehouse.set_aside, table.name, load_id, failing_rows(rows, table))
-            for table, rows in facts.items()
-        },
-    )
+    passing = passing_facts(orders, lines, strict)
+    quarantined = quarantine_bad_rows(orders, lines, warehouse, load_id)
     loaded = store_snapshot(*passing, warehouse, load_id)
     report = LoadReport(load_id, {name: loaded[name] + bad for name, bad in quarantined.items()}, quarantined, loaded)
     log.info("refreshed %s: %s", warehouse.database, report)
@@ -72,11 +66,17 @@ def refresh_from_landing(
 ) -> LoadReport:
     """Refresh from everything pending in the zone, and retire those files once all seven tables are replaced.
 
-    After a failure the files stay pending, and the next call loads them together with whatever has landed since.
+    Lines that were repaired since the last load are loaded too. After a failure all of this stays pending, and the
+    next call loads it together with whatever has landed since.
     """
-    with zone.consuming(retirement) as pending:
-        load_id = hashlib.sha256("\n".join(sorted(pending.files)).encode()).hexdigest()[:16]
-        return refresh(pending.orders, pending.lines, warehouse, load_id, strict)
+    retirement, pending, load_id = Retirement(retirement), zone.pending(), zone.next_load_id()
+    report = refresh(pending.orders, with_repaired_lines(pending.lines, warehouse, load_id), warehouse, load_id, strict)
+    return replace(report, files_left=zone.retire(pending, retirement))
+
+
+def passing_facts(orders: DataFrame, lines: DataFrame, strict: bool = False) -> tuple[DataFrame, DataFrame]:
+    """The orders and the lines that the warehouse accepts."""
+    return passing_rows(clean_non_finite(orders), ORDERS, strict), passing_rows(lines, ORDER_PRODUCTS, strict)
 
 
 def store_snapshot(orders: DataFrame, lines: DataFrame, warehouse: Warehouse, load_id: str) -> dict[str, int]:

@@ -10,8 +10,9 @@ from tillroll.operators import conform
 from tillroll.operators.deliveries import batch_range, rows_per_batch
 from tillroll.operators.frames import stack, union_all
 from tillroll.plans.cycle import run_cycle
-from tillroll.plans.publish import publication_summary, publish
-from tillroll.plans.refresh import control_totals, refresh, store_snapshot
+from tillroll.plans.publish import ALL_CARDS, optional_card_rows, publication_summary, publish
+from tillroll.plans.quarantine import quarantined_lines, repair_lines
+from tillroll.plans.refresh import control_totals, refresh, refresh_from_landing, store_snapshot
 from tillroll.queries import executive, insights, marts, patterns
 from tillroll.queries.ingest import DECODED
 from tillroll.queries.sql import FINITE_GAP, is_missing, is_out_of_range, passes_rules, total
@@ -20,7 +21,7 @@ from tillroll.scratch import materialize, scratch_dir
 from tillroll.sources import landing
 from tillroll.sources.jdbc import embedded_warehouse
 from tillroll.sources.landing import LandingZone
-from tillroll.sources.tables import read_lines, read_orders, read_responses
+from tillroll.sources.tables import read_catalog, read_lines, read_orders, read_responses
 from tillroll.sources.warehouse import scratch_warehouse
 
 LOAD_ID = "all_landed_rows"
@@ -234,3 +235,62 @@ PUBLISH_DASHBOARDS_SQL = "\nUNION ALL ".join(
         ("insights", "reorder_vs_new", "count", insights.REORDER_VS_NEW_SQL),
     )
 )
+
+
+def responses_to_dashboards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the responses all the way to the 24 published cards, and return the rows of the four optional ones."""
+    zone, warehouse = LandingZone(spark, scratch_dir(spark, "landing")), scratch_warehouse(spark)
+    responses, folder = read_responses(spark, data_dir), scratch_dir(spark, "dashboards")
+    report = run_cycle(responses, zone, warehouse, publish_to=folder, cards=ALL_CARDS, pause_seconds=0)
+    return optional_card_rows(report.published)
+
+
+RESPONSES_TO_DASHBOARDS_SQL = f"""{DECODED},
+raw_products AS (SELECT * FROM sent_lines WHERE {passes_rules(ORDER_PRODUCTS)})
+SELECT 'graded_product_leaderboard' AS card, ranking::INT AS position, product AS label, total_orders AS volume,
+       reorder_rate_pct AS figure, reorder_category AS grade
+FROM ({insights.GRADED_PRODUCT_LEADERBOARD_SQL})
+UNION ALL
+SELECT 'kpi_mean_product_reorder_rate', 1, NULL, NULL, avg_reorder_rate, NULL
+FROM ({executive.KPI_MEAN_PRODUCT_REORDER_RATE_SQL})
+UNION ALL
+SELECT 'top_departments_vs_reorder',
+       (row_number() OVER (ORDER BY total_products_ordered DESC, department_id, department))::INT AS place,
+       department, total_products_ordered, reorder_rate, NULL
+FROM ({marts.DEPARTMENT_STATS_SQL}) QUALIFY place <= 10
+UNION ALL
+SELECT 'loyalty_profile', (row_number() OVER (ORDER BY loyalty_level))::INT, loyalty_level, product_count,
+       avg_order_count, NULL
+FROM ({insights.LOYALTY_PROFILE_SQL})"""
+
+
+def replay_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the backlog, repair its refused lines, load them with the newest batch, and say where each line then is."""
+    orders, lines = read_orders(spark, data_dir), read_lines(spark, data_dir)
+    zone, warehouse = LandingZone(spark, scratch_dir(spark, "landing")), scratch_warehouse(spark)
+    is_newest = F.col("batch_id").eqNullSafe(batch_range(lines).last)
+    zone.land(orders.where(~is_newest), lines.where(~is_newest))
+    refresh_from_landing(zone, warehouse)
+    repair_lines(warehouse, read_catalog(spark, data_dir), zone.next_load_id())
+    zone.land(orders.where(is_newest), lines.where(is_newest))
+    refresh_from_landing(zone, warehouse)
+    places = {"warehouse": warehouse.read(ORDER_PRODUCTS), "quarantine": quarantined_lines(warehouse)}
+    return stack(places, "place").select("place", *ORDER_PRODUCTS.schema.names)
+
+
+REPLAY_QUARANTINE_SQL = f"""
+WITH judged AS (
+    SELECT * EXCLUDE (batch_id, landed_at), row_number() OVER () AS line, {passes_rules(ORDER_PRODUCTS)} AS passes,
+           batch_id = max(batch_id) OVER () AS is_newest
+    FROM raw_products),
+mended AS (
+    SELECT line, order_id, l.product_id, coalesce(l.product_name, c.product_name) AS product_name,
+           if(shelved, l.aisle_id, c.aisle_id) AS aisle_id, if(shelved, l.aisle, c.aisle) AS aisle,
+           if(shelved, l.department_id, c.department_id) AS department_id,
+           if(shelved, l.department, c.department) AS department, add_to_cart_order, reordered
+    FROM (SELECT *, aisle_id || aisle || department_id || department IS NOT NULL AS shelved FROM judged) l
+    JOIN product_catalog c ON c.product_id = l.product_id WHERE NOT passes AND NOT is_newest),
+repaired AS (SELECT * FROM mended WHERE {passes_rules(ORDER_PRODUCTS)})
+SELECT if(passes, 'warehouse', 'quarantine') AS place, * EXCLUDE (line, passes, is_newest)
+FROM judged ANTI JOIN repaired USING (line) WHERE is_newest OR NOT passes
+UNION ALL SELECT 'warehouse', * EXCLUDE (line) FROM repaired"""

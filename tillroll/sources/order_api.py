@@ -9,6 +9,7 @@ import time
 import urllib.error
 import urllib.request
 from collections.abc import Callable, Iterable, Iterator
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -27,7 +28,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # The status and body of one call; both are None if nothing answered.
 Reply = tuple[int | None, bytes | None]
-# Given a request row and a timeout, a client makes one call each time its iterator is advanced.
+# Given a request row, which includes its first `attempt`, and a timeout,
+# a client makes one call each time its iterator is advanced.
 Client = Callable[[dict[str, Any], float], Iterator[Reply]]
 
 CALL_SCHEMA = pa.schema(
@@ -47,11 +49,15 @@ BYTES_PER_READ = 2**16
 
 @dataclass(frozen=True)
 class FetchPolicy:
-    """A call fails without an answer in time or with a status of 400 or more, and is then retried after a pause."""
+    """A call fails without an answer in time or with a status of 400 or more, and is then retried after a pause.
+
+    Each task keeps up to `concurrent_calls` calls open, since it would otherwise spend its time waiting.
+    """
 
     timeout_seconds: float = 30
     retries: int = 2
     pause_seconds: float = 120
+    concurrent_calls: int = 8
 
 
 DEFAULT_POLICY = FetchPolicy()
@@ -68,7 +74,11 @@ def http_client(request: dict[str, Any], timeout: float) -> Iterator[Reply]:
 
 
 def fetch_responses(
-    requests: DataFrame, folder: str, policy: FetchPolicy = DEFAULT_POLICY, client: Client = http_client
+    requests: DataFrame,
+    folder: str,
+    policy: FetchPolicy = DEFAULT_POLICY,
+    client: Client = http_client,
+    first_attempt: int = 1,
 ) -> DataFrame:
     """Call every distinct `url` until it succeeds or its retries are used up, and return one row per call.
 
@@ -78,7 +88,8 @@ def fetch_responses(
     spark = requests.sparkSession
     # Waiting for answers, not the size of the list, is the work: use every core however short the list is.
     spread = requests.repartition(spark.sparkContext.defaultParallelism, "url").dropDuplicates(["url"])
-    calls = spread.mapInArrow(partial(_fetch_partition, policy=policy, client=client), CALL_COLUMNS)
+    numbered = spread.withColumn("attempt", F.lit(first_attempt))
+    calls = numbered.mapInArrow(partial(_fetch_partition, policy=policy, client=client), CALL_COLUMNS)
     responses = calls.withColumns(
         {"fetch_id": F.xxhash64("url", "attempt", "fetched_at"), "body": F.col("body").cast("string")}
     )
@@ -117,6 +128,9 @@ def _get(url: str, timeout: float) -> Reply:
             if time.monotonic() > deadline:
                 raise TimeoutError(url)
             body += chunk
+        # A connection that closes early ends these reads as quietly as a complete answer does.
+        if owed := getattr(answer, "length", None):
+            raise http.client.IncompleteRead(bytes(body), owed)
     # A `file:` URL has no status.
     return answer.status or http.HTTPStatus.OK.value, bytes(body)
 
@@ -124,24 +138,34 @@ def _get(url: str, timeout: float) -> Reply:
 def _fetch_partition(
     batches: Iterable[pa.RecordBatch], policy: FetchPolicy, client: Client
 ) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for calls in itertools.batched(_call_all(batch.to_pylist(), policy, client), CALLS_PER_BATCH):
-            yield pa.RecordBatch.from_pylist(list(calls), CALL_SCHEMA)
-
-
-def _call_all(requests: list[dict[str, Any]], policy: FetchPolicy, client: Client) -> Iterator[dict[str, Any]]:
-    """Call all requests, then the failed ones again, so that these share one pause and hold up no others."""
-    waiting = {request["url"]: client(request, policy.timeout_seconds) for request in requests}
-    for attempt in range(1, policy.retries + 2):
-        if waiting and attempt > 1:
-            time.sleep(policy.pause_seconds)
-        calling, waiting = waiting, {}
-        for url, replies in calling.items():
-            fetched_at = datetime.now(UTC).replace(tzinfo=None)
-            reply = next(replies, None)
-            if reply is None:
-                continue
-            status, body = reply
-            yield {"url": url, "attempt": attempt, "fetched_at": fetched_at, "http_status": status, "body": body}
-            if status is None or status >= FIRST_ERROR_STATUS:
-                waiting[url] = replies
+    requests = (request for batch in batches for request in batch.to_pylist())
+    for calls in itertools.batched(call_all(requests, policy, client), CALLS_PER_BATCH):
+        yield pa.RecordBatch.from_pylist(list(calls), CALL_SCHEMA)
+
+
+def call_all(requests: Iterable[dict[str, Any]], policy: FetchPolicy, client: Client) -> Iterator[dict[str, Any]]:
+    """Call all of a task's requests, then the failed ones again, so these share one pause and hold up no others."""
+    waiting = (_calls(request, policy.timeout_seconds, client) for request in requests)
+    with ThreadPoolExecutor(policy.concurrent_calls) as pool:
+        for retry in range(policy.retries + 1):
+            if retry and waiting:
+                time.sleep(policy.pause_seconds)
+            calling, waiting = waiting, []
+            for group in itertools.batched(calling, max(CALLS_PER_BATCH, policy.concurrent_calls)):
+                for calls, call in zip(group, pool.map(next, group, itertools.repeat(None))):
+                    if call is None:
+                        continue
+                    yield call
+                    if call["http_status"] is None or call["http_status"] >= FIRST_ERROR_STATUS:
+                        waiting.append(calls)
+
+
+def _calls(request: dict[str, Any], timeout: float, client: Client) -> Iterator[dict[str, Any]]:
+    """The rows of one request's successive calls, each of which is made only when its row is asked for."""
+    replies = client(request, timeout)
+    for attempt in itertools.count(request["attempt"]):
+        call = {"url": request["url"], "attempt": attempt, "fetched_at": datetime.now(UTC).replace(tzinfo=None)}
+        if (reply := next(replies, None)) is None:
+            return
+        call["http_status"], call["body"] = reply
+        yield call

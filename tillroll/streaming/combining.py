@@ -1,45 +1,25 @@
-"""Combining rows before a stateful operator.
-
-On a stream, `dropDuplicates` and joins shuffle their input as it comes, which would send all copies of a hot row to
-one task. These steps reduce the rows where they are read, a bounded chunk at a time, without a shuffle or any state.
-"""
+"""Combining rows before a stateful operator."""
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql.types import ArrayType, StructType
-
-from tillroll.schemas import columns
 
 BATCHES_PER_CHUNK = 50
 
 
 def thin_out_copies(rows: DataFrame) -> DataFrame:
-    """Drop identical rows within each chunk."""
-    names = rows.columns
-    return _map_chunks(rows, rows.schema, lambda chunk: chunk.group_by(names, use_threads=False).aggregate([]))
-
-
-def pack_values(rows: DataFrame, column: str) -> DataFrame:
-    """Within each chunk, make one row of those that differ only in `column`, which becomes their distinct values."""
-    others = rows.drop(column).schema
-    names = others.names
-
-    def pack(chunk: pa.Table) -> pa.Table:
-        packed = chunk.group_by(names, use_threads=False).aggregate([(column, "distinct", pc.CountOptions("all"))])
-        return packed.rename_columns([*names, column])
-
-    return _map_chunks(rows, columns(*others, **{column: ArrayType(rows.schema[column].dataType)}), pack)
+    """Drop identical rows where they are read, a bounded chunk at a time, without a shuffle or any state.
 
+    On a stream, `dropDuplicates` shuffles its input as it comes, which would send all copies of a hot row to one task.
+    """
+    names = rows.columns
 
-def _map_chunks(rows: DataFrame, schema: StructType, combine: Callable[[pa.Table], pa.Table]) -> DataFrame:
     def over_partition(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in itertools.batched(batches, BATCHES_PER_CHUNK):
-            yield from combine(pa.Table.from_batches(chunk)).to_batches()
+            yield from pa.Table.from_batches(chunk).group_by(names, use_threads=False).aggregate([]).to_batches()
 
-    return rows.mapInArrow(over_partition, schema.toNullable())
+    return rows.mapInArrow(over_partition, rows.schema.toNullable())

@@ -1,47 +1,49 @@
-"""Attaching the shopper to each basket line while orders and lines arrive on separate streams."""
+"""Attaching the shopper to each basket line while orders and lines arrive on separate streams.
+
+Rows wait for their partners in Parquet folders by hour of landing, not in the executors' state store. A micro-batch
+stores its rows there and joins them with the neighbouring hours only. So there is no watermark and no row is ever too
+late, a backlog can be cut anywhere, and a hot order is spread over tasks as in any batch join.
+"""
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillroll.functions.batches import as_instant
-from tillroll.schemas import LONG, TEXT, columns
+from tillroll.functions.batches import as_instant, minutes
+from tillroll.operators.baskets import with_owners
+from tillroll.operators.frames import stack
+from tillroll.paths import SharedPath
+from tillroll.schemas import LONG, TEXT, UTC_TIME, columns
+from tillroll.scratch import counted
 from tillroll.sources.merged import MergedTable
-from tillroll.streaming.combining import pack_values, thin_out_copies
 from tillroll.streaming.runner import start
 
 MATCHES = columns(batch_id=TEXT, order_id=LONG, user_id=LONG, product_id=LONG)
+ARRIVALS = columns(*MATCHES, side=TEXT, landed_at=UTC_TIME)
+WAITING = columns(*ARRIVALS, hour=LONG, micro_batch=LONG)
 
 
 def match_orders_and_lines(
-    orders: DataFrame,
-    lines: DataFrame,
-    folder: str,
-    every: str | None = None,
-    within_minutes: int = 30,
-    disorder: str = "1 minute",
+    orders: DataFrame, lines: DataFrame, folder: str, every: str | None = None, within_minutes: int = 30
 ) -> StreamingQuery:
     """Store a match for every line and order row of one delivery that land at most `within_minutes` apart.
 
-    Either may come first, and one stream may lag the other by any amount. Each must itself be in landing order,
-    give or take `disorder`; that is what lets the job forget the rows whose partner can no longer come.
-    Wait for it with `await_without_loss` to learn if a stream breaks that order.
+    Either may come first, and both streams may be in any order.
     """
-    # Copies of an order would multiply its matches. Lines wait packed, at one state row per basket instead of each.
-    shoppers = thin_out_copies(_arrivals(orders, "order", "user_id")).withWatermark("order_clock", disorder).distinct()
-    baskets = pack_values(_arrivals(lines, "lines", "product_id"), "product_id").withWatermark("lines_clock", disorder)
-    reach = F.expr(f"INTERVAL {within_minutes:d} MINUTES")
-    matches = (
-        shoppers.join(baskets, ["batch_id", "order_id"])
-        .where(F.col("lines_clock").between(F.col("order_clock") - reach, F.col("order_clock") + reach))
-        .where(F.col("lines_at").between(F.col("order_at") - reach, F.col("order_at") + reach))
-        .select("batch_id", "order_id", "user_id", F.explode("product_id").alias("product_id"))
-    )
-    table = matches_table(orders.sparkSession, folder)
-    writer = matches.writeStream.foreachBatch(lambda found, _: table.merge(found))
-    return start(orders.sparkSession, writer, folder, every)
+    spark = orders.sparkSession
+    table = matches_table(spark, folder)
+
+    def match(arrived: DataFrame, micro_batch: int) -> None:
+        if hours := _store(arrived, f"{folder}/waiting", micro_batch):
+            nearby = _around(spark, f"{folder}/waiting", hours, math.ceil(within_minutes / 60))
+            table.merge(_new_matches(nearby, micro_batch, within_minutes))
+
+    arrivals = stack({"order": orders, "line": lines}, "side").where(F.col("order_id").isNotNull())
+    return start(spark, arrivals.select(ARRIVALS.names).writeStream.foreachBatch(match), folder, every)
 
 
 def matches_table(spark: SparkSession, folder: str) -> MergedTable:
@@ -49,8 +51,34 @@ def matches_table(spark: SparkSession, folder: str) -> MergedTable:
     return MergedTable(spark, f"{folder}/table", MATCHES, MATCHES.names, lambda matches: matches.distinct())
 
 
-def _arrivals(rows: DataFrame, side: str, payload: str) -> DataFrame:
-    """`<side>_at` is the landing time. `<side>_clock` is the same, but kept above the watermark's start in 1970."""
-    landed_at = as_instant(F.col("landed_at"))
-    times = landed_at.alias(f"{side}_at"), F.greatest(landed_at, F.timestamp_seconds(F.lit(1))).alias(f"{side}_clock")
-    return rows.where(F.col("order_id").isNotNull()).select("batch_id", "order_id", *times, payload)
+def _store(arrived: DataFrame, folder: str, micro_batch: int) -> list[int]:
+    """Store the distinct rows in place of those of an earlier try, and return the hours in which they landed."""
+    hour = F.floor(F.unix_seconds(as_instant(F.col("landed_at"))) / 3600)
+    stamped = arrived.distinct().withColumns({"hour": hour, "micro_batch": F.lit(micro_batch)})
+    rows, observation = counted(stamped.hint("rebalance", "hour"), hours=F.collect_set("hour"))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    writer.partitionBy("hour", "micro_batch").parquet(folder)
+    return observation.get["hours"]
+
+
+def _around(spark: SparkSession, folder: str, hours: list[int], reach: int) -> DataFrame:
+    """The stored rows of the hours within `reach` of the given ones. No other folder is even listed."""
+    wanted = sorted({f"{folder}/hour={hour + step}" for hour in hours for step in range(-reach, reach + 1)})
+    present = (path for path in wanted if SharedPath(spark, path).exists())
+    return spark.read.schema(WAITING).option("basePath", folder).parquet(*present)
+
+
+def _new_matches(rows: DataFrame, micro_batch: int, within_minutes: int) -> DataFrame:
+    """The matches of which at least one row came with this micro-batch."""
+
+    def side(name: str, payload: str) -> DataFrame:
+        stamps = (F.col(stamp).alias(f"{name}_{stamp}") for stamp in ("batch_id", "landed_at", "micro_batch"))
+        return rows.where(F.col("side") == name).select("order_id", payload, *stamps)
+
+    return (
+        with_owners(side("line", "product_id"), side("order", "user_id"))
+        .where(F.col("line_batch_id") == F.col("order_batch_id"))
+        .where(F.abs(F.col("line_landed_at") - F.col("order_landed_at")) <= minutes(within_minutes))
+        .where(F.greatest("line_micro_batch", "order_micro_batch") == micro_batch)
+        .withColumnRenamed("order_batch_id", "batch_id")
+    )

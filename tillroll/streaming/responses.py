@@ -8,8 +8,9 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.frames import stack, union_all
-from tillroll.plans.ingest import ingest, unpacked
-from tillroll.plans.refresh import refresh
+from tillroll.plans.ingest import decode_once, ingest, unpack
+from tillroll.plans.quarantine import quarantine_bad_rows
+from tillroll.plans.refresh import passing_facts, store_snapshot
 from tillroll.sources import landing
 from tillroll.sources.landing import LandingZone
 from tillroll.sources.tables import spread_responses
@@ -57,10 +58,14 @@ def refresh_on_arrival(responses: DataFrame, warehouse: Warehouse, every: str |
             return
         if every:
             this_run.clear()
-        this_run.append(arrived)
         load_id = f"stream_{micro_batch}"
-        with unpacked(spread_responses(union_all(*this_run))) as (orders, lines, rejected):
+        this_run.append(arrived.withColumn("load_id", F.lit(load_id)))
+        with decode_once(spread_responses(union_all(*this_run))) as decoded:
+            # Each micro-batch sets aside only its own refusals, so that none is on record twice.
+            own_orders, own_lines, rejected = unpack(decoded.where(F.col("load_id") == load_id).drop("load_id"))
             warehouse.set_aside("responses", load_id, rejected)
-            refresh(orders, lines, warehouse, load_id)
+            quarantine_bad_rows(own_orders, own_lines, warehouse, load_id)
+            orders, lines, _ = unpack(decoded)
+            store_snapshot(*passing_facts(orders, lines), warehouse, load_id)
 
     return start(responses.sparkSession, responses.writeStream.foreachBatch(load), warehouse.location, every)

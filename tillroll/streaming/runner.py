@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from tillroll.paths import SharedPath
 from tillroll.schemas import LONG, columns
 from tillroll.sources.merged import MergedTable
 
@@ -26,38 +25,15 @@ STATE_SETTINGS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-LOSS_CHECK_SECONDS = 10
-
-
-class LateRowsDropped(RuntimeError):
-    """A stream's input broke the order that its watermark relies on, so its result is incomplete."""
 
 
 def start(spark: SparkSession, writer: DataStreamWriter, folder: str, every: str | None) -> StreamingQuery:
     """Start a stream, or resume it from the progress saved in `folder`."""
-    if (note := _loss_note(spark, folder)).exists():
-        raise LateRowsDropped(note.read_text())
     writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_settings(spark):
         return writer.option("checkpointLocation", f"{folder}/checkpoint").start()
 
 
-def await_without_loss(spark: SparkSession, query: StreamingQuery, folder: str) -> None:
-    """Wait for a stream to end. Spark drops rows behind a watermark silently; this stops the stream and says so.
-
-    The loss is noted in the job's folder, so that a plain retry cannot pass off the incomplete result as whole.
-    """
-    ended = False
-    while not ended:
-        ended = query.awaitTermination(LOSS_CHECK_SECONDS)
-        operators = (operator for progress in query.recentProgress for operator in progress.stateOperators)
-        if any(operator.numRowsDroppedByWatermark for operator in operators):
-            query.stop()
-            message = "rows came too far out of order and were dropped; rerun the job in a new folder"
-            _loss_note(spark, folder).write_text(message)
-            raise LateRowsDropped(message)
-
-
 @dataclass(frozen=True)
 class UpsertSink:
     """A stored table that holds the latest row per `key` of a streaming aggregation."""
@@ -88,10 +64,6 @@ class UpsertSink:
         return latest.select(*self.key, "values.*")
 
 
-def _loss_note(spark: SparkSession, folder: str) -> SharedPath:
-    return SharedPath(spark, folder) / "INCOMPLETE.txt"
-
-
 @contextmanager
 def _state_settings(spark: SparkSession) -> Iterator[None]:
     """Apply those of `STATE_SETTINGS` that the session leaves open. A stream copies the settings as it starts."""
