@@ -17,6 +17,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -32,7 +33,9 @@ MAX_DOCUMENTS_PER_CLASS = 20_000
 MAX_TERMS = 50_000
 MAX_BIGRAMS = 1_000_000
 MAX_TERM_LENGTH = 64
-STEM_LENGTH = 5
+STEM_LENGTH, STEM_MARK = 5, "*"
+# Toxic texts must use a term this many times as often. A smaller difference may be one of language or topic.
+MIN_LIFT = 5
 FOLDS = 3
 COPY_SHINGLE_WORDS = 5
 # The ratio per word beyond which the calibration counts only its order of magnitude.
@@ -51,7 +54,7 @@ class Vocabulary:
     def bigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The code of the bigram that ends in each word, and each text's bounds in them."""
         words, token_of = Words.split(plain(texts)), self._tokens.get
-        distinct = (token_of(word) or token_of(_stem(word), SHARED) for word in words.distinct)
+        distinct = (token_of(word) or token_of(word[:STEM_LENGTH] + STEM_MARK, SHARED) for word in words.distinct)
         tokens = np.fromiter(distinct, np.int64)[words.codes]
         previous = np.concatenate([[START], tokens])
         previous[words.bounds] = START
@@ -113,9 +116,14 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_per_class: int = MAX_DO
     fitted = run_together(docs.sparkSession, {"all": partial(_fit_models, sample.frame), **fits})
     sample.discard()
     models = fitted.pop("all")
-    unseen = pa.concat_tables(fitted.values())
-    class_sizes = verdicts.select(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
-    return ToxicityModel(models, *_calibrate(unseen["ratio"].to_numpy(), unseen["toxic"].to_numpy(), *class_sizes))
+    unseen = pa.concat_tables(fitted.values()).filter(~pc.field("ratio").is_nan())
+    n_ordinary, n_toxic = verdicts.select(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
+    if len(unseen["toxic"].unique()) < 2:
+        return ToxicityModel(models, 0.0, math.log((n_toxic + 1) / (n_ordinary + 3)))
+    slope, intercept = _calibrate(unseen["ratio"].to_numpy(), unseen["toxic"].to_numpy())
+    # The odds are shifted back by as much as the bound thinned out one class more than the other.
+    thinning = max(n_toxic, max_per_class) / max(n_ordinary, max_per_class)
+    return ToxicityModel(models, slope, intercept + math.log(thinning))
 
 
 def _training_sample(docs: DataFrame, verdicts: DataFrame, max_per_class: int) -> Stored:
@@ -159,32 +167,33 @@ def _fit_models(sample: DataFrame) -> LanguageModels:
 
 
 def _telling_terms(sample: DataFrame) -> list[str]:
-    """The words and stems whose documents are split between the classes more unevenly than chance would explain."""
-    n_ordinary, n_toxic = sample.select(F.count_if(~F.col("toxic")), F.count_if("toxic")).first()
-    if not (n_ordinary and n_toxic):
-        return []
+    """The words and stems that toxic texts use far more often, beyond chance. A word counts once per document."""
 
     def count_documents(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for texts, is_toxic in _labelled_slices(batches):
             words = Words.split(plain(texts))
-            for terms in (words.distinct, list(map(_stem, words.distinct))):
-                coded = pa.array(terms, pa.string()).dictionary_encode()
-                once_each, bounds = as_sets(coded.indices.to_numpy()[words.codes], words.bounds)
-                yield _class_counts(coded.dictionary, once_each, is_toxic[owners_of(bounds)])
-
-    def surprise(name: str, class_size: int) -> Column:
-        expected = (F.col("ordinary") + F.col("toxic")) * (class_size / (n_ordinary + n_toxic))
-        return F.when(F.col(name) > 0, F.col(name) * F.log(F.col(name) / expected)).otherwise(0)
-
-    counts = _summed(sample.mapInArrow(count_documents, "key string, ordinary long, toxic long"))
-    evidence = surprise("ordinary", n_ordinary) + surprise("toxic", n_toxic)
-    # A larger sample has more terms that stand out by chance, so the bar rises with it.
-    telling = counts.where((evidence >= math.log(n_ordinary + n_toxic)) & (F.length("key") <= MAX_TERM_LENGTH))
-    return [row.key for row in telling.orderBy(F.desc(evidence), "key").limit(MAX_TERMS).collect()]
-
-
-def _stem(word: str) -> str:
-    return f"{word[:STEM_LENGTH]}*"
+            once_each, bounds = as_sets(words.codes, words.bounds)
+            yield _class_counts(pa.array(words.distinct, pa.string()), once_each, is_toxic[owners_of(bounds)])
+
+    counted = _summed(sample.mapInArrow(count_documents, "key string, ordinary long, toxic long"))
+    stored = materialize(counted, "word-counts", ordinary=F.sum("ordinary"), toxic=F.sum("toxic"))
+    n_ordinary, n_toxic = stored.metrics["ordinary"], stored.metrics["toxic"]
+    ordinary, toxic = F.col("ordinary"), F.col("toxic")
+
+    def surprise(uses: Column, class_size: int) -> Column:
+        expected = (ordinary + toxic) * (class_size / (n_ordinary + n_toxic))
+        return F.when(uses > 0, uses * F.log(uses / expected)).otherwise(0)
+
+    with stored as words:
+        if not (n_ordinary and n_toxic):
+            return []
+        stems = _summed(words.withColumn("key", F.concat(F.left("key", F.lit(STEM_LENGTH)), F.lit(STEM_MARK))))
+        evidence = surprise(ordinary, n_ordinary) + surprise(toxic, n_toxic)
+        # A larger sample has more terms that stand out by chance, so the bar rises with it.
+        is_beyond_chance = evidence >= math.log(n_ordinary + n_toxic)
+        is_telling = is_beyond_chance & (toxic / n_toxic >= MIN_LIFT * ordinary / n_ordinary)
+        telling = words.union(stems).where(is_telling & (F.length("key") <= MAX_TERM_LENGTH))
+        return [row.key for row in telling.orderBy(F.desc(evidence), "key").limit(MAX_TERMS).collect()]
 
 
 def _labelled_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray]]:
@@ -202,14 +211,9 @@ def _summed(counts: DataFrame) -> DataFrame:
     return counts.groupBy("key").agg(F.sum("ordinary").alias("ordinary"), F.sum("toxic").alias("toxic"))
 
 
-def _calibrate(ratios: np.ndarray, is_toxic: np.ndarray, n_ordinary: int, n_toxic: int) -> tuple[float, float]:
-    """Slope and intercept by Platt's method, shifted from the sample's mix of classes to that of all labels."""
-    has_words = ~np.isnan(ratios)
-    features, is_toxic = _feature(ratios[has_words]), is_toxic[has_words]
-    toxic, ordinary = int(is_toxic.sum()), int((~is_toxic).sum())
-    log_odds = math.log((n_toxic + 1) / (n_ordinary + 3))
-    if not (toxic and ordinary):
-        return 0.0, log_odds
+def _calibrate(ratios: np.ndarray, is_toxic: np.ndarray) -> tuple[float, float]:
+    """Slope and intercept by Platt's method, whose smoothed targets keep them finite if the classes are separable."""
+    features, toxic, ordinary = _feature(ratios), is_toxic.sum(), (~is_toxic).sum()
     targets = np.where(is_toxic, (toxic + 1) / (toxic + 2), 1 / (ordinary + 2))
     design, weights = np.column_stack([features, np.ones(len(features))]), np.zeros(2)
     while True:
@@ -217,7 +221,7 @@ def _calibrate(ratios: np.ndarray, is_toxic: np.ndarray, n_ordinary: int, n_toxi
         gradient = design.T @ (fitted - targets)
         step = np.linalg.lstsq(design.T @ (design * (fitted * (1 - fitted))[:, None]), gradient, rcond=None)[0]
         if step @ gradient < 1e-9:
-            return float(weights[0]), float(weights[1]) + math.log(n_toxic * ordinary / (n_ordinary * toxic))
+            return float(weights[0]), float(weights[1])
         # Newton's step, shortened so that no log-odds move by more than 1, within which it always improves the fit.
         weights -= step / max(1, np.abs(design @ step).max())
 
