@@ -46,5 +46,5 @@ def test_every_stage_takes_effect_on_what_the_last_one_kept(spark, tmp_path):
 def test_an_empty_table_passes_through_all_stages(spark, tmp_path):
     table(spark, [], SCHEMA).write.parquet(str(tmp_path / "documents.parquet"))
     result = corpus_pipeline.run(spark, str(tmp_path))
-    assert result.columns == ["doc_id", "lang", "source", "n_chars", "ids", "n_tokens"]
+    assert result.columns == ["doc_id", "lang", "source", "n_chars", "training_order", "ids", "n_tokens"]
     assert result.collect() == []
