@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Replace each text by its byte-level BPE `ids` and their number, `n_tokens`."""
-    encoded = bpe.encode(docs, vocabulary_path(BYTE_RANKS)).drop("text")
+    """Replace each text by its byte-level BPE `ids` and `n_tokens`, and note each row's `training_order`."""
+    encoded = bpe.encode(mixing.with_training_order(docs), vocabulary_path(BYTE_RANKS)).drop("text")
     return encoded.withColumn("n_tokens", F.size("ids").cast("long"))
 
 
