@@ -38,7 +38,7 @@ def test_a_reworded_notice_matches_but_half_a_notice_does_not():
 
 
 def test_neighbouring_notices_are_each_reported_at_their_code_points():
-    text = "Über 🙂 “Released under the MIT License”. Licensed under the Apache License, Version 2.0. All rights reserved"
+    text = "Ü 🙂 “Released under the MIT License”. Licensed under the Apache License, Version 2.0. All rights reserved"
     assert [(name, text[start:end]) for name, start, end, _ in INDEX.find(pa.array([text]))[0]] == [
         ("MIT", "Released under the MIT License"),
         ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),

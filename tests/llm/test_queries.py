@@ -19,6 +19,7 @@ from tests.llm.test_embedding_dedup import clustered
 from tests.llm.test_quality import measured
 from tests.llm.test_token_shards import WORD_BPE, expected_ids
 from tillroll.llm import queries
+from tillroll.llm.__main__ import main
 
 
 @pytest.fixture(scope="module")
@@ -125,3 +126,8 @@ def test_quality_verdicts_agree_with_the_labels(spark, sample_dir, docs, labels)
     assert not any(row.kept and row.base_failed for row in verdicts)
     judged = [row for row in verdicts if row.doc_id in labels and row.n_words >= 50]
     assert np.mean([row.kept == labels[row.doc_id]["quality"] for row in judged]) > 0.98
+
+
+def test_a_report_runs_from_the_command_line(spark, sample_dir, docs, tmp_path):
+    main(["quality_verdicts", "--data", sample_dir, "--out", str(tmp_path / "verdicts")])
+    assert spark.read.parquet(str(tmp_path / "verdicts")).count() == len(docs)
