@@ -30,7 +30,7 @@ from tillroll.llm.sketches import Banding, as_sets, fast_sketches
 from tillroll.llm.words import ascii_shingles
 from tillroll.operators.frames import shuffle_partitions, union_all
 from tillroll.operators.graphs import connected_components
-from tillroll.operators.joins import join_skewed
+from tillroll.operators.joins import join_skewed, prefiltered
 from tillroll.scratch import materialize
 
 THRESHOLD = 0.8
@@ -128,7 +128,8 @@ def _verified_links(neighbours: DataFrame, texts: DataFrame, width: int, similar
         elements, bounds = as_sets(*ascii_shingles(batch, width))
         return [as_lists(elements.view(np.int64), bounds)]
 
-    filled = with_computed(join_skewed(seats, texts, "doc_id"), "text", "shingles array<long>", shingle).drop("text")
+    with_texts = join_skewed(seats, prefiltered(texts, neighbours, "doc_id"), "doc_id")
+    filled = with_computed(with_texts, "text", "shingles array<long>", shingle).drop("text")
     is_split = F.col("blocks") > 1
     linked = _link_within(filled, ["block"], similarity).withColumn("shingles", F.when(is_split, F.col("shingles")))
     verified = materialize(linked, "verified-blocks", loose=F.count_if(is_split & ~F.col("anchored")))
