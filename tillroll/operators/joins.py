@@ -55,16 +55,16 @@ def join_skewed(
     return spread.join(copied, [on, "_salt"], how).drop("_salt")
 
 
-def prefiltered(rows: DataFrame, wanted: DataFrame, on: str) -> DataFrame:
+def prefiltered(rows: DataFrame, wanted: DataFrame, on: str, how: str = "semi") -> DataFrame:
     """All rows whose integer key is among the `wanted`, and some others, to spare wide rows a needless shuffle.
 
     The wanted keys are folded into a bitmap of at most `MAX_BROADCAST_ENTRIES` words, which is broadcast. More keys
-    only make it let more rows pass, so a real join has to follow.
+    only make it let more rows pass, so a real join has to follow. With `how` as 'anti', the result is all other rows.
     """
     word = F.pmod(F.xxhash64(F.shiftright(F.col(on).cast("long"), 6)), F.lit(MAX_BROADCAST_ENTRIES))
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(on, F.lit(64)).cast("int"))
     bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
-    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), "semi")
+    return rows.join(F.broadcast(bitmap), (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0), how)
 
 
 def join_in_tiles(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
