@@ -79,11 +79,15 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = THRESHOLD, width: i
 
     Of rows that share a `doc_id`, only the one whose text sorts first stays. All rows with a null `doc_id` stay.
     """
-    kept = find_near_duplicates(docs, threshold, width).where("kept").select("doc_id")
+    verdicts = find_near_duplicates(docs, threshold, width).where(F.col("doc_id").isNotNull())
+    per_id = verdicts.groupBy("doc_id").agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
+    losing = materialize(per_id.where(~F.col("kept") | (F.col("rows") > 1)), "losing-ids").frame
+    # Only the rows whose id may lose a row are shuffled; all others go straight from the scan to the result.
     rows = packed(docs, F.col("doc_id").cast("long").alias("doc_id"))
+    doubtful, safe = (prefiltered(rows, losing, "doc_id", how) for how in ("semi", "anti"))
     repeat = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.asc_nulls_last("row.text")))
-    firsts = rows.join(kept, "doc_id", "semi").withColumn("repeat", repeat).where(F.col("repeat") == 1)
-    return unpacked(firsts).union(docs.where(F.col("doc_id").isNull()))
+    staying = doubtful.join(losing.where(~F.col("kept")), "doc_id", "anti").withColumn("repeat", repeat)
+    return unpacked(safe).union(unpacked(staying.where(F.col("repeat") == 1)))
 
 
 def _sketched(texts: DataFrame, width: int, banding: Banding) -> DataFrame:
