@@ -12,8 +12,10 @@ from __future__ import annotations
 
 import base64
 import math
+import string
+from collections import defaultdict
 from collections.abc import Mapping
-from functools import cached_property, lru_cache
+from functools import cached_property
 from itertools import pairwise
 
 import ahocorasick
@@ -29,10 +31,16 @@ from tillroll.llm.words import WordEncoder, Words
 
 # The pattern that cuts a text into the pieces which are merged separately, as published with the rank files.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-REMEMBERED_PAIRS = 2**17
+REMEMBERED_PAIRS = 2**19
+NO_TOKEN = -1
+
+# A token's length and rank, and the same for the longest token that it begins with.
+type Match = tuple[int, int, Match | None]
 
 # The bytes with which a Unicode white-space character can begin in UTF-8.
 _MAY_BEGIN_SPACE = np.isin(np.arange(256), [0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0xC2, 0xE1, 0xE2, 0xE3])
+_IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
+_IS_PUNCTUATION = np.isin(np.arange(256), list(string.punctuation.encode()))
 
 
 def encode(docs: DataFrame, ranks_path: str) -> DataFrame:
@@ -82,11 +90,13 @@ class Codec:
         self._ranks = ranks
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """A space before anything but white space always starts a piece, so the texts are first cut there."""
+        """The texts are first cut where a piece always starts: at a word's space, and at a mark after a letter."""
         content, bounds = bytes_of(texts)
         is_cut = np.zeros(len(content) + 1, bool)
         spaces = np.flatnonzero(content[:-1] == ord(" "))
         is_cut[spaces[~_MAY_BEGIN_SPACE[content[spaces + 1]]]] = True
+        before_marks = np.flatnonzero(_IS_PUNCTUATION[content[1:]])
+        is_cut[before_marks[_IS_LETTER[content[before_marks]]] + 1] = True
         is_cut[bounds] = True
         cuts = np.flatnonzero(is_cut)
         return self._encode_words(Words.of(as_strings(content, cuts), np.searchsorted(cuts, bounds)))
@@ -115,37 +125,45 @@ class BacktrackingEncoder:
 
     def __init__(self, ranks: Mapping[bytes, int]) -> None:
         self._ranks = {token.decode("latin-1"): rank for token, rank in ranks.items() if token}
+        self._tokens = {rank: token for token, rank in self._ranks.items()} | {NO_TOKEN: ""}
         self._automaton = ahocorasick.Automaton()
-        for token in self._ranks:
-            self._automaton.add_word(token, token)
+        matches: dict[str, Match] = {}
+        for token in sorted(self._ranks, key=len):
+            prefixes = (matches.get(token[:end]) for end in range(len(token) - 1, 0, -1))
+            matches[token] = len(token), self._ranks[token], next(filter(None, prefixes), None)
+            self._automaton.add_word(token, matches[token])
         self._automaton.make_automaton()
-        self._shorter = {token: self._longest_prefix(token) for token in self._ranks}
-        self._compatible = lru_cache(REMEMBERED_PAIRS)(self._merges_into)
+        self._compatible: defaultdict[int, dict[int, bool]] = defaultdict(dict)
+        self._pairs = 0
 
     def encode(self, content: bytes) -> list[int]:
         piece = content.decode("latin-1")
         if piece in self._ranks:
             return [self._ranks[piece]]
-        longest = [""] * (len(piece) + 1)
+        # Per place, the longest match that has not failed there yet. None marks a dead end.
+        untried: list[Match | None] = [None] * len(piece)
         for last, match in self._automaton.iter(piece):
-            longest[last + 1 - len(match)] = match
-
-        tokens: list[str] = []
-        dead_end = bytearray(len(piece) + 1)
-        place, token = 0, longest[0]
-        while token:
-            end = place + len(token)
-            if not dead_end[end] and self._compatible(*tokens[-1:], token):
-                tokens.append(token)
-                place, token = end, longest[end]
-            elif not (token := self._shorter[token]):
-                dead_end[place] = True
-                token = tokens.pop()
-                place -= len(token)
-        return [self._ranks[token] for token in tokens]
-
-    def _longest_prefix(self, token: str) -> str:
-        return next((token[:end] for end in range(len(token) - 1, 0, -1) if token[:end] in self._ranks), "")
+            untried[last + 1 - match[0]] = match
+
+        ids, place, end = [NO_TOKEN], 0, len(piece)
+        while place < end:
+            if untried[place] is None:
+                place -= len(self._tokens[ids.pop()])
+                continue
+            length, rank, untried[place] = untried[place]
+            fits = self._compatible[ids[-1]].get(rank)
+            if fits or fits is None and self._learn(ids[-1], rank):
+                ids.append(rank)
+                place += length
+        return ids[1:]
+
+    def _learn(self, left: int, right: int) -> bool:
+        self._pairs += 1
+        if self._pairs % REMEMBERED_PAIRS == 0:
+            self._compatible.clear()
+        tokens = filter(None, (self._tokens[left], self._tokens[right]))
+        fits = self._compatible[left][right] = self._merges_into(*tokens)
+        return fits
 
     def _merges_into(self, *tokens: str) -> bool:
         """Whether merging the bytes of these tokens, lowest rank and then leftmost first, ends in the same tokens."""

@@ -74,26 +74,36 @@ def plain(texts: pa.Array) -> pa.Array:
 
 
 class WordEncoder:
-    """Turns words into token ids with `encode`, and remembers the results within a fixed amount of memory."""
+    """Turns words into token ids with `encode`, and remembers the results within a fixed amount of memory.
 
-    MAX_BYTES = 96 * 2**20
+    Most new words never come again. So they are kept apart until they do, and cannot push out the common ones.
+    """
+
+    MAX_BYTES = 128 * 2**20
     ENTRY_BYTES = 130
 
     def __init__(self, encode: Callable[[str], Iterable[int]]) -> None:
         self._encode = encode
-        self._known: dict[str, bytes] = {}
-        self._bytes = 0
+        self._common: dict[str, bytes] = {}
+        self._new: dict[str, bytes] = {}
+        self._common_bytes = self._all_bytes = 0
 
     def __call__(self, words: Words) -> pa.ListArray:
         """The ids of each text: those of its words, end to end."""
-        if self._bytes > self.MAX_BYTES:
-            self._known, self._bytes = {}, 0
-        found = zip(words.distinct, map(self._known.get, words.distinct))
+        if self._all_bytes > self.MAX_BYTES:
+            self._new, self._all_bytes = {}, self._common_bytes
+            if self._common_bytes > 0.75 * self.MAX_BYTES:
+                self._new, self._common, self._common_bytes = self._common, {}, 0
+        found = zip(words.distinct, map(self._common.get, words.distinct))
         encoded = pa.array([self._learn(word) if ids is None else ids for word, ids in found], pa.large_binary())
         content, bounds = bytes_of(encoded.take(words.codes))
         return as_lists(content.view(np.int32), bounds[words.bounds] // 4)
 
     def _learn(self, word: str) -> bytes:
-        ids = self._known[word] = array("i", self._encode(word)).tobytes()
-        self._bytes += self.ENTRY_BYTES + len(word) + len(ids)
+        if (ids := self._new.pop(word, None)) is None:
+            ids = self._new[word] = array("i", self._encode(word)).tobytes()
+            self._all_bytes += self.ENTRY_BYTES + len(word) + len(ids)
+        else:
+            self._common[word] = ids
+            self._common_bytes += self.ENTRY_BYTES + len(word) + len(ids)
         return ids
