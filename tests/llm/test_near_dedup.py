@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 from collections import Counter
 from itertools import combinations
+from unittest import mock
 
 import numpy as np
 import pytest
@@ -73,6 +74,17 @@ def test_no_link_is_lost_in_groups_of_many_blocks(spark, monkeypatch, percent):
     assert 20 < sum(kept for *_, kept in assert_finds_all_groups(spark, texts, percent)) < 300
 
 
+def test_two_large_groups_nearby_and_a_common_passage_need_no_tiles(spark):
+    passage = prose(160, 1)
+    groups = [f"{prose(20, seed)} {passage} copy{n}" for seed in (2, 3) for n in range(1_500)]
+    texts = [*groups, *(f"{passage} {prose(40, seed)}" for seed in range(10, 1_010))]
+    with mock.patch.object(near_dedup, "_link_within", wraps=near_dedup._link_within) as verifications:
+        found = find_near_duplicates(documents(spark, enumerate(texts)), 0.85).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == [0] * 1_500 + [1_500] * 1_500 + list(range(3_000, 4_000))
+    _, in_tiles = verifications.call_args_list
+    assert in_tiles.args[0].count() == 0
+
+
 def test_one_row_of_each_group_stays_with_all_its_columns(spark):
     text = prose(100, 1)
     rows = [(2, text), (2, text), (5, f"{text} more"), (None, text), (None, text), (7, None), (8, None)]

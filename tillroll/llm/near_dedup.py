@@ -7,9 +7,9 @@ No step lists the pairs of a bucket, and no bucket is capped:
    candidate pair lies in at least one, and a group of near copies is moved about once instead of once per band.
 3. A neighbourhood is cut into blocks of bounded size that each include the pivot. A block is verified on the full sets
    and returns a spanning forest. This settles all small groups, and every large one that hangs on its pivot.
-4. In a neighbourhood of several blocks, the members that did not reach the pivot meet all the others, tile by tile.
-   Before that, an exact bound removes those with too many shingles of their own to be linked with anyone, which is
-   what documents that merely share a passage look like.
+4. Where a neighbourhood of several blocks is still in pieces, an exact bound removes the members that share too few
+   shingles with the other pieces to be linked with them: documents with a common passage, or a second large group
+   nearby. Those that remain outside the largest piece meet all that remain, tile by tile.
 """
 
 from __future__ import annotations
@@ -122,7 +122,8 @@ def _neighbourhoods(sets: DataFrame) -> DataFrame:
 
 def _verified_links(neighbours: DataFrame, texts: DataFrame, width: int, similarity: Fraction) -> DataFrame:
     """Links from a lesser `root` to a `doc_id` that connect exactly what the true links in the neighbourhoods do."""
-    totals = neighbours.groupBy("pivot").agg(F.count("*").alias("members"), _blocks_for(F.lit(True)).alias("blocks"))
+    blocks = _blocks_for(F.count("*"), F.sum("n_shingles"))
+    totals = neighbours.groupBy("pivot").agg(F.count("*").alias("members"), blocks.alias("blocks"))
     sized = join_skewed(neighbours, totals, "pivot", sizes=totals.select("pivot", "members"))
     is_pivot = F.col("doc_id") == F.col("pivot")
     own_blocks = F.when(is_pivot, _all_of("blocks")).otherwise(F.array(_one_of("blocks")))
@@ -139,41 +140,66 @@ def _verified_links(neighbours: DataFrame, texts: DataFrame, width: int, similar
     verified = materialize(linked, "verified-blocks", loose=F.count_if(is_split & ~F.col("anchored")))
     forests = [verified.frame]
     if verified.metrics["loose"]:
-        forests.append(_link_across(verified.frame.where(is_split & (~is_pivot | (F.col("block") == 0))), similarity))
+        forests.append(_link_across(verified.frame, similarity))
     links = union_all(*(forest.select("root", "doc_id") for forest in forests))
     return links.where(F.col("root") < F.col("doc_id")).distinct()
 
 
-def _link_across(members: DataFrame, similarity: Fraction) -> DataFrame:
-    """Verify each block of the members that are not `anchored` to their pivot against each block of all members."""
-    sets = members.select("doc_id", "shingles").repartition(shuffle_partitions(members), "doc_id").distinct()
-    viable = materialize(_viable(members, sets, similarity), "viable-members").frame
-    is_loose = ~F.col("anchored")
-    grid = viable.groupBy("pivot").agg(_blocks_for(is_loose).alias("rows"), _blocks_for(F.lit(True)).alias("columns"))
+def _link_across(verified: DataFrame, similarity: Fraction) -> DataFrame:
+    """Verify the viable members outside each split neighbourhood's largest family against all its viable members."""
+    members = materialize(_in_families(verified), "split-neighbourhoods").frame
+    viable = materialize(_viable(members, similarity), "viable-members").frame
+    count, shingles, main = F.col("count"), F.col("n_shingles"), F.max(F.struct("count", "n_shingles", "family"))
+    families = viable.groupBy("pivot", "family").agg(F.count("*").alias("count"), F.sum(shingles).alias("n_shingles"))
+    grid = families.groupBy("pivot").agg(
+        main["family"].alias("main"),
+        _blocks_for(F.sum(count) - main["count"], F.sum(shingles) - main["n_shingles"]).alias("rows"),
+        _blocks_for(F.sum(count), F.sum(shingles)).alias("columns"),
+    )
     placed = join_skewed(viable, grid.where(F.col("rows") > 0), "pivot")
-    along_rows = placed.where(is_loose).select("doc_id", "pivot", _one_of("rows"), F.explode(_all_of("columns")))
+    outside = placed.where(F.col("family") != F.col("main"))
+    along_rows = outside.select("doc_id", "pivot", _one_of("rows"), F.explode(_all_of("columns")))
     along_columns = placed.select("doc_id", "pivot", F.explode(_all_of("rows")), _one_of("columns"))
     seats = materialize(along_rows.union(along_columns).toDF("doc_id", "pivot", "row", "column").distinct(), "tiles")
+    sets = prefiltered(members, viable, "doc_id").select("doc_id", "shingles").distinct()
     return _link_within(join_skewed(seats.frame, sets, "doc_id"), ["row", "column"], similarity)
 
 
-def _viable(members: DataFrame, sets: DataFrame, similarity: Fraction) -> DataFrame:
-    """The members that could reach the threshold even though no intersection holds a shingle that only they have."""
-    holders = sets.select("doc_id", F.explode("shingles").alias("shingle")).groupBy("shingle")
-    sole_holders = holders.agg(F.min("doc_id").alias("doc_id"), F.max("doc_id").alias("last")).where("doc_id = last")
-    private = sole_holders.groupBy("doc_id").agg(F.count("*").alias("private"))
-    sized = members.select("pivot", "doc_id", "anchored", F.size("shingles").cast("long").alias("n_shingles"))
-    size, part, whole = F.col("n_shingles"), similarity.numerator, similarity.denominator
-    shared = size - F.coalesce("private", F.lit(0))
-    possible = materialize(sized.join(private, "doc_id", "left").where(whole * shared >= part * size), "possible").frame
+def _in_families(verified: DataFrame) -> DataFrame:
+    """The members of split neighbourhoods, each with its `family`: a document that it is already known to reach."""
+    largest_anchor = F.max(F.when(F.col("anchored"), F.struct("blocks", "pivot")))["pivot"]
+    families = verified.groupBy("doc_id").agg(F.coalesce(largest_anchor, F.min("root")).alias("family"))
+    members = verified.where("blocks > 1 AND (doc_id != pivot OR block = 0)")
+    return members.select("pivot", "block", "doc_id", "shingles").join(families, "doc_id")
+
+
+def _viable(members: DataFrame, similarity: Fraction) -> DataFrame:
+    """The members that could reach the threshold with another family, given how many shingles any other family has."""
+    holders = (
+        members.withColumn("shingle", F.explode("shingles"))
+        .groupBy(F.struct("pivot", "shingle").alias("key"), "block")
+        .agg(F.min("family").alias("first"), F.max("family").alias("last"))
+    )
+    held = materialize(holders, "shingles-per-block").frame
+    crossing = held.groupBy("key").agg((F.min("first") < F.max("last")).alias("crosses")).where("crosses")
+    per_block = (
+        join_skewed(held, crossing, "key", "semi")
+        .groupBy("key.pivot", "block")
+        .agg(F.collect_list("key.shingle").alias("crossing"))
+    )
+    counted = members.join(per_block, ["pivot", "block"]).select(
+        *("pivot", "doc_id", "family"),
+        F.size("shingles").cast("long").alias("n_shingles"),
+        F.size(F.array_intersect("crossing", "shingles")).cast("long").alias("shared"),
+    )
+    size, shared, part, whole = F.col("n_shingles"), F.col("shared"), similarity.numerator, similarity.denominator
+    possible = materialize(counted, "shared-shingles").frame.where(whole * shared >= part * size)
     smallest = possible.groupBy("pivot").agg(F.min(size).alias("smallest"))
     return join_skewed(possible, smallest, "pivot").where(whole * shared >= part * (size + F.col("smallest") - shared))
 
 
-def _blocks_for(counts: Column) -> Column:
-    """Aggregate: how many blocks the members for which `counts` holds need, by their number and by their size."""
-    shingles = F.sum(F.when(counts, F.col("n_shingles")).otherwise(0))
-    members = F.count_if(counts)
+def _blocks_for(members: Column, shingles: Column) -> Column:
+    """How many blocks so many members with so many shingles need."""
     return F.least(members, F.ceil(F.greatest(members / BLOCK_DOCUMENTS, shingles / BLOCK_SHINGLES)))
 
 
