@@ -69,17 +69,23 @@ def test_rewrites_remove_only_what_the_same_run_wrote(spark, tmp_path):
     for order_id in (1, 2, 3):
         merge_orders(history, orders_frame(spark, [order(order_id)]))
     assert inherited.exists()
-    assert len(list(tmp_path.glob("parts/*"))) == 4
+    assert len(list(tmp_path.glob("parts/*"))) == 3
     assert history.read().count() == 4
 
 
-def test_dead_parts_can_be_told_from_live_ones_by_any_run(spark, tmp_path):
+def test_loads_that_change_nothing_leave_nothing_behind(spark, tmp_path):
     for _ in range(3):
-        merge_orders(order_history(spark, str(tmp_path)), orders_frame(spark, [order(1)]))
+        merge_baskets(basket_history(spark, str(tmp_path)), lines_frame(spark, [line(1), line(2, None)]))
+    assert len(list(tmp_path.glob("parts/*"))) == 1
+
+
+def test_dead_parts_can_be_told_from_live_ones_by_any_run(spark, tmp_path):
+    for order_id in range(3):
+        merge_orders(order_history(spark, str(tmp_path)), orders_frame(spark, [order(order_id)]))
     history = order_history(spark, str(tmp_path))
     live = {file.split("/")[-2] for file in history.read().inputFiles()}
     dead = {folder.split("/")[-1] for folder in history.dead_parts()}
-    assert len(live) == 1
+    assert (len(live), len(dead)) == (1, 2)
     assert dead == {part.name for part in tmp_path.glob("parts/*")} - live
 
 

@@ -19,7 +19,7 @@ from tillroll.operators.joins import join_lookup
 from tillroll.schemas import LONG, RAW_LINES, TEXT, columns
 from tillroll.scratch import materialize
 from tillroll.sources.journal import Journal
-from tillroll.sources.merged import MergedTable
+from tillroll.sources.merged import MergedTable, Parts
 
 GROUP = ("mart", "group_id")
 COUNTS = ("line_count", "order_count", "reorder_count")
@@ -47,25 +47,30 @@ class HistoryMarts:
         arriving = lines.where(F.col("order_id").isNotNull()).to(RAW_LINES)
         touched = materialize(arriving.select("order_id").distinct(), "touched-orders")
         known = join_lookup(self.read("baskets"), touched.frame, "order_id", touched.rows, "semi")
+        earlier = self._journal.latest()
         with (
             touched,
             materialize(known, "baskets-before") as before,
             materialize(latest_baskets(before.unionByName(arriving)), "baskets-after") as after,
         ):
-            baskets, tallies, marts = self._tables.values()
-            earlier = self._journal.latest().get("baskets", {})
-            if (staged := baskets.stage(earlier, after.subtract(before))) == earlier:
-                return
-            changed = _summed(union_all(self.read("tallies"), _tally(after, 1), _tally(before, -1)))
-            tally_parts = tallies.stage({}, changed)
-        mart_parts = marts.stage({}, _marts(tallies.read_parts(tally_parts)))
-        self._journal.append(baskets=baskets.compact(staged), tallies=tally_parts, marts=mart_parts)
+            self._commit(earlier.get("baskets", {}), before, after)
+        current = self._journal.latest()
+        for name, table in self._tables.items():
+            table.tidy(earlier.get(name, {}), current.get(name, {}))
 
     def dead_parts(self) -> list[str]:
         """The folders that are no longer read. They are safe to remove while no job is using the marts."""
         live = self._journal.latest()
         return [part for name, table in self._tables.items() for part in table.dead_parts(live.get(name, {}))]
 
+    def _commit(self, earlier: Parts, before: DataFrame, after: DataFrame) -> None:
+        baskets, tallies, marts = self._tables.values()
+        if (staged := baskets.stage(earlier, after.subtract(before))) == earlier:
+            return
+        tally_parts = tallies.stage({}, _summed(union_all(self.read("tallies"), _tally(after, 1), _tally(before, -1))))
+        mart_parts = marts.stage({}, _marts(tallies.read_parts(tally_parts)))
+        self._journal.append(baskets=baskets.compact(staged), tallies=tally_parts, marts=mart_parts)
+
 
 def _tally(baskets: DataFrame, sign: int) -> DataFrame:
     """Lines and reorders per group and product, and orders per group. Whole baskets make the latter add up too."""

@@ -19,7 +19,7 @@ Resolve = Callable[[DataFrame], DataFrame]
 # The row count of each folder that makes up a table, oldest first.
 Parts = dict[str, int]
 
-# The table is rewritten once the loads since the last rewrite hold this share of its rows.
+# The table is rewritten once the loads since the last rewrite have changed this share of its rows.
 REWRITE_AT_SHARE = 0.25
 # This many smaller loads are combined among themselves, which leaves the bulk of the table alone.
 COMBINE_AT_LOADS = 48
@@ -43,6 +43,7 @@ class MergedTable:
         self._resolve = resolve
         self._journal = Journal(spark, f"{root}/versions")
         self._written: set[str] = set()
+        self._last_replaced: set[str] = set()
 
     def read(self) -> DataFrame:
         """The current rows. The result stays readable through the next rewrite, but not the one after."""
@@ -55,16 +56,10 @@ class MergedTable:
     def merge_resolved(self, load: DataFrame) -> None:
         """Like `merge`, but saving a shuffle for a load that `resolve` would leave unchanged."""
         earlier = self._parts()
-        parts = self.stage(earlier, load)
-        if parts == earlier:
-            return
-        self._journal.append(parts=parts)
-        if (compacted := self.compact(parts)) != parts:
-            self._journal.append(parts=compacted)
-            # Readers may still hold the parts just replaced. Older ones go, as far as this object wrote them.
-            for stale in self._written - {*compacted, *parts}:
-                SharedPath(self._spark, self._folder(stale)).discard()
-                self._written.remove(stale)
+        parts = self.compact(self.stage(earlier, load))
+        if parts != earlier:
+            self._journal.append(parts=parts)
+        self.tidy(earlier, parts)
 
     def dead_parts(self, live: Parts | None = None) -> list[str]:
         """The folders that the table no longer reads. They are safe to remove while no job is using the table."""
@@ -79,13 +74,26 @@ class MergedTable:
 
     def compact(self, parts: Parts) -> Parts:
         """The same rows in fewer parts, if enough has gathered; otherwise `parts`."""
+        if len(parts) < 2:
+            return parts
         base, *loads = parts
-        if sum(parts[name] for name in loads) >= REWRITE_AT_SHARE * parts[base]:
-            return self.stage({}, self.read_parts(parts))
+        only_base, enough = {base: parts[base]}, REWRITE_AT_SHARE * parts[base]
+        if sum(parts[name] for name in loads) >= enough:
+            # Redeliveries may leave most rows as they are, and only real changes are worth a copy of the table.
+            changed = self.stage(only_base, self.read_parts(parts).subtract(self._scan(base)))
+            is_due = sum(changed.values()) - parts[base] >= enough
+            return self.stage({}, self.read_parts(changed)) if is_due else changed
         if len(loads) >= COMBINE_AT_LOADS:
-            return self.stage({base: parts[base]}, self._resolve(self._scan(*loads)))
+            return self.stage(only_base, self._resolve(self._scan(*loads)))
         return parts
 
+    def tidy(self, earlier: Parts, current: Parts) -> None:
+        """After a commit, remove the unused parts that this object wrote. Those last replaced stay for readers."""
+        self._last_replaced = earlier.keys() - current.keys() or self._last_replaced
+        for stale in self._written - {*current, *self._last_replaced}:
+            SharedPath(self._spark, self._folder(stale)).discard()
+            self._written.remove(stale)
+
     def read_parts(self, parts: Parts) -> DataFrame:
         """The rows that these parts make up."""
         if not parts:
