@@ -4,18 +4,25 @@ from __future__ import annotations
 
 import os
 from pathlib import Path
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.frames import spread_scan
 from tillroll.paths import SharedPath
 
 MAX_VOCABULARY_BYTES = 64 * 2**20
+SMALL_TABLE_BYTES = 32 * 2**20
 
 
 def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per document: `doc_id`, `text`, `source` and whatever else the table holds."""
-    return spread_scan(spark.read.parquet(f"{data_dir}/documents.parquet"), "doc_id")
+    """One row per document: `doc_id`, `text`, `source` and whatever else the table holds.
+
+    A small table in few files would leave most cores idle, so it is spread over them. A larger one is not shuffled.
+    """
+    docs = spark.read.parquet(f"{data_dir}/documents.parquet")
+    files, cores = docs.inputFiles(), spark.sparkContext.defaultParallelism
+    sizes = (SharedPath(spark, unquote(file)).size() for file in files)
+    return docs.repartition(cores, "doc_id") if 2 * len(files) <= cores and sum(sizes) <= SMALL_TABLE_BYTES else docs
 
 
 def read_labels(spark: SparkSession, data_dir: str) -> DataFrame:
