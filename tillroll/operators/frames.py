@@ -34,9 +34,3 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 def shuffle_partitions(rows: DataFrame) -> int:
     """The session's partition count. Naming it in a `repartition` keeps adaptive execution from merging partitions."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
-def spread_scan(scan: DataFrame, *order: str) -> DataFrame:
-    """Give every core a range of a scan that has far fewer splits than cores; a larger scan is not shuffled."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartitionByRange(cores, *order) if scan.rdd.getNumPartitions() * 2 <= cores else scan

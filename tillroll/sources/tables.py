@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll import schemas
-from tillroll.operators.frames import spread_scan
 from tillroll.paths import SharedPath
 
 SCHEMAS = {
@@ -101,7 +100,9 @@ def spread_responses(scan: DataFrame) -> DataFrame:
     Response bodies compress about tenfold and are slow to parse, so few splits can still be much work. Each share
     is a span of time, so that a task lands files for only a batch or two.
     """
-    return spread_scan(scan, "fetched_at", "fetch_id")
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    is_narrow = scan.rdd.getNumPartitions() * 2 <= cores
+    return scan.repartitionByRange(cores, "fetched_at", "fetch_id") if is_narrow else scan
 
 
 def _empty_files(scan: DataFrame) -> DataFrame:
