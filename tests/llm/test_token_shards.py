@@ -14,6 +14,7 @@ from tests.llm.corpus import ODD_TEXTS, TOKENIZER_DIR, documents, prose, with_cl
 from tillroll.llm.token_shards import Layout, Shard, read_token_documents, write_shards
 
 WORD_BPE, BYTE_BPE = str(TOKENIZER_DIR / "word_bpe_49k.json"), str(TOKENIZER_DIR / "byte_bpe_50k.json")
+LATIN_WORDS = " ".join(f"{sign} A{sign}b{sign}, {sign}x?! x{sign}" for sign in map(chr, range(33, 256)))
 
 
 def expected_ids(path: str, texts: list[str | None], end_id: int) -> list[list[int]]:
@@ -29,7 +30,7 @@ def read_back(spark, folder) -> list[tuple]:
 
 @pytest.mark.parametrize(("path", "by_word", "end_id"), [(WORD_BPE, True, 1), (BYTE_BPE, False, 70_000)])
 def test_documents_come_back_in_id_order_with_the_ids_of_the_library(spark, tmp_path, path, by_word, end_id):
-    texts = [*ODD_TEXTS, prose(340_000, 1), '"quoted" ""', *(prose(n, n) for n in range(60))]
+    texts = [*ODD_TEXTS, prose(340_000, 1), '"quoted" ""', LATIN_WORDS, *(prose(n, n) for n in range(60))]
     rows = [*zip(range(-3, 10**6, 7), texts), (10**12, "twice"), (10**12, "twice"), (None, "no id")]
     docs = with_clashing_columns(documents(spark, rows[::-1]))
     layout = Layout(end_id, sequence_length=16, shard_tokens=100)

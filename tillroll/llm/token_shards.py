@@ -14,9 +14,10 @@ that nobody reads. Executors reach the folder through pyarrow's file systems: a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache, partial
 from itertools import groupby, pairwise
 from operator import itemgetter
 from urllib.parse import quote
@@ -41,6 +42,7 @@ from tillroll.shipping import ship_package
 
 BATCH_SEQUENCES = 256
 
+_PLAIN_WORD = re.compile("([A-Za-zÀ-ÖØ-öø-ÿ]+)([!,.:;?]*)")
 _WRITTEN = "file string, n_documents long, n_tokens long, n_sequences long"
 _MANIFEST = f"{_WRITTEN}, start long, first_sequence long"
 
@@ -67,8 +69,9 @@ class Tokens:
 def write_shards(docs: DataFrame, folder: str, tokenizer_path: str, layout: Layout, by_word: bool = False) -> DataFrame:
     """Encode every whole `text`, write the ids by ascending `doc_id` to the new `folder`, and return the manifest.
 
-    `tokenizer_path` is a file of the `tokenizers` library; no special tokens are added but the end id. If the tokenizer
-    drops white space and never looks across it, `by_word` gives the same ids while encoding each word only once.
+    `tokenizer_path` is a file of the `tokenizers` library; no special tokens are added but the end id. `by_word` gives
+    the same ids several times faster, but only for a tokenizer that drops white space and treats each run of letters
+    as one piece, whatever stands around it.
 
     A null or empty text is just the end id, and a long one spans many sequences. Rows that share a `doc_id` are all
     written, in a fixed order, and null ids come last. Other columns are ignored. No rows give an empty manifest.
@@ -179,15 +182,36 @@ class TextEncoder:
 
     @cached_property
     def _encode_texts(self) -> Callable[[pa.Array], pa.ListArray]:
-        tokenizer = self._tokenizer
+        if self._by_word:
+            encode_words = WordEncoder(_word_function(self._tokenizer))
+            return lambda texts: encode_words(Words.split(texts))
+        encode = partial(_ids_of, self._tokenizer)
+        return lambda texts: pa.array(map(encode, texts.to_pylist()), pa.list_(pa.int32()))
 
-        def encode(text: str) -> list[int]:
-            return tokenizer.encode(text, add_special_tokens=False).ids
 
-        if not self._by_word:
-            return lambda texts: pa.array(map(encode, texts.to_pylist()), pa.list_(pa.int32()))
-        encode_words = WordEncoder(encode)
-        return lambda texts: encode_words(Words.split(texts))
+def _ids_of(tokenizer: Tokenizer, text: str) -> list[int]:
+    return tokenizer.encode(text, add_special_tokens=False).ids
+
+
+def _word_function(tokenizer: Tokenizer) -> Callable[[str], list[int]]:
+    """Encodes one word. Most of a call's time goes into preparing the text, so plain words go straight to the model.
+
+    They are spelled letter by letter as the tokenizer's own normaliser and pre-tokenizer spell each letter.
+    """
+
+    def prepared(letter: str) -> str:
+        normal = tokenizer.normalizer.normalize_str(letter) if tokenizer.normalizer else letter
+        return "".join(piece for piece, _ in tokenizer.pre_tokenizer.pre_tokenize_str(normal))
+
+    spelling = {code: prepared(chr(code)) for code in range(256) if _PLAIN_WORD.fullmatch(chr(code))}
+    tokenize, ids_of_marks = tokenizer.model.tokenize, lru_cache(partial(_ids_of, tokenizer))
+
+    def encode(word: str) -> list[int]:
+        if not (plain := _PLAIN_WORD.fullmatch(word)):
+            return _ids_of(tokenizer, word)
+        return [token.id for token in tokenize(plain[1].translate(spelling))] + ids_of_marks(plain[2])
+
+    return encode
 
 
 def _with_shard_numbers(parts: Iterable[Tokens], shard_tokens: int) -> Iterator[tuple[int, Tokens]]:
