@@ -7,6 +7,7 @@ unit vectors is a metric that falls as the cosine rises.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import starmap
 
 import numpy as np
 
@@ -87,27 +88,31 @@ def linked_nodes(
 
     Two nodes are dropped if their covering radii keep all their points too far apart, and are returned whole if the
     radii keep all of them close enough. Otherwise the wider one is opened. A dense group thus costs its size, not its
-    number of pairs.
+    number of pairs. All open pairs advance together, so one matrix product serves all partners of an opened node.
     """
     limit = distance(threshold)
-    found, pending = [], [(np.zeros(1, int), np.zeros(1, int))]
-    while pending:
-        lefts, rights = pending.pop()
+    # Below this cosine a node is out of reach of any that is no wider, which spares most pairs their square root.
+    left_floor, right_floor = (1 - (limit + SLACK + 2 * tree.radius) ** 2 / 2 for tree in (left, right))
+
+    def compared(lefts: np.ndarray, rights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         cosines = left_units[left.start[lefts]] @ right_units[right.start[rights]].T
-        nearest = distance(cosines) - left.radius[lefts, None] - right.radius[rights]
-        rows, columns = np.nonzero(nearest <= limit + SLACK)
-        a, b, cosine = lefts[rows], rights[columns], cosines[rows, columns]
+        may_meet = (cosines >= left_floor[lefts, None]) | (cosines >= right_floor[rights])
+        rows, columns = np.divmod(np.flatnonzero(may_meet), len(rights))
+        return lefts[rows], rights[columns], cosines[rows, columns]
 
+    found, wave = [], [(np.zeros(1, int), np.zeros(1, int))]
+    while wave:
+        a, b, cosine = map(np.concatenate, zip(*starmap(compared, wave)))
         are_points = left.is_leaf(a) & right.is_leaf(b)
-        furthest = distance(cosine) + left.radius[a] + right.radius[b]
-        is_linked = np.where(are_points, cosine >= threshold, furthest <= limit - SLACK)
+        apart, radii = distance(cosine), left.radius[a] + right.radius[b]
+        is_linked = np.where(are_points, cosine >= threshold, apart + radii <= limit - SLACK)
         found.append((a[is_linked], b[is_linked]))
 
-        is_open = ~is_linked & ~are_points
+        is_open = ~is_linked & ~are_points & (apart - radii <= limit + SLACK)
         left_is_wider = ~left.is_leaf(a) & (right.is_leaf(b) | (left.radius[a] >= right.radius[b]))
         opens_left, opens_right = is_open & left_is_wider, is_open & ~left_is_wider
-        pending += [(left.children(node), others) for node, others in _partners(a[opens_left], b[opens_left])]
-        pending += [(others, right.children(node)) for node, others in _partners(b[opens_right], a[opens_right])]
+        wave = [(left.children(node), others) for node, others in _partners(a[opens_left], b[opens_left])]
+        wave += [(others, right.children(node)) for node, others in _partners(b[opens_right], a[opens_right])]
     return tuple(map(np.concatenate, zip(*found)))
 
 
