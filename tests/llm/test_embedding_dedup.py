@@ -58,6 +58,15 @@ def test_links_and_groups_are_exact(spark, dimensions, cell_size):
     assert sorted(map(tuple, found.collect())) == [(n, linked[n].sum(), roots[n], roots[n] == n) for n in range(600)]
 
 
+@pytest.mark.parametrize("number", ["float", "decimal(9, 2)"])
+def test_a_chain_across_many_tiles_is_one_group_in_any_number_type(spark, number):
+    angles = np.arange(19) * 0.3
+    points = np.round(1000 * np.column_stack([np.cos(angles), np.sin(angles)]))
+    chain = table(spark, [(n, 0, point) for n, point in enumerate(points.tolist())], SCHEMA)
+    found = find_near_vectors(chain.withColumn("embedding", chain.embedding.cast(f"array<{number}>")), cell_size=1)
+    assert sorted(map(tuple, found.collect())) == [(n, 1 if n in (0, 18) else 2, 0, n == 0) for n in range(19)]
+
+
 def test_odd_vectors_labels_and_ids(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     alone = [*((1, vector) for vector in unusable * 2), (None, [1.0, 1.0]), (None, [1.0, 1.0]), (2, [1.0, 1.0])]

@@ -3,7 +3,8 @@
 Equal vectors are reduced to one. The rest are sorted so that close ones tend to be neighbours, and cut into cells of
 bounded size, each of which becomes one cover tree; a hot label simply has many cells. The ball around a cell is the
 level above its tree: Spark drops the pairs of cells whose balls are too far apart and settles those whose balls are
-wholly within reach, without moving a vector. The trees of the other pairs are traversed, one pair at a time.
+wholly within reach, without moving a vector. The trees of the other pairs are traversed. For that, neighbouring cells
+form strips, and all pairs between two strips meet in one tile: a tree is moved once per strip, not once per partner.
 
 Links are counted per node and never listed. How much the bounds prune depends on the data: vectors that fill many
 dimensions evenly leave nothing to prune for any exact method, and then cost a matrix product per pair of cells.
@@ -12,11 +13,12 @@ dimensions evenly leave nothing to prune for any exact method, and then cost a m
 from __future__ import annotations
 
 import dataclasses
+import io
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,17 +35,21 @@ from tillroll.shipping import ship_package
 THRESHOLD = 0.93
 CELL_VECTORS = 2048
 SIGN_BITS = 24
+# A strip has at most so many cells, and fewer once their vectors hold so many numbers.
+STRIP_CELLS = 16
+STRIP_NUMBERS = 2**23
 
 _TREE_FIELDS = [field.name for field in dataclasses.fields(CoverTree)]
 _WHOLE_NUMBERS, _DOUBLES = pa.list_(pa.int64()), pa.list_(pa.float64())
 _STORED_TREE = pa.struct(
-    {"ids": _WHOLE_NUMBERS, "digests": pa.list_(pa.binary()), "copies": _WHOLE_NUMBERS, "units": _DOUBLES}
+    {"ids": _WHOLE_NUMBERS, "digests": pa.list_(pa.binary()), "copies": _WHOLE_NUMBERS, "vectors": pa.binary()}
     | {name: _DOUBLES if name == "radius" else _WHOLE_NUMBERS for name in _TREE_FIELDS}
 )
 _CELL = pa.schema(
     {
         "space": pa.binary(),
         "cell": pa.binary(),
+        "strip": pa.int64(),
         "first_id": pa.int64(),
         "weight": pa.int64(),
         "centre": _DOUBLES,
@@ -105,7 +111,9 @@ def _or_zero(name: str) -> Column:
 
 def _digested(vectors: DataFrame) -> DataFrame:
     """Each row's `space` of comparable vectors, and a `digest` of space and vector that is null if it cannot link."""
-    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", F.col("embedding").alias("vector"))
+    is_single = vectors.select("embedding").dtypes[0][1] == "array<float>"
+    vector = F.col("embedding").cast("array<float>" if is_single else "array<double>")
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), "label", vector.alias("vector"))
     is_finite = F.forall("vector", lambda number: F.abs(number) < math.inf)
     is_not_zero = F.exists("vector", lambda number: number != 0)
     can_link = F.col("vec_id").isNotNull() & F.col("label").isNotNull() & is_finite & is_not_zero
@@ -122,7 +130,9 @@ def _cells(points: DataFrame, cell_size: int) -> DataFrame:
     signs = F.aggregate(leading, F.lit(0), lambda code, number: 2 * code + (number > 0).cast("int"))
     order = ascending("space", "signs", "digest")
     ranked = fold_preceding(points.withColumn("signs", signs), order, rank=Fold.total(F.lit(1)))
-    numbered = ranked.withColumn("run", F.floor(_or_zero("rank") / cell_size))
+    run = F.floor(_or_zero("rank") / cell_size)
+    runs_per_strip = F.least(F.lit(STRIP_CELLS), F.ceil(STRIP_NUMBERS / cell_size / F.size("vector")))
+    numbered = ranked.withColumns({"run": run, "strip": run - run % runs_per_strip})
     runs = numbered.repartition(shuffle_partitions(points), "space", "run").groupBy("space", "run")
     return runs.applyInArrow(_plant, from_arrow_schema(_CELL))
 
@@ -130,17 +140,18 @@ def _cells(points: DataFrame, cell_size: int) -> DataFrame:
 def _plant(table: pa.Table) -> pa.Table:
     """The cell of these vectors: its bounding ball and its cover tree. It is named by its least digest."""
     table = table.sort_by("digest")
-    vectors = entries_of(table["vector"])[0].astype(np.float64).reshape(len(table), -1)
-    # Scaling by a power of two is exact, and keeps the squares of very large or small numbers in range.
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors = entries_of(table["vector"])[0].reshape(len(table), -1)
+    units = _units(vectors)
     tree, order = CoverTree.build(units)
     ids, copies, centre = table["vec_id"].to_numpy()[order], table["copies"].to_numpy()[order], units.mean(axis=0)
     digests = table["digest"].take(order).to_pylist()
-    points = {"ids": ids, "digests": digests, "copies": copies, "units": units[order].ravel()}
+    # The vectors travel in the precision they came in, which is usually half that of their units.
+    np.save(saved := io.BytesIO(), vectors[order])
+    points = {"ids": ids, "digests": digests, "copies": copies, "vectors": saved.getvalue()}
     cell = {
         "space": table["space"][0].as_py(),
         "cell": table["digest"][0].as_py(),
+        "strip": table["strip"][0].as_py(),
         "first_id": ids.min(),
         "weight": copies.sum(),
         "centre": centre,
@@ -150,9 +161,16 @@ def _plant(table: pa.Table) -> pa.Table:
     return pa.Table.from_pylist([cell], _CELL)
 
 
+def _units(vectors: np.ndarray) -> np.ndarray:
+    """In double precision. Scaling by a power of two first is exact, and keeps extreme numbers' squares in range."""
+    doubles = vectors.astype(np.float64)
+    scaled = np.ldexp(doubles, -np.frexp(np.abs(doubles).max(axis=1, keepdims=True))[1])
+    return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
+
+
 def _cell_pairs(cells: DataFrame, threshold: float) -> DataFrame:
     """The pairs of cells whose balls are within reach, and whether they are so as a `whole`. A cell meets itself."""
-    ball = F.struct("cell", "first_id", "weight", "centre", "reach")
+    ball = F.struct("cell", "strip", "first_id", "weight", "centre", "reach")
     met = join_in_tiles(cells.select("space", ball.alias("a")), cells.select("space", ball.alias("b")), ["space"])
     squares = F.zip_with("a.centre", "b.centre", lambda a, b: (a - b) * (a - b))
     apart = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
@@ -181,45 +199,68 @@ def _settled(pairs: DataFrame, cells: DataFrame) -> DataFrame:
 
 
 def _traversed(pairs: DataFrame, cells: DataFrame, threshold: float) -> DataFrame:
-    """The findings for pairs of cells whose trees have to be traversed."""
-    names = pairs.select(F.col("a.cell").alias("a"), F.col("b.cell").alias("b"))
-    trees = names
-    for side in ("a", "b"):
-        lookup = cells.select("cell", "tree").toDF(side, f"tree_{side}")
-        trees = join_skewed(trees, lookup, side, sizes=names.groupBy(side).count())
-
-    def traverse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for a, b, tree_a, tree_b in zip(*(batch[name] for name in ("a", "b", "tree_a", "tree_b"))):
-                yield _findings(tree_a, tree_b, a == b, threshold)
-
-    return trees.mapInArrow(traverse, _FINDINGS)
-
-
-def _findings(first: pa.StructScalar, second: pa.StructScalar, is_same: bool, threshold: float) -> pa.RecordBatch:
-    """Per vector of two cells that is linked across them: its number of such links, and the least id they reach."""
-    (left, left_units, left_copies), (right, right_units, right_copies) = _opened(first), _opened(second)
-    a, b = linked_nodes(left, left_units, right, right_units, threshold)
-    left_links = left.spread(right.totals(right_copies, b), a)
-    right_links = right.spread(left.totals(left_copies, a), b)
-    if is_same:
-        # Each link was met from both ends, and the overlap of two linked nodes holds vectors that met themselves.
-        overlaps = np.maximum(left.start[a], left.start[b]) < np.minimum(left.end[a], left.end[b])
-        left_links -= left_copies * left.spread(1, np.maximum(a, b)[overlaps])
-        right_links[:] = 0
-
-    # Both cells' vectors are numbered in one row. Those of a linked node all reach each other, so a chain will do.
-    follows = np.flatnonzero(np.concatenate([left.spread(1, a, skip=1), right.spread(1, b, skip=1)]))
-    ends = np.concatenate([left.start[a], follows - 1]), np.concatenate([len(left_units) + right.start[b], follows])
-    ids, digests = (pa.concat_arrays([first[name].values, second[name].values]) for name in ("ids", "digests"))
-    ids, links = ids.to_numpy(), np.concatenate([left_links, right_links])
-    groups, least = least_reachable(len(ids), *ends), ids.copy()
+    """The findings for pairs of cells whose trees have to be traversed. A tile holds the trees of two strips at most."""
+    tile = ("row", "column")
+    names = pairs.select("a.strip", "b.strip", "a.cell", "b.cell").toDF(*tile, "cell", "partner")
+    both_ends = union_all(names, names.select(*tile, F.col("partner").alias("cell")))
+    seats = both_ends.groupBy(*tile, "cell").agg(F.collect_list("partner").alias("partners"))
+    seated = join_skewed(seats, cells.select("cell", "tree"), "cell")
+    tiles = seated.repartition(shuffle_partitions(cells), *tile).groupBy(*tile)
+    return tiles.applyInArrow(lambda table: _findings(table, threshold), _FINDINGS)
+
+
+@dataclasses.dataclass(frozen=True)
+class _OpenCell:
+    """A stored tree with its unit vectors, their numbers of copies, and their places among all vectors of the tile."""
+
+    tree: CoverTree
+    units: np.ndarray
+    copies: np.ndarray
+    places: np.ndarray
+
+    @staticmethod
+    def of(stored: pa.StructScalar, first_place: int) -> _OpenCell:
+        *nodes, copies = (stored[name].values.to_numpy() for name in (*_TREE_FIELDS, "copies"))
+        units = _units(np.load(io.BytesIO(stored["vectors"].as_py())))
+        return _OpenCell(CoverTree(*nodes), units, copies, first_place + np.arange(len(copies)))
+
+
+def _findings(tile: pa.Table, threshold: float) -> pa.Table:
+    """Per vector that a tile's pairs of cells link: its number of such links, and the least id that they reach."""
+    ids, bounds = entries_of(pc.struct_field(tile["tree"], "ids"))
+    cells = dict(zip(tile["cell"].to_pylist(), map(_OpenCell.of, tile["tree"], bounds)))
+    links, edges = np.zeros(len(ids), np.int64), [np.empty((2, 0), np.int64)]
+    for left, partners in zip(cells.values(), tile["partners"].to_pylist()):
+        for right in map(cells.get, partners):
+            a, b = linked_nodes(left.tree, left.units, right.tree, right.units, threshold)
+            links[left.places] += _link_counts(left, a, right, b)
+            if left is not right:
+                links[right.places] += _link_counts(right, b, left, a)
+            edges.append(_spanning_edges(left, a, right, b))
+
+    groups, least = least_reachable(len(ids), *np.hstack(edges)), ids.copy()
     np.minimum.at(least, groups, ids)
-    found = pa.record_batch({"digest": digests, "vec_id": ids, "links": links, "root": least[groups]})
+    digests = pc.list_flatten(pc.struct_field(tile["tree"], "digests"))
+    found = pa.table({"digest": digests, "vec_id": ids, "links": links, "root": least[groups]})
     return found.filter((links > 0) | (least[groups] < ids))
 
 
-def _opened(cell: pa.StructScalar) -> tuple[CoverTree, np.ndarray, np.ndarray]:
-    """A stored tree, its unit vectors and their numbers of copies."""
-    *nodes, units, copies = (cell[name].values.to_numpy() for name in (*_TREE_FIELDS, "units", "copies"))
-    return CoverTree(*nodes), units.reshape(len(copies), -1), copies
+def _link_counts(own: _OpenCell, nodes: np.ndarray, other: _OpenCell, other_nodes: np.ndarray) -> np.ndarray:
+    """Per vector of `own`, the rows of `other` that the pairs of linked nodes give it, its own copies aside."""
+    tree = own.tree
+    counts = tree.spread(other.tree.totals(other.copies, other_nodes), nodes)
+    if own is other:
+        # The overlap of two linked nodes of one tree holds vectors that met themselves.
+        starts, ends = tree.start[[nodes, other_nodes]], tree.end[[nodes, other_nodes]]
+        counts -= own.copies * tree.spread(1, np.maximum(nodes, other_nodes)[starts.max(axis=0) < ends.min(axis=0)])
+    return counts
+
+
+def _spanning_edges(left: _OpenCell, a: np.ndarray, right: _OpenCell, b: np.ndarray) -> np.ndarray:
+    """Two rows of places, at most one column per vector, that connect what the linked nodes `a` and `b` connect."""
+    # Both cells' vectors are numbered in one row. Those of a linked node all reach each other, so a chain will do.
+    places = np.concatenate([left.places, right.places])
+    follows = np.flatnonzero(np.concatenate([left.tree.spread(1, a, skip=1), right.tree.spread(1, b, skip=1)]))
+    across = left.tree.start[a], len(left.places) + right.tree.start[b]
+    roots = places[least_reachable(len(places), *np.hstack([across, (follows - 1, follows)]))]
+    return np.stack([roots, places])[:, roots != places]
