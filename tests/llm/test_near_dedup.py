@@ -21,6 +21,7 @@ from tests.llm.corpus import (
     words_of,
 )
 from tillroll.llm import near_dedup
+from tillroll.llm.arrays import bounds_of, hash_seeds, scramble
 from tillroll.llm.near_dedup import drop_near_duplicates, find_near_duplicates
 from tillroll.llm.sketches import UNFILLED, fast_sketches
 
@@ -40,6 +41,18 @@ def assert_finds_all_groups(spark, texts: list[str | None], percent: int) -> lis
     return expected
 
 
+def test_leaving_early_gives_the_sketches_of_all_rounds():
+    size, bounds = 24, bounds_of([1, 0, 2, 5, 23, 24, 25, 200])
+    elements = np.random.default_rng(0).integers(0, 2**63, bounds[-1], dtype=np.uint64)
+    expected = [[UNFILLED] * size for _ in bounds[1:]]
+    for sketch, own in zip(expected, np.split(elements, bounds[1:-1])):
+        for number, seed in enumerate(hash_seeds(2 * size)):
+            for hashed in scramble(own ^ seed).tolist():
+                place = hashed % 2**32 * size >> 32 if number < size else number - size
+                sketch[place] = min(sketch[place], number << 48 | hashed >> 16)
+    assert fast_sketches(elements, bounds, size).tolist() == expected
+
+
 @pytest.mark.parametrize("size", [1, 6, 60, 3_000])
 def test_every_coordinate_fills_and_agreement_concentrates_at_the_similarity(size):
     pool = np.random.default_rng(size).integers(0, 2**63, (200, 3 * size), dtype=np.uint64)

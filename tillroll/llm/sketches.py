@@ -12,6 +12,8 @@ from tillroll.llm.arrays import bounds_of, hash_seeds, owners_of, scramble
 
 UNFILLED = np.iinfo(np.uint64).max
 ROUND_BITS = 16
+# So few sketches stay in the processor's cache while they are filled.
+SETS_AT_ONCE = 32
 
 
 @dataclass(frozen=True)
@@ -59,25 +61,34 @@ def fast_sketches(elements: np.ndarray, bounds: np.ndarray, size: int) -> np.nda
     """One sketch of `size` coordinates per set (Dahlgaard, Knudsen and Thorup, "Fast Similarity Sketching", 2017).
 
     In each round every element is hashed to one bin, and a bin keeps the least value of the earliest round that
-    reached it. A set leaves as soon as all its bins are filled, after about `size * log(size)` placements. The later
+    reached it. A set leaves soon after all its bins are filled, after about `size * log(size)` placements. The later
     half of the rounds sends all elements to one bin each, so no bin of a non-empty set stays unfilled. Two sketches
     agree in a coordinate with the sets' Jaccard similarity, and their number of agreements has Chernoff bounds.
     """
     if 2 * size >= 2**ROUND_BITS:
         raise ValueError(f"a sketch of {size} coordinates is too large; raise the similarity or the miss rate")
-    sketches = np.full((len(bounds) - 1, size), UNFILLED)
-    owners, is_open = owners_of(bounds), np.diff(bounds) > 0
-    for number, seed in enumerate(hash_seeds(2 * size)):
-        if not len(elements):
-            break
-        hashed = scramble(elements ^ seed)
-        bins = (hashed.astype(np.uint32).astype(np.int64) * size) >> 32 if number < size else number - size
-        values = (hashed >> np.uint64(ROUND_BITS)) | np.uint64(number << (64 - ROUND_BITS))
+    sketches, seeds = np.full((len(bounds) - 1, size), UNFILLED), hash_seeds(2 * size)
+    for first in range(0, len(sketches), SETS_AT_ONCE):
+        own = bounds[first : first + SETS_AT_ONCE + 1]
+        _fill(sketches[first : first + SETS_AT_ONCE], elements[own[0] : own[-1]], own, seeds)
+    return sketches
+
+
+def _fill(sketches: np.ndarray, elements: np.ndarray, bounds: np.ndarray, seeds: np.ndarray) -> None:
+    """A small set takes several rounds in one step, so that every step places at least as many elements as bins."""
+    size, owners = sketches.shape[1], owners_of(bounds)
+    pace = -(-size // np.maximum(np.diff(bounds), 1))
+    repeats = pace[owners]
+    elements, owners = np.repeat(elements, repeats), np.repeat(owners, repeats)
+    rounds = np.arange(len(elements)) - np.repeat(bounds_of(repeats)[:-1], repeats)
+    while len(elements):
+        hashed = scramble(elements ^ seeds[rounds])
+        bins = np.where(rounds < size, (hashed.astype(np.uint32).astype(np.int64) * size) >> 32, rounds - size)
+        values = (hashed >> np.uint64(ROUND_BITS)) | (rounds.view(np.uint64) << np.uint64(64 - ROUND_BITS))
         np.minimum.at(sketches.reshape(-1), owners * size + bins, values)
-        is_open[is_open] = sketches[is_open].max(axis=1) == UNFILLED
-        continues = is_open[owners]
+        continues = (sketches.max(axis=1) == UNFILLED)[owners]
         elements, owners = elements[continues], owners[continues]
-    return sketches
+        rounds = np.minimum(rounds[continues] + pace[owners], len(seeds) - 1)
 
 
 def min_hashes(elements: np.ndarray, seeds: np.ndarray) -> np.ndarray:
