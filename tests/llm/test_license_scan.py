@@ -46,6 +46,13 @@ def test_neighbouring_notices_are_each_reported_at_their_code_points():
     ]
 
 
+def test_a_remembered_window_is_reported_at_its_place_in_each_text():
+    notice, padding = "Released under the MIT License", prose(300, 1)
+    texts = [f"{'ka ' * before}{padding} {notice} {padding}" for before in (0, 256, 512, 0)]
+    found = INDEX.find(pa.array(texts))
+    assert [[text[start:end] for _, start, end, _ in own] for text, own in zip(texts, found)] == [[notice]] * 4
+
+
 def test_a_notice_never_spans_two_texts():
     assert licenses_in("ka lo all", "rights", "reserved mi") == [[], [], []]
 

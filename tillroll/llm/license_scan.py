@@ -11,9 +11,9 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter, defaultdict
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -34,6 +34,7 @@ STRETCH = 1.25
 MAX_TEMPLATES = 2_000
 MAX_TEMPLATE_LENGTH = 50_000
 FILTER_BITS = 20
+REMEMBERED_SHINGLES = 2**17
 
 _MATCH = pa.struct({"license": pa.string(), "start": pa.int64(), "end": pa.int64(), "containment": pa.float64()})
 
@@ -128,11 +129,24 @@ class WindowGroup:
     def matches(self, shingles: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[int, Match]]:
         """The verified matches in all windows, each with the number of its text."""
         for row, start, end in self._windows(shingles, bounds):
-            window = shingles[start:end].tolist()
-            for template in self._retrieve(shingles[start:end]):
-                if len(common := template.shingles.intersection(window)) >= template.needed:
-                    first, last = (start - int(bounds[row]) + place for place in _shortest_cover(window, common))
-                    yield row, Match(template, first, last, len(common))
+            offset = start - int(bounds[row])
+            for match in self._remembered(shingles[start:end].tobytes()):
+                yield row, Match(match.template, offset + match.first, offset + match.last, match.found)
+
+    def _verified(self, content: bytes) -> list[Match]:
+        """The matches in one window, which is given as the bytes of its shingles. Places count from its start."""
+        shingles = np.frombuffer(content, np.uint64)
+        window = shingles.tolist()
+        return [
+            Match(template, *_shortest_cover(window, common), len(common))
+            for template in self._retrieve(shingles)
+            if len(common := template.shingles.intersection(window)) >= template.needed
+        ]
+
+    @cached_property
+    def _remembered(self) -> Callable[[bytes], list[Match]]:
+        """A notice that heads many files gives the same windows in each, so a worker remembers the latest ones."""
+        return lru_cache(REMEMBERED_SHINGLES // (2 * self._stride))(self._verified)
 
     def _retrieve(self, window: np.ndarray) -> set[Template]:
         """The templates that share a band with the window."""
