@@ -36,7 +36,7 @@ THRESHOLD = 0.93
 CELL_VECTORS = 2048
 SIGN_BITS = 24
 # A strip has at most so many cells, and fewer once their vectors hold so many numbers.
-STRIP_CELLS = 16
+STRIP_CELLS = 8
 STRIP_NUMBERS = 2**23
 
 _TREE_FIELDS = [field.name for field in dataclasses.fields(CoverTree)]
@@ -175,7 +175,8 @@ def _cell_pairs(cells: DataFrame, threshold: float) -> DataFrame:
     squares = F.zip_with("a.centre", "b.centre", lambda a, b: (a - b) * (a - b))
     apart = F.sqrt(F.aggregate(squares, F.lit(0.0), lambda total, square: total + square))
     reach, limit = F.col("a.reach") + F.col("b.reach"), float(distance(threshold))
-    return met.where((F.col("a.cell") <= F.col("b.cell")) & (apart - reach <= limit + SLACK)).select(
+    is_ordered = F.struct("a.strip", "a.cell") <= F.struct("b.strip", "b.cell")
+    return met.where(is_ordered & (apart - reach <= limit + SLACK)).select(
         F.col("a").dropFields("centre").alias("a"),
         F.col("b").dropFields("centre").alias("b"),
         (apart + reach <= limit - SLACK).alias("whole"),
