@@ -11,11 +11,11 @@ import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
-from tests.compare import sorted_rows
-from tillroll.operators import joins
+from tests.compare import assert_matches_sql, sorted_rows
+from tillroll.operators import baskets, joins
 from tillroll.operators.cart_flow import cart_links
 from tillroll.operators.ranking import Fold, fold_preceding
-from tillroll.queries.registry import QUERIES
+from tillroll.queries.registry import QUERIES, statement_of
 from tillroll.scratch import CHECKPOINT_SETTING, materialize, scratch_dir
 from tillroll.sources.tables import read_lines
 
@@ -63,6 +63,19 @@ def test_cart_links_are_joined_on_the_place(spark, sample_dir):
     assert re.search(r"Join \[order_id#\w+, place#\w+\]", plan)
 
 
+def test_margins_shuffle_the_lines_once(spark, awkward_dir):
+    plan = plan_of(QUERIES["reorder_rate_margins"](spark, awkward_dir))
+    assert len(re.findall(r"Exchange hashpartitioning\(.*order_id", plan)) == 1
+
+
+def test_margins_are_the_same_where_bulk_orders_are_spread(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(baskets, "MAX_PACKED_LINES", 3)
+    query = QUERIES["reorder_rate_margins"]
+    margins = query(spark, awkward_dir)
+    assert "Union" in plan_of(margins)
+    assert_matches_sql(margins, statement_of(query), awkward_dir)
+
+
 def test_identical_rows_of_a_hot_key_are_joined_by_many_tasks(spark, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.enabled": "false"})
     rows = spark.range(4_000, numPartitions=20).selectExpr("id div 3990 AS key")

@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import count_reorders, percent, sum_or_zero
+from tillroll.operators.baskets import within_orders
 from tillroll.operators.frames import union_all
 from tillroll.operators.ranking import Fold, ascending, fold_preceding, largest_first, top_per_group
 from tillroll.scratch import materialize
@@ -59,9 +60,12 @@ def reorder_rate_margins(lines: DataFrame) -> DataFrame:
     It is null for a single order. Redelivered lines count once.
     """
     measured = ("order_id", *(f"{level}_id" for level in LEVELS), "add_to_cart_order", "reordered")
-    distinct = lines.where(F.col("order_id").isNotNull()).select(*measured).distinct()
-    orders = at_every_level(distinct, "level").groupBy("level", "group_id", "order_id")
-    sized = orders.agg(F.count("*").alias("lines"), count_reorders().alias("reorders"))
+
+    def per_order_and_group(rows: DataFrame) -> DataFrame:
+        orders = at_every_level(rows.distinct(), "level").groupBy("level", "group_id", "order_id")
+        return orders.agg(F.count("*").alias("lines"), count_reorders().alias("reorders"))
+
+    sized = within_orders(lines.select(*measured), per_order_and_group)
     # Orders of the same shape become one row, so even the largest group's window is small.
     shapes = sized.groupBy("level", "group_id", "lines", "reorders").count()
 

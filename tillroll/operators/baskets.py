@@ -8,6 +8,7 @@ called bulk orders, stay as rows that Spark can spread.
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from fractions import Fraction
 from functools import cached_property
@@ -22,6 +23,7 @@ from tillroll.scratch import Stored, materialize
 
 MAX_PACKED_LINES = 1_000
 PAIRS_PER_TASK = 100_000_000
+LINES_PER_TASK = 200_000
 
 
 @dataclass(frozen=True)
@@ -87,6 +89,19 @@ def split_by_order_size(lines: DataFrame) -> OrdersBySize:
     return OrdersBySize(small, large, bulk.rows)
 
 
+def within_orders(lines: DataFrame, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The result of `step`, all of whose groupings include `order_id`, for the lines that have one.
+
+    Small orders are dealt out whole, so one shuffle serves every grouping, and to more tasks the more lines there are,
+    so the groups fit in memory. Bulk orders are shuffled by each grouping, which spreads them.
+    """
+    lines = lines.where(F.col("order_id").isNotNull())
+    orders = split_by_order_size(lines)
+    tasks = max(lines.sparkSession.sparkContext.defaultParallelism, math.ceil(lines.count() / LINES_PER_TASK))
+    small = step(orders.small.repartition(tasks, "order_id"))
+    return small.unionByName(step(orders.bulk)) if orders.bulk_orders else small
+
+
 def with_owners(items: DataFrame, owners: DataFrame) -> DataFrame:
     """Each item once per owner of its order. A placeholder order id that many shoppers share is joined in tiles."""
     orders = split_by_order_size(owners)
