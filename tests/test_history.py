@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, sorted_rows
 from tests.shop import awkward_tables, batch, frame, line, lines_frame, order, orders_frame
+from tillroll.operators import joins
+from tillroll.operators.deliveries import latest_baskets
 from tillroll.plans import audience
 from tillroll.plans.history import basket_history, merge_baskets, merge_orders, order_history
 from tillroll.plans.history_marts import HistoryMarts
 from tillroll.queries.history import MAINTAIN_HISTORY_MARTS_SQL, MERGE_BASKET_HISTORY_SQL, MERGE_ORDER_HISTORY_SQL
+from tillroll.schemas import LONG, columns
 from tillroll.sources import merged
 from tillroll.sources.journal import Journal
 
@@ -43,6 +46,43 @@ def test_a_newer_delivery_replaces_the_whole_basket_and_an_older_one_nothing(spa
     assert sorted_rows(history.read().select("order_id", "product_id")) == [(1, 12), (2, 20)]
 
 
+def test_baskets_with_nothing_to_drop_stay_in_their_task(spark):
+    lines = spark.range(2_000, numPartitions=4).selectExpr(
+        "id div 10 AS order_id", "int(id % 10) AS add_to_cart_order", "'a' AS batch_id", "0 AS landed_at"
+    )
+    placed = latest_baskets(lines).select("order_id", F.spark_partition_id())
+    assert sorted_rows(placed) == [(n // 10, n // 500) for n in range(2_000)]
+
+
+@pytest.mark.parametrize("words", [1, joins.MAX_BROADCAST_ENTRIES])
+def test_repeated_lines_are_dropped_whatever_their_cart_places(spark, monkeypatch, words):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ENTRIES", words)
+    places = {1: [None, None], 2: [1, 65], 3: [-1, 63, 63], 4: [2, None, None], 5: [7, 7], 65: [1, 2], None: [1]}
+    rows = [line(order_id, add_to_cart_order=place) for order_id, own in places.items() for place in own]
+    kept = sorted_rows(latest_baskets(lines_frame(spark, rows)).select("order_id", "add_to_cart_order"))
+    assert len(kept) == 10
+    assert set(kept) == {(order_id, place) for order_id, own in places.items() for place in own if order_id}
+
+
+def test_a_load_beyond_the_broadcast_bound_resolves_few_other_keys(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merged, "can_broadcast", lambda entries: False)
+    resolve = mock.Mock(side_effect=lambda rows: rows.distinct())
+    table = merged.MergedTable(spark, str(tmp_path), columns(id=LONG), ["id"], resolve)
+    for load in (spark.range(1_000), spark.range(990, 1_010)):
+        table.merge(load)
+    assert sorted_rows(table.read()) == [(n,) for n in range(1_010)]
+    assert resolve.call_args.args[0].count() < 40
+
+
+def test_a_load_larger_than_the_history_is_not_copied_into_it(spark, tmp_path):
+    history = order_history(spark, str(tmp_path))
+    merge_orders(history, orders_frame(spark, [order(5, batch_id=batch(1), product_count=9)]))
+    files = set(history.read().inputFiles())
+    merge_orders(history, orders_frame(spark, [order(n) for n in range(100)]))
+    assert files < set(history.read().inputFiles())
+    assert sorted_rows(history.read().groupBy("product_count").count()) == [(1, 99), (9, 1)]
+
+
 def test_a_failed_load_leaves_the_earlier_history(spark, tmp_path):
     history = order_history(spark, str(tmp_path))
     merge_orders(history, orders_frame(spark, [order(1)]))

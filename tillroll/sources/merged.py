@@ -9,14 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillroll.operators.joins import can_broadcast
+from tillroll.operators.joins import can_broadcast, prefiltered
 from tillroll.paths import SharedPath
 from tillroll.schemas import empty
 from tillroll.scratch import counted
 from tillroll.sources.journal import Journal
 
 Resolve = Callable[[DataFrame], DataFrame]
-# The row count of each folder that makes up a table, oldest first.
+# The row count of each folder that makes up a table. The first holds the bulk, and the others are loads on top of it.
 Parts = dict[str, int]
 
 # The table is rewritten once the loads since the last rewrite have changed this share of its rows.
@@ -76,11 +76,14 @@ class MergedTable:
         """The same rows in fewer parts, if enough has gathered; otherwise `parts`."""
         if len(parts) < 2:
             return parts
-        base, *loads = parts
+        # A load that is larger than the table takes over as its bulk, instead of being copied into it.
+        base = max(parts, key=parts.get)
         only_base, enough = {base: parts[base]}, REWRITE_AT_SHARE * parts[base]
+        parts, loads = only_base | parts, [name for name in parts if name != base]
         if sum(parts[name] for name in loads) >= enough:
             # Redeliveries may leave most rows as they are, and only real changes are worth a copy of the table.
-            changed = self.stage(only_base, self.read_parts(parts).subtract(self._scan(base)))
+            _, touched, resolved = self._overlay(parts)
+            changed = self.stage(only_base, resolved.subtract(touched))
             is_due = sum(changed.values()) - parts[base] >= enough
             return self.stage({}, self.read_parts(changed)) if is_due else changed
         if len(loads) >= COMBINE_AT_LOADS:
@@ -98,16 +101,24 @@ class MergedTable:
         """The rows that these parts make up."""
         if not parts:
             return empty(self._spark, self._schema)
+        if len(parts) == 1:
+            return self._scan(*parts)
+        untouched, _, resolved = self._overlay(parts)
+        return untouched.union(resolved)
+
+    def _overlay(self, parts: Parts) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The rows of the bulk that no load touches, its other rows, and those resolved with the loads."""
         first, *later = parts
-        if not later:
-            return self._scan(first)
-        if not can_broadcast(sum(parts[name] for name in later)):
-            return self._resolve(self._scan(*parts)).to(self._schema)
         # Only the keys that the later loads touch are shuffled. A hash collision merely adds a key to them.
-        base, loads, key_hash = self._scan(first), self._scan(*later), F.xxhash64(*self._key)
-        changes = F.broadcast(loads.select(key_hash.alias("changed")).distinct())
-        untouched, touched = (base.join(changes, key_hash == F.col("changed"), how) for how in ("anti", "semi"))
-        return untouched.union(self._resolve(touched.union(loads)).to(self._schema))
+        key_hash = F.xxhash64(*self._key).alias("_key")
+        base, loads = self._scan(first).select("*", key_hash), self._scan(*later)
+        keys = loads.select(key_hash)
+        if can_broadcast(sum(parts[name] for name in later)):
+            sides = (base.join(F.broadcast(keys.distinct()), "_key", how) for how in ("anti", "semi"))
+        else:
+            sides = (prefiltered(base, keys, "_key", how) for how in ("anti", "semi"))
+        untouched, touched = (side.drop("_key") for side in sides)
+        return untouched, touched, self._resolve(touched.union(loads)).to(self._schema)
 
     def _parts(self) -> Parts:
         return self._journal.latest().get("parts", {})
