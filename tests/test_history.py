@@ -5,6 +5,7 @@ from unittest import mock
 
 import pytest
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.compare import assert_matches_sql, sorted_rows
@@ -148,6 +149,26 @@ def test_history_marts_do_not_depend_on_the_split_or_a_replay(spark, tmp_path, a
     assert_matches_sql(HistoryMarts(spark, str(tmp_path)).read(), MAINTAIN_HISTORY_MARTS_SQL, awkward_dir)
 
 
+def test_history_marts_write_each_line_once_and_keep_nothing_of_a_replay(spark, tmp_path, monkeypatch):
+    write, written = DataFrameWriter.parquet, []
+
+    def count_lines(writer, path):
+        write(writer, path)
+        if "product_name" in writer._df.columns:
+            written.append(spark.read.parquet(path).count())
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", count_lines)
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ENTRIES", 10)
+    marts = HistoryMarts(spark, str(tmp_path))
+    for order_ids in (range(2), range(2, 100)):
+        marts.apply(lines_frame(spark, [line(n) for n in order_ids]))
+    assert sum(written) == 100
+    parts = set(tmp_path.glob("*/parts/*"))
+    marts.apply(lines_frame(spark, [line(n) for n in range(20)]))
+    assert set(tmp_path.glob("*/parts/*")) == parts
+    assert sorted_rows(marts.read().select("line_count", "order_count")) == [(100, 100)] * 3
+
+
 def test_a_replaced_basket_leaves_the_marts_and_a_failed_load_changes_nothing(spark, tmp_path):
     marts = HistoryMarts(spark, str(tmp_path))
     marts.apply(lines_frame(spark, [line(1, 10, aisle_id=5), line(1, 11, reordered=1), line(2, 11, reordered=None)]))

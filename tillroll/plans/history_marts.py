@@ -12,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.numbers import sum_or_zero
-from tillroll.operators.assortment import at_every_level
-from tillroll.operators.deliveries import latest_baskets
+from tillroll.operators.assortment import LEVELS, at_every_level
+from tillroll.operators.baskets import within_orders
+from tillroll.operators.deliveries import DELIVERY, latest_baskets
 from tillroll.operators.frames import union_all
-from tillroll.operators.joins import join_lookup
+from tillroll.operators.joins import join_lookup, prefiltered
 from tillroll.schemas import LONG, RAW_LINES, TEXT, columns
-from tillroll.scratch import materialize
+from tillroll.scratch import Stored, materialize
 from tillroll.sources.journal import Journal
 from tillroll.sources.merged import MergedTable, Parts
 
 GROUP = ("mart", "group_id")
+GROUP_IDS = tuple(f"{level}_id" for level in LEVELS)
 COUNTS = ("line_count", "order_count", "reorder_count")
 TALLIES = columns(mart=TEXT, group_id=LONG, product_id=LONG, **dict.fromkeys(COUNTS, LONG))
 MARTS = columns(mart=TEXT, group_id=LONG, line_count=LONG, order_count=LONG, unique_products=LONG, reorder_count=LONG)
@@ -46,14 +48,12 @@ class HistoryMarts:
         """Add the load's new baskets and take back those it replaces. An older or repeated delivery changes nothing."""
         arriving = lines.where(F.col("order_id").isNotNull()).to(RAW_LINES)
         touched = materialize(arriving.select("order_id").distinct(), "touched-orders")
-        known = join_lookup(self.read("baskets"), touched.frame, "order_id", touched.rows, "semi")
         earlier = self._journal.latest()
-        with (
-            touched,
-            materialize(known, "baskets-before") as before,
-            materialize(latest_baskets(before.unionByName(arriving)), "baskets-after") as after,
-        ):
-            self._commit(earlier.get("baskets", {}), before, after)
+        with touched as orders:
+            candidates = prefiltered(self.read("baskets"), orders, "order_id")
+            before = materialize(join_lookup(candidates, orders, "order_id", touched.rows, "semi"), "baskets-before")
+        with before:
+            self._commit(earlier.get("baskets", {}), before, arriving)
         current = self._journal.latest()
         for name, table in self._tables.items():
             table.tidy(earlier.get(name, {}), current.get(name, {}))
@@ -63,26 +63,39 @@ class HistoryMarts:
         live = self._journal.latest()
         return [part for name, table in self._tables.items() for part in table.dead_parts(live.get(name, {}))]
 
-    def _commit(self, earlier: Parts, before: DataFrame, after: DataFrame) -> None:
+    def _commit(self, earlier: Parts, before: Stored, arriving: DataFrame) -> None:
         baskets, tallies, marts = self._tables.values()
-        if (staged := baskets.stage(earlier, after.subtract(before))) == earlier:
+        staged = baskets.stage({}, latest_baskets(before.frame.unionByName(arriving)))
+        after = baskets.read_parts(staged)
+        # Without a newer delivery a basket can only gain lines, so the same number of lines means the same lines.
+        if sum(staged.values()) == before.rows and _deliveries(after).subtract(_deliveries(before.frame)).isEmpty():
             return
-        tally_parts = tallies.stage({}, _summed(union_all(self.read("tallies"), _tally(after, 1), _tally(before, -1))))
+        changes = [_tally(after, 1), _tally(before.frame, -1)] if before.rows else [_tally(after, 1)]
+        tally_parts = tallies.stage({}, _summed(union_all(self.read("tallies"), *changes)))
         mart_parts = marts.stage({}, _marts(tallies.read_parts(tally_parts)))
-        self._journal.append(baskets=baskets.compact(staged), tallies=tally_parts, marts=mart_parts)
+        self._journal.append(baskets=baskets.compact(earlier | staged), tallies=tally_parts, marts=mart_parts)
+
+
+def _deliveries(baskets: DataFrame) -> DataFrame:
+    return baskets.select(*DELIVERY).distinct()
 
 
 def _tally(baskets: DataFrame, sign: int) -> DataFrame:
     """Lines and reorders per group and product, and orders per group. Whole baskets make the latter add up too."""
-    lines = at_every_level(baskets, "mart")
+    products = baskets.groupBy(*GROUP_IDS).agg(
+        (sign * F.count("*")).alias("line_count"), (sign * F.sum("reordered")).alias("reorder_count")
+    )
+    orders = within_orders(baskets.select("order_id", *GROUP_IDS), _groups_of_orders)
     return union_all(
-        lines.groupBy(*GROUP, "product_id").agg(
-            (sign * F.count("*")).alias("line_count"), (sign * F.sum("reordered")).alias("reorder_count")
-        ),
-        lines.groupBy(*GROUP).agg((sign * F.count_distinct("order_id")).alias("order_count")),
+        at_every_level(products, "mart").select(*GROUP, "product_id", "line_count", "reorder_count"),
+        orders.groupBy(*GROUP).agg((sign * F.count("*")).alias("order_count")),
     )
 
 
+def _groups_of_orders(lines: DataFrame) -> DataFrame:
+    return at_every_level(lines, "mart").select("order_id", *GROUP).distinct()
+
+
 def _summed(tallies: DataFrame) -> DataFrame:
     sums = tallies.groupBy(*GROUP, "product_id").agg(*(sum_or_zero(name).alias(name) for name in COUNTS))
     return sums.where((F.col("line_count") > 0) | (F.col("order_count") > 0))
