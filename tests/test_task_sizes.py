@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.shop import line, lines_frame
+from tests.shop import line, lines_frame, order, orders_frame
 from tillroll.schemas import ORDER_PRODUCTS, RAW_LINES
 from tillroll.session import SMALL_TASK_BYTES, small_tasks
 
@@ -58,3 +58,9 @@ def test_a_warehouse_table_is_sorted_by_small_tasks(warehouse, lines, tmp_path):
     warehouse.create([ORDER_PRODUCTS])
     assert warehouse.replace(ORDER_PRODUCTS, lines) == ALL_LINES
     assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
+
+
+def test_a_batch_is_landed_by_small_tasks(spark, zone, lines, tmp_path):
+    zone.land(orders_frame(spark, [order(1)]), lines)
+    assert zone.pending().lines.count() == ALL_LINES
+    assert_written_by_small_tasks(tmp_path / "landing/order_products")
