@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.shop import line, lines_frame, order, orders_frame
+from tillroll.plans.refresh import refresh
 from tillroll.schemas import ORDER_PRODUCTS, RAW_LINES
 from tillroll.session import SMALL_TASK_BYTES, small_tasks
 
@@ -64,3 +65,8 @@ def test_a_batch_is_landed_by_small_tasks(spark, zone, lines, tmp_path):
     zone.land(orders_frame(spark, [order(1)]), lines)
     assert zone.pending().lines.count() == ALL_LINES
     assert_written_by_small_tasks(tmp_path / "landing/order_products")
+
+
+def test_checked_lines_are_stored_by_small_tasks(spark, warehouse, lines, tmp_path):
+    refresh(orders_frame(spark, [order(1)]), lines, warehouse, "load")
+    assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
