@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.shop import line, lines_frame, order, orders_frame
-from tillroll.plans.refresh import refresh
+from tillroll.plans.refresh import refresh, refresh_from_landing
 from tillroll.schemas import ORDER_PRODUCTS, RAW_LINES
 from tillroll.session import SMALL_TASK_BYTES, small_tasks
 
@@ -67,6 +67,14 @@ def test_a_batch_is_landed_by_small_tasks(spark, zone, lines, tmp_path):
     assert_written_by_small_tasks(tmp_path / "landing/order_products")
 
 
+def test_the_backlog_of_a_failed_load_is_loaded_by_small_tasks(spark, zone, warehouse, lines, tmp_path):
+    zone.land(orders_frame(spark, [order(1)]), lines)
+    with pytest.raises(OSError, match="away"), zone.consuming():
+        raise OSError("away")
+    refresh_from_landing(zone, warehouse)
+    assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
+
+
 def test_checked_lines_are_stored_by_small_tasks(spark, warehouse, lines, tmp_path):
     refresh(orders_frame(spark, [order(1)]), lines, warehouse, "load")
     assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
