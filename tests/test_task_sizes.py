@@ -14,6 +14,7 @@ from tests.shop import line, lines_frame, order, orders_frame
 from tillroll.plans.refresh import refresh, refresh_from_landing
 from tillroll.schemas import ORDER_PRODUCTS, RAW_LINES
 from tillroll.session import SMALL_TASK_BYTES, small_tasks
+from tillroll.sources.landing import Retirement
 
 FILES, LINES_PER_FILE = 4, 100
 ALL_LINES = FILES * LINES_PER_FILE
@@ -75,6 +76,12 @@ def test_the_backlog_of_a_failed_load_is_loaded_by_small_tasks(spark, zone, ware
     assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
 
 
+def test_the_files_of_all_small_tasks_are_retired(spark, zone, lines, tmp_path):
+    zone.land(orders_frame(spark, [order(1)]), lines)
+    assert zone.retire(zone.pending(), Retirement.ARCHIVE) == 0
+    assert_written_by_small_tasks(tmp_path / "landing/archive/order_products")
+
+
 def test_checked_lines_are_stored_by_small_tasks(spark, warehouse, lines, tmp_path):
     refresh(orders_frame(spark, [order(1)]), lines, warehouse, "load")
     assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
