@@ -11,7 +11,8 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.shop import line, lines_frame, order, orders_frame
-from tillroll.plans.refresh import refresh, refresh_from_landing
+from tillroll.plans.publish import publish
+from tillroll.plans.refresh import refresh, refresh_from_landing, store_snapshot
 from tillroll.schemas import ORDER_PRODUCTS, RAW_LINES
 from tillroll.session import SMALL_TASK_BYTES, small_tasks
 from tillroll.sources.landing import Retirement
@@ -82,6 +83,13 @@ def test_the_files_of_all_small_tasks_are_retired(spark, zone, lines, tmp_path):
     assert_written_by_small_tasks(tmp_path / "landing/archive/order_products")
 
 
+def test_cards_count_the_lines_of_all_small_tasks(spark, warehouse, lines, tmp_path):
+    store_snapshot(orders_frame(spark, [order(1)]), lines, warehouse, "load")
+    (card,) = publish(warehouse, str(tmp_path / "cards"), ["top_departments"]).values()
+    assert card.rows.first().total_products_ordered == ALL_LINES
+    assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
+
+
 def test_checked_lines_are_stored_by_small_tasks(spark, warehouse, lines, tmp_path):
     refresh(orders_frame(spark, [order(1)]), lines, warehouse, "load")
     assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
