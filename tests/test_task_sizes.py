@@ -10,8 +10,9 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame
 
-from tests.shop import line, lines_frame, order, orders_frame
+from tests.shop import frame, line, lines_frame, order, orders_frame, product
 from tillroll.plans.publish import publish
+from tillroll.plans.quarantine import quarantine_bad_rows, repair_lines
 from tillroll.plans.refresh import refresh, refresh_from_landing, store_snapshot
 from tillroll.schemas import ORDER_PRODUCTS, RAW_LINES
 from tillroll.session import SMALL_TASK_BYTES, small_tasks
@@ -90,6 +91,15 @@ def test_cards_count_the_lines_of_all_small_tasks(spark, warehouse, lines, tmp_p
     assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
 
 
+def test_repaired_lines_join_a_load_of_small_tasks(spark, zone, warehouse, lines, tmp_path):
+    orders = orders_frame(spark, [order(1)])
+    quarantine_bad_rows(orders, lines_frame(spark, [line(1, product_name=None)]), warehouse, "earlier")
+    repair_lines(warehouse, frame(spark, "product_catalog", [product()]), zone.next_load_id())
+    zone.land(orders, lines)
+    refresh_from_landing(zone, warehouse)
+    assert_written_by_small_tasks(tmp_path / "warehouse/order_products", ALL_LINES + 1)
+
+
 def test_checked_lines_are_stored_by_small_tasks(spark, warehouse, lines, tmp_path):
     refresh(orders_frame(spark, [order(1)]), lines, warehouse, "load")
     assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
