@@ -11,6 +11,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from tests.shop import frame, line, lines_frame, order, orders_frame, product
+from tillroll.plans import validate
 from tillroll.plans.publish import publish
 from tillroll.plans.quarantine import quarantine_bad_rows, repair_lines
 from tillroll.plans.refresh import refresh, refresh_from_landing, store_snapshot
@@ -100,6 +101,20 @@ def test_repaired_lines_join_a_load_of_small_tasks(spark, zone, warehouse, lines
     assert_written_by_small_tasks(tmp_path / "warehouse/order_products", ALL_LINES + 1)
 
 
+def test_validation_reads_the_stored_lines_in_small_tasks(warehouse, lines, tmp_path, monkeypatch):
+    compare, tasks = validate._compare, []
+
+    def count_tasks(*args):
+        tasks.append(warehouse.inspect(ORDER_PRODUCTS).rdd.getNumPartitions())
+        return compare(*args)
+
+    warehouse.create()
+    warehouse.replace(ORDER_PRODUCTS, lines)
+    monkeypatch.setattr(validate, "_compare", count_tasks)
+    assert validate.validate(warehouse, str(tmp_path / "differences")).fact_rows["order_products"] == ALL_LINES
+    assert min(tasks) >= FILES / 2
+
+
 def test_checked_lines_are_stored_by_small_tasks(spark, warehouse, lines, tmp_path):
     refresh(orders_frame(spark, [order(1)]), lines, warehouse, "load")
     assert_written_by_small_tasks(tmp_path / "warehouse/order_products")

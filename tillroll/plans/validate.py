@@ -13,7 +13,7 @@ from tillroll.operators.frames import stack, union_all
 from tillroll.operators.marts import MART_KEYS, all_marts
 from tillroll.schemas import FACT_TABLES, ORDER_PRODUCTS, ORDERS, WAREHOUSE_TABLES
 from tillroll.scratch import materialize
-from tillroll.session import run_together
+from tillroll.session import run_together, small_tasks
 from tillroll.sources.warehouse import Warehouse
 
 PROBLEMS = MISSING, EXTRA, DIFFERING = "missing", "extra", "differing"
@@ -36,7 +36,8 @@ def validate(warehouse: Warehouse, folder: str) -> Validation:
     stored = {table.name: warehouse.inspect(table) for table in WAREHOUSE_TABLES}
     expected = all_marts(stored[ORDERS.name], stored[ORDER_PRODUCTS.name])
     checks = {name: partial(_compare, name, stored[name], rows, folder) for name, rows in expected.items()}
-    summary = stack(run_together(warehouse.spark, checks), "table_name")
+    with small_tasks(warehouse.spark):
+        summary = stack(run_together(warehouse.spark, checks), "table_name")
     return Validation({table.name: stored[table.name].count() for table in FACT_TABLES}, summary)
 
 
