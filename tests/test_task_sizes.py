@@ -65,6 +65,16 @@ def test_a_warehouse_table_is_sorted_by_small_tasks(warehouse, lines, tmp_path):
     assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
 
 
+def test_a_reload_leaves_only_small_sorted_files(spark, warehouse, lines, tmp_path):
+    warehouse.create([ORDER_PRODUCTS])
+    for rows in (lines_frame(spark, [line(1)]), lines):
+        warehouse.replace(ORDER_PRODUCTS, rows)
+    assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
+    for file in tmp_path.glob("warehouse/order_products/*.parquet"):
+        order_ids = pq.read_table(file)["order_id"].to_pylist()
+        assert order_ids == sorted(order_ids)
+
+
 def test_a_batch_is_landed_by_small_tasks(spark, zone, lines, tmp_path):
     zone.land(orders_frame(spark, [order(1)]), lines)
     assert zone.pending().lines.count() == ALL_LINES
