@@ -81,6 +81,12 @@ def test_a_batch_is_landed_by_small_tasks(spark, zone, lines, tmp_path):
     assert_written_by_small_tasks(tmp_path / "landing/order_products")
 
 
+def test_a_retry_replaces_the_files_of_all_small_tasks(spark, zone, lines, tmp_path):
+    for _ in range(2):
+        zone.land(orders_frame(spark, [order(1)]), lines)
+    assert_written_by_small_tasks(tmp_path / "landing/order_products")
+
+
 def test_the_backlog_of_a_failed_load_is_loaded_by_small_tasks(spark, zone, warehouse, lines, tmp_path):
     zone.land(orders_frame(spark, [order(1)]), lines)
     with pytest.raises(OSError, match="away"), zone.consuming():
