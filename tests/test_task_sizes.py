@@ -8,7 +8,7 @@ from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.shop import frame, line, lines_frame, order, orders_frame, product
 from tillroll.plans import validate
@@ -21,6 +21,7 @@ from tillroll.sources.landing import Retirement
 
 FILES, LINES_PER_FILE = 4, 100
 ALL_LINES = FILES * LINES_PER_FILE
+UNDIVIDED_LINES = 6_000
 
 
 @pytest.fixture(scope="module")
@@ -41,6 +42,33 @@ def lines(spark, bulky_files) -> Iterator[DataFrame]:
     spark.conf.unset("spark.sql.files.minPartitionNum")
 
 
+@pytest.fixture(scope="module")
+def undivided_file(spark, tmp_path_factory) -> str:
+    """A single row group of 36 MB, with random product names that are made up for the test."""
+    folder, noise = str(tmp_path_factory.mktemp("undivided")), random.Random(2)
+    rows = [line(n, product_name=noise.randbytes(3_000).hex()) for n in range(UNDIVIDED_LINES)]
+    lines_frame(spark, rows[::-1]).coalesce(1).write.mode("append").parquet(folder)
+    return folder
+
+
+@pytest.fixture
+def undivided_lines(spark, undivided_file) -> DataFrame:
+    """Lines that go to one task, however small tasks are asked to be."""
+    return spark.read.schema(RAW_LINES).parquet(undivided_file)
+
+
+@pytest.fixture
+def small_sorts(monkeypatch) -> None:
+    monkeypatch.setattr("tillroll.sources.warehouse.MAX_SORTED_ROWS", UNDIVIDED_LINES // 2)
+
+
+def assert_sorted_in_pieces(folder: Path) -> None:
+    pieces = [pq.read_table(file, columns=["order_id"])["order_id"].to_pylist() for file in folder.glob("*.parquet")]
+    assert sorted(order_id for piece in pieces for order_id in piece) == list(range(UNDIVIDED_LINES))
+    assert all(piece == sorted(piece) for piece in pieces)
+    assert max(map(len, pieces)) <= UNDIVIDED_LINES // 2
+
+
 def assert_written_by_small_tasks(folder: Path, lines: int = ALL_LINES) -> None:
     sizes = [pq.read_metadata(file).num_rows for file in folder.rglob("*.parquet")]
     assert sum(sizes) == lines
@@ -134,3 +162,22 @@ def test_validation_reads_the_stored_lines_in_small_tasks(warehouse, lines, tmp_
 def test_checked_lines_are_stored_by_small_tasks(spark, warehouse, lines, tmp_path):
     refresh(orders_frame(spark, [order(1)]), lines, warehouse, "load")
     assert_written_by_small_tasks(tmp_path / "warehouse/order_products")
+
+
+def test_a_large_row_group_is_sorted_in_pieces(warehouse, undivided_lines, small_sorts, tmp_path):
+    warehouse.create([ORDER_PRODUCTS])
+    assert warehouse.replace(ORDER_PRODUCTS, undivided_lines) == UNDIVIDED_LINES
+    assert_sorted_in_pieces(tmp_path / "warehouse/order_products")
+    assert [entry.name for entry in (tmp_path / "warehouse").iterdir()] == ["order_products"]
+
+
+def test_a_failed_write_leaves_no_unsorted_copy(warehouse, undivided_lines, small_sorts, tmp_path, monkeypatch):
+    def fail(*args, **options):
+        assert list(tmp_path.glob("warehouse/_unsorted-*/*.parquet"))
+        raise OSError("away")
+
+    warehouse.create([ORDER_PRODUCTS])
+    monkeypatch.setattr(DataFrameWriter, "insertInto", fail)
+    with pytest.raises(OSError, match="away"):
+        warehouse.replace(ORDER_PRODUCTS, undivided_lines)
+    assert [entry.name for entry in (tmp_path / "warehouse").iterdir()] == ["order_products"]
