@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, DataFrameWriter
 
-from tests.shop import frame, line, lines_frame, order, orders_frame, product
+from tests.shop import batch, frame, line, lines_frame, order, orders_frame, product
 from tillroll.plans import validate
 from tillroll.plans.publish import publish
 from tillroll.plans.quarantine import quarantine_bad_rows, repair_lines
@@ -181,3 +181,19 @@ def test_a_failed_write_leaves_no_unsorted_copy(warehouse, undivided_lines, smal
     with pytest.raises(OSError, match="away"):
         warehouse.replace(ORDER_PRODUCTS, undivided_lines)
     assert [entry.name for entry in (tmp_path / "warehouse").iterdir()] == ["order_products"]
+
+
+def test_a_day_of_batches_is_landed_without_a_sort_in_any_session(spark, zone, configure, monkeypatch):
+    open_files, write, allowed = "spark.sql.maxConcurrentOutputFileWriters", DataFrameWriter.parquet, []
+
+    def note_open_files(writer, path):
+        allowed.append(int(spark.conf.get(open_files)))
+        write(writer, path)
+
+    configure({open_files: "0"})
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_open_files)
+    mixed = lines_frame(spark, [line(n, batch_id=batch(n % 48)) for n in range(96)]).coalesce(1)
+    zone.land(orders_frame(spark, [order(1)]), mixed)
+    assert min(allowed) > 48
+    assert spark.conf.get(open_files) == "0"
+    assert sorted(zone.pending().lines.select(mixed.columns).collect()) == sorted(mixed.collect())
