@@ -197,3 +197,11 @@ def test_a_day_of_batches_is_landed_without_a_sort_in_any_session(spark, zone, c
     assert min(allowed) > 48
     assert spark.conf.get(open_files) == "0"
     assert sorted(zone.pending().lines.select(mixed.columns).collect()) == sorted(mixed.collect())
+
+
+def test_a_backlog_that_one_task_landed_is_loaded_in_pieces(spark, zone, warehouse, undivided_lines, tmp_path):
+    zone.land(orders_frame(spark, [order(1)]), undivided_lines)
+    with pytest.raises(OSError, match="away"), zone.consuming():
+        raise OSError("away")
+    refresh_from_landing(zone, warehouse)
+    assert_sorted_in_pieces(tmp_path / "warehouse/order_products")
