@@ -205,3 +205,12 @@ def test_a_backlog_that_one_task_landed_is_loaded_in_pieces(spark, zone, warehou
         raise OSError("away")
     refresh_from_landing(zone, warehouse)
     assert_sorted_in_pieces(tmp_path / "warehouse/order_products")
+
+
+def test_a_file_that_many_tasks_loaded_is_retired_alone(spark, zone, warehouse, undivided_lines, tmp_path):
+    zone.land(orders_frame(spark, [order(1)]), undivided_lines)
+    with zone.consuming() as pending:
+        store_snapshot(pending.orders, pending.lines, warehouse, "load")
+        zone.land(orders_frame(spark, []), lines_frame(spark, [line(1, batch_id=batch(1))]))
+    assert_sorted_in_pieces(tmp_path / "warehouse/order_products")
+    assert [row.batch_id for row in zone.read("order_products").collect()] == [batch(1)]
