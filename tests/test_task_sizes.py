@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 
 from tests.shop import batch, frame, line, lines_frame, order, orders_frame, product
 from tillroll.plans import validate
-from tillroll.plans.publish import publish
+from tillroll.plans.publish import answer, publish
 from tillroll.plans.quarantine import quarantine_bad_rows, repair_lines
 from tillroll.plans.refresh import refresh, refresh_from_landing, store_snapshot
 from tillroll.schemas import ORDER_PRODUCTS, RAW_LINES
@@ -214,3 +214,17 @@ def test_a_file_that_many_tasks_loaded_is_retired_alone(spark, zone, warehouse,
         zone.land(orders_frame(spark, []), lines_frame(spark, [line(1, batch_id=batch(1))]))
     assert_sorted_in_pieces(tmp_path / "warehouse/order_products")
     assert [row.batch_id for row in zone.read("order_products").collect()] == [batch(1)]
+
+
+def test_cards_read_the_stored_lines_in_small_tasks(spark, warehouse, lines, tmp_path, monkeypatch):
+    tasks = []
+
+    def count_tasks(card, tables):
+        tasks.append(tables["order_products"].rdd.getNumPartitions())
+        return answer(card, tables)
+
+    store_snapshot(orders_frame(spark, [order(1)]), lines, warehouse, "load")
+    monkeypatch.setattr("tillroll.plans.publish.answer", count_tasks)
+    (card,) = publish(warehouse, str(tmp_path / "cards"), ["executive_kpis"]).values()
+    assert card.rows.first().unique_products == ALL_LINES
+    assert min(tasks) >= FILES / 2

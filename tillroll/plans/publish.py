@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from tillroll.dashboards import executive, insights, patterns
 from tillroll.functions.numbers import sum_or_zero
 from tillroll.operators.frames import stack
-from tillroll.session import run_together
+from tillroll.session import run_together, small_tasks
 from tillroll.sources.warehouse import Warehouse
 
 Card = Callable[..., DataFrame]
@@ -99,7 +99,7 @@ def publish(warehouse: Warehouse, folder: str, cards: Collection[str] = STANDARD
     """
     if unknown := sorted(set(cards).difference(ALL_CARDS)):
         raise ValueError(f"no such cards: {unknown}")
-    with warehouse.snapshot() as tables:
+    with warehouse.snapshot() as tables, small_tasks(warehouse.spark):
         writes = {
             card.__name__: partial(_publish_card, card, tables, dashboard, folder)
             for dashboard, own_cards in DASHBOARDS.items()
