@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, DataFrameWriter
 from tests.shop import batch, frame, line, lines_frame, order, orders_frame, product
 from tillroll.plans import validate
 from tillroll.plans.publish import answer, publish
-from tillroll.plans.quarantine import quarantine_bad_rows, repair_lines
+from tillroll.plans.quarantine import REPAIRS, quarantine_bad_rows, repair_lines
 from tillroll.plans.refresh import refresh, refresh_from_landing, store_snapshot
 from tillroll.schemas import ORDER_PRODUCTS, RAW_LINES
 from tillroll.session import SMALL_TASK_BYTES, small_tasks
@@ -228,3 +228,10 @@ def test_cards_read_the_stored_lines_in_small_tasks(spark, warehouse, lines, tmp
     (card,) = publish(warehouse, str(tmp_path / "cards"), ["executive_kpis"]).values()
     assert card.rows.first().unique_products == ALL_LINES
     assert min(tasks) >= FILES / 2
+
+
+def test_lines_that_one_task_repaired_are_loaded_in_pieces(spark, zone, warehouse, undivided_lines, tmp_path):
+    warehouse.set_aside(REPAIRS, zone.next_load_id(), undivided_lines)
+    zone.land(orders_frame(spark, [order(1)]), lines_frame(spark, []))
+    refresh_from_landing(zone, warehouse)
+    assert_sorted_in_pieces(tmp_path / "warehouse/order_products")
