@@ -235,3 +235,20 @@ def test_lines_that_one_task_repaired_are_loaded_in_pieces(spark, zone, warehous
     zone.land(orders_frame(spark, [order(1)]), lines_frame(spark, []))
     refresh_from_landing(zone, warehouse)
     assert_sorted_in_pieces(tmp_path / "warehouse/order_products")
+
+
+def test_small_files_are_loaded_without_a_copy_however_many_rows_they_hold(spark, warehouse, lines, monkeypatch):
+    write, paths = DataFrameWriter.parquet, []
+    monkeypatch.setattr("tillroll.sources.warehouse.MAX_SORTED_ROWS", 1)
+    monkeypatch.setattr(DataFrameWriter, "parquet", lambda writer, path: paths.append(path) or write(writer, path))
+    assert refresh(orders_frame(spark, [order(1)]), lines, warehouse, "load").loaded["order_products"] == ALL_LINES
+    assert ["/quarantine/" in path for path in paths] == [True, True]
+
+
+def test_the_checked_lines_of_a_large_row_group_are_sorted_in_pieces(
+    spark, warehouse, undivided_lines, small_sorts, tmp_path
+):
+    lines = undivided_lines.unionByName(lines_frame(spark, [line(1, aisle=None)]))
+    report = refresh(orders_frame(spark, [order(1)]), lines, warehouse, "load")
+    assert (report.read["order_products"], report.quarantined["order_products"]) == (UNDIVIDED_LINES + 1, 1)
+    assert_sorted_in_pieces(tmp_path / "warehouse/order_products")
